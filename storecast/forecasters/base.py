@@ -15,6 +15,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storecast.forecasters.folds import Folds
 from storecast.forecasters.inputs import TrainingSet
 from storecast.forecasters.persistence import Persistent
 from storecast.functions.errors import Measure, rmspe, score
@@ -85,25 +86,25 @@ class Forecaster(ABC):
 
     @classmethod
     def forecast_folds(
-        cls, candidates: Sequence["Forecaster"], rows: DataFrame, stores: DataFrame | None = None
+        cls, candidates: Sequence["Forecaster"], data: TrainingSet, folds: Folds
     ) -> DataFrame:
-        """Fit each candidate once per fold, and predict that fold's test rows.
+        """Fit each candidate once per fold of the data, and predict that fold's test rows.
 
-        A row's list column `train_folds` names the folds it trains, and `fold` the one it is
-        tested in, if any. Returns the test rows once per candidate, with its `trial_no` and
-        `prediction`, which is null in a fold that nothing trains.
+        Returns the test rows once per candidate, with `fold`, `trial_no` and the `prediction`,
+        which is null in a fold that nothing trains.
         """
-        tested = rows.where(F.col("fold").isNotNull())
-        trained = rows.select(F.explode("train_folds").alias("fold")).distinct()
-        folds = [row.fold for row in trained.intersect(tested.select("fold").distinct()).collect()]
+        tested = folds.test_rows(data.rows)
+        kinds = data.rows.select(*folds.columns).distinct()
+        both = folds.training_copies(kinds).join(folds.test_rows(kinds), "fold", "left_semi")
+        usable = [row.fold for row in both.select("fold").distinct().collect()]
 
         def forecast(fold) -> DataFrame:
-            training = TrainingSet(rows.where(F.array_contains("train_folds", fold)), stores)
+            training = TrainingSet(folds.training_rows(data.rows, fold), data.stores)
             test = tested.where(F.col("fold") == fold)
             return predict_each(cls.fit_all(candidates, training), test)
 
-        forecasts = concurrently(rows.sparkSession, [partial(forecast, fold) for fold in folds])
-        untrained = tested.where(~F.col("fold").isin(folds)).select(
+        forecasts = concurrently(data.spark, [partial(forecast, fold) for fold in usable])
+        untrained = tested.where(~F.col("fold").isin(usable)).select(
             "*",
             F.explode(F.sequence(F.lit(1), F.lit(len(candidates)))).alias("trial_no"),
             F.lit(None).cast("double").alias("prediction"),

@@ -1,107 +1,141 @@
-"""Training rows as a DataFrame of dense matrices, for learners that make many passes.
+"""Distributed passes over training rows, with NumPy doing the arithmetic inside the tasks.
 
-Rows are dealt at random into blocks once. Each pass then hands whole blocks to NumPy inside the
-tasks, and only sums whose size depends on the model come back.
+A task sees its rows as blocks: dicts from column name to array. Only sums, whose size depends on
+the model and not on the data, come back from a pass.
 """
 
 import math
+import weakref
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storecast.functions.draws import random_order
 
-MAX_BLOCK_ROWS = 65_536
+Block = dict[str, np.ndarray]
+
+MAX_BLOCK_ROWS = 131_072
 MAX_PARTITION_ROWS = 1_000_000
-MIN_PARTITION_ROWS = 10_000
+MIN_PARTITION_ROWS = 20_000
+# Dense arithmetic on this many rows at a time stays within the processor's cache.
+SLICE_ROWS = 2048
 MERGE_FAN_IN = 16
 DEALING_SEED = 101
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Blocks:
-    """Cached blocks of single-precision rows. A lost block is rebuilt with the same rows."""
+    """Numeric columns of some rows, ready for passes. Build it with `scan` or `deal`."""
 
     frame: DataFrame
-    width: int
-    n_partitions: int
+    names: Sequence[str]
+    n_dealt_partitions: int | None = None
+
+    @classmethod
+    def scan(cls, rows: DataFrame, names: Sequence[str]) -> "Blocks":
+        """For a single pass: read the rows where they lie, with no shuffle and no cache."""
+        return cls(rows.selectExpr(*[f"double({name})" for name in names]), names)
+
+    @classmethod
+    def deal(cls, rows: DataFrame, names: Sequence[str], n_rows: int) -> "Blocks":
+        """For many passes: deal about `n_rows` rows at random into cached single-precision blocks.
+
+        The deal depends on `row_id` alone, so a block that is lost with its executor is rebuilt
+        with the same rows. The cache is released with the returned object.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        busy_cores = min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS))
+        n_partitions = max(1, busy_cores, math.ceil(n_rows / MAX_PARTITION_ROWS))
+        frame = (
+            rows.withColumn("draw", random_order(DEALING_SEED, "row_id"))
+            .selectExpr("draw", f"cast(array({', '.join(names)}) as array<float>) as numbers")
+            .repartition(n_partitions, "draw")
+            .mapInArrow(_pack, "block binary")
+            .persist()
+        )
+        blocks = cls(frame, names, n_partitions)
+        weakref.finalize(blocks, frame.unpersist).atexit = False
+        return blocks
 
     def map_partitions(
-        self, work: Callable[[Iterator[np.ndarray]], Iterator[dict]], schema: str
+        self, work: Callable[[Iterator[Block]], Iterator[dict]], schema: str
     ) -> DataFrame:
         """Run `work` on each partition's blocks. It yields dicts of equally long columns."""
-        width = self.width
+        names, packed = self.names, self.n_dealt_partitions is not None
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cells = (cell.as_buffer() for batch in batches for cell in batch["block"])
-            matrices = (np.frombuffer(cell, np.float32).reshape(-1, width) for cell in cells)
-            return map(pa.record_batch, work(matrices))
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+            for batch in batches:
+                if not packed:
+                    yield _as_block(names, batch.columns)
+                    continue
+                for cell in batch["block"]:
+                    numbers = np.frombuffer(cell.as_buffer(), np.float32)
+                    yield dict(zip(names, numbers.reshape(len(names), -1)))
 
-        return self.frame.mapInArrow(run, schema)
+        return self.frame.mapInArrow(lambda it: map(pa.record_batch, work(unpack(it))), schema)
 
-    def total(self, summarize: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The sum over all blocks of a vector, merged in a tree so no task adds up too many."""
+    def total(self, summarize: Callable[[Block], np.ndarray]) -> np.ndarray:
+        """The flat sum of an array over all blocks, merged in a tree so no task adds too many."""
 
-        def add_blocks(matrices: Iterator[np.ndarray]) -> Iterator[dict]:
-            total = sum(summarize(matrix).astype(np.float64) for matrix in matrices)
+        def add_blocks(blocks: Iterator[Block]) -> Iterator[dict]:
+            total = sum(summarize(block).astype(np.float64) for block in blocks)
             if isinstance(total, np.ndarray):
-                yield {"total": [total.tobytes()]}
+                yield {"part": [TaskContext.get().partitionId()], "total": [total.tobytes()]}
 
         def add_totals(group: pa.Table) -> pa.Table:
             total = sum(map(np.frombuffer, group.sort_by("part")["total"].to_pylist()))
-            return pa.table({"total": [total.tobytes()], "part": group["parent"][:1]})
+            return pa.table({"part": group["parent"][:1], "total": [total.tobytes()]})
 
-        totals = self.map_partitions(add_blocks, "total binary")
-        totals = totals.withColumn("part", F.spark_partition_id().cast("bigint"))
-        remaining = self.n_partitions
+        schema = "part bigint, total binary"
+        totals = self.map_partitions(add_blocks, schema)
+        remaining = self.n_dealt_partitions or totals.rdd.getNumPartitions()
         while remaining > MERGE_FAN_IN:
             parents = totals.withColumn("parent", F.floor(F.col("part") / MERGE_FAN_IN))
-            totals = parents.groupBy("parent").applyInArrow(add_totals, totals.schema)
+            totals = parents.groupBy("parent").applyInArrow(add_totals, schema)
             remaining = math.ceil(remaining / MERGE_FAN_IN)
-        in_order = sorted(totals.collect(), key=lambda row: row.part)
-        return sum(np.frombuffer(row.total) for row in in_order)
-
-
-@contextmanager
-def dealt_blocks(rows: DataFrame, columns: Sequence[Column], n_rows: int) -> Iterator[Blocks]:
-    """Deal the `n_rows` rows by `row_id` into blocks of the given columns, cached while in use."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_partitions = max(
-        1, math.ceil(n_rows / MAX_PARTITION_ROWS), min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS))
-    )
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = [np.column_stack(batch.columns) for batch in batches]
-        if pieces:
-            matrix = np.concatenate(pieces)
-            for block in np.array_split(matrix, math.ceil(len(matrix) / MAX_BLOCK_ROWS)):
-                yield pa.record_batch({"block": [block.tobytes()]})
-
-    values = [column.cast("float").alias(f"value_{at}") for at, column in enumerate(columns)]
-    frame = (
-        rows.select(random_order(DEALING_SEED, "row_id").alias("draw"), *values)
-        .repartition(n_partitions, "draw")
-        .sortWithinPartitions("draw")
-        .drop("draw")
-        .mapInArrow(pack, "block binary")
-        .persist()
-    )
-    try:
-        yield Blocks(frame, len(columns), n_partitions)
-    finally:
-        frame.unpersist()
-
-
-def apply_to_rows(predict: Callable[[np.ndarray], np.ndarray], columns: Sequence[Column]) -> Column:
-    """A column that `predict` computes from matrices of the given columns, a batch at a time."""
+        return sum(np.frombuffer(row.total) for row in sorted(totals.collect()))
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = [(it["draw"].to_numpy(), it["numbers"].flatten().to_numpy()) for it in batches]
+    if pieces:
+        draws, numbers = map(np.concatenate, zip(*pieces))
+        rows = numbers.reshape(len(draws), -1)
+        for members in np.array_split(draws.argsort(), math.ceil(len(draws) / MAX_BLOCK_ROWS)):
+            yield pa.record_batch({"block": [rows[members].T.tobytes()]})
+
+
+def _as_block(names: Sequence[str], arrays: Sequence[pa.Array]) -> Block:
+    return {name: it.to_numpy(zero_copy_only=False) for name, it in zip(names, arrays)}
+
+
+def block_size(block: Block) -> int:
+    """The number of rows."""
+    return len(next(iter(block.values())))
+
+
+def take(block: Block, rows: slice | np.ndarray) -> Block:
+    """Some of a block's rows."""
+    return {name: values[rows] for name, values in block.items()}
+
+
+def slices(block: Block) -> Iterator[Block]:
+    """A block in pieces that are small enough to expand into wide matrices."""
+    for start in range(0, block_size(block), SLICE_ROWS):
+        yield take(block, slice(start, start + SLICE_ROWS))
+
+
+def apply_to_rows(predict: Callable[[Block], np.ndarray], names: Sequence[str]) -> Column:
+    """A column that `predict` computes from blocks of the named columns."""
 
     @F.arrow_udf("double")
     def run(*arrays: pa.Array) -> pa.Array:
-        return pa.array(predict(np.column_stack(arrays)), pa.float64())
+        pieces = [predict(piece) for piece in slices(_as_block(names, arrays))]
+        return pa.array(np.concatenate(pieces), pa.float64())
 
-    return run(*[column.cast("double") for column in columns])
+    return run(*names)

@@ -4,49 +4,36 @@ Everything is learned from training rows alone. A row's own sales and customers
 and an unknown store or a missing attribute gets the chain's typical value.
 """
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from threading import Lock
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storecast.forecasters.blocks import Blocks
 from storecast.forecasters.persistence import Persistent
+from storecast.forecasters.terms import FEATURES, Scales
 from storecast.functions.encoding import (
     ASSORTMENTS,
-    NO_HOLIDAY,
     STORE_TYPES,
     assortment_code,
     holiday_code,
-    indicator,
     type_code,
 )
-from storecast.functions.missing import finite_or_null, is_finite
-from storecast.operators.skew import attach, fits_broadcast
+from storecast.functions.missing import finite_or_null
+from storecast.operators.skew import attach
 from storecast.sources.scratch import materialize
 from storecast.sources.tables import SCHEMAS, small_table
 
-# The most telling features come first.
-FEATURES = (
-    "usual_effect",
-    "weekday",
-    "on_promo",
-    "month",
-    "holiday_kind",
-    "school_out",
-    "day",
-    "week",
-    "day_number",
-    "store_level",
-    "log_customers",
-    "type_no",
-    "assortment_no",
-    "long_promo",
-    "log_distance",
-)
 # A day's pattern is its weekday with or without a promotion.
+PATTERN = "weekday * 2 + on_promo"
 N_PATTERNS = 14
 # A store's effect for a pattern leans on the chain's as if on this many rows of its own.
 PRIOR_ROWS = 4
+# A store's trend counts half once its dates spread this much: about sixteen months of days.
+PRIOR_DATE_SPREAD = 1e7
 
 
 class UnusableTrainingData(ValueError):
@@ -56,29 +43,20 @@ class UnusableTrainingData(ValueError):
 def day_features() -> dict[str, Column]:
     """The calendar and the flags."""
     return {
-        "weekday": F.pmod(F.col("day_of_week") % 7 - 1, 7),
-        "on_promo": indicator("promo", 1),
+        "weekday": F.expr("pmod(day_of_week % 7 - 1, 7)"),
+        "on_promo": F.expr("int(promo <=> 1)"),
         "month": F.month("sale_date"),
         "holiday_kind": holiday_code(),
-        "school_out": indicator("school_holiday", 1),
+        "school_out": F.expr("int(school_holiday <=> 1)"),
         "day": F.dayofmonth("sale_date"),
         "week": F.weekofyear("sale_date"),
         "day_number": F.unix_date("sale_date"),
     }
 
 
-def log_usual_sales() -> Column:
-    """The store's mean log sales on days of this pattern."""
-    return F.col("store_level") + F.col("usual_effect")
-
-
 def usual_sales() -> Column:
     """What the store typically sells on a day of this pattern."""
-    return F.exp(log_usual_sales())
-
-
-def _pattern() -> Column:
-    return F.col("weekday") * 2 + F.col("on_promo")
+    return F.expr("exp(store_level + usual_effect)")
 
 
 def _store_attributes(stores: DataFrame) -> DataFrame:
@@ -86,41 +64,52 @@ def _store_attributes(stores: DataFrame) -> DataFrame:
         "store",
         type_code().alias("type_no"),
         assortment_code().alias("assortment_no"),
-        indicator("promo2", 1).alias("long_promo"),
+        F.expr("int(promo2 <=> 1)").alias("long_promo"),
         F.log1p(finite_or_null("competition_distance")).alias("log_distance"),
     )
 
 
 def _store_history(rows: DataFrame) -> DataFrame:
-    """Per store: mean log sales and customers, and each pattern's rows and total excess."""
-    customers = F.log1p("customers")
+    """Per store: the mean and trend of log sales, and each pattern's rows and total excess."""
     cells = (
         rows.withColumns(day_features())
-        .groupBy("store", _pattern().alias("pattern"))
+        .selectExpr(
+            "store",
+            f"coalesce({PATTERN}, -1) as pattern",
+            "double(day_number) as x",
+            "ln(sales) as y",
+            "log1p(customers) as buyers",
+        )
+        .groupBy("store", "pattern")
         .agg(
-            F.count("*").alias("n"),
-            F.sum(F.log("sales")).alias("log_total"),
-            F.count(customers).alias("customers_n"),
-            F.sum(customers).alias("customers_total"),
+            F.expr("count(*) as n"),
+            F.expr("count_if(pattern >= 0 and abs(x + y) < double('infinity')) as n_finite"),
+            F.expr("sum(x) as x"),
+            F.expr("sum(y) as y"),
+            F.expr("sum(x * x) as xx"),
+            F.expr("sum(x * y) as xy"),
+            F.expr("count(buyers) as n_buyers"),
+            F.expr("sum(buyers) as buyers"),
         )
     )
     stores = cells.groupBy("store").agg(
-        (F.sum("log_total") / F.sum("n")).alias("store_level"),
-        F.try_divide(F.sum("customers_total"), F.sum("customers_n")).alias("log_customers"),
-        F.map_from_entries(F.collect_list(F.struct("pattern", F.struct("n", "log_total")))).alias(
-            "cells"
+        F.expr("sum(n) as n_rows"),
+        F.expr("sum(n - n_finite) as n_unusable"),
+        F.expr("sum(x) / sum(n) as mean_day"),
+        F.expr("sum(y) / sum(n) as mean_level"),
+        F.expr(
+            f"""(sum(xy) - sum(x) * sum(y) / sum(n))
+            / (sum(xx) - sum(x) * sum(x) / sum(n) + {PRIOR_DATE_SPREAD}) as trend"""
         ),
+        F.expr("try_divide(sum(buyers), sum(n_buyers)) as log_customers"),
+        F.expr("map_from_entries(collect_list(struct(pattern, struct(n, y)))) as cells"),
+    )
+    patterns = f"transform(sequence(0, {N_PATTERNS - 1}), pattern -> cells[pattern])"
+    return stores.selectExpr(
+        "* except (cells)",
+        f"transform({patterns}, it -> zeroifnull(it.n)) as pattern_rows",
+        f"transform({patterns}, it -> zeroifnull(it.y - it.n * mean_level)) as pattern_excess",
     )
-    in_order = F.transform(F.lit(list(range(N_PATTERNS))), lambda at: F.col("cells")[at])
-    return stores.withColumns(
-        {
-            "pattern_rows": F.transform(in_order, lambda cell: F.coalesce(cell.n, F.lit(0))),
-            "pattern_excess": F.transform(
-                in_order,
-                lambda cell: F.coalesce(cell.log_total - cell.n * F.col("store_level"), F.lit(0.0)),
-            ),
-        }
-    ).drop("cells")
 
 
 @dataclass(frozen=True, eq=False)
@@ -128,99 +117,73 @@ class StoreProfiles(Persistent):
     """One row per store with its attributes and sales means, and the chain's typical values."""
 
     table: DataFrame
-    typical: dict[str, float]
+    n_rows: int
+    scales: Scales
     chain_effects: list[float]
 
     @classmethod
     def learn(cls, rows: DataFrame, stores: DataFrame) -> "StoreProfiles":
-        """Summarize the training rows by store."""
+        """Summarize the training rows by store, in one pass that also checks them."""
         table = materialize(_store_history(rows).join(_store_attributes(stores), "store", "full"))
-        numbers = ("store_level", "log_customers", "log_distance")
-        effects = [
-            F.try_divide(F.sum(F.col("pattern_excess")[at]), F.sum(F.col("pattern_rows")[at]))
+        effects = ", ".join(
+            f"zeroifnull(try_divide(sum(pattern_excess[{at}]), sum(pattern_rows[{at}])))"
             for at in range(N_PATTERNS)
-        ]
-        *means, chain_effects = table.agg(*map(F.avg, numbers), F.array(effects)).first()
-        typical = {name: mean or 0.0 for name, mean in zip(numbers, means)}
-        typical |= {"type_no": len(STORE_TYPES), "assortment_no": len(ASSORTMENTS), "long_promo": 0}
-        return cls(table, typical, [effect or 0.0 for effect in chain_effects])
+        )
+        numbers = {
+            "store_level": "mean_level",
+            "log_customers": "log_customers",
+            "log_distance": "log_distance",
+        }
+        n_rows, n_unusable, mean_day, chain_effects, *spreads = table.selectExpr(
+            "sum(n_rows)",
+            "sum(n_unusable)",
+            "avg(mean_day)",
+            f"array({effects})",
+            *map(_spread, numbers.values()),
+        ).first()
+        if not n_rows:
+            raise UnusableTrainingData("there are no training rows")
+        if n_unusable:
+            raise UnusableTrainingData(f"{n_unusable} rows lack a date, a weekday or positive sales")
+        scales = Scales.around(mean_day, _checked(dict(zip(numbers, spreads))))
+        return cls(table.drop("n_rows", "n_unusable"), n_rows, scales, chain_effects)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add `FEATURES`, none of them null."""
-        chain_effect = F.lit(self.chain_effects)[_pattern()]
-        own_effect = (F.col("pattern_excess")[_pattern()] + PRIOR_ROWS * chain_effect) / (
-            F.col("pattern_rows")[_pattern()] + PRIOR_ROWS
-        )
-        filled = {name: F.coalesce(name, F.lit(value)) for name, value in self.typical.items()}
+        typical = {
+            **{name: self.scales.mean(name) for name in ("log_customers", "log_distance")},
+            "type_no": len(STORE_TYPES),
+            "assortment_no": len(ASSORTMENTS),
+            "long_promo": 0,
+            "store_level": self.scales.mean("store_level"),
+        }
+        own_effect = f"""(pattern_excess[{PATTERN}] + {PRIOR_ROWS} * chain_effect)
+            / (pattern_rows[{PATTERN}] + {PRIOR_ROWS})"""
         return (
             attach(rows, self.table, ["store"])
-            .withColumns(day_features() | filled)
-            .withColumn("usual_effect", F.coalesce(own_effect, chain_effect))
+            .withColumns(day_features())
+            .withColumn("chain_effect", F.lit(self.chain_effects)[F.expr(PATTERN)])
+            .withColumn("usual_effect", F.expr(f"coalesce({own_effect}, chain_effect)"))
+            .withColumn("store_level", F.expr("mean_level + trend * (day_number - mean_day)"))
+            .fillna(typical)
             .select(*rows.columns, *FEATURES)
         )
 
 
-@dataclass(frozen=True)
-class Spread(Persistent):
-    """Where a feature's training values lie."""
+def measure_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
+    """The mean and deviation of further feature columns. Refuses any that is not finite."""
+    spreads = rows.selectExpr(*[_spread(f"coalesce({it}, double('nan'))") for it in columns]).first()
+    return _checked(dict(zip(columns, spreads)))
 
-    low: float
-    high: float
-    mean: float
-    deviation: float
 
-    def standardize(self, column: str) -> Column:
-        """The z-score of a value, held to the training range so that no model extrapolates."""
-        held = F.least(F.greatest(column, F.lit(self.low)), F.lit(self.high))
-        return (held - self.mean) / self.deviation if self.deviation > 1e-9 else F.lit(0.0)
+def _spread(value: str) -> str:
+    return f"array(zeroifnull(avg({value})), zeroifnull(stddev_pop({value})))"
 
 
-def measure_spreads(rows: DataFrame, columns: list[str]) -> tuple[int, dict[str, Spread]]:
-    """The row count and each column's spread. Refuses empty input and non-finite values."""
-    summaries = [
-        F.struct(
-            F.count_if(~is_finite(name)),
-            *[of(F.col(name).cast("double")) for of in (F.min, F.max, F.avg, F.stddev_pop)],
-        )
-        for name in columns
-    ]
-    n_rows, *found = rows.agg(F.count("*"), *summaries).first()
-    if n_rows == 0:
-        raise UnusableTrainingData("there are no training rows")
-    faults = {name: summary[0] for name, summary in zip(columns, found) if summary[0]}
-    if faults:
-        raise UnusableTrainingData(f"rows with missing or non-finite values: {faults}")
-    return n_rows, {name: Spread(*summary[1:]) for name, summary in zip(columns, found)}
-
-
-def dense_terms(spreads: dict[str, Spread]) -> dict[str, Column]:
-    """The features as numbers of similar size: indicators for categories, z-scores for the rest."""
-    categories = {
-        "weekday": range(1, 7),
-        "month": range(2, 13),
-        "holiday_kind": range(NO_HOLIDAY),
-        "type_no": range(1, len(STORE_TYPES)),
-        "assortment_no": range(1, len(ASSORTMENTS)),
-    }
-    numbers = ("usual_effect", "day_number", "store_level", "log_customers", "log_distance")
-    terms = {
-        f"{name}_is_{value}": indicator(name, value)
-        for name, values in categories.items()
-        for value in values
-    }
-    terms |= {name: F.col(name) for name in ("on_promo", "school_out", "long_promo")}
-    terms["turn_of_month"] = (~F.col("day").between(4, 28)).cast("int")
-    return terms | {name: spreads[name].standardize(name) for name in numbers}
-
-
-@dataclass(frozen=True)
-class TrainingFeatures:
-    """Training rows with their features, and what was learned to build them."""
-
-    profiles: StoreProfiles
-    rows: DataFrame
-    n_rows: int
-    spreads: dict[str, Spread]
+def _checked(spreads: dict[str, list[float]]) -> dict[str, list[float]]:
+    if faulty := [name for name, spread in spreads.items() if not math.isfinite(sum(spread))]:
+        raise UnusableTrainingData(f"missing or non-finite values in {', '.join(faulty)}")
+    return spreads
 
 
 class TrainingSet:
@@ -230,28 +193,31 @@ class TrainingSet:
     """
 
     def __init__(self, rows: DataFrame, stores: DataFrame | None = None) -> None:
-        self.spark = rows.sparkSession
-        self.rows = rows
-        self.stores = stores
-        self._features: TrainingFeatures | None = None
-        self._building = Lock()
+        self.spark, self.rows, self.stores = rows.sparkSession, rows, stores
+        self._profiles: StoreProfiles | None = None
+        self._blocks: Blocks | None = None
+        self._building = RLock()
+
+    @property
+    def profiles(self) -> StoreProfiles:
+        """What features are built from. Raises `UnusableTrainingData` if they cannot be."""
+        with self._building:
+            if self._profiles is None:
+                stores = self.stores
+                if stores is None:
+                    stores = small_table(self.spark, [], SCHEMAS["stores"])
+                self._profiles = StoreProfiles.learn(self.rows, stores)
+            return self._profiles
+
+    @property
+    def features(self) -> DataFrame:
+        """The rows with their features."""
+        return self.profiles.attach(self.rows)
 
     @property
-    def features(self) -> TrainingFeatures:
-        """The checked features. Raises `UnusableTrainingData` if they cannot be trained on."""
+    def blocks(self) -> Blocks:
+        """Sales and features, dealt and cached for forecasters that make many passes."""
         with self._building:
-            if self._features is None:
-                self._features = self._build_features()
-        return self._features
-
-    def _build_features(self) -> TrainingFeatures:
-        stores = self.stores
-        if stores is None:
-            stores = small_table(self.spark, [], SCHEMAS["stores"])
-        profiles = StoreProfiles.learn(self.rows, stores)
-        rows = profiles.attach(self.rows)
-        if not fits_broadcast(profiles.table):
-            # The join shuffles the rows, which is too dear to repeat for every pass.
-            rows = materialize(rows)
-        labelled = rows.select(*FEATURES, F.log("sales").alias("log_sales"))
-        return TrainingFeatures(profiles, rows, *measure_spreads(labelled, labelled.columns))
+            if self._blocks is None:
+                self._blocks = Blocks.deal(self.features, ["sales", *FEATURES], self.profiles.n_rows)
+            return self._blocks

@@ -1,65 +1,57 @@
-"""A linear forecaster for percentage error."""
+"""A linear forecaster for percentage error.
+
+The least mean square relative error is a weighted least-squares problem, so one pass that sums
+the products of the terms is enough to solve it exactly.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storecast.forecasters.base import Forecaster, Model
-from storecast.forecasters.inputs import (
-    Spread,
-    TrainingSet,
-    dense_terms,
-    measure_spreads,
-    usual_sales,
-)
-from storecast.functions.errors import loss_target, loss_weight
-
-# Just enough of a penalty to keep the normal equations solvable when two terms coincide.
-RIDGE = 1e-3
+from storecast.forecasters.blocks import Block, Blocks, apply_to_rows, slices
+from storecast.forecasters.inputs import TrainingSet, measure_columns
+from storecast.forecasters.least_squares import least_norm_solution
+from storecast.forecasters.terms import Scales, log_usual
+from storecast.functions.errors import LOSS_OFFSET
 
 
-def fit_scaled_terms(rows: DataFrame, terms: Sequence[Column]) -> tuple[float, list[float]]:
-    """Fit `intercept + usual sales * (weights . terms)` for the least percentage error.
-
-    That is weighted least squares, which Spark ML solves exactly from one aggregation.
-    """
-    examples = rows.withColumn("usual", usual_sales()).select(
-        array_to_vector(F.array([F.col("usual") * term for term in terms])).alias("features"),
-        loss_target().alias("label"),
-        loss_weight().alias("weight"),
-    )
-    fitted = LinearRegression(solver="normal", weightCol="weight", regParam=RIDGE).fit(examples)
-    return fitted.intercept, fitted.coefficients.toArray().tolist()
+def _design(scales: Scales, block: Block) -> np.ndarray:
+    """An intercept, the store's usual sales, and each term times those sales."""
+    usual = np.exp(log_usual(block))
+    return np.vstack([np.ones_like(usual), usual, scales.terms(block).T * usual])
 
 
-def weighted_sum(weights: Sequence[float], terms: Sequence[Column]) -> Column:
-    """The sum of each term times its weight."""
-    products = (term * weight for weight, term in zip(weights, terms, strict=True))
-    return sum(products, F.lit(0.0))
+def _moments(scales: Scales, block: Block) -> np.ndarray:
+    total = 0
+    for piece in slices(block):
+        rows = np.vstack([_design(scales, piece), piece["sales"] - LOSS_OFFSET])
+        rows /= piece["sales"] + LOSS_OFFSET
+        total += rows @ rows.T
+    return total
 
 
-def linear_terms(spreads: dict[str, Spread], extra_columns: Sequence[str] = ()) -> list[Column]:
-    """A constant, the dense terms and the z-scores of any extra columns."""
-    extras = [spreads[name].standardize(name) for name in extra_columns]
-    return [F.lit(1.0), *dense_terms(spreads).values(), *extras]
+def sum_moments(features: DataFrame, scales: Scales) -> np.ndarray:
+    """The moment matrix of the design and the target over all rows."""
+    total = Blocks.scan(features, ["sales", *scales.columns]).total(partial(_moments, scales))
+    return total.reshape(scales.n_terms + 3, -1)
 
 
 @dataclass(frozen=True, eq=False)
 class LinearModel(Model):
-    """An intercept plus weighted terms, evaluated as one Spark expression."""
+    """Weights for the intercept, the usual sales and each term."""
 
-    spreads: dict[str, Spread]
-    extra_columns: Sequence[str]
-    intercept: float
-    weights: list[float]
+    scales: Scales
+    weights: np.ndarray
 
     def estimate(self) -> Column:
-        factor = weighted_sum(self.weights, linear_terms(self.spreads, self.extra_columns))
-        return F.greatest(self.intercept + usual_sales() * factor, F.lit(0.0))
+        scales, weights = self.scales, self.weights
+        estimate = apply_to_rows(lambda block: weights @ _design(scales, block), scales.columns)
+        return F.greatest(estimate, F.lit(0.0))
 
 
 @dataclass(frozen=True)
@@ -74,7 +66,21 @@ class Linear(Forecaster):
     extra_columns: Sequence[str] = ()
 
     def fit(self, training: TrainingSet) -> Model:
-        features, extras = training.features, list(self.extra_columns)
-        spreads = features.spreads | (measure_spreads(training.rows, extras)[1] if extras else {})
-        intercept, weights = fit_scaled_terms(features.rows, linear_terms(spreads, extras))
-        return LinearModel(self.family, features.profiles, spreads, extras, intercept, weights)
+        return self.fit_all([self], training)[0]
+
+    @classmethod
+    def fit_all(cls, candidates: Sequence["Linear"], training: TrainingSet) -> list[Model]:
+        """One pass sums the moments of all candidates' columns, and each solves its own part."""
+        profiles = training.profiles
+        extras = sorted({name for candidate in candidates for name in candidate.extra_columns})
+        spreads = measure_columns(training.rows, extras) if extras else {}
+        moments = sum_moments(training.features, profiles.scales.extended(spreads))
+        n_shared = len(moments) - len(extras) - 1
+
+        def solve(names: Sequence[str]) -> Model:
+            used = [*range(n_shared), *[n_shared + extras.index(name) for name in names], -1]
+            scales = profiles.scales.extended({name: spreads[name] for name in names})
+            weights = least_norm_solution(moments[np.ix_(used, used)])
+            return LinearModel(cls.family, profiles, scales, weights)
+
+        return [solve(candidate.extra_columns) for candidate in candidates]

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storecast.forecasters.base import Forecaster, Model
+from storecast.forecasters.folds import Folds
 from storecast.forecasters.inputs import TrainingSet
 from storecast.forecasters.persistence import Persistent
 from storecast.forecasters.seasonal import Season, SeasonalMeans
@@ -64,21 +65,21 @@ class SeasonalMean(Forecaster):
 
     @classmethod
     def forecast_folds(
-        cls, candidates: Sequence["SeasonalMean"], rows: DataFrame, stores: DataFrame | None = None
+        cls, candidates: Sequence["SeasonalMean"], data: TrainingSet, folds: Folds
     ) -> DataFrame:
         """Fits all folds in one aggregation, however many there are."""
         if not all(candidate.fallback for candidate in candidates):
-            return super().forecast_folds(candidates, rows, stores)
-        tested = rows.where(F.col("fold").isNotNull())
+            return super().forecast_folds(candidates, data, folds)
+        tested = folds.test_rows(data.rows)
         forecasts = [
-            candidate._fit(rows, folds="train_folds")
+            candidate._fit(data.rows, folds)
             .transform(tested)
-            .select(*rows.columns, F.lit(trial_no).alias("trial_no"), "prediction")
+            .select(*tested.columns, F.lit(trial_no).alias("trial_no"), "prediction")
             for trial_no, candidate in enumerate(candidates, start=1)
         ]
         return reduce(DataFrame.unionByName, forecasts)
 
-    def _fit(self, rows: DataFrame, folds: str | None = None) -> Model:
+    def _fit(self, rows: DataFrame, folds: Folds | None = None) -> Model:
         season = Season(self.period, self.iso_year)
         if not self.fallback:
             return SeasonalMeanModel(self.family, ExactMeans.learn(rows, season))

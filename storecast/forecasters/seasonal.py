@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storecast.forecasters.folds import Folds
 from storecast.forecasters.persistence import Persistent
 from storecast.operators.skew import attach, sized
 from storecast.sources.scratch import materialize
@@ -62,24 +63,23 @@ class SeasonalMeans(Persistent):
         rows: DataFrame,
         season: Season,
         values: Mapping[str, Column],
-        folds: str | None = None,
+        folds: Folds | None = None,
     ) -> "SeasonalMeans":
         """Average each of the named `values` over the rows.
 
-        `folds` names a list column of the folds that a row trains. The means are then kept per
-        `fold`, and still take only one pass over the rows.
+        With `folds` the means are kept per `fold`, and still take only one pass over the rows.
         """
         totals = {}
         for name, value in values.items():
             totals |= {f"{name}_sum": F.sum(value.cast("double")), f"{name}_n": F.count(value)}
         cells = (
             rows.withColumns(season.keys())
-            .groupBy("store", *season.keys(), *([folds] if folds else []))
+            .groupBy("store", *season.keys(), *(folds.columns if folds else []))
             .agg(*[total.alias(name) for name, total in totals.items()])
         )
         by = ["fold"] if folds else []
         if folds:
-            cells = cells.withColumn("fold", F.explode(folds)).drop(folds)
+            cells = folds.training_copies(cells)
 
         whole_store = F.col("slot") == _slots()[-1]
         entries = {name: F.struct("slot", F.try_divide(f"{name}_sum", f"{name}_n")) for name in values}

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storecast.forecasters.blocks import apply_to_rows
+from storecast.forecasters.blocks import Block, apply_to_rows
 from storecast.forecasters.network import Layers, activations
 from storecast.operators.features import PLANNED_FEATURES
 
@@ -39,12 +39,11 @@ def predict_with_stored(rows: DataFrame, models: DataFrame) -> DataFrame:
     """
     usable = fits_layout(len(PLANNED_FEATURES))
     checked = models.select("model_id", F.when(usable, F.col("layers")).alias("layers"))
-    inputs = [F.col(name) for name in PLANNED_FEATURES]
     passes: list[list[Column]] = []
     room = 0
     for model_id, stored in checked.toLocalIterator():
         if stored is None:
-            log.warning("skipped model %d: its layers don't fit %d inputs", model_id, len(inputs))
+            log.warning("skipped model %d: its layers don't fit the features", model_id)
             continue
         layers = [
             (np.reshape(weights, (len(weights), len(biases))), np.array(biases))
@@ -55,7 +54,7 @@ def predict_with_stored(rows: DataFrame, models: DataFrame) -> DataFrame:
             passes.append([])
             room = WEIGHTS_PER_PASS
         room -= size
-        output = apply_to_rows(partial(_output, layers), inputs)
+        output = apply_to_rows(partial(_output, layers), PLANNED_FEATURES)
         known = F.when(F.col("competition_distance").isNotNull(), output)
         passes[-1].append(F.struct(F.lit(model_id).cast("bigint"), known))
 
@@ -64,5 +63,6 @@ def predict_with_stored(rows: DataFrame, models: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).select(*rows.columns, F.inline("outputs"))
 
 
-def _output(layers: Layers, inputs: np.ndarray) -> np.ndarray:
+def _output(layers: Layers, block: Block) -> np.ndarray:
+    inputs = np.column_stack(list(block.values()))
     return activations(layers, inputs)[-1][:, 0]

@@ -1,7 +1,7 @@
 """Whole-text reading of JSON objects.
 
 Spark's JSON functions stop after the first value, so they accept text with trailing damage, and
-they either keep repeated names twice or refuse them. These two helpers use Python's parser.
+they either keep repeated names twice or refuse them. Reading is left to Python's parser.
 """
 
 import json
@@ -62,12 +62,12 @@ def member_numbers(column: str, member: str) -> Column:
     return read(column)
 
 
-def json_value(column: str | Column) -> Column:
-    """A plain value as JSON text, with quoting and escapes."""
-    return F.regexp_replace(F.to_json(F.array(column)), r"\A\[|\]\z", "")
+def json_string(column: str) -> Column:
+    """A text as a JSON string, with quotes and escapes."""
+    return F.btrim(F.to_json(F.array(column)), F.lit("[]"))
 
 
-def json_object(**members: Column) -> Column:
-    """A JSON object whose members are given as JSON text."""
-    parts = [F.concat(F.lit(f'"{name}": '), text) for name, text in members.items()]
-    return F.concat(F.lit("{"), F.concat_ws(", ", *parts), F.lit("}"))
+def json_with_member(fields: Column, name: str, json_text: Column) -> Column:
+    """A struct as a JSON object, led by one more member that is already JSON text."""
+    members = F.substr(F.to_json(fields, {"ignoreNullFields": "false"}), F.lit(2))
+    return F.concat(F.lit(f'{{"{name}":'), json_text, F.lit(","), members)

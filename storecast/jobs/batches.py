@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storecast.operators.batches import pack_batches, with_batch_ids, with_batches
+from storecast.operators.batches import pack_batches, with_batch_ids
 from storecast.operators.cleaning import trading_rows
-from storecast.operators.features import COMPACT_FEATURES, LABEL, compact_features
+from storecast.operators.features import COMPACT_FEATURES, LABEL, compact_series
 from storecast.operators.skew import attach, sized
 from storecast.sources.stored import StoredTable
 
@@ -56,8 +56,5 @@ class BatchTable:
 
     @staticmethod
     def _cut(history: DataFrame, stores: DataFrame) -> DataFrame:
-        # Batches are cut from the narrow rows; the features, whose means use all rows, come after.
-        rows = trading_rows(history)
-        batched = with_batches(rows.drop("customers", "is_open", "received_at"))
-        features = compact_features(batched, stores, means_of=rows)
-        return pack_batches(features, ["row_id", "sale_date", *COMPACT_FEATURES, LABEL])
+        series = compact_series(trading_rows(history).drop("is_open", "received_at"), stores)
+        return pack_batches(series, ["row_id", "sale_date", *COMPACT_FEATURES, LABEL])

@@ -66,12 +66,11 @@ class MonthlyFeatureTable:
         what last happened to a row: `inserted`, `updated`, or `kept` since the build.
         """
         stored, offered = self.table.read(), self._facts(reports, "inserted")
-        months = sized(offered.select(*STORE_MONTH).distinct())
-        nearby = materialize(attach(stored, months, STORE_MONTH, "left_semi"))
-        new = materialize(offered.join(nearby, "row_id", "left_anti"))
+        known = attach(stored.select("row_id"), sized(offered.select("row_id")), ["row_id"], "semi")
+        new = materialize(offered.join(known, "row_id", "left_anti"))
         if new.isEmpty():
             return stored
-        touched = attach(nearby, new.select(*STORE_MONTH).distinct(), STORE_MONTH, "left_semi")
+        touched = attach(stored, sized(new.select(*STORE_MONTH).distinct()), STORE_MONTH, "semi")
         updated = touched.withColumn("merge_action", F.lit("updated")).select(new.columns)
         self.table.upsert(self._with_means(new.unionByName(updated)).select(stored.columns))
         return self.table.read()

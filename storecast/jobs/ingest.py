@@ -1,6 +1,7 @@
 """Loading delivered CSV files into typed tables and feature tables."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,22 +44,25 @@ class DeliveryLoad:
         return stored
 
     def ingest(self, layout: Layout) -> tuple[DataFrame, DataFrame]:
-        """Load one kind of file. Returns the typed rows and the quarantined lines."""
-        parsed = materialize(
-            parse_lines(self.lines, layout).withColumn(
-                "line_text", F.when(~F.col("accepted"), F.col("line_text"))
-            )
+        """Load one kind of file. Returns the typed rows and the quarantined lines.
+
+        One pass writes both, to the folders `status=accepted` and `status=quarantined`.
+        """
+        parsed = parse_lines(self.lines, layout).select(
+            *DELIVERY,
+            "line_id",
+            "line_no",
+            *layout.names,
+            F.when(~F.col("accepted"), F.col("line_text")).alias("line_text"),
+            "reason",
+            F.when(F.col("accepted"), "accepted").otherwise("quarantined").alias("status"),
         )
-        accepted = parsed.where("accepted").select("line_id", *DELIVERY, *layout.names)
-        rejected = parsed.where(~F.col("accepted")).select(*self.lines.columns, "reason")
-        typed, quarantine = concurrently(
-            self.spark,
-            [
-                lambda: self._store(layout.table, accepted),
-                lambda: self._store(f"{layout.table}_quarantine", rejected),
-            ],
+        stored = self._store(layout.table, parsed, partition_by=["status"])
+        accepted = F.col("status") == "accepted"
+        return (
+            stored.where(accepted).select("line_id", *DELIVERY, *layout.names),
+            stored.where(~accepted).select("line_id", *DELIVERY, "line_no", "line_text", "reason"),
         )
-        return typed, quarantine
 
     def extract_features(self) -> DataFrame:
         """Turn each delivery into its rows of the feature table.
@@ -89,8 +93,8 @@ class DeliveryLoad:
         )
         return stored
 
-    def _store(self, name: str, rows: DataFrame) -> DataFrame:
-        table = StoredTable(self.spark, f"{self.out_dir}/{name}", key=DELIVERY)
+    def _store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        table = StoredTable(self.spark, f"{self.out_dir}/{name}", DELIVERY, partition_by)
         return table.upsert(rows, keys=self.lines)
 
 

@@ -15,25 +15,29 @@ BATCH_KEY = ("store", "batch_no")
 KEYS_PER_STRETCH = 100_000
 
 
-def with_batches(
-    rows: DataFrame, size: int = BATCH_SIZE, drop_last_full: bool = False
+def cut_batches(
+    numbered: DataFrame, size: int = BATCH_SIZE, drop_last_full: bool = False
 ) -> DataFrame:
-    """Add `batch_no` and `batch_pos`, both from 0, and drop each store's newest remainder.
+    """Turn series positions into `batch_no` and `batch_pos`, and drop the newest remainder.
 
     `drop_last_full` also drops a last batch that ends exactly on the store's newest row.
     """
-    n_batches = F.floor((F.col("series_length") - int(drop_last_full)) / size)
-    return (
-        StoreSeries.of(rows)
-        .numbered()
-        .rows()
-        .withColumn("batch_no", F.floor(F.col("series_pos") / size))
-        .withColumn("batch_pos", (F.col("series_pos") % size).cast("int"))
-        .where(F.col("batch_no") < n_batches)
-        .select(*rows.columns, "batch_no", "batch_pos")
+    return numbered.where(
+        f"series_pos div {size} < (series_length - {int(drop_last_full)}) div {size}"
+    ).selectExpr(
+        "* except (series_pos, series_length)",
+        f"series_pos div {size} as batch_no",
+        f"int(series_pos % {size}) as batch_pos",
     )
 
 
+def with_batches(
+    rows: DataFrame, size: int = BATCH_SIZE, drop_last_full: bool = False
+) -> DataFrame:
+    """The rows of each store's full batches, with `batch_no` and `batch_pos`, both from 0."""
+    return cut_batches(StoreSeries.of(rows).numbered().rows(), size, drop_last_full)
+
+
 def with_gap_free_batches(
     rows: DataFrame, max_step_days: int = 21, size: int = BATCH_SIZE
 ) -> DataFrame:
@@ -98,10 +102,12 @@ def draw_batches(counts: DataFrame, n_batches: int, seed: int = DEFAULT_SEED) ->
     )
 
 
-def pack_batches(batched: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
-    """One record per batch, whose `rows` hold the given columns in series order."""
-    rows = F.sort_array(F.collect_list(F.struct("batch_pos", *columns)))
-    return batched.groupBy(*BATCH_KEY).agg(rows.alias("rows"))
+def pack_batches(
+    numbered: StoreSeries, columns: Sequence[str | Column], size: int = BATCH_SIZE
+) -> DataFrame:
+    """One record per full batch, whose `rows` hold the given columns in series order."""
+    rows = F.sort_array(F.collect_list(F.struct("batch_pos", *columns))).alias("rows")
+    return numbered.apply(lambda part: cut_batches(part, size).groupBy(*BATCH_KEY).agg(rows)).rows()
 
 
 def unpack_batches(packed: DataFrame) -> DataFrame:

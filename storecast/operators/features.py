@@ -6,12 +6,13 @@ theirs from training rows only; see `storecast.forecasters.inputs`.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storecast.functions.calendar import calendar_parts
 from storecast.functions.encoding import ASSORTMENTS, NO_HOLIDAY, STORE_TYPES, holiday_code, one_hot
 from storecast.operators.cleaning import encode_stores, is_encodable
+from storecast.operators.series import StoreSeries
 from storecast.operators.skew import attach, sized
 
 # The compact layout. The first twelve are known in advance of a day; the means are not.
@@ -72,21 +73,49 @@ def planned_features(rows: DataFrame, stores: DataFrame) -> DataFrame:
     return attach(with_day_features(rows), usable_stores(stores), ["store"], "inner")
 
 
-def compact_features(
-    rows: DataFrame, stores: DataFrame, by: Sequence[str] = (), means_of: DataFrame | None = None
-) -> DataFrame:
+def compact_features(rows: DataFrame, stores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `COMPACT_FEATURES` and the label to the trading rows of usable stores.
 
     Store attributes are joined to the monthly means first, so the rows take part in one join.
-    `by` names columns that separate independent data sets. If the rows are a selection,
-    `means_of` gives the whole that the means are taken over.
+    `by` names columns that separate independent data sets.
     """
-    months = monthly_means(rows if means_of is None else means_of, by).drop("n_rows", "avg_sales")
+    months = monthly_means(rows, by).drop("n_rows", "avg_sales")
     lookup = attach(months, usable_stores(stores, by), [*by, "store"], "inner")
     features = attach(with_day_features(rows), sized(lookup), [*by, *STORE_MONTH], "inner")
     return features.withColumn(LABEL, F.log("sales"))
 
 
+def compact_series(rows: DataFrame, stores: DataFrame) -> StoreSeries:
+    """`compact_features` as a numbered series. Its means share the series' shuffle by store."""
+
+    def with_means(days: DataFrame) -> DataFrame:
+        month = Window.partitionBy("store", "month_start")
+        means = {
+            name: F.try_divide(F.sum(total).over(month), F.sum(count).over(month))
+            for name, total, count in [
+                ("avg_log_sales", "log_total", "n_sold"),
+                ("avg_customers", "customer_total", "n_counted"),
+            ]
+        }
+        month_start = F.trunc(F.date_from_unix_date("day_no"), "month")
+        return days.withColumn("month_start", month_start).withColumns(means).drop("month_start")
+
+    attributes = usable_stores(stores)
+    return (
+        StoreSeries.of(rows)
+        .numbered()
+        .along_dates(
+            with_means,
+            log_total=(F.log("sales"), F.sum),
+            n_sold=(F.lit(1), F.sum),
+            customer_total=(F.col("customers").cast("double"), F.sum),
+            n_counted=(F.col("customers").isNotNull().cast("int"), F.sum),
+        )
+        .apply(lambda part: attach(with_day_features(part), attributes, ["store"], "inner"))
+        .apply(lambda part: part.withColumn(LABEL, F.log("sales")))
+    )
+
+
 def wide_layout(rows: DataFrame, stores: DataFrame, double_log: bool = False) -> DataFrame:
     """`row_id` and the 29 values of the wide layout, for the trading rows of usable stores.
 

@@ -11,11 +11,10 @@ from storecast.operators.batches import (
     pack_batches,
     unpack_batches,
     with_batch_ids,
-    with_batches,
     with_gap_free_batches,
 )
 from storecast.operators.cleaning import trading_rows, with_day_index
-from storecast.operators.series import find_runs, newest_rows, with_series_steps
+from storecast.operators.series import StoreSeries, find_runs, newest_rows, with_series_steps
 from storecast.sources.scratch import output_folder
 from storecast.sources.stored import StoredTable
 from storecast.sources.tables import read_table, read_tables
@@ -63,8 +62,8 @@ def pack_unpack_batches(
     values = ["day_index", "promo", "customers"]
     label = F.log("sales").alias("log_sales")
     table = StoredTable(spark, f"{output_folder(spark, out_dir)}/packed_batches")
-    stored = table.replace(pack_batches(with_batches(rows), ["row_id", *values, label]))
-    unpacked = unpack_batches(with_batch_ids(stored))
+    packed = pack_batches(StoreSeries.of(rows).numbered(), ["row_id", *values, label])
+    unpacked = unpack_batches(with_batch_ids(table.replace(packed)))
     return unpacked.select("row_id", *BATCH_KEY, "batch_id", "batch_pos", *values, "log_sales")
 
 

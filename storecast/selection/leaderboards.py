@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storecast.functions.json_text import compact_object, json_object, json_value, member_numbers
+from storecast.functions.json_text import (
+    compact_object,
+    json_string,
+    json_with_member,
+    member_numbers,
+)
 from storecast.operators.skew import attach
 from storecast.selection.search import SEARCHED_FAMILIES
 from storecast.selection.trials import best_trials
@@ -68,11 +73,11 @@ def extend_leaderboards(readable: DataFrame, trials: DataFrame) -> DataFrame:
     text, which stays as it is. Returns `run_id`, `body`, and `added`: the trial of each new entry.
     """
     listed = readable.select("run_id", F.explode("entries.model").alias("model"))
-    entry = json_object(hyper_parameters=compact_object("params"), score=json_value("score"))
+    entry = json_with_member(F.struct("score"), "hyper_parameters", compact_object("params"))
     additions = (
         attach(best_trials(trials), listed, ["run_id", "model"], "left_anti")
         .fillna({"params": "{}"})
-        .withColumn("entry", F.concat(json_value("model"), F.lit(": "), entry))
+        .withColumn("entry", F.concat(json_string("model"), F.lit(": "), entry))
         .groupBy("run_id")
         .agg(
             F.array_join(F.sort_array(F.collect_list("entry")), ", ").alias("new_text"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storecast.functions.json_text import compact_object, json_object, json_value
+from storecast.functions.json_text import compact_object, json_with_member
 from storecast.functions.missing import finite_or_null, is_finite
 
 TRIAL_KEY = ("run_id", "model", "trial_no")
@@ -37,11 +37,8 @@ def best_trials(trials: DataFrame) -> DataFrame:
 
 def log_line() -> Column:
     """A trial as one line of JSON, in which the settings keep their JSON kinds."""
-    return json_object(
-        **{name: json_value(name) for name in TRIAL_KEY},
-        score=json_value(finite_or_null("score")),
-        params=compact_object("params"),
-    )
+    plain = F.struct(*TRIAL_KEY, finite_or_null("score").alias("score"))
+    return json_with_member(plain, "params", compact_object("params"))
 
 
 def parse_log_lines(logs: DataFrame, column: str) -> DataFrame:

@@ -25,7 +25,7 @@ ANY_FIELD = '"[^"]*+"|[^",]*+'
 
 @dataclass(frozen=True)
 class Field:
-    """One column of a file. Without a pattern it takes any text."""
+    """One column of a file. The last may go without a pattern, and then takes any text."""
 
     name: str
     sql_type: str
@@ -54,6 +54,11 @@ class Layout:
         """The names of the typed columns."""
         return [field.name for field in self.fields]
 
+    @property
+    def syntax(self) -> str:
+        """A whole well-formed line."""
+        return r"\A" + ",".join(field.syntax for field in self.fields) + r"\z"
+
 
 HISTORY = Layout(
     "train.csv",
@@ -110,45 +115,41 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     Returns the columns of `lines`, `accepted`, the `reason` of a rejection, and the layout's
     fields, which are all null for a rejected line.
     """
-    # With a closing comma every field ends in one, the last included.
-    text = F.concat(F.regexp_replace("line_text", r"\r\z", ""), F.lit(","))
+    text = F.expr(r"left(line_text, length(line_text) - int(endswith(line_text, '\r')))")
+    # In a well-formed line quotes only enclose fields, and only the last field can hold commas.
+    cells = F.split(F.replace("text", F.lit('"')), ",", len(layout.fields))
     typed = (
         lines.where((F.col("file_name") == layout.file_name) & (F.col("line_no") > 1))
         .withColumn("text", text)
-        .withColumn("cells", F.regexp_extract_all("text", F.lit(rf"\G({ANY_FIELD}),")))
+        .withColumn("cells", F.when(F.col("text").rlike(layout.syntax), cells))
         .withColumns(
-            {field.name: _value(place, field) for place, field in enumerate(layout.fields)}
+            {
+                field.name: F.expr(f"try_cast(nullif(cells[{at}], '') as {field.sql_type})")
+                for at, field in enumerate(layout.fields)
+            }
         )
-        .withColumn("reason", _rejection_reason(layout))
+        .withColumn("reason", F.nvl2("cells", _conversion_fault(layout), _syntax_fault(layout)))
     )
-    accepted = F.col("reason").isNull()
-    values = [F.when(accepted, F.col(name)).alias(name) for name in layout.names]
-    return typed.select(*lines.columns, accepted.alias("accepted"), "reason", *values)
-
-
-def _value(place: int, field: Field) -> Column:
-    text = F.btrim(F.get("cells", place), F.lit('"'))
-    return F.nullif(text, F.lit("")).try_cast(field.sql_type)
-
-
-def _rejection_reason(layout: Layout) -> Column:
-    """One match clears a good line; only a bad one is examined field by field."""
-    whole_line = "".join(f"{field.syntax}," for field in layout.fields)
-    split_length = F.length(F.array_join("cells", "")) + F.size("cells")
-    syntax_fault = F.coalesce(
-        F.when(F.col("text") == ",", "blank line"),
-        F.when(split_length < F.length("text"), "misplaced quote"),
-        F.when(F.size("cells") != len(layout.fields), f"expected {len(layout.fields)} fields"),
-        *[
-            F.when(~F.get("cells", place).rlike(rf"\A{field.syntax}\z"), f"bad {field.name}")
-            for place, field in enumerate(layout.fields)
-        ],
+    values = [f"if(reason is null, {name}, null) as {name}" for name in layout.names]
+    return typed.selectExpr(*lines.columns, "reason is null as accepted", "reason", *values)
+
+
+def _conversion_fault(layout: Layout) -> Column:
+    """What is wrong with a well-formed line, if anything: a date such as 2021-02-30."""
+    dates = [field.name for field in layout.fields if field.sql_type == "date"]
+    return F.coalesce(*[F.when(F.isnull(name), f"bad {name}") for name in dates], F.lit(None))
+
+
+def _syntax_fault(layout: Layout) -> Column:
+    """What is wrong with a line that doesn't match the layout. Only those pay for this."""
+    # With a closing comma every field ends in one, the last included.
+    closed = F.concat("text", F.lit(","))
+    fields = F.regexp_extract_all(closed, F.lit(rf"\G({ANY_FIELD}),"))
+    leading = "".join(f"(?:{field.syntax}," for field in layout.fields) + ")?" * len(layout.fields)
+    n_good = F.regexp_count(F.regexp_extract(closed, rf"\A{leading}", 0), F.lit(","))
+    return (
+        F.when(F.col("text") == "", "blank line")
+        .when(F.array_join(fields, ",") != F.col("text"), "misplaced quote")
+        .when(F.size(fields) != len(layout.fields), f"expected {len(layout.fields)} fields")
+        .otherwise(F.get(F.lit([f"bad {name}" for name in layout.names]), n_good))
     )
-    # A well-formed value such as 2021-02-30 can still fail to convert.
-    conversion_faults = [
-        F.when(F.col(field.name).isNull(), f"bad {field.name}")
-        for field in layout.fields
-        if not field.nullable
-    ]
-    well_formed = F.col("text").rlike(rf"\A{whole_line}\z")
-    return F.when(well_formed, F.coalesce(*conversion_faults)).otherwise(syntax_fault)
