@@ -7,11 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from storecast.forecasters import FORECASTERS
-from storecast.jobs.ingest import extract_folder
+from storecast.jobs.ingest import extract_folder, ingest_folder
 from storecast.plans import features, forecasts, reports, selection, series
 from storecast.session import build_session
 
 
+def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load delivered CSV files into typed tables, and set bad lines aside."""
+    return ingest_folder(spark, args.data, args.out)
+
+
 def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn a folder of CSV files, or a folder of such folders, into a feature table."""
     return extract_folder(spark, args.data, args.out)
@@ -36,6 +41,8 @@ def visualize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train on the whole history, answer all requests and write the submission."""
+    if args.model is None:
+        return forecasts.forecast_future(spark, args.data, args.out)
     return forecasts.forecast_future_trained(spark, args.data, args.out, FORECASTERS[args.model]())
 
 
@@ -68,11 +75,14 @@ def build_parser() -> argparse.ArgumentParser:
         action.set_defaults(run=run)
         return action
 
+    add("ingest", ingest)
     add("extract", extract)
     add("features", featurize)
     add("batches", batch).add_argument("--rebuild", action="store_true", help="replace all batches")
     add("visualize", visualize)
-    add("predict", predict).add_argument("--model", choices=FORECASTERS, default="naive_weekday")
+    add("predict", predict).add_argument(
+        "--model", choices=FORECASTERS, help="train and save this instead of the weekday baseline"
+    )
     add("eval", evaluate, writes=False).add_argument(
         "--models", nargs="+", choices=FORECASTERS, default=["naive_weekday", "naive_week"]
     )

@@ -5,8 +5,8 @@ the model and not on the data, come back from a pass.
 """
 
 import math
-import weakref
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,11 +42,12 @@ class Blocks:
         return cls(rows.selectExpr(*[f"double({name})" for name in names]), names)
 
     @classmethod
-    def deal(cls, rows: DataFrame, names: Sequence[str], n_rows: int) -> "Blocks":
+    @contextmanager
+    def deal(cls, rows: DataFrame, names: Sequence[str], n_rows: int) -> Iterator["Blocks"]:
         """For many passes: deal about `n_rows` rows at random into cached single-precision blocks.
 
         The deal depends on `row_id` alone, so a block that is lost with its executor is rebuilt
-        with the same rows. The cache is released with the returned object.
+        with the same rows. The cache is released when the `with` block ends.
         """
         cores = rows.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS))
@@ -58,9 +59,10 @@ class Blocks:
             .mapInArrow(_pack, "block binary")
             .persist()
         )
-        blocks = cls(frame, names, n_partitions)
-        weakref.finalize(blocks, frame.unpersist).atexit = False
-        return blocks
+        try:
+            yield cls(frame, names, n_partitions)
+        finally:
+            frame.unpersist()
 
     def map_partitions(
         self, work: Callable[[Iterator[Block]], Iterator[dict]], schema: str

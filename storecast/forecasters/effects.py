@@ -47,9 +47,8 @@ def additive_effects(rows: DataFrame) -> DataFrame:
     # The target takes the place after the terms, as a factor of 1 with one more power.
     factors = [F.lit(1.0), *[F.col(name).cast("double") for name in names[1:]], F.lit(1.0)]
     pairs = list(combinations_with_replacement(range(len(factors)), 2))
-    products = [
-        F.sum(factors[i] * factors[j] * F.col(f"power_{(i, j).count(len(names))}")) for i, j in pairs
-    ]
+    powers = [F.col(f"power_{pair.count(len(names))}") for pair in pairs]
+    products = [F.sum(factors[i] * factors[j] * power) for (i, j), power in zip(pairs, powers)]
     n_rows, *sums = _pattern_totals(rows, flags).agg(F.sum("n"), *products).first()
 
     moments = np.zeros((len(factors), len(factors)))
@@ -72,7 +71,8 @@ def multiplicative_effects(rows: DataFrame) -> DataFrame:
     schema = "term string, factor double, loss double"
     # The loss is a parabola in the joint factor of each of at most 28 combinations of flags.
     sums = [F.sum(F.col("store_mean") ** (2 - k) * F.col(f"power_{k}")) for k in range(3)]
-    patterns = np.array(_pattern_totals(rows, flags).groupBy(*flags).agg(F.sum("n"), *sums).collect())
+    totals = _pattern_totals(rows, flags).groupBy(*flags).agg(F.sum("n"), *sums)
+    patterns = np.array(totals.collect())
     if not len(patterns):
         return small_table(rows.sparkSession, [(name, 1.0, None) for name in names], schema)
     design = np.column_stack([np.ones(len(patterns)), patterns[:, : len(flags)]])

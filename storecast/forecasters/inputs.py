@@ -6,8 +6,9 @@ and an unknown store or a missing attribute gets the chain's typical value.
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from threading import RLock
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,7 +145,7 @@ class StoreProfiles(Persistent):
         if not n_rows:
             raise UnusableTrainingData("there are no training rows")
         if n_unusable:
-            raise UnusableTrainingData(f"{n_unusable} rows lack a date, a weekday or positive sales")
+            raise UnusableTrainingData(f"{n_unusable} rows lack a date, weekday or positive sales")
         scales = Scales.around(mean_day, _checked(dict(zip(numbers, spreads))))
         return cls(table.drop("n_rows", "n_unusable"), n_rows, scales, chain_effects)
 
@@ -169,11 +170,15 @@ class StoreProfiles(Persistent):
             .select(*rows.columns, *FEATURES)
         )
 
+    def deal(self, rows: DataFrame, n_rows: int) -> AbstractContextManager[Blocks]:
+        """The sales and features of about `n_rows` rows as cached blocks."""
+        return Blocks.deal(self.attach(rows), ["sales", *FEATURES], n_rows)
+
 
 def measure_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
     """The mean and deviation of further feature columns. Refuses any that is not finite."""
-    spreads = rows.selectExpr(*[_spread(f"coalesce({it}, double('nan'))") for it in columns]).first()
-    return _checked(dict(zip(columns, spreads)))
+    spreads = [_spread(f"coalesce({name}, double('nan'))") for name in columns]
+    return _checked(dict(zip(columns, rows.selectExpr(*spreads).first())))
 
 
 def _spread(value: str) -> str:
@@ -189,14 +194,13 @@ def _checked(spreads: dict[str, list[float]]) -> dict[str, list[float]]:
 class TrainingSet:
     """Trading rows to learn from, and the store list if there is one.
 
-    Features are built and checked on first use, then shared by every forecaster fitted on it.
+    Store profiles are learned on first use, then shared by every forecaster fitted on it.
     """
 
     def __init__(self, rows: DataFrame, stores: DataFrame | None = None) -> None:
         self.spark, self.rows, self.stores = rows.sparkSession, rows, stores
         self._profiles: StoreProfiles | None = None
-        self._blocks: Blocks | None = None
-        self._building = RLock()
+        self._building = Lock()
 
     @property
     def profiles(self) -> StoreProfiles:
@@ -214,10 +218,6 @@ class TrainingSet:
         """The rows with their features."""
         return self.profiles.attach(self.rows)
 
-    @property
-    def blocks(self) -> Blocks:
-        """Sales and features, dealt and cached for forecasters that make many passes."""
-        with self._building:
-            if self._blocks is None:
-                self._blocks = Blocks.deal(self.features, ["sales", *FEATURES], self.profiles.n_rows)
-            return self._blocks
+    def dealt(self) -> AbstractContextManager[Blocks]:
+        """Sales and features as cached blocks, for a forecaster that makes many passes."""
+        return self.profiles.deal(self.rows, self.profiles.n_rows)

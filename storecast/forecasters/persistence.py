@@ -102,7 +102,7 @@ def _from_state(state, spark: SparkSession, path: str):
         case {"@array": values, "dtype": dtype}:
             return np.array(values, dtype)
         case dict():
-            return {name: _from_state(item, spark, f"{path}/{name}") for name, item in state.items()}
+            return {name: _from_state(state[name], spark, f"{path}/{name}") for name in state}
         case list():
             return [_from_state(item, spark, f"{path}/{at}") for at, item in enumerate(state)]
     return state

@@ -82,7 +82,10 @@ class SeasonalMeans(Persistent):
             cells = folds.training_copies(cells)
 
         whole_store = F.col("slot") == _slots()[-1]
-        entries = {name: F.struct("slot", F.try_divide(f"{name}_sum", f"{name}_n")) for name in values}
+        maps = [
+            f"map_from_entries(collect_list((slot, try_divide({it}_sum, {it}_n)))) as {it}_by_slot"
+            for it in values
+        ]
         table = (
             cells.repartition(*by, "store")
             .withColumn("slot", F.explode(F.array(_slots())))
@@ -90,10 +93,7 @@ class SeasonalMeans(Persistent):
             .agg(*[F.sum(name).alias(name) for name in totals])
             .groupBy(*by, "store")
             .agg(
-                *[
-                    F.map_from_entries(F.collect_list(entry)).alias(f"{name}_by_slot")
-                    for name, entry in entries.items()
-                ],
+                *map(F.expr, maps),
                 *[F.max(F.when(whole_store, F.col(name))).alias(name) for name in totals],
             )
         )

@@ -67,7 +67,7 @@ class Scales(Persistent):
 
     @classmethod
     def around(cls, mean_day: float, measured: dict[str, Sequence[float]]) -> "Scales":
-        """Measured spreads, plus fixed units: a year for dates, a quarter of log sales for effects."""
+        """The measured spreads, and fixed units for dates and for effects on log sales."""
         return cls({"usual_effect": (0.0, 0.25), "day_number": (mean_day, 365.0), **measured})
 
     def extended(self, spreads: dict[str, Sequence[float]]) -> "Scales":
@@ -90,7 +90,7 @@ class Scales(Persistent):
 
     def terms(self, block: Block) -> np.ndarray:
         """A row of similarly sized numbers per row: indicators, then standard scores."""
-        indicators = [block[name] == value for name, values in INDICATED.items() for value in values]
+        indicators = [block[name] == value for name in INDICATED for value in INDICATED[name]]
         turn_of_month = (block["day"] < 4) | (block["day"] > 28)
         scores = [self._score(block, name) for name in self.spreads]
         return np.array([*indicators, turn_of_month, *scores], block["store_level"].dtype).T
@@ -109,4 +109,5 @@ class Scales(Persistent):
     def _score(self, block: Block, feature: str) -> np.ndarray:
         centre, unit = self.spreads[feature]
         varies = unit > 1e-6 * max(1.0, abs(centre))
-        return np.clip((block[feature] - centre) * (1 / unit if varies else 0), -MAX_SCORE, MAX_SCORE)
+        score = (block[feature] - centre) * (1 / unit if varies else 0)
+        return np.clip(score, -MAX_SCORE, MAX_SCORE)

@@ -66,7 +66,8 @@ class MonthlyFeatureTable:
         what last happened to a row: `inserted`, `updated`, or `kept` since the build.
         """
         stored, offered = self.table.read(), self._facts(reports, "inserted")
-        known = attach(stored.select("row_id"), sized(offered.select("row_id")), ["row_id"], "semi")
+        # The few offered ids filter the many stored ones, which spares shuffling the table.
+        known = stored.select("row_id").join(sized(offered.select("row_id")), "row_id", "semi")
         new = materialize(offered.join(known, "row_id", "left_anti"))
         if new.isEmpty():
             return stored

@@ -51,9 +51,8 @@ def forecast_held_out(
 def write_submission(model: Model, requests: DataFrame, out_dir: str) -> DataFrame:
     """Answer every request, and replace the CSV submission under `out_dir` with the answers."""
     forecasts = model.transform(requests)
-    submission = StoredTable(
-        requests.sparkSession, f"{out_dir}/submission", file_format="csv", options={"header": "true"}
-    )
+    spark, path = requests.sparkSession, f"{out_dir}/submission"
+    submission = StoredTable(spark, path, file_format="csv", options={"header": "true"})
     submission.replace(
         forecasts.select(F.col("forecast_id").alias("Id"), F.col("prediction").alias("Sales"))
     )

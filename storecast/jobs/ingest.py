@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from storecast.operators.features import (
     rows_without_features,
 )
 from storecast.session import concurrently
-from storecast.sources.csv_layouts import HISTORY, STORES, Layout, parse_lines
+from storecast.sources.csv_layouts import HISTORY, REQUESTS, STORES, Layout, parse_lines
 from storecast.sources.deliveries import check_deliveries, read_delivery_folders
 from storecast.sources.scratch import materialize
 from storecast.sources.stored import StoredTable
@@ -98,6 +99,18 @@ class DeliveryLoad:
         return table.upsert(rows, keys=self.lines)
 
 
+def ingest_folder(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Load all files of a delivered folder, or a folder of such. Returns the rejections' counts."""
+    load = DeliveryLoad(read_delivery_folders(spark, data_dir), out_dir)
+    load.report_incomplete()
+
+    def rejected(layout: Layout) -> DataFrame:
+        return load.ingest(layout)[1].withColumn("file_name", F.lit(layout.file_name))
+
+    lines = concurrently(spark, [partial(rejected, it) for it in (HISTORY, STORES, REQUESTS)])
+    return reduce(DataFrame.unionByName, lines).groupBy("file_name", "reason").count()
+
+
 def extract_folder(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Build the feature table from a folder of CSV files, or a folder of such folders."""
     return DeliveryLoad(read_delivery_folders(spark, data_dir), out_dir).extract_features()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from storecast.functions.draws import DEFAULT_SEED, random_order
 from storecast.operators.numbering import number_rows
 from storecast.operators.series import StoreSeries, with_run_numbers
-from storecast.operators.skew import attach
 
 BATCH_SIZE = 50
 BATCH_KEY = ("store", "batch_no")
@@ -48,9 +47,8 @@ def with_gap_free_batches(
 
     def locate_runs(days: DataFrame) -> DataFrame:
         run = Window.partitionBy("store", "run_no")
-        earlier_runs = (
-            Window.partitionBy("store").orderBy("run_no").rangeBetween(Window.unboundedPreceding, -1)
-        )
+        by_run = Window.partitionBy("store").orderBy("run_no")
+        earlier_runs = by_run.rangeBetween(Window.unboundedPreceding, -1)
         run_length = F.max("last_pos").over(run) - F.min("first_pos").over(run) + 1
         once_per_run = F.when(F.col("first_pos") == F.col("run_start"), F.col("run_batches"))
         return (
@@ -119,7 +117,7 @@ def with_batch_ids(batches: DataFrame) -> DataFrame:
     """Add `batch_id`, which numbers stored batches from 0 by store and then `batch_no`."""
     numbered = number_rows(batches.select(*BATCH_KEY), BATCH_KEY)
     ids = numbered.select(*BATCH_KEY, F.col("position").alias("batch_id"))
-    return attach(batches, ids, BATCH_KEY, "inner")
+    return batches.join(ids, list(BATCH_KEY))
 
 
 def batch_mean(field: str) -> Column:

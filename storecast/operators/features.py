@@ -106,10 +106,10 @@ def compact_series(rows: DataFrame, stores: DataFrame) -> StoreSeries:
         .numbered()
         .along_dates(
             with_means,
-            log_total=(F.log("sales"), F.sum),
-            n_sold=(F.lit(1), F.sum),
-            customer_total=(F.col("customers").cast("double"), F.sum),
-            n_counted=(F.col("customers").isNotNull().cast("int"), F.sum),
+            log_total=("ln(sales)", F.sum),
+            n_sold=("1", F.sum),
+            customer_total=("double(customers)", F.sum),
+            n_counted=("int(customers is not null)", F.sum),
         )
         .apply(lambda part: attach(with_day_features(part), attributes, ["store"], "inner"))
         .apply(lambda part: part.withColumn(LABEL, F.log("sales")))

@@ -49,7 +49,8 @@ def with_competitor(rows: DataFrame, stores: DataFrame) -> DataFrame:
         nan_to_null("competition_distance").alias("distance"),
         competitor_opening_date().alias("opened_on"),
     )
-    return attach(rows, competitors, ["store"]).withColumn("age", competitor_age()).drop("opened_on")
+    joined = attach(rows, competitors, ["store"])
+    return joined.withColumn("age", competitor_age()).drop("opened_on")
 
 
 def competitor_fills(rows: DataFrame, stores: DataFrame) -> dict[str, float | None]:

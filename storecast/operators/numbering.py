@@ -23,7 +23,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], within: str | None = None
     laid_out = materialize(
         rows.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .withColumns({"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+        .withColumn("range_no", F.spark_partition_id())
+        .withColumn("serial", F.monotonically_increasing_id())
     ).withColumn("group_no", (F.col(within) if within else F.lit(0)).cast("bigint"))
 
     pieces = laid_out.groupBy("group_no", "range_no").agg(F.min("serial"), F.count("*"))

@@ -49,26 +49,27 @@ class StoreSeries:
         return StoreSeries(ordinary, crowded.withColumnsRenamed(names))
 
     def along_dates(
-        self, derive: Callable[[DataFrame], DataFrame], **inputs: tuple[str | Column, Callable]
+        self, derive: Callable[[DataFrame], DataFrame], **inputs: tuple[str, Callable]
     ) -> "StoreSeries":
         """Add the columns of `derive`, which must be equal for all rows of a store and date.
 
-        `derive` sees `store`, `day_no` and the `inputs`. Each input is a column, and the
+        `derive` sees `store`, `day_no` and the `inputs`. Each input is a SQL expression, and the
         aggregate that reduces it to one value per date.
         """
-        values = {name: F.col(of) if isinstance(of, str) else of for name, (of, _) in inputs.items()}
+        values = {name: F.expr(value) for name, (value, _) in inputs.items()}
         ordinary = derive(self.ordinary.withColumns(values)).drop(*inputs)
         if self.crowded is None:
             return StoreSeries(ordinary, None)
         dates = self.crowded.groupBy("store", "day_no").agg(
-            *[aggregate(of).alias(name) for name, (of, aggregate) in inputs.items()]
+            *[aggregate(values[name]).alias(name) for name, (_, aggregate) in inputs.items()]
         )
         derived = sized(derive(dates).drop(*inputs))
         return StoreSeries(ordinary, attach(self.crowded, derived, ["store", "day_no"]))
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> "StoreSeries":
         """Run a step on both parts. Joining or grouping by store then needs no new shuffle."""
-        return StoreSeries(step(self.ordinary), None if self.crowded is None else step(self.crowded))
+        crowded = None if self.crowded is None else step(self.crowded)
+        return StoreSeries(step(self.ordinary), crowded)
 
     def rows(self) -> DataFrame:
         """All rows again, as one table."""

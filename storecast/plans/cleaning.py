@@ -66,8 +66,8 @@ def validate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gate before fitting: each model input's missing and unusable values, and its verdict."""
     history, stores = read_tables(spark, data_dir, "store_days", "stores")
     candidates = history.where(~is_closed() & ~F.col("sales").eqNullSafe(0))
-    attributes = stores.select("store", "promo2", "store_type", "assortment", "competition_distance")
-    return validate_inputs(attach(candidates, attributes, ["store"]))
+    attributes = ("promo2", "store_type", "assortment", "competition_distance")
+    return validate_inputs(attach(candidates, stores.select("store", *attributes), ["store"]))
 
 
 def impute_max_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from functools import cache, reduce
 
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from storecast.forecasters import (
     ModelStore,
     Network,
     RecursiveLag,
+    SparkML,
     StoreExperts,
     SupportVector,
     TrainingSet,
@@ -21,6 +23,7 @@ from storecast.forecasters import (
 )
 from storecast.forecasters.base import is_masked, warn_of_masked
 from storecast.forecasters.stored_layers import predict_with_stored
+from storecast.functions.draws import DEFAULT_SEED
 from storecast.functions.errors import rmspe
 from storecast.jobs.forecasts import (
     forecast_held_out,
@@ -92,6 +95,12 @@ def boosted_trees_forecast(
     return forecast_held_out(BoostedTrees(), history, stores, _models(spark, out_dir))
 
 
+def spark_ml_trees_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest six weeks, predicted by Spark ML's own boosted trees on the same features."""
+    forecaster = SparkML(GBTRegressor(maxIter=20, maxDepth=5, seed=DEFAULT_SEED))
+    return forecast_held_out(forecaster, *read_tables(spark, data_dir, "store_days", "stores"))
+
+
 def per_store_expert_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.forecasters import (
+    FORECASTERS,
     BoostedTrees,
     Forecaster,
     SupportVector,
@@ -17,7 +18,7 @@ from storecast.forecasters import (
 from storecast.jobs.selection import ModelSelection
 from storecast.operators.cleaning import trading_rows
 from storecast.operators.splits import hold_out_latest, latest_date
-from storecast.selection.comparisons import choose_baselines, compare_fills
+from storecast.selection.comparisons import choose_baselines, compare_fills, compare_forecasters
 from storecast.selection.evaluation import (
     backtest,
     cross_validate,
@@ -80,20 +81,26 @@ def imputation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_fills(*hold_out_latest(history), stores)
 
 
+def forecaster_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecaster family with its default settings, scored on the same latest six weeks."""
+    history, stores = read_tables(spark, data_dir, "store_days", "stores")
+    train, test = hold_out_latest(history)
+    forecasters = [family() for family in FORECASTERS.values()]
+    return compare_forecasters(forecasters, TrainingSet(train, stores), test)
+
+
 def random_search_svr(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ten random tube and kernel widths of the support-vector forecaster, scored by batch."""
     selection = _selection(spark, data_dir, out_dir)
     trials = selection.search(SupportVector)
     n_batches, best = selection.count_test_batches(), best_of(trials)
-    return small_table(
-        spark,
-        [
-            (it.trial_no, it.params["epsilon"], str(it.params["gamma"]), n_batches, it.score, it is best)
-            for it in trials
-        ],
-        """trial_no int, epsilon int, gamma string, n_test_batches bigint, score double,
-        is_best boolean""",
-    )
+    rows = []
+    for trial in trials:
+        epsilon, gamma = trial.params["epsilon"], str(trial.params["gamma"])
+        rows.append((trial.trial_no, epsilon, gamma, n_batches, trial.score, trial is best))
+    schema = """trial_no int, epsilon int, gamma string, n_test_batches bigint, score double,
+        is_best boolean"""
+    return small_table(spark, rows, schema)
 
 
 def cross_validated_tree_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +108,9 @@ def cross_validated_tree_search(spark: SparkSession, data_dir: str) -> DataFrame
     history, stores = read_tables(spark, data_dir, "store_days", "stores")
     settings = draw_settings(BoostedTrees)
     candidates = [BoostedTrees(**params) for params in settings]
-    folds = checkpoint(cross_validate(candidates, trading_rows(history).drop("received_at"), stores))
+    rows = trading_rows(history).drop("received_at")
+    folds = checkpoint(cross_validate(candidates, rows, stores))
+    # Settings that grow the same trees must tie, whatever order their errors were summed in.
     rank = F.struct(F.round("mean_score", 12), -F.col("trial_no"))
     best_trial = folds.agg(F.min_by("trial_no", rank)).scalar()
     params = F.lit([json.dumps(params) for params in settings])[F.col("trial_no") - 1]
@@ -110,7 +119,7 @@ def cross_validated_tree_search(spark: SparkSession, data_dir: str) -> DataFrame
         "fold_no",
         params.alias("params"),
         "n_test",
-        F.col("score").alias("rmspe"),
+        F.round("score", 12).alias("rmspe"),
         (F.col("trial_no") == best_trial).alias("is_best"),
     )
 

@@ -6,10 +6,12 @@ WITH verdicts AS (
            assortment IN ('a', 'b', 'c') AS assortment, isfinite(distance) AS competition_distance
     FROM store_days AS d LEFT JOIN competitors USING (store)
     WHERE is_open IS DISTINCT FROM 0 AND d.sales IS DISTINCT FROM 0
+),
+counts AS (
+    SELECT {'n_rows': count(*), 'n_present': count(COLUMNS(*)),
+            'n_invalid': count(nullif(COLUMNS(*), true))} AS '\0'
+    FROM verdicts
 )
-SELECT input_name, count(*) AS n_rows, count(*) - count(usable) AS n_missing,
-       count(*) FILTER (NOT usable) AS n_invalid, n_missing + n_invalid = 0 AS passed
-FROM verdicts UNPIVOT INCLUDE NULLS (usable FOR input_name IN (
-    sales, customers, day_of_week, promo, school_holiday, promo2, store_type, assortment,
-    competition_distance))
-GROUP BY input_name
+SELECT input_name, found.n_rows, found.n_rows - found.n_present AS n_missing, found.n_invalid,
+       found.n_rows > 0 AND n_missing + found.n_invalid = 0 AS passed
+FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME input_name VALUE found)

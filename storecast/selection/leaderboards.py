@@ -9,9 +9,8 @@ from storecast.functions.json_text import (
     json_with_member,
     member_numbers,
 )
-from storecast.operators.skew import attach
 from storecast.selection.search import SEARCHED_FAMILIES
-from storecast.selection.trials import best_trials
+from storecast.selection.trials import TRIAL_KEY, best_trials
 
 
 def with_entries(leaderboards: DataFrame) -> DataFrame:
@@ -43,12 +42,8 @@ def best_entries(leaderboards: DataFrame) -> DataFrame:
 
 def pending_families(leaderboards: DataFrame, trials: DataFrame) -> DataFrame:
     """For each run, the families that its leaderboard lacks and how many trials they logged."""
-    logged = (
-        trials.select("run_id", "model", "trial_no")
-        .distinct()
-        .groupBy("run_id")
-        .agg(F.array([F.count_if(F.col("model") == it) for it in SEARCHED_FAMILIES]).alias("logged"))
-    )
+    counts = F.array([F.count_if(F.col("model") == family) for family in SEARCHED_FAMILIES])
+    logged = trials.select(*TRIAL_KEY).distinct().groupBy("run_id").agg(counts.alias("logged"))
     families = F.lit(list(SEARCHED_FAMILIES))
     order = F.array_position(families, F.col("model")).cast("int")
     return (
@@ -75,7 +70,8 @@ def extend_leaderboards(readable: DataFrame, trials: DataFrame) -> DataFrame:
     listed = readable.select("run_id", F.explode("entries.model").alias("model"))
     entry = json_with_member(F.struct("score"), "hyper_parameters", compact_object("params"))
     additions = (
-        attach(best_trials(trials), listed, ["run_id", "model"], "left_anti")
+        best_trials(trials)
+        .join(listed, ["run_id", "model"], "left_anti")
         .fillna({"params": "{}"})
         .withColumn("entry", F.concat(json_string("model"), F.lit(": "), entry))
         .groupBy("run_id")

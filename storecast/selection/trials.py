@@ -31,7 +31,8 @@ def best_trials(trials: DataFrame) -> DataFrame:
             F.count_if(~is_finite("score")).alias("n_failed"),
             lowest_scored("trial_no").alias("best"),
         )
-        .select("run_id", "model", "n_trials", "n_failed", "best.trial_no", "best.params", "best.score")
+        .select("*", "best.trial_no", "best.params", "best.score")
+        .drop("best")
     )
 
 

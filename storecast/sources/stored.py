@@ -10,12 +10,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storecast.operators.skew import attach
 from storecast.sources.files import child_names, create_text, read_text
+from storecast.sources.tables import small_table
 
 VERSION = "version"
 REPLACED_KEYS = "_replaced_keys"
@@ -75,21 +76,23 @@ class StoredTable:
         current = self._manifest()["versions"]
         return [self._folder(version) for version in self._on_disk() if version not in current]
 
-    def read(self) -> DataFrame:
-        """The current content. It stays as it is when the table is written to later."""
+    def read(self, key_filter: Column | None = None) -> DataFrame:
+        """The current content, or that of some keys. Later writes don't change what it shows."""
         manifest = self._manifest()
         if not manifest["versions"]:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(manifest["schema"])
-        rows = self._scan(manifest["versions"], schema)
+        wanted = F.lit(True) if key_filter is None else key_filter
+        rows = self._scan(manifest["versions"], schema).where(wanted)
         if manifest["upserts"]:
-            rows = attach(rows, self._latest_versions(manifest["upserts"], schema), self.key)
+            latest = self._latest_versions(manifest["upserts"], schema).where(wanted)
+            rows = attach(rows, latest, self.key)
             rows = rows.where(F.col(VERSION) >= F.coalesce("latest_version", F.lit(0)))
         return rows.select(schema.names)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content, and return it as stored."""
-        self._commit(rows, [self._write(rows)], [], batch_id)
+        self._commit(rows, [self._write(rows)], upserts=[], batch_id=None)
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -135,12 +138,14 @@ class StoredTable:
         return sorted(int(number) for label, _, number in names if label == VERSION)
 
     def _scan(self, versions: list[int], schema: StructType) -> DataFrame:
-        return (
-            self.spark.read.format(self.file_format)
-            .options(basePath=self.path, **self.options)
-            .schema(StructType(list(schema)).add(VERSION, "integer"))
-            .load([self._folder(version) for version in versions])
-        )
+        folders = [self._folder(version) for version in versions]
+        versioned = StructType(list(schema)).add(VERSION, "integer")
+        names = (name for folder in folders for name in child_names(self.spark, folder))
+        if self.partition_by and not any("=" in name for name in names):
+            # Writing no rows makes no partition folders, so their columns cannot be discovered.
+            return small_table(self.spark, [], versioned.toDDL())
+        reader = self.spark.read.format(self.file_format).schema(versioned)
+        return reader.options(basePath=self.path, **self.options).load(folders)
 
     def _write(self, rows: DataFrame) -> int:
         version = max(self._on_disk(), default=0) + 1

@@ -58,11 +58,13 @@ def keep_monthly_means(reports: DataFrame, sink: Sink) -> LiveTable:
 
 def keep_history(reports: DataFrame, sink: Sink) -> LiveTable:
     """One row per store and date: the version received last, and how many versions came."""
+
+    def as_versions(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("n_versions", F.lit(1))
+
     newest = F.max(F.struct(*VERSIONED_VALUES))
     merge = {name: newest[name] for name in VERSIONED_VALUES} | {"n_versions": F.sum("n_versions")}
-    return sink.accumulate(
-        reports, lambda batch: batch.withColumn("n_versions", F.lit(1)), ["sale_date", "store"], merge
-    )
+    return sink.accumulate(reports, as_versions, ["sale_date", "store"], merge)
 
 
 def monitor_errors(reports: DataFrame, model: Model, stores: DataFrame, sink: Sink) -> LiveTable:

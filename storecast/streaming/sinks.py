@@ -74,7 +74,7 @@ class Sink:
                 return
             try:
                 first, last = news.persist().agg(F.min(key[0]), F.max(key[0])).first()
-                in_range = table.read().where(F.col(key[0]).between(first, last))
+                in_range = table.read(F.col(key[0]).between(first, last))
                 touched = in_range.join(news, key, "left_semi")
                 table.upsert(merged(news.unionByName(touched)).sortWithinPartitions(*key), batch_id)
             finally:
@@ -85,7 +85,9 @@ class Sink:
     def _table(self, stream: DataFrame, key: list[str]) -> StoredTable:
         return StoredTable(stream.sparkSession, f"{self.folder}/table", key=key)
 
-    def _start(self, stream: DataFrame, mode: str, write: Callable, table: StoredTable) -> LiveTable:
+    def _start(
+        self, stream: DataFrame, mode: str, write: Callable, table: StoredTable
+    ) -> LiveTable:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
             stream.writeStream.outputMode(mode)

@@ -76,7 +76,7 @@ SETTINGS = [
 LEADERBOARDS = [
     '{"svr": {"score": 0.2}, "linear": {"hyper_parameters": {}, "score": 0.2}}',
     '{\n  "network": {"score": Infinity},\n  "other": {"score": 3},\n  "svr": {"score": NaN}\n}\n',
-    '{"svr": {"score": "0.1"}, "linear": null, "network": {"score": true}, "x": "{\\"score\\": 1}"}',
+    '{"svr": {"score": "0.1"}, "linear": null, "network": {"score": true}, "x": "{\\"score\\":1}"}',
     "{ }",
     '{"svr": {"score": 0.2}',
     '{"svr": {"score": 0.2}} {}',
@@ -134,7 +134,7 @@ def _history(random: Random) -> list[dict]:
                 row |= random.choice(_quirks(row))
             rows.append(row)
     ids = random.sample(range(-(2**62), 2**62, 2**20), len(rows))
-    return sorted(({"row_id": id_, **row} for id_, row in zip(ids, rows)), key=lambda it: it["row_id"])
+    return [{"row_id": row_id, **row} for row_id, row in sorted(zip(ids, rows))]
 
 
 def _quirks(row: dict) -> list[dict]:

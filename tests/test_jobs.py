@@ -50,13 +50,13 @@ def test_rows_without_features_are_quarantined_and_counted(spark, stores, out_di
 
 def test_a_merge_rewrites_only_touched_months_and_only_once(spark, out_dir):
     punctual = [report(1, day(0), 100), report(1, day(40), 9), report(2, day(0), 9)]
-    late = frame(spark, "store_days", [report(1, day(1), 400, row_id=4), report(2, day(1), 0, row_id=5)])
+    late = [report(1, day(1), 400, row_id=4), report(2, day(1), 0, row_id=5)]
     features = MonthlyFeatureTable(spark, out_dir)
     features.build(frame(spark, "store_days", punctual))
     for _ in range(2):
-        merged = features.merge(late).orderBy("row_id").toPandas()
+        merged = features.merge(frame(spark, "store_days", late)).orderBy("row_id").toPandas()
         assert list(merged.merge_action) == ["updated", "kept", "kept", "inserted"]
-        assert list(merged.avg_log_sales) == pytest.approx([math.log(it) for it in (200, 9, 9, 200)])
+        assert list(merged.avg_log_sales.map(math.exp)) == pytest.approx([200, 9, 9, 200])
     _, change = features.table.current_paths()
     assert values(spark.read.parquet(change), "row_id") == [1, 4]
 
@@ -144,9 +144,9 @@ def test_trial_logs_are_plain_json_per_model(spark, out_dir):
     def trial(model, params):
         return {"model": model, "trial_no": 1, "params": params, "score": math.inf}
 
-    trials = [trial("svr", '{"gamma": "auto",\n "epsilon": 2}'), trial("network", '{"a": [1, true]}')]
-    for _ in range(2):
-        assert export_trial_logs(frame(spark, "search_trials", trials), out_dir).count() == 2
+    trials = [trial("svr", '{"gamma": "auto",\n "epsilon": 2}'), trial("network", "{}")]
+    for run in (trials, [], trials):
+        assert export_trial_logs(frame(spark, "search_trials", run), out_dir).count() == len(run)
     [log] = stored_files(spark, f"{out_dir}/trial_logs", "log=svr/part-*")
     assert json.loads(log.read_text()) == {
         "run_id": 1,

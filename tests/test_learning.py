@@ -22,6 +22,7 @@ from storecast.forecasters.blocks import MERGE_FAN_IN, Blocks
 from storecast.forecasters.effects import additive_effects, multiplicative_effects
 from storecast.forecasters.inputs import usual_sales
 from storecast.forecasters.network import Architecture, Descent
+from storecast.forecasters.terms import FEATURES
 from storecast.forecasters.trees import TreeGrower, tabulate
 from storecast.functions.errors import rmspe
 from storecast.operators.cleaning import trading_rows
@@ -45,7 +46,7 @@ def training(spark, odd_dir, split):
 @pytest.fixture(scope="module")
 def block(training):
     rows = training.features.orderBy("row_id").toPandas()
-    return {name: rows[name].to_numpy(float) for name in training.blocks.names}
+    return {name: rows[name].to_numpy(float) for name in ("sales", *FEATURES)}
 
 
 def fitted(model, rows) -> np.ndarray:
@@ -69,14 +70,14 @@ def test_sums_are_merged_over_many_partitions(spark):
 
 def test_lost_blocks_are_rebuilt_with_the_same_rows(spark):
     rows = spark.range(50_000).selectExpr("id as row_id", "id % 97 as x").repartition(5)
-    blocks = Blocks.deal(rows, ["x"], 50_000)
 
-    def fingerprint():
-        return blocks.total(lambda it: np.array([it["x"] @ np.arange(len(it["x"]))]))
+    def fingerprint(block):
+        return np.array([block["x"] @ np.arange(len(block["x"]))])
 
-    before = fingerprint()
-    blocks.frame.unpersist(blocking=True)
-    assert fingerprint() == before
+    with Blocks.deal(rows, ["x"], 50_000) as blocks:
+        before = blocks.total(fingerprint)
+        blocks.frame.unpersist(blocking=True)
+        assert blocks.total(fingerprint) == before
 
 
 def test_the_linear_model_reaches_the_least_percentage_error(training, block):

@@ -39,9 +39,8 @@ def test_one_date_or_a_list_of_dates(spark):
 
 
 def test_months_of_different_stores_never_mix(spark):
-    rows = history(
-        spark, report(11, datetime.date(2013, 1, 15), 100), report(1, datetime.date(2013, 11, 15), 9)
-    )
+    january, november = datetime.date(2013, 1, 15), datetime.date(2013, 11, 15)
+    rows = history(spark, report(11, january, 100), report(1, november, 9))
     features = compact_features(rows, frame(spark, "stores", [listing(1), listing(11)]))
     assert values(features, "avg_log_sales") == pytest.approx([math.log(9), math.log(100)])
 

@@ -87,7 +87,8 @@ def test_patience_stops_before_a_later_best(spark):
 
 
 def test_overlapping_sides_are_refused(spark):
-    rows = small_table(spark, [(1, 0, "train"), (1, 0, "test")], "store int, batch_no int, side string")
+    schema = "store int, batch_no int, side string"
+    rows = small_table(spark, [(1, 0, "train"), (1, 0, "test")], schema)
     with pytest.raises(ValueError, match="both"):
         require_disjoint(rows)
 

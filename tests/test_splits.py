@@ -32,7 +32,14 @@ def test_eleven_rows_split_six_two_three(spark, descending):
 
 @pytest.mark.parametrize(
     "n, share, n_train",
-    [(0, 0.7, 0), (1, 0.7, 0), (90, 0.7, 63), (5, 1.0, 5), (100, 1 - 0.33, 67), (300_001, 0.75, 225_000)],
+    [
+        (0, 0.7, 0),
+        (1, 0.7, 0),
+        (90, 0.7, 63),
+        (5, 1.0, 5),
+        (100, 1 - 0.33, 67),
+        (300_001, 0.75, 225_000),
+    ],
 )
 def test_a_drawn_side_has_exactly_its_share(spark, n, share, n_train):
     items = ids(spark, n)
@@ -66,7 +73,10 @@ def test_random_batch_split_has_exact_shares(spark, data_dir):
 
 @pytest.mark.parametrize(
     "query, keys",
-    [(splits.epoch_shuffle_batches, ["store", "batch_no"]), (splits.epoch_shuffle_stores, ["store"])],
+    [
+        (splits.epoch_shuffle_batches, ["store", "batch_no"]),
+        (splits.epoch_shuffle_stores, ["store"]),
+    ],
 )
 def test_each_epoch_visits_everything_once_in_a_new_order(spark, data_dir, query, keys):
     schedule = query(spark, data_dir).toPandas()

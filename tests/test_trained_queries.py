@@ -5,6 +5,7 @@ import json
 import numpy as np
 import pytest
 
+from storecast.forecasters import FORECASTERS
 from storecast.operators.cleaning import trading_rows
 from storecast.operators.splits import hold_out_latest
 from storecast.plans import fitting, forecasts, selection
@@ -48,6 +49,7 @@ def store_mean_error(held_out):
         forecasts.network_forecast,
         forecasts.svr_forecast,
         forecasts.boosted_trees_forecast,
+        forecasts.spark_ml_trees_forecast,
         forecasts.per_store_expert_forecast,
         forecasts.recursive_lag_forecast,
     ],
@@ -70,7 +72,7 @@ def test_requests_are_predicted_near_like_days(spark, data_dir, rows, requests):
 
 def test_a_loaded_model_forecasts_like_the_trained_one(spark, data_dir, rows, requests):
     found = forecasts.load_or_train_model(spark, data_dir).toPandas().merge(requests)
-    assert found.model.value_counts().to_dict() == dict.fromkeys(["linear", "network"], len(requests))
+    assert sorted(found.model) == sorted(["linear", "network"] * len(requests))
     np.testing.assert_allclose(found.loaded_prediction, found.trained_prediction)
     compared = found[found.is_open != 0].merge(rows.groupby("store", as_index=False).sales.mean())
     plausible = (compared.loaded_prediction / compared.sales).between(0.5, 2)
@@ -98,11 +100,18 @@ def test_every_fill_is_tried(spark, data_dir, held_out, store_mean_error):
     found = selection.imputation_comparison(spark, data_dir).toPandas()
     distances = read_table(spark, data_dir, "stores").toPandas().competition_distance
     assert len(found.groupby(["distance_fill", "age_fill"])) == 4
-    assert list(found.distance_value) == pytest.approx(list(map(distances.agg, found.distance_fill)))
+    np.testing.assert_allclose(found.distance_value, found.distance_fill.map(distances.agg))
     assert (found.n_test == len(held_out)).all() and (found.rmspe < store_mean_error).all()
     assert list(found.rmspe[found.is_best]) == [found.rmspe.min()]
 
 
+def test_every_trained_family_beats_the_baselines(spark, data_dir, held_out):
+    found = selection.forecaster_comparison(spark, data_dir).toPandas()
+    naive = found.model.str.startswith("naive")
+    assert sorted(found.model) == sorted(FORECASTERS) and (found.n_test == len(held_out)).all()
+    assert found.rmspe[~naive].max() < found.rmspe[naive].min()
+
+
 def test_the_kernel_search_tries_ten_settings(spark, data_dir, rows, store_mean_error):
     trials = selection.random_search_svr(spark, data_dir).toPandas()
     n_batches = (rows.groupby("store").size() // 50).sum()
