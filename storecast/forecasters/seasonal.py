@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,9 +102,14 @@ class SeasonalMeans(Persistent):
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add each mean under its name, and as `<name>_basis` the group that it came from."""
-        keys = [*self.by, "store"]
-        lookup = self.table.select(*keys, *[f"{name}_by_slot" for name in self.names])
-        joined = self._with_overall(attach(rows, lookup, keys)).withColumns(self.season.keys())
+        return attach_means(rows, [self])
+
+    def lookup(self) -> DataFrame:
+        """The part of the table that rows are joined to."""
+        return self.table.select(*self.by, "store", *self._maps)
+
+    def resolve(self, joined: DataFrame) -> DataFrame:
+        """Replace the columns of `lookup` in joined rows by each row's own means."""
         bases = (f"year_{self.season.period}", self.season.period, "store")
         added = []
         for name in self.names:
@@ -111,7 +117,12 @@ class SeasonalMeans(Persistent):
             found = [F.when(mean.isNotNull(), basis) for mean, basis in zip(means, bases)]
             added.append(F.coalesce(*means, F.col("overall")[name]).alias(name))
             added.append(F.coalesce(*found, F.lit("overall")).alias(f"{name}_basis"))
-        return joined.select(*rows.columns, *added)
+        resolved = self._with_overall(joined).withColumns(self.season.keys())
+        return resolved.select(*joined.columns, *added).drop(*self._maps)
+
+    @property
+    def _maps(self) -> list[str]:
+        return [f"{name}_by_slot" for name in self.names]
 
     def _with_overall(self, rows: DataFrame) -> DataFrame:
         means = [F.try_divide(F.sum(f"{it}_sum"), F.sum(f"{it}_n")).alias(it) for it in self.names]
@@ -119,3 +130,14 @@ class SeasonalMeans(Persistent):
         if self.by:
             return attach(rows, sized(overall), self.by)
         return rows.withColumn("overall", overall.scalar())
+
+
+def attach_means(rows: DataFrame, learned: Sequence[SeasonalMeans]) -> DataFrame:
+    """Add the means of several seasons of one history, still with a single join of the rows."""
+    keys = [*learned[0].by, "store"]
+    first, *others = [means.lookup() for means in learned]
+    lookup = sized(reduce(lambda left, it: left.join(it, keys), others, first)) if others else first
+    joined = attach(rows, lookup, keys)
+    for means in learned:
+        joined = means.resolve(joined)
+    return joined

@@ -87,32 +87,32 @@ def compact_features(rows: DataFrame, stores: DataFrame, by: Sequence[str] = ())
 
 def compact_series(rows: DataFrame, stores: DataFrame) -> StoreSeries:
     """`compact_features` as a numbered series. Its means share the series' shuffle by store."""
-
-    def with_means(days: DataFrame) -> DataFrame:
-        month = Window.partitionBy("store", "month_start")
-        means = {
-            name: F.try_divide(F.sum(total).over(month), F.sum(count).over(month))
-            for name, total, count in [
-                ("avg_log_sales", "log_total", "n_sold"),
-                ("avg_customers", "customer_total", "n_counted"),
-            ]
-        }
-        month_start = F.trunc(F.date_from_unix_date("day_no"), "month")
-        return days.withColumn("month_start", month_start).withColumns(means).drop("month_start")
-
     attributes = usable_stores(stores)
+    month = Window.partitionBy("store", "month_start")
+
+    def mean(total: str, count: str) -> Column:
+        return F.try_divide(F.sum(total).over(month), F.sum(count).over(month))
+
+    def with_store_features(days: DataFrame) -> DataFrame:
+        return (
+            days.withColumn("month_start", F.trunc(F.date_from_unix_date("day_no"), "month"))
+            .withColumn("avg_log_sales", mean("log_total", "n_sold"))
+            .withColumn("avg_customers", mean("customer_total", "n_counted"))
+            .drop("month_start")
+            .join(attributes, "store")
+        )
+
     return (
         StoreSeries.of(rows)
         .numbered()
         .along_dates(
-            with_means,
+            with_store_features,
             log_total=("ln(sales)", F.sum),
             n_sold=("1", F.sum),
             customer_total=("double(customers)", F.sum),
             n_counted=("int(customers is not null)", F.sum),
         )
-        .apply(lambda part: attach(with_day_features(part), attributes, ["store"], "inner"))
-        .apply(lambda part: part.withColumn(LABEL, F.log("sales")))
+        .apply(lambda part: with_day_features(part).withColumn(LABEL, F.log("sales")))
     )
 
 

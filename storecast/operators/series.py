@@ -54,7 +54,7 @@ class StoreSeries:
         """Add the columns of `derive`, which must be equal for all rows of a store and date.
 
         `derive` sees `store`, `day_no` and the `inputs`. Each input is a SQL expression, and the
-        aggregate that reduces it to one value per date.
+        aggregate that reduces it to one value per date. Dates that it drops lose their rows.
         """
         values = {name: F.expr(value) for name, (value, _) in inputs.items()}
         ordinary = derive(self.ordinary.withColumns(values)).drop(*inputs)
@@ -64,7 +64,7 @@ class StoreSeries:
             *[aggregate(values[name]).alias(name) for name, (_, aggregate) in inputs.items()]
         )
         derived = sized(derive(dates).drop(*inputs))
-        return StoreSeries(ordinary, attach(self.crowded, derived, ["store", "day_no"]))
+        return StoreSeries(ordinary, attach(self.crowded, derived, ["store", "day_no"], "inner"))
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> "StoreSeries":
         """Run a step on both parts. Joining or grouping by store then needs no new shuffle."""

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storecast.forecasters.seasonal import Season, SeasonalMeans
+from storecast.forecasters.seasonal import Season, SeasonalMeans, attach_means
 from storecast.functions.calendar import period_key
 from storecast.jobs.features import write_feature_table
 from storecast.operators.cleaning import trading_rows
@@ -51,10 +51,9 @@ def future_features(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(SeasonalMeans.learn, trading_rows(history), Season(period), values)
         for period, values in values_by_period.items()
     ]
-    for means in concurrently(spark, lessons):
-        requests = means.attach(requests)
+    featured = attach_means(requests, concurrently(spark, lessons))
     names = [name for values in values_by_period.values() for name in values]
-    return requests.select("forecast_id", "store", "sale_date", *names)
+    return featured.select("forecast_id", "store", "sale_date", *names)
 
 
 def monthly_store_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,10 +21,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    # Joined in the JVM, so that a long listing is not fetched entry by entry.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

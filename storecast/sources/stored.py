@@ -6,6 +6,7 @@ readers see the old content or the new and never a mixture. Nothing is overwritt
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storecast.operators.skew import attach
-from storecast.sources.files import child_names, create_text, read_text
+from storecast.sources.files import child_names, create_text, exists, read_text
 from storecast.sources.tables import small_table
 
 VERSION = "version"
@@ -24,24 +25,33 @@ REPLACED_KEYS = "_replaced_keys"
 
 @dataclass(frozen=True)
 class StoredDocument:
-    """A small JSON document kept as numbered files, of which the highest is current."""
+    """A small JSON document kept as consecutively numbered files, of which the highest is current."""
 
     spark: SparkSession
     folder: str
 
-    def _file_names(self) -> list[str]:
-        return [name for name in child_names(self.spark, self.folder) if name.endswith(".json")]
-
     def read(self, default=None):
         """The current content, or `default` if nothing was written yet."""
-        names = self._file_names()
-        return json.loads(read_text(self.spark, f"{self.folder}/{names[-1]}")) if names else default
+        number = self._last_number()
+        return json.loads(read_text(self.spark, self._file(number))) if number else default
 
     def write(self, content) -> None:
         """Make `content` current."""
-        names = self._file_names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        create_text(self.spark, f"{self.folder}/{number:08d}.json", json.dumps(content, indent=2))
+        create_text(self.spark, self._file(self._last_number() + 1), json.dumps(content, indent=2))
+
+    def _file(self, number: int) -> str:
+        return f"{self.folder}/{number:08d}.json"
+
+    def _last_number(self) -> int:
+        """Found by bisection: a stream that has run for months leaves too many files to list."""
+
+        def is_last(number: int) -> bool:
+            return not exists(self.spark, self._file(number + 1))
+
+        bound = 0
+        while not is_last(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, (bound + 1) // 2, key=is_last)
 
 
 @dataclass(frozen=True)
@@ -73,8 +83,8 @@ class StoredTable:
 
     def obsolete_paths(self) -> list[str]:
         """The folders of replaced and unfinished versions."""
-        current = self._manifest()["versions"]
-        return [self._folder(version) for version in self._on_disk() if version not in current]
+        names = [it for it in child_names(self.spark, self.path) if it.startswith(f"{VERSION}=")]
+        return sorted({f"{self.path}/{name}" for name in names} - set(self.current_paths()))
 
     def read(self, key_filter: Column | None = None) -> DataFrame:
         """The current content, or that of some keys. Later writes don't change what it shows."""
@@ -133,10 +143,6 @@ class StoredTable:
     def _folder(self, version: int) -> str:
         return f"{self.path}/{VERSION}={version}"
 
-    def _on_disk(self) -> list[int]:
-        names = [name.partition("=") for name in child_names(self.spark, self.path)]
-        return sorted(int(number) for label, _, number in names if label == VERSION)
-
     def _scan(self, versions: list[int], schema: StructType) -> DataFrame:
         folders = [self._folder(version) for version in versions]
         versioned = StructType(list(schema)).add(VERSION, "integer")
@@ -148,7 +154,9 @@ class StoredTable:
         return reader.options(basePath=self.path, **self.options).load(folders)
 
     def _write(self, rows: DataFrame) -> int:
-        version = max(self._on_disk(), default=0) + 1
+        version = max(self._manifest()["versions"], default=0) + 1
+        while exists(self.spark, self._folder(version)):
+            version += 1
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.partitionBy(*self.partition_by).save(self._folder(version))
         return version
