@@ -35,6 +35,8 @@ N_PATTERNS = 14
 PRIOR_ROWS = 4
 # A store's trend counts half once its dates spread this much: about sixteen months of days.
 PRIOR_DATE_SPREAD = 1e7
+# However far off a date is, the trend moves log sales by no more than this.
+MAX_DRIFT = 1
 
 
 class UnusableTrainingData(ValueError):
@@ -160,12 +162,14 @@ class StoreProfiles(Persistent):
         }
         own_effect = f"""(pattern_excess[{PATTERN}] + {PRIOR_ROWS} * chain_effect)
             / (pattern_rows[{PATTERN}] + {PRIOR_ROWS})"""
+        drift = "trend * (day_number - mean_day)"
+        held_drift = f"sign({drift}) * least(abs({drift}), {MAX_DRIFT})"
         return (
             attach(rows, self.table, ["store"])
             .withColumns(day_features())
             .withColumn("chain_effect", F.lit(self.chain_effects)[F.expr(PATTERN)])
             .withColumn("usual_effect", F.expr(f"coalesce({own_effect}, chain_effect)"))
-            .withColumn("store_level", F.expr("mean_level + trend * (day_number - mean_day)"))
+            .withColumn("store_level", F.expr(f"mean_level + {held_drift}"))
             .fillna(typical)
             .select(*rows.columns, *FEATURES)
         )

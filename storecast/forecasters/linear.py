@@ -50,8 +50,12 @@ class LinearModel(Model):
 
     def estimate(self) -> Column:
         scales, weights = self.scales, self.weights
-        estimate = apply_to_rows(lambda block: weights @ _design(scales, block), scales.columns)
-        return F.greatest(estimate, F.lit(0.0))
+
+        def predict(block: Block) -> np.ndarray:
+            # Unlike a matrix product, this rounds equal rows alike wherever they stand.
+            return sum(weight * term for weight, term in zip(weights, _design(scales, block)))
+
+        return F.greatest(apply_to_rows(predict, scales.columns), F.lit(0.0))
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,8 @@ NO_HOLIDAY = len(HOLIDAY_KINDS)
 
 def ordinal(column: str, vocabulary: Sequence[str]) -> Column:
     """The value's place in the vocabulary, from 0; null for any other value."""
-    return F.coalesce(*[F.when(F.col(column) == word, at) for at, word in enumerate(vocabulary)])
+    branches = " ".join(f"when {word!r} then {at}" for at, word in enumerate(vocabulary))
+    return F.expr(f"case {column} {branches} end")
 
 
 def type_code() -> Column:
@@ -32,11 +33,11 @@ def holiday_code() -> Column:
     return F.coalesce(ordinal("state_holiday", HOLIDAY_KINDS), F.lit(NO_HOLIDAY))
 
 
-def indicator(column: str, value) -> Column:
+def indicator(column: str, value: int) -> Column:
     """1 where the column has this value, otherwise 0."""
-    return F.col(column).eqNullSafe(value).cast("int")
+    return F.expr(f"int({column} <=> {value})")
 
 
-def one_hot(column: str, values: Iterable) -> Column:
+def one_hot(column: str, values: Iterable[int]) -> Column:
     """A list with one indicator for each of the values."""
     return F.array([indicator(column, value) for value in values])

@@ -13,7 +13,7 @@ from storecast.functions.calendar import calendar_parts
 from storecast.functions.encoding import ASSORTMENTS, NO_HOLIDAY, STORE_TYPES, holiday_code, one_hot
 from storecast.operators.cleaning import encode_stores, is_encodable
 from storecast.operators.series import StoreSeries
-from storecast.operators.skew import attach, sized
+from storecast.operators.skew import attach, fits_broadcast, sized
 
 # The compact layout. The first twelve are known in advance of a day; the means are not.
 PLANNED_FEATURES = (
@@ -73,15 +73,24 @@ def planned_features(rows: DataFrame, stores: DataFrame) -> DataFrame:
     return attach(with_day_features(rows), usable_stores(stores), ["store"], "inner")
 
 
+def _attach_both(
+    rows: DataFrame, stores: DataFrame, means: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Join store attributes and means by store and period, shuffling the rows at most once."""
+    store_keys = [key for key in keys if key in stores.columns]
+    if fits_broadcast(stores):
+        return attach(attach(rows, sized(means), keys, "inner"), stores, store_keys, "inner")
+    return attach(rows, sized(means.join(stores, store_keys)), keys, "inner")
+
+
 def compact_features(rows: DataFrame, stores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `COMPACT_FEATURES` and the label to the trading rows of usable stores.
 
-    Store attributes are joined to the monthly means first, so the rows take part in one join.
     `by` names columns that separate independent data sets.
     """
     months = monthly_means(rows, by).drop("n_rows", "avg_sales")
-    lookup = attach(months, usable_stores(stores, by), [*by, "store"], "inner")
-    features = attach(with_day_features(rows), sized(lookup), [*by, *STORE_MONTH], "inner")
+    attributes = usable_stores(stores, by)
+    features = _attach_both(with_day_features(rows), attributes, months, [*by, *STORE_MONTH])
     return features.withColumn(LABEL, F.log("sales"))
 
 
@@ -139,8 +148,7 @@ def wide_layout(rows: DataFrame, stores: DataFrame, double_log: bool = False) ->
         .groupBy("store", "sale_year")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "mean"))).alias("means"))
     )
-    lookup = attach(store_years, usable_stores(stores), ["store"], "inner")
-    return attach(days, sized(lookup), ["store", "sale_year"], "inner").select(
+    return _attach_both(days, usable_stores(stores), store_years, ["store", "sale_year"]).select(
         "row_id",
         one_hot("type_code", range(len(STORE_TYPES))).alias("type_hot"),
         one_hot("assortment_code", range(len(ASSORTMENTS))).alias("assortment_hot"),

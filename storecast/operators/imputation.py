@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storecast.functions.calendar import competitor_opening_date
 from storecast.functions.missing import nan_to_null
-from storecast.operators.skew import attach, sized
+from storecast.operators.skew import attach, fits_broadcast, sized
 from storecast.operators.store_clocks import competitor_age
 
 SKETCH_ACCURACY = 10_000
@@ -18,18 +18,19 @@ FILLS = ("max", "mean")
 def fill_with_median(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Replace null and NaN by the exact, interpolated median, overall or per group.
 
-    Spark's exact median gathers every distinct value in one task. Values are therefore first
-    clamped to a narrow bracket that a sketch guarantees to hold the middle. That leaves the
-    median unchanged and merges all but a sliver of the values into the bracket's two ends.
+    Spark's exact median gathers every distinct value in one task. Unless the table is small,
+    values are therefore first clamped to a narrow bracket that a sketch guarantees to hold the
+    middle. That leaves the median unchanged and merges nearly all values into the bracket's ends.
     """
     known = rows.select(*by, nan_to_null(column).alias("value")).where(F.col("value").isNotNull())
-    bracket = F.percentile_approx("value", list(MEDIAN_BRACKET), SKETCH_ACCURACY)
-    bracketed = _with_statistic(known, known, bracket, by)
-    clamped = F.least(F.greatest("value", F.col("statistic")[0]), F.col("statistic")[1])
-    filled = _with_statistic(rows, bracketed, F.median(clamped), by)
-    return filled.withColumn(column, F.coalesce(nan_to_null(column), "statistic")).select(
-        rows.columns
-    )
+    if not fits_broadcast(known):
+        bracket = F.percentile_approx("value", list(MEDIAN_BRACKET), SKETCH_ACCURACY)
+        clamped = F.expr("least(greatest(value, statistic[0]), statistic[1])")
+        known = _with_statistic(known, known, bracket, by).withColumn("value", clamped)
+        known = known.drop("statistic")
+    filled = _with_statistic(rows, known, F.median("value"), by)
+    value = F.coalesce(nan_to_null(column), "statistic")
+    return filled.withColumn(column, value).select(rows.columns)
 
 
 def _with_statistic(
@@ -38,8 +39,7 @@ def _with_statistic(
     summary = source.groupBy(*by).agg(aggregate.alias("statistic"))
     if by:
         return attach(rows, sized(summary), by)
-    value = F.lit(summary.first().statistic).cast(summary.schema["statistic"].dataType)
-    return rows.withColumn("statistic", value)
+    return rows.withColumn("statistic", summary.scalar())
 
 
 def with_competitor(rows: DataFrame, stores: DataFrame) -> DataFrame:

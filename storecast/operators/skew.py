@@ -11,6 +11,7 @@ HOT_KEY_SETTING = "spark.storecast.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1000
 DRAWS_PER_HOT_KEY = 200
+SALTS_PER_PARTITION = 4
 ID_COLUMNS = ("row_id", "forecast_id", "line_id")
 
 
@@ -30,7 +31,7 @@ def sized(summary: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: Column) -> list:
-    """The values of `key` that have more rows than one task should take.
+    """The values of `key` with more rows than both `HOT_KEY_SETTING` and an even partition.
 
     The counts are estimated from a thin draw of the rows. They choose only how work is spread,
     never what it returns. A key beyond the `MAX_HOT_KEYS` largest holds under a thousandth of
@@ -38,9 +39,16 @@ def hot_keys(rows: DataFrame, key: Column) -> list:
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     share = min(1.0, DRAWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(key.alias("key")).sample(share, seed=0).groupBy("key").count()
-    hot = counts.where(F.col("key").isNotNull() & (F.col("count") > hot_rows * share))
-    return [row.key for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    counts = rows.select(key.alias("key")).sample(share, seed=0).rollup("key").count()
+    large = counts.where(F.col("count") > hot_rows * share).orderBy(F.desc("count"))
+    found = large.limit(MAX_HOT_KEYS + 1).collect()
+    # The first row, if there is any, is the rollup's grand total.
+    even = found[0]["count"] / _shuffle_partitions(rows) if found else 0
+    return [value for value, count in found if value is not None and count > even]
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -58,8 +66,8 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     if not hot:
         return rows.join(lookup, list(on), how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(key.isin(hot), 4 * partitions).otherwise(1)
+    ways = F.when(key.isin(hot), SALTS_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1)
+    # The salt is a hash of the row itself, so a retried task sends each row the same way.
     identity = [name for name in ID_COLUMNS if name in rows.columns] or rows.columns
     salted = rows.withColumn("salt", F.pmod(F.hash(*identity), ways))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))

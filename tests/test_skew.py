@@ -84,22 +84,25 @@ def test_numbering_nothing_gives_nothing(skewed):
 def test_the_median_is_exact(spark, numbers):
     known = [it for it in numbers if it is not None and not math.isnan(it)]
     table = small_table(spark, enumerate([None, *numbers]), "id int, x double")
-    filled = fill_with_median(table, "x").where("id = 0").first().x
-    assert filled == (pytest.approx(statistics.median(known)) if known else None)
+    for limit in ("10m", "-1"):
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            filled = fill_with_median(table, "x").where("id = 0").first().x
+        assert filled == (pytest.approx(statistics.median(known)) if known else None)
 
 
-def test_the_median_is_exact_beyond_the_sketch_and_per_group(spark):
+def test_the_median_is_exact_beyond_the_sketch_and_per_group(spark, as_if_huge):
     table = spark.range(200_002).selectExpr("id % 2 as part", "if(id < 2, null, pow(id, 2)) as x")
     filled = fill_with_median(table.withColumn("gap", F.isnull("x")), "x", by=["part"])
     medians = [statistics.median(it**2 for it in range(2 + part, 200_002, 2)) for part in (0, 1)]
     assert values(filled.where("gap"), "x") == medians
 
 
-def test_features_of_a_small_chain_need_no_shuffle_and_no_python(spark, data_dir, capsys):
+def test_features_of_a_small_chain_shuffle_only_their_means(spark, data_dir, capsys):
     history, stores = read_tables(spark, data_dir, "store_days", "stores")
     plan = plan_of(compact_features(trading_rows(history), stores), capsys)
     assert "BroadcastHashJoin" in plan and "GreaterThan(sales,0)" in plan
-    assert "Exchange hashpartitioning" not in plan and "Python" not in plan
+    _, shuffled = plan.split("Exchange hashpartitioning")
+    assert "partial_avg" in shuffled.splitlines()[1] and "Python" not in plan
 
 
 def test_training_batches_take_one_shuffle(spark, data_dir, capsys):
