@@ -1,6 +1,7 @@
 """The command line: one action per everyday job."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -8,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storecast.forecasters import FORECASTERS
 from storecast.jobs.ingest import extract_folder, ingest_folder
-from storecast.plans import features, forecasts, reports, selection, series
+from storecast.plans import all_queries, features, forecasts, reports, selection, series
 from storecast.session import build_session
+from storecast.sources.stored import StoredTable
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -62,6 +64,14 @@ def train_best(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return selection.train_best_model(spark, args.data, args.out)
 
 
+def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run any ready-made query, streams included, and store its result under its name."""
+    run = all_queries()[args.name]
+    writes = "out_dir" in inspect.signature(run).parameters
+    result = run(spark, args.data, args.out) if writes else run(spark, args.data)
+    return StoredTable(spark, f"{args.out}/{args.name}").replace(result)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser; the chosen action's function ends up in `run`."""
     parser = argparse.ArgumentParser("storecast", description="Store-sales forecasting on Spark.")
@@ -90,6 +100,9 @@ def build_parser() -> argparse.ArgumentParser:
         "--resume", action="store_true", help="skip the families on the saved leaderboard"
     )
     add("trainbest", train_best)
+    add("query", query).add_argument(
+        "name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s"
+    )
     return parser
 
 

@@ -33,8 +33,9 @@ PATTERN = "weekday * 2 + on_promo"
 N_PATTERNS = 14
 # A store's effect for a pattern leans on the chain's as if on this many rows of its own.
 PRIOR_ROWS = 4
-# A store's trend counts half once its dates spread this much: about sixteen months of days.
-PRIOR_DATE_SPREAD = 1e7
+# A store's trend is damped as if by flat rows: some that are spread over years, which steadies a
+# sparse history, and one per row of its own spread over months, which steadies a short one.
+TREND_DAMPING = "1e7 + 2500 * sum(n)"
 # However far off a date is, the trend moves log sales by no more than this.
 MAX_DRIFT = 1
 
@@ -73,7 +74,10 @@ def _store_attributes(stores: DataFrame) -> DataFrame:
 
 
 def _store_history(rows: DataFrame) -> DataFrame:
-    """Per store: the mean and trend of log sales, and each pattern's rows and total excess."""
+    """Per store: the mean and trend of log sales, and each pattern's rows and total excess.
+
+    The trend is the least-squares slope of `y`, log sales, on `x`, the day.
+    """
     cells = (
         rows.withColumns(day_features())
         .selectExpr(
@@ -102,7 +106,7 @@ def _store_history(rows: DataFrame) -> DataFrame:
         F.expr("sum(y) / sum(n) as mean_level"),
         F.expr(
             f"""(sum(xy) - sum(x) * sum(y) / sum(n))
-            / (sum(xx) - sum(x) * sum(x) / sum(n) + {PRIOR_DATE_SPREAD}) as trend"""
+            / (sum(xx) - sum(x) * sum(x) / sum(n) + {TREND_DAMPING}) as trend"""
         ),
         F.expr("try_divide(sum(buyers), sum(n_buyers)) as log_customers"),
         F.expr("map_from_entries(collect_list(struct(pattern, struct(n, y)))) as cells"),

@@ -52,7 +52,7 @@ class LinearModel(Model):
         scales, weights = self.scales, self.weights
 
         def predict(block: Block) -> np.ndarray:
-            # Unlike a matrix product, this rounds equal rows alike wherever they stand.
+            # Unlike a matrix product, this gives equal rows the same bits wherever they stand.
             return sum(weight * term for weight, term in zip(weights, _design(scales, block)))
 
         return F.greatest(apply_to_rows(predict, scales.columns), F.lit(0.0))

@@ -3,14 +3,16 @@
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storecast.sources.scratch import materialize
 from storecast.sources.tables import small_table
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], within: str | None = None) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str | Column], within: str | None = None
+) -> DataFrame:
     """Add each row's `position` in `order`, from 0, and the `total` number of rows.
 
     The rows are range-partitioned, sorted and written once. A row's position is its place in

@@ -135,8 +135,8 @@ def find_runs(rows: DataFrame, max_step_days: int = 1) -> DataFrame:
 def newest_rows(rows: DataFrame, n_rows: int = 50) -> DataFrame:
     """Each store's newest rows, with their `recency_rank` from 1.
 
-    Spark applies the limit in each input partition before the shuffle, so a crowded store
-    sends no more rows than any other.
+    Spark applies a limit of up to 1,000 before the shuffle, so even a crowded store sends only
+    `n_rows` rows from each input partition.
     """
     newest_first = Window.partitionBy("store").orderBy(F.desc("sale_date"), F.desc("row_id"))
     ranked = rows.withColumn("recency_rank", F.row_number().over(newest_first))

@@ -65,11 +65,11 @@ def draw_sides(
         if still_needed is None:
             still_needed = int(_exact(train_share) * sum(count for _, count in counts))
         for prefix, count in counts:
-            cut = (prefix + (count <= still_needed)) << shift
             if count > still_needed:
-                items = items.where(F.shiftright(draw, shift) == prefix)
+                # The cut lies within this range, so the next pass looks only here.
+                cut, items = prefix << shift, items.where(F.shiftright(draw, shift) == prefix)
                 break
-            still_needed -= count
+            cut, still_needed = (prefix + 1) << shift, still_needed - count
         if still_needed == 0:
             break
     return F.when(draw < min(cut, 2**63 - 1), "train").otherwise("test")
@@ -111,9 +111,8 @@ def epoch_schedule(
 
     The items may be rows, batches or whole stores; `keys` identify one.
     """
-    drawn = items.withColumn("epoch_no", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
-    drawn = drawn.withColumn("draw", random_order(seed, "epoch_no", *keys))
-    numbered = number_rows(drawn, ["draw", *keys], within="epoch_no")
+    visits = items.withColumn("epoch_no", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    numbered = number_rows(visits, [random_order(seed, "epoch_no", *keys), *keys], "epoch_no")
     return numbered.select("epoch_no", *items.columns, F.col("position").alias("visit_no"))
 
 

@@ -5,7 +5,24 @@ SQL can state a query's result, `sql/<name>.sql` does so in DuckDB's dialect, an
 compare the two.
 """
 
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
+from inspect import getmembers, isfunction
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query by name: the public functions of this package's modules."""
+    modules = [import_module(f"{__name__}.{module.name}") for module in iter_modules(__path__)]
+    return {
+        name: query
+        for module in modules
+        for name, query in getmembers(module, isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def equivalent_sql(name: str) -> str:

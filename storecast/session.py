@@ -13,6 +13,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Room for a sketch per date before an aggregation falls back to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # Fits run the same few plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -25,7 +25,7 @@ REPLACED_KEYS = "_replaced_keys"
 
 @dataclass(frozen=True)
 class StoredDocument:
-    """A small JSON document kept as consecutively numbered files, of which the highest is current."""
+    """A small JSON document kept as consecutively numbered files. The highest is current."""
 
     spark: SparkSession
     folder: str
