@@ -7,7 +7,8 @@ the model and not on the data, come back from a pass.
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +44,14 @@ class Blocks:
 
     @classmethod
     @contextmanager
-    def deal(cls, rows: DataFrame, names: Sequence[str], n_rows: int) -> Iterator["Blocks"]:
+    def deal(
+        cls, rows: DataFrame, names: Sequence[str], n_rows: int, n_portions: int = 1
+    ) -> Iterator["Blocks"]:
         """For many passes: deal about `n_rows` rows at random into cached single-precision blocks.
 
         The deal depends on `row_id` alone, so a block that is lost with its executor is rebuilt
-        with the same rows. The cache is released when the `with` block ends.
+        with the same rows. The cache is released when the `with` block ends. Each partition is
+        cut into `n_portions` equal portions, which `portion` reads one at a time.
         """
         cores = rows.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS))
@@ -56,7 +60,7 @@ class Blocks:
             rows.withColumn("draw", random_order(DEALING_SEED, "row_id"))
             .selectExpr("draw", f"cast(array({', '.join(names)}) as array<float>) as numbers")
             .repartition(n_partitions, "draw")
-            .mapInArrow(_pack, "block binary")
+            .mapInArrow(partial(_pack, n_portions), "portion bigint, block binary")
             .persist()
         )
         try:
@@ -64,6 +68,10 @@ class Blocks:
         finally:
             frame.unpersist()
 
+    def portion(self, number: int) -> "Blocks":
+        """One portion of dealt rows. A pass over it skips the others without reading them."""
+        return replace(self, frame=self.frame.where(f"portion = {number}"))
+
     def map_partitions(
         self, work: Callable[[Iterator[Block]], Iterator[dict]], schema: str
     ) -> DataFrame:
@@ -103,33 +111,26 @@ class Blocks:
         return sum(np.frombuffer(row.total) for row in sorted(totals.collect()))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(n_portions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = [(it["draw"].to_numpy(), it["numbers"].flatten().to_numpy()) for it in batches]
-    if pieces:
-        draws, numbers = map(np.concatenate, zip(*pieces))
-        rows = numbers.reshape(len(draws), -1)
-        for members in np.array_split(draws.argsort(), math.ceil(len(draws) / MAX_BLOCK_ROWS)):
-            yield pa.record_batch({"block": [rows[members].T.tobytes()]})
+    if not pieces:
+        return
+    draws, numbers = map(np.concatenate, zip(*pieces))
+    rows = numbers.reshape(len(draws), -1)
+    for portion, members in enumerate(np.array_split(draws.argsort(), n_portions)):
+        for start in range(0, len(members), MAX_BLOCK_ROWS):
+            block = rows[members[start : start + MAX_BLOCK_ROWS]]
+            yield pa.record_batch({"portion": [portion], "block": [block.T.tobytes()]})
 
 
 def _as_block(names: Sequence[str], arrays: Sequence[pa.Array]) -> Block:
     return {name: it.to_numpy(zero_copy_only=False) for name, it in zip(names, arrays)}
 
 
-def block_size(block: Block) -> int:
-    """The number of rows."""
-    return len(next(iter(block.values())))
-
-
-def take(block: Block, rows: slice | np.ndarray) -> Block:
-    """Some of a block's rows."""
-    return {name: values[rows] for name, values in block.items()}
-
-
 def slices(block: Block) -> Iterator[Block]:
     """A block in pieces that are small enough to expand into wide matrices."""
-    for start in range(0, block_size(block), SLICE_ROWS):
-        yield take(block, slice(start, start + SLICE_ROWS))
+    for start in range(0, max(map(len, block.values())), SLICE_ROWS):
+        yield {name: values[start : start + SLICE_ROWS] for name, values in block.items()}
 
 
 def apply_to_rows(predict: Callable[[Block], np.ndarray], names: Sequence[str]) -> Column:

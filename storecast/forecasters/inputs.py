@@ -178,9 +178,11 @@ class StoreProfiles(Persistent):
             .select(*rows.columns, *FEATURES)
         )
 
-    def deal(self, rows: DataFrame, n_rows: int) -> AbstractContextManager[Blocks]:
+    def deal(
+        self, rows: DataFrame, n_rows: int, n_portions: int = 1
+    ) -> AbstractContextManager[Blocks]:
         """The sales and features of about `n_rows` rows as cached blocks."""
-        return Blocks.deal(self.attach(rows), ["sales", *FEATURES], n_rows)
+        return Blocks.deal(self.attach(rows), ["sales", *FEATURES], n_rows, n_portions)
 
 
 def measure_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
@@ -226,6 +228,6 @@ class TrainingSet:
         """The rows with their features."""
         return self.profiles.attach(self.rows)
 
-    def dealt(self) -> AbstractContextManager[Blocks]:
+    def dealt(self, n_portions: int = 1) -> AbstractContextManager[Blocks]:
         """Sales and features as cached blocks, for a forecaster that makes many passes."""
-        return self.profiles.deal(self.rows, self.profiles.n_rows)
+        return self.profiles.deal(self.rows, self.profiles.n_rows, n_portions)

@@ -21,7 +21,7 @@ from storecast.forecasters import (
 from storecast.forecasters.blocks import MERGE_FAN_IN, Blocks
 from storecast.forecasters.effects import additive_effects, multiplicative_effects
 from storecast.forecasters.inputs import usual_sales
-from storecast.forecasters.network import Architecture, Descent
+from storecast.forecasters.network import Architecture
 from storecast.forecasters.terms import FEATURES
 from storecast.forecasters.trees import TreeGrower, tabulate
 from storecast.functions.errors import rmspe
@@ -133,10 +133,24 @@ def test_the_networks_gradient_matches_finite_differences(training, block, predi
 
 @pytest.mark.parametrize("n_rows", [3, 12_345, 1_000_003])
 def test_an_epoch_uses_every_row(n_rows):
-    epoch_steps = Network().steps_per_epoch(n_rows)
-    shares = Descent(None, 2000, epoch_steps, 0.1, 7).minibatches(n_rows, range(epoch_steps))
-    assert epoch_steps <= 2000 and all(len(share) for share in shares)
+    schedule = Network().schedule(n_rows)
+    portions = np.array_split(np.arange(n_rows), schedule.n_portions)
+    used = [portions[schedule.portion(step)] for step in range(schedule.epoch_steps)]
+    shares = [rows[schedule.share(step, len(rows))] for step, rows in enumerate(used)]
+    assert schedule.epoch_steps <= 2000 and all(len(share) for share in shares)
     assert len(np.unique(np.concatenate(shares))) == n_rows
+    assert all(map(schedule.validates, range(0, 2000, schedule.epoch_steps)))
+    assert [step for steps in schedule.stretches() for step in steps] == list(range(2000))
+    assert all(len(set(map(schedule.portion, steps))) == 1 for steps in schedule.stretches())
+
+
+def test_portions_hold_every_row_once(spark):
+    def tally(block):
+        return np.bincount(block["row_id"].astype(int), minlength=900)
+
+    with Blocks.deal(spark.range(900).toDF("row_id"), ["row_id"], 900, n_portions=3) as blocks:
+        tallies = np.array([blocks.portion(number).total(tally) for number in range(3)])
+    assert (tallies.sum(axis=0) == 1).all() and (tallies.sum(axis=1) == 300).all()
 
 
 def test_the_best_checkpoint_is_restored(spark, training, split, out_dir):

@@ -70,6 +70,7 @@ def test_drawn_settings_are_distinct_and_repeatable():
     assert len({json.dumps(params) for params in drawn}) == 10
     assert drawn == draw_settings(SupportVector) != draw_settings(SupportVector, seed=8)
     assert draw_settings(WeekdayMean) == [{}]
+    assert draw_settings(WeekdayMean, grid={"iso_year": [True]}) == [{"iso_year": True}]
 
 
 def test_the_later_trial_wins_a_tie():
