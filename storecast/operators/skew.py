@@ -68,7 +68,8 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
 
     ways = F.when(key.isin(hot), SALTS_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1)
     # The salt is a hash of the row itself, so a retried task sends each row the same way.
-    identity = [name for name in ID_COLUMNS if name in rows.columns] or rows.columns
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    identity = [name for name in ID_COLUMNS if name in hashable] or hashable
     salted = rows.withColumn("salt", F.pmod(F.hash(*identity), ways))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copied, [*on, "salt"], how).drop("salt")

@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from storecast.operators.skew import HOT_KEY_SETTING
 from storecast.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import session_settings
+from tests.support import AS_IF_HUGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -41,7 +40,5 @@ def out_dir(tmp_path):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the paths meant for large data: no broadcasts, and keys that turn hot early."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "150"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield

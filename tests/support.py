@@ -10,10 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from storecast.operators.skew import HOT_KEY_SETTING
 from storecast.sources.tables import SCHEMAS
 
 MONDAY = datetime.date(2021, 1, 4)
 
+# Makes small tables take the paths meant for large ones: no broadcasts, and keys turn hot early.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "150"}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

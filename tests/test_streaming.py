@@ -10,7 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from storecast.plans import equivalent_sql, streams
 from storecast.sources.stored import StoredDocument
-from tests.support import assert_same_rows, run_sql
+from storecast.sources.tables import stream_table
+from storecast.streaming.reports import keep_history
+from storecast.streaming.sinks import Sink
+from tests.support import assert_same_rows, day, report, run_sql, values, write_table
 
 SOURCES = {
     "stream_daily_profile": "store_days",
@@ -55,3 +58,20 @@ def test_deliveries_stops_and_replays_do_not_change_the_result(
         patch.setattr(StoredDocument, "write", write_then_stop)
         deliver_and_run(1)
     assert_same_rows(deliver_and_run(2).toArrow(), run_sql(odd_dir, equivalent_sql(name)))
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, out_dir):
+    arrived = tmp_path / "in" / "store_days.parquet"
+    arrived.mkdir(parents=True)
+    reports = stream_table(spark, str(arrived.parent), "store_days")
+    live = keep_history(reports, Sink(out_dir, interval="100 milliseconds"))
+    try:
+        for row_id in (1, 2):
+            write_table(tmp_path, "store_days", [report(1, day(0), 100 * row_id, row_id=row_id)])
+            (tmp_path / "store_days.parquet").rename(arrived / f"{row_id}.parquet")
+            # The first wait may end with a look at the folder that began before the file came.
+            live.query.processAllAvailable()
+            live.query.processAllAvailable()
+            assert values(live.table.read(), "sales", "n_versions") == [(100 * row_id, row_id)]
+    finally:
+        live.query.stop()
