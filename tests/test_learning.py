@@ -30,7 +30,7 @@ from storecast.operators.splits import hold_out_latest
 from storecast.plans.forecasts import saved_model_forecast, saved_model_scores
 from storecast.sources.stored import StoredDocument, StoredTable
 from storecast.sources.tables import read_table, read_tables
-from tests.support import values
+from tests.support import AS_IF_HUGE, session_settings, values
 
 
 @pytest.fixture(scope="module")
@@ -236,6 +236,12 @@ def test_the_recursion_equals_a_loop_over_dates(training, split):
     np.testing.assert_allclose(fitted(model, split[1]), test.prediction)
 
 
+def test_the_recursion_is_the_same_for_huge_data(spark, training, split):
+    expected = fitted(RecursiveLag().fit(training), split[1])
+    with session_settings(spark, AS_IF_HUGE):
+        np.testing.assert_allclose(fitted(RecursiveLag().fit(training), split[1]), expected)
+
+
 @pytest.mark.parametrize("condition", ["true", "store = 1 and day_of_week in (2, 3)"])
 def test_effects_are_the_least_norm_minimum(spark, odd_dir, condition):
     rows = trading_rows(read_table(spark, odd_dir, "store_days")).where(condition)
