@@ -5,11 +5,11 @@ probabilities of the categories before it. In training, those probabilities are
 come from models that never saw the row, so that a later model trusts them no more than it may on
 new texts.
 
-A model takes up terms in groups, by their score test against what it already explains (Perkins et
-al., 2003). So it stays small, and the words of one much-copied text don't crowd out the others.
+A model uses the terms that a G-test ties to its category, each scaled by its log-count ratio (Wang
+and Manning, 2012). The test keeps chance words out, which would add up in very long texts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,10 +24,9 @@ from storecast.sources.scratch import materialize
 
 TERM_BITS = 22
 MARKS = [bytes([mark]) for mark in PUNCTUATION]
-TERMS_PER_STEP = 24
-# The chi-squared score from which a term is taken up.
-MIN_SCORE = 8.0
-RIDGE = 0.05
+# The G statistic that a term needs; chance gives it to about one term in ten thousand.
+MIN_SCORE = 15.0
+RIDGE = 0.3
 # A fit has converged once a Newton step would lower the loss by less than this many nats.
 MIN_GAIN = 1e-4
 
@@ -53,12 +52,32 @@ class Features:
         """With an earlier category's probabilities as one more input."""
         return Features(self.rows, self.terms, np.column_stack([self.dense, probabilities]))
 
-    def matrix(self, vocabulary: np.ndarray) -> np.ndarray:
-        """The dense inputs, then whether the text holds each term of a sorted vocabulary."""
-        holds = np.zeros((len(self.dense), len(vocabulary)), bool)
-        known = np.isin(self.terms, vocabulary, kind="table")
-        holds[self.rows[known], np.searchsorted(vocabulary, self.terms[known])] = True
-        return np.hstack([self.dense, holds])
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """For every possible term, how many of the chosen rows hold it."""
+        counts = np.zeros(1 << TERM_BITS, np.int32)
+        np.add.at(counts, self.terms[chosen[self.rows]], np.int32(1))
+        return counts
+
+
+class Design:
+    """A model's inputs as a sparse matrix: the dense ones, then its vocabulary's scaled terms."""
+
+    def __init__(self, features: Features, vocabulary: np.ndarray, scales: np.ndarray):
+        known = np.isin(features.terms, vocabulary, kind="table")
+        self.rows, self.columns = features.rows[known], vocabulary.searchsorted(features.terms[known])
+        self.dense, self.scales = features.dense, scales
+        self.width = self.dense.shape[1] + len(scales)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's weighted sum."""
+        dense, sparse = np.split(weights, [self.dense.shape[1]])
+        products = (sparse * self.scales)[self.columns]
+        return self.dense @ dense + np.bincount(self.rows, products, len(self.dense))
+
+    def transposed_times(self, values: np.ndarray) -> np.ndarray:
+        """Each input's sum over the rows, weighted by `values`."""
+        sums = np.bincount(self.columns, values[self.rows], len(self.scales))
+        return np.concatenate([values @ self.dense, sums * self.scales])
 
 
 def describe(texts: pa.Array) -> pa.StructArray:
@@ -78,18 +97,33 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
-def _logistic_weights(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Minimize the ridge-penalized log loss by damped Newton steps, starting from `weights`."""
+def _conjugate_gradient(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system, given its product with any vector, to within 1%."""
+    solution, residual, direction = np.zeros_like(target), target, target
+    while residual @ residual > 1e-4 * (target @ target):
+        product, size = times(direction), residual @ residual
+        length = size / (direction @ product)
+        solution, residual = solution + length * direction, residual - length * product
+        direction = residual + residual @ residual / size * direction
+    return solution
+
+
+def _logistic_weights(design: Design, labels: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Minimize the used rows' ridge-penalized log loss by damped Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
-        logits = inputs @ weights
-        return (np.logaddexp(0, logits) - labels * logits).sum() + RIDGE / 2 * weights @ weights
+        logits = design.times(weights)
+        return used @ (np.logaddexp(0, logits) - labels * logits) + RIDGE / 2 * weights @ weights
 
+    def curvature(vector: np.ndarray) -> np.ndarray:
+        variance = used * predicted * (1 - predicted)
+        return design.transposed_times(variance * design.times(vector)) + RIDGE * vector
+
+    weights = np.zeros(design.width)
     while True:
-        predicted = _sigmoid(inputs @ weights)
-        gradient = (predicted - labels) @ inputs + RIDGE * weights
-        scaled = inputs * np.sqrt(predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + RIDGE * np.eye(len(weights)), gradient)
+        predicted = _sigmoid(design.times(weights))
+        gradient = design.transposed_times(used * (predicted - labels)) + RIDGE * weights
+        step = _conjugate_gradient(curvature, gradient)
         if step @ gradient < 2 * MIN_GAIN:
             return weights
         while loss(weights - step) > loss(weights) - 0.1 * step @ gradient:
@@ -97,60 +131,50 @@ def _logistic_weights(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarra
         weights = weights - step
 
 
+def _telling_terms(features: Features, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted terms that pass the G-test for a category, and their log-count ratios."""
+    counts = np.stack([features.counts(labels == 1), features.counts(labels == 0)])
+    seen = np.flatnonzero(counts[0] > 1).astype(np.int32)
+    holding, sizes = counts[:, seen], np.array([[(labels == 1).sum()], [(labels == 0).sum()]])
+    share = holding.sum(axis=0) / sizes.sum()
+
+    observed = np.vstack([holding, sizes - holding])
+    expected = np.vstack([sizes * share, sizes * (1 - share)])
+    surprise = np.divide(observed, expected, out=np.ones_like(expected), where=observed > 0)
+    ratios = np.subtract(*np.log((holding + sizes / sizes.sum() + 1e-9) / np.maximum(sizes, 1)))
+    telling = (2 * (observed * np.log(surprise)).sum(axis=0) >= MIN_SCORE) & (ratios > 0)
+    return seen[telling], ratios[telling]
+
+
 @dataclass(frozen=True)
 class Link:
     """One category's logistic model. Without `weights` it predicts 0."""
 
-    vocabulary: np.ndarray
-    weights: np.ndarray | None
+    vocabulary: np.ndarray | None = None
+    scales: np.ndarray | None = None
+    weights: np.ndarray | None = None
 
     @classmethod
-    def fit(cls, features: Features, labels: np.ndarray, max_terms: int) -> "Link":
+    def fit(cls, features: Features, labels: np.ndarray) -> "Link":
         """Fit on the rows whose label is not NaN."""
-        used = ~np.isnan(labels)
-        vocabulary = np.array([], np.int32)
-        if not labels[used].any():
-            return cls(vocabulary, None)
-        n_dense = features.dense.shape[1]
-        weights = np.zeros(n_dense)
-        while True:
-            weights = _logistic_weights(features.matrix(vocabulary)[used], labels[used], weights)
-            link = cls(vocabulary, weights)
-            new = link._best_terms(features, labels)[: max_terms - len(vocabulary)]
-            if not len(new):
-                return link
-            new = np.sort(new)
-            places = np.searchsorted(vocabulary, new)
-            vocabulary = np.insert(vocabulary, places, new)
-            weights = np.insert(weights, n_dense + places, 0.0)
+        if not (labels == 1).any():
+            return cls()
+        terms = _telling_terms(features, labels)
+        design = Design(features, *terms)
+        return cls(*terms, _logistic_weights(design, labels == 1, ~np.isnan(labels)))
 
     def predict(self, features: Features) -> np.ndarray:
         """The probability of each row."""
         if self.weights is None:
             return np.zeros(len(features.dense))
-        return _sigmoid(features.matrix(self.vocabulary) @ self.weights)
-
-    def _best_terms(self, features: Features, labels: np.ndarray) -> np.ndarray:
-        """The terms outside the model that would most lower its loss, best first."""
-        predicted = np.where(np.isnan(labels), 0, self.predict(features))
-        missed, variance = np.nan_to_num(labels) - predicted, predicted * (1 - predicted)
-        slopes, curvatures = np.zeros((2, 1 << TERM_BITS), np.float32)
-        np.add.at(slopes, features.terms, missed.astype(np.float32)[features.rows])
-        np.add.at(curvatures, features.terms, variance.astype(np.float32)[features.rows])
-        slopes[self.vocabulary] = 0
-        # The 1/4 is the variance of one undecided row: no term gets in for a single text.
-        scores = slopes**2 / (curvatures + 0.25)
-        passing = np.flatnonzero(scores >= MIN_SCORE)
-        return passing[np.argsort(-scores[passing], kind="stable")[:TERMS_PER_STEP]]
-
-
-def out_of_fold(
-    features: Features, labels: np.ndarray, folds: np.ndarray, max_terms: int
-) -> np.ndarray:
+        return _sigmoid(Design(features, self.vocabulary, self.scales).times(self.weights))
+
+
+def out_of_fold(features: Features, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
     """Each row's probability by a model that was fitted without the labels of its fold."""
     predicted = np.zeros(len(labels))
     for fold in np.unique(folds):
-        link = Link.fit(features, np.where(folds == fold, np.nan, labels), max_terms)
+        link = Link.fit(features, np.where(folds == fold, np.nan, labels))
         predicted[folds == fold] = link.predict(features)[folds == fold]
     return predicted
 
@@ -169,13 +193,12 @@ class ToxicityChain:
         categories: Sequence[str],
         max_rows: int = 20_000,
         max_entries: int = 6_000_000,
-        max_terms: int = 240,
         n_folds: int = 3,
     ) -> "ToxicityChain":
         """Fit a chain on `labels`: a `doc_id` and a 0/1 column for each of the `categories`.
 
         It learns from a repeatable sample of whole texts: at most `max_rows` labelled documents,
-        which together hold at most `max_entries` terms. A model takes up to `max_terms` terms.
+        which together hold at most `max_entries` terms.
 
         Copies of a text count once, and a 1 wins among repeated labels. A null label leaves the
         row out for that category only; labels without a document are ignored. A category that has
@@ -187,9 +210,9 @@ class ToxicityChain:
         links = {}
         for at, category in enumerate(categories):
             targets = sample[f"label_{at}"].fill_null(np.nan).to_numpy()
-            links[category] = Link.fit(features, targets, max_terms)
+            links[category] = Link.fit(features, targets)
             if at + 1 < len(categories):
-                features = features.plus(out_of_fold(features, targets, folds, max_terms))
+                features = features.plus(out_of_fold(features, targets, folds))
         return cls(links)
 
     def probabilities(self, texts: pa.Array) -> pa.StructArray:
