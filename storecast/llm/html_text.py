@@ -48,6 +48,8 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 MAX_LINK_SHARE = 0.7
+# Text in the same region as a headline counts this many times.
+HEADLINE_WEIGHT = 5
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,10 @@ class Scope:
     region: tuple = ()
     article: int | None = None
 
+    @property
+    def vote(self) -> int | tuple:
+        return self.article or self.region
+
 
 @dataclass(frozen=True)
 class Line:
@@ -137,6 +143,10 @@ class LineReader(HTMLParser):
             self.parts.append(data)
             self.link_chars += len(data.strip()) if self.in_link else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        # The base class raises on an unknown `<![...`, which browsers take for a comment.
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._end_line()
@@ -154,7 +164,8 @@ class LineReader(HTMLParser):
         container, region, article = outer.container, outer.region, outer.article
         if tag in CONTAINERS:
             container = self.n_elements
-            region = (outer.container, tag, attributes.get("class"))
+            name = attributes.get("class") or (None if tag == "section" else attributes.get("id"))
+            region = (outer.container, tag, name)
         if not muted and (is_main or tag == "article") and not self.open_tags["article"]:
             article = self.n_elements
         self.scopes.append(Scope(tag, muted, container, region, article))
@@ -202,19 +213,22 @@ def main_text(html: str, sigma: float = 2.0) -> str:
     if not eligible:
         return ""
 
+    headlined = {it.scope.vote: HEADLINE_WEIGHT for it in eligible.values() if it.scope.tag == "h1"}
+    weights = [headlined.get(line.scope.vote, 1) for line in reader.lines]
     ratios = np.zeros(len(reader.lines))
-    ratios[list(eligible)] = [line.ratio for line in eligible.values()]
+    ratios[list(eligible)] = [line.ratio * weights[at] for at, line in eligible.items()]
     # The geometric mean keeps a thin line from turning dense only by standing next to the article.
     is_dense = upper_cluster(np.sqrt(ratios * smoothed(ratios, sigma)))
-    dense = [line for at, line in eligible.items() if is_dense[at]]
-    return "\n\n".join(line.text for line in _densest_region(list(eligible.values()), dense))
+    dense, votes = [], Counter()
+    for at, line in eligible.items():
+        if is_dense[at]:
+            dense.append(line)
+            votes[line.scope.vote] += len(line.text) * weights[at]
+    region = _region_lines(max(votes, key=votes.get), list(eligible.values()), dense)
+    return "\n\n".join(line.text for line in region)
 
 
-def _densest_region(lines: list[Line], dense: list[Line]) -> list[Line]:
-    votes = Counter()
-    for line in dense:
-        votes[line.scope.article or line.scope.region] += len(line.text)
-    winner = max(votes, key=votes.get)
+def _region_lines(winner: int | tuple, lines: list[Line], dense: list[Line]) -> list[Line]:
     if in_article := [line for line in lines if line.scope.article == winner]:
         return in_article
 
@@ -240,7 +254,8 @@ def extract_text(pages: DataFrame, sigma: float = 2.0) -> DataFrame:
     included) becomes single spaces, and blocks are joined in page order by two line feeds.
 
     A null or empty page, or one without an article, gives an empty text. Broken markup is read as
-    far as it goes. Of two equally dense regions the first wins. Equal pages give equal texts.
+    far as it goes. Of two regions with equal votes the first wins.
+    Equal pages give equal texts.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
