@@ -173,7 +173,7 @@ def pack_conversations(
     partitioning; what each of them attends to does not.
 
     A null role or text is empty. Turns go by `turn`, nulls last, and ties by role and text.
-    Repeated rows are repeated turns. The rows with a null `conv_id` are one conversation.
+    Repeated rows are repeated turns. A row with a null `conv_id` is a conversation of its own.
     """
     definition = read_tokenizer(tokenizer_file)
     template = per_worker(turns.sparkSession, Template, definition)
@@ -209,14 +209,18 @@ def pack_conversations(
 
 def _conversations(turns: DataFrame) -> DataFrame:
     """One row per conversation: its escaped `turns` in order, and their `size` in bytes."""
-    role, text = whole_text("role").alias("role"), whole_text().alias("text")
-    in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", role, text)))
-    rendered = F.transform(
-        in_order,
-        lambda it: F.struct(F.url_encode(it.role).alias("role"), escaped(it.text).alias("text")),
-    )
-    size = F.sum(F.octet_length(text) + len(TURN_START + TURN_END))
-    return turns.groupBy("conv_id").agg(rendered.alias("turns"), size.alias("size"))
+    text = whole_text().alias("text")
+    entry = F.struct(F.col("turn").isNull(), "turn", whole_text("role").alias("role"), text)
+    size = F.octet_length(text) + len(TURN_START + TURN_END)
+
+    def rendered(turn: Column) -> Column:
+        return F.struct(F.url_encode(turn.role).alias("role"), escaped(turn.text).alias("text"))
+
+    has_id = F.col("conv_id").isNotNull()
+    gathered = turns.where(has_id).groupBy("conv_id").agg(F.collect_list(entry), F.sum(size))
+    loose = turns.where(~has_id).select("conv_id", F.array(entry), size)
+    whole = gathered.union(loose).toDF("conv_id", "turns", "size")
+    return whole.withColumn("turns", F.transform(F.sort_array("turns"), rendered))
 
 
 def unpack_conversations(packs: DataFrame, tokenizer_file: str = BYTE_TOKENIZER) -> DataFrame:
