@@ -125,7 +125,8 @@ class NearDuplicates:
         while True:
             entries = materialize(_open_entries(entries, components))
             is_outsider = F.col("component") != F.col("majority")
-            n_entries, n_pairs = entries.agg(_count(), F.sum(F.when(is_outsider, F.col("n")))).first()
+            open_pairs = F.sum(F.when(is_outsider, F.col("n")))
+            n_entries, n_pairs = entries.agg(_count(), open_pairs).first()
             if not n_pairs:
                 return components
             if n_pairs <= PAIRS_PER_ENTRY * n_entries or not stars_help:
@@ -234,7 +235,10 @@ def _open_entries(entries: DataFrame, components: Lookup) -> DataFrame:
     labelled = _labelled(entries.select("shingle", "doc_id", "size", "reach"), components)
     spare = F.struct(F.col("reach") - F.col("size"), "doc_id", "component")
     by_component = labelled.groupBy("shingle", "component").agg(
-        _count(), F.min("size").alias("size"), F.max("reach").alias("reach"), F.max(spare).alias("top")
+        _count(),
+        F.min("size").alias("size"),
+        F.max("reach").alias("reach"),
+        F.max(spare).alias("top"),
     )
     lists = by_component.groupBy("shingle").agg(
         F.count("*").alias("n_components"),
@@ -259,6 +263,6 @@ def _outsider_pairs(outsiders: DataFrame, entries: DataFrame) -> DataFrame:
         ["shingle"],
         "inner",
     )
-    possible = joined.where("a.component != b.component AND a.size <= b.reach AND b.size <= a.reach")
-    ids = ("a.doc_id", "b.doc_id")
-    return possible.select(F.greatest(*ids).alias("doc_id"), F.least(*ids).alias("pivot")).distinct()
+    in_reach = joined.where("a.size <= b.reach and b.size <= a.reach")
+    ends = "greatest(a.doc_id, b.doc_id) as doc_id", "least(a.doc_id, b.doc_id) as pivot"
+    return in_reach.where("a.component != b.component").selectExpr(*ends).distinct()

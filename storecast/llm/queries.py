@@ -15,7 +15,7 @@ from storecast.llm.language import LanguageIdentifier
 from storecast.llm.near_duplicates import NearDuplicates
 from storecast.llm.quality import QualityModel
 from storecast.llm.records import TokenRecords
-from storecast.llm.tables import read_corpus_table
+from storecast.llm.tables import read_corpus_table, read_texts
 from storecast.llm.token_counts import count_tokens, lead_and_paragraphs
 from storecast.llm.toxicity import ToxicityChain
 from storecast.sources.scratch import output_folder
@@ -85,7 +85,7 @@ FROM split LEFT JOIN repeats USING (doc_id)
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, by a chain over the labelled categories: spam, then toxic."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").withColumn("spam", 1 - F.col("quality"))
     chain = ToxicityChain.fit(docs, labels, ["spam", "toxic"])
     return chain.classify(docs).select("doc_id", "toxic", "p_toxic", "p_spam")
@@ -109,7 +109,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and digest its ids and its decoded text."""
-    coded = encode_and_decode(read_corpus_table(spark, data_dir, "documents"))
+    coded = encode_and_decode(read_texts(spark, data_dir))
     spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return coded.select(
         "doc_id",
@@ -121,39 +121,39 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each document's first sentence and of each of its paragraphs."""
-    return count_tokens(read_corpus_table(spark, data_dir, "documents"), lead_and_paragraphs())
+    return count_tokens(read_texts(spark, data_dir), lead_and_paragraphs())
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned without the quarter that is `held_out`."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    docs = read_texts(spark, data_dir).withColumn("held_out", held_out)
     identifier = LanguageIdentifier.fit(docs.where(~F.col("held_out")))
     return identifier.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of exact and near copies, and whether it is the one to keep."""
-    return NearDuplicates().groups(read_corpus_table(spark, data_dir, "documents"))
+    return NearDuplicates().groups(read_texts(spark, data_dir))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
-    pages = extract_text(read_corpus_table(spark, data_dir, "pages"))
+    pages = extract_text(read_texts(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document leaks benchmark items, and the one of which it covers the most."""
     decontaminator = Decontaminator(read_corpus_table(spark, data_dir, "benchmark"))
-    flagged = decontaminator.flag(read_corpus_table(spark, data_dir, "documents"))
+    flagged = decontaminator.flag(read_texts(spark, data_dir))
     return flagged.select("doc_id", "contaminated", "coverage", "n_items", "item_id")
 
 
 def token_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the documents' token ids as binary records, and digest what the files hold."""
     records = TokenRecords(spark, f"{output_folder(spark, out_dir)}/token_records")
-    records.write(read_corpus_table(spark, data_dir, "documents"), END_OF_DOCUMENT_ID)
+    records.write(read_texts(spark, data_dir), END_OF_DOCUMENT_ID)
     return records.scan(packed=True).select(
         "doc_id",
         "start",
@@ -170,7 +170,7 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its likelihood ratio against the trusted ones, and the verdict."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     judged = QualityModel.fit(docs, trusted_documents(spark, data_dir)).judge(docs)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")

@@ -91,7 +91,7 @@ class TokenRecords:
     ) -> "TokenRecords":
         """Encode each whole `text`, append `end_id`, and write one record per row by `doc_id`.
 
-        There is one shard per shuffle partition. A null or empty text gives only the end id. Null
+        Each task of the sort writes one shard. A null or empty text gives only the end id. Null
         ids come first, and rows with the same id are ordered by a hash of their text. No rows
         give a set without shards. An existing set is never overwritten.
         """

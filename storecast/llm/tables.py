@@ -15,6 +15,7 @@ SCHEMAS = {
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+MIN_TASK_BYTES = 1 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +23,18 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of texts, dealt out over the cores if it is a single file within one task's share.
+
+    Such a file may not be splittable, and work on texts costs far more than shuffling so few.
+    """
+    rows = read_corpus_table(spark, data_dir, name)
+    n_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // MIN_TASK_BYTES)
+    is_small = n_bytes <= spark._jconf.filesMaxPartitionBytes() and len(rows.inputFiles()) == 1
+    return rows.repartition(n_tasks) if is_small and n_tasks > 1 else rows
+
+
 def read_tokenizer(file: str) -> str:
     """The JSON of a `tokenizers` file. A relative path is looked up in `$TOKENIZER_DIR`.
 

@@ -64,7 +64,8 @@ class Design:
 
     def __init__(self, features: Features, vocabulary: np.ndarray, scales: np.ndarray):
         known = np.isin(features.terms, vocabulary, kind="table")
-        self.rows, self.columns = features.rows[known], vocabulary.searchsorted(features.terms[known])
+        self.rows = features.rows[known]
+        self.columns = vocabulary.searchsorted(features.terms[known])
         self.dense, self.scales = features.dense, scales
         self.width = self.dense.shape[1] + len(scales)
 
@@ -97,7 +98,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
-def _conjugate_gradient(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+def _conjugate_gradient(times: Callable, target: np.ndarray) -> np.ndarray:
     """Solve a positive definite system, given its product with any vector, to within 1%."""
     solution, residual, direction = np.zeros_like(target), target, target
     while residual @ residual > 1e-4 * (target @ target):
