@@ -14,7 +14,7 @@ from storecast.llm.language import LanguageIdentifier
 from storecast.llm.near_duplicates import NearDuplicates
 from storecast.llm.quality import QualityModel
 from storecast.llm.queries import trusted_documents
-from storecast.llm.tables import read_corpus_table
+from storecast.llm.tables import read_corpus_table, read_texts
 from storecast.sources.scratch import materialize
 
 
@@ -69,7 +69,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, writing each result to shared storage for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
