@@ -107,6 +107,18 @@ def _buckets(token: Column, following: Column, n_buckets: int) -> list[Column]:
     return [F.pmod(it, F.lit(n_buckets)) for it in hashes]
 
 
+def _distinct_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Each `text` under its smallest id, with `trusted` true or null. Only hashes are grouped."""
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    ids = Lookup(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True)), "doc_id")
+    groups = ids.onto(texts.drop("text"), "left").groupBy("text_hash")
+    summaries = groups.agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("n"), F.max("trusted").alias("trusted")
+    )
+    notable = Lookup(summaries.where("n > 1 or trusted"), "text_hash")
+    return notable.onto(texts, "left").where("n is null or doc_id <=> first")
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """For each bucket of n-grams, the log of its trusted over its raw frequency."""
@@ -117,12 +129,14 @@ class QualityModel:
     def fit(cls, docs: DataFrame, trusted: DataFrame, n_buckets: int = 10_000) -> "QualityModel":
         """Count the n-grams of all `docs`, and of those whose `doc_id` is in `trusted`.
 
-        It takes one pass, in which each task sends at most `n_buckets` rows. The trusted counts
-        are smoothed towards the raw ones, so without trusted text all ratios are 0 and only the
-        base rules reject. Repeated rows count again; null and repeated trusted ids don't matter.
+        Exact copies under other ids count once, and are trusted if any of them is. Otherwise a
+        clean text with very many copies would be rejected for its own weight in the corpus. Each
+        task sends at most a row per bucket.
+
+        The trusted counts are smoothed towards the raw ones, so without trusted text all ratios are
+        0 and only the base rules reject. Null and repeated trusted ids don't matter.
         """
-        ids = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-        texts = Lookup(ids, "doc_id").onto(docs.select("doc_id", "text"), "left")
+        texts = _distinct_texts(docs, trusted)
         tokens = F.col("tokens")
         pairs = F.arrays_zip(tokens.alias("token"), _following(tokens).alias("following"))
         buckets = _buckets(F.col("token"), F.col("following"), n_buckets)
