@@ -4,6 +4,7 @@ A tokenizer first splits a text into words that it encodes apart. Cutting the te
 it would split anyway gives short pieces, most of which a worker has met before.
 """
 
+import os
 import string
 from collections.abc import Callable
 from itertools import chain
@@ -11,12 +12,16 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from storecast.llm.tasks import lists_of, offsets_of
 
 CACHE_BYTES = 48 << 20
-PIECES_PER_CALL = 10_000
+PIECES_PER_CALL = 5000
+PIECES_PER_TEXT = 32
+# A word of one byte, and so of one token, that texts hardly ever hold.
+GAP = "\x01"
 
 # The first bytes of the white-space characters beyond ASCII.
 SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -128,6 +133,9 @@ class PieceCache:
 
 def load_tokenizer(definition: str) -> Tokenizer:
     """The tokenizer of a JSON definition, set to encode whole texts without padding."""
+    # A task has one core, so the library's own threads would only get in each other's way.
+    if TaskContext.get() is not None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -139,6 +147,7 @@ class LibraryEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
+        self.gap_id = _gap_id(self.tokenizer)
         self.cache = PieceCache(self.tokenizer, self._encode_pieces)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -146,5 +155,24 @@ class LibraryEncoder:
         return self.cache.by_text(texts)
 
     def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
-        ids = [it.ids for it in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        if self.gap_id is not None:
+            # Pieces joined by gaps cost the library a third less than each on its own.
+            firsts = range(0, len(pieces), PIECES_PER_TEXT)
+            groups = (pieces[first : first + PIECES_PER_TEXT] for first in firsts)
+            texts = [GAP, *(f" {GAP} ".join([*group, ""]) for group in groups)]
+            ids = np.fromiter(chain(*self._ids(texts)), np.int32)
+            gaps = np.flatnonzero(ids == self.gap_id)
+            if len(gaps) == len(pieces) + 1:
+                return lists_of(gaps - np.arange(len(gaps)), np.delete(ids, gaps))
+        ids = self._ids(pieces)
         return lists_of(offsets_of(list(map(len, ids))), np.fromiter(chain(*ids), np.int32))
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [it.ids for it in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _gap_id(tokenizer: Tokenizer) -> int | None:
+    """The token of `GAP`, if a tokenizer drops spaces so that gaps leave the pieces as they are."""
+    drops_spaces = words_of(tokenizer, f" {GAP} ") == words_of(tokenizer, GAP)
+    ids = tokenizer.encode(GAP, add_special_tokens=False).ids
+    return ids[0] if drops_spaces and len(ids) == 1 and tolerates_cuts(tokenizer) else None
