@@ -12,7 +12,7 @@ from functools import partial, reduce
 from random import Random
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from storecast.forecasters.folds import Folds
@@ -21,6 +21,7 @@ from storecast.forecasters.persistence import Persistent
 from storecast.functions.errors import Measure, rmspe, score
 from storecast.operators.cleaning import is_closed
 from storecast.session import concurrently
+from storecast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -95,7 +96,7 @@ class Forecaster(ABC):
         usable = [row.fold for row in both.select("fold").distinct().collect()]
 
         def forecast(fold) -> DataFrame:
-            training = TrainingSet(folds.training_rows(data.rows, fold), data.stores)
+            training = data.with_rows(folds.training_rows(data.rows, fold))
             test = tested.where(F.col("fold") == fold)
             return predict_each(cls.fit_all(candidates, training), test)
 
@@ -118,12 +119,13 @@ def is_masked() -> Column:
     return is_closed() & ~F.coalesce(F.col("raw_prediction") == 0, F.lit(True))
 
 
-def warn_of_masked(predicted: DataFrame) -> int:
-    """Log and return how many predictions were set to 0 because the store is closed."""
-    n_masked = predicted.where(is_masked()).count()
-    if n_masked:
+def warn_of_masked(predicted: DataFrame) -> DataFrame:
+    """Compute and store predictions once, logging how many are masked for closed stores."""
+    counts = Observation()
+    stored = materialize(predicted.observe(counts, F.count_if(is_masked()).alias("n_masked")))
+    if n_masked := counts.get["n_masked"]:
         log.warning("%d predictions for closed stores were not 0 and have been masked", n_masked)
-    return n_masked
+    return stored
 
 
 def predict_each(models: Sequence[Model], rows: DataFrame) -> DataFrame:

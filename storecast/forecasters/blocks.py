@@ -8,7 +8,6 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,8 @@ from storecast.functions.draws import random_order
 
 Block = dict[str, np.ndarray]
 
-MAX_BLOCK_ROWS = 131_072
-MAX_PARTITION_ROWS = 1_000_000
-MIN_PARTITION_ROWS = 20_000
+SHARD_ROWS = 25_000
+MAX_PARTITION_SHARDS = 16
 # Dense arithmetic on this many rows at a time stays within the processor's cache.
 SLICE_ROWS = 2048
 MERGE_FAN_IN = 16
@@ -45,22 +43,28 @@ class Blocks:
     @classmethod
     @contextmanager
     def deal(
-        cls, rows: DataFrame, names: Sequence[str], n_rows: int, n_portions: int = 1
+        cls, rows: DataFrame, names: Sequence[str], n_shards: int, n_portions: int = 1
     ) -> Iterator["Blocks"]:
-        """For many passes: deal about `n_rows` rows at random into cached single-precision blocks.
+        """For many passes: deal the rows at random into cached single-precision blocks.
 
-        The deal depends on `row_id` alone, so a block that is lost with its executor is rebuilt
-        with the same rows. The cache is released when the `with` block ends. Each partition is
-        cut into `n_portions` equal portions, which `portion` reads one at a time.
+        A hash of `row_id` gives each row one of `n_shards` shards, one of its `n_portions`
+        portions, and its place in the block that they form. So the blocks are the same on any
+        cluster, and one that is lost with its executor is rebuilt with the same rows. The cache is
+        released when the `with` block ends.
         """
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        busy_cores = min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS))
-        n_partitions = max(1, busy_cores, math.ceil(n_rows / MAX_PARTITION_ROWS))
+        n_partitions = max(min(cores, n_shards), math.ceil(n_shards / MAX_PARTITION_SHARDS))
         frame = (
             rows.withColumn("draw", random_order(DEALING_SEED, "row_id"))
-            .selectExpr("draw", f"cast(array({', '.join(names)}) as array<float>) as numbers")
-            .repartition(n_partitions, "draw")
-            .mapInArrow(partial(_pack, n_portions), "portion bigint, block binary")
+            .selectExpr(
+                "draw",
+                f"int(pmod(draw, {n_shards})) as shard",
+                f"pmod(draw, {n_shards * n_portions}) div {n_shards} as portion",
+                f"cast(array({', '.join(names)}) as array<float>) as numbers",
+            )
+            .repartitionById(n_partitions, "shard")
+            .groupBy("shard", "portion")
+            .applyInArrow(_pack, "portion bigint, block binary")
             .persist()
         )
         try:
@@ -111,16 +115,10 @@ class Blocks:
         return sum(np.frombuffer(row.total) for row in sorted(totals.collect()))
 
 
-def _pack(n_portions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = [(it["draw"].to_numpy(), it["numbers"].flatten().to_numpy()) for it in batches]
-    if not pieces:
-        return
-    draws, numbers = map(np.concatenate, zip(*pieces))
-    rows = numbers.reshape(len(draws), -1)
-    for portion, members in enumerate(np.array_split(draws.argsort(), n_portions)):
-        for start in range(0, len(members), MAX_BLOCK_ROWS):
-            block = rows[members[start : start + MAX_BLOCK_ROWS]]
-            yield pa.record_batch({"portion": [portion], "block": [block.T.tobytes()]})
+def _pack(rows: pa.Table) -> pa.Table:
+    numbers = rows.sort_by("draw")["numbers"].combine_chunks().flatten().to_numpy()
+    block = numbers.reshape(len(rows), -1).T.tobytes()
+    return pa.table({"portion": rows["portion"][:1], "block": [block]})
 
 
 def _as_block(names: Sequence[str], arrays: Sequence[pa.Array]) -> Block:

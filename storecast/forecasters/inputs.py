@@ -1,19 +1,19 @@
 """The features that trained forecasters see, built alike for history and for requests.
 
-Everything is learned from training rows alone. A row's own sales and customers are never read,
-and an unknown store or a missing attribute gets the chain's typical value.
+Everything is learned from training rows alone. A row's own sales are never read, and an unknown
+store or a missing attribute gets the chain's typical value.
 """
 
 import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storecast.forecasters.blocks import Blocks
+from storecast.forecasters.blocks import SHARD_ROWS, Blocks
 from storecast.forecasters.persistence import Persistent
 from storecast.forecasters.terms import FEATURES, Scales
 from storecast.functions.encoding import (
@@ -36,8 +36,7 @@ PRIOR_ROWS = 4
 # A store's trend is damped as if by flat rows: some that are spread over years, which steadies a
 # sparse history, and one per row of its own spread over months, which steadies a short one.
 TREND_DAMPING = "1e7 + 2500 * sum(n)"
-# However far off a date is, the trend moves log sales by no more than this.
-MAX_DRIFT = 1
+LOG_USUAL = "store_level + usual_effect"
 
 
 class UnusableTrainingData(ValueError):
@@ -60,12 +59,13 @@ def day_features() -> dict[str, Column]:
 
 def usual_sales() -> Column:
     """What the store typically sells on a day of this pattern."""
-    return F.expr("exp(store_level + usual_effect)")
+    return F.exp(F.expr(LOG_USUAL))
 
 
-def _store_attributes(stores: DataFrame) -> DataFrame:
+def store_attributes(stores: DataFrame, key: Sequence[str] = ("store",)) -> DataFrame:
+    """Each store's `key` and its attributes as features, null where they are unknown."""
     return stores.select(
-        "store",
+        *key,
         type_code().alias("type_no"),
         assortment_code().alias("assortment_no"),
         F.expr("int(promo2 <=> 1)").alias("long_promo"),
@@ -85,7 +85,6 @@ def _store_history(rows: DataFrame) -> DataFrame:
             f"coalesce({PATTERN}, -1) as pattern",
             "double(day_number) as x",
             "ln(sales) as y",
-            "log1p(customers) as buyers",
         )
         .groupBy("store", "pattern")
         .agg(
@@ -95,8 +94,6 @@ def _store_history(rows: DataFrame) -> DataFrame:
             F.expr("sum(y) as y"),
             F.expr("sum(x * x) as xx"),
             F.expr("sum(x * y) as xy"),
-            F.expr("count(buyers) as n_buyers"),
-            F.expr("sum(buyers) as buyers"),
         )
     )
     stores = cells.groupBy("store").agg(
@@ -108,7 +105,6 @@ def _store_history(rows: DataFrame) -> DataFrame:
             f"""(sum(xy) - sum(x) * sum(y) / sum(n))
             / (sum(xx) - sum(x) * sum(x) / sum(n) + {TREND_DAMPING}) as trend"""
         ),
-        F.expr("try_divide(sum(buyers), sum(n_buyers)) as log_customers"),
         F.expr("map_from_entries(collect_list(struct(pattern, struct(n, y)))) as cells"),
     )
     patterns = f"transform(sequence(0, {N_PATTERNS - 1}), pattern -> cells[pattern])"
@@ -127,20 +123,17 @@ class StoreProfiles(Persistent):
     n_rows: int
     scales: Scales
     chain_effects: list[float]
+    max_drift: float
 
     @classmethod
-    def learn(cls, rows: DataFrame, stores: DataFrame) -> "StoreProfiles":
+    def learn(cls, rows: DataFrame, stores: DataFrame, max_drift: float) -> "StoreProfiles":
         """Summarize the training rows by store, in one pass that also checks them."""
-        table = materialize(_store_history(rows).join(_store_attributes(stores), "store", "full"))
+        table = materialize(_store_history(rows).join(store_attributes(stores), "store", "full"))
         effects = ", ".join(
             f"zeroifnull(try_divide(sum(pattern_excess[{at}]), sum(pattern_rows[{at}])))"
             for at in range(N_PATTERNS)
         )
-        numbers = {
-            "store_level": "mean_level",
-            "log_customers": "log_customers",
-            "log_distance": "log_distance",
-        }
+        numbers = {"store_level": "mean_level", "log_distance": "log_distance"}
         n_rows, n_unusable, mean_day, chain_effects, *spreads = table.selectExpr(
             "sum(n_rows)",
             "sum(n_unusable)",
@@ -153,12 +146,18 @@ class StoreProfiles(Persistent):
         if n_unusable:
             raise UnusableTrainingData(f"{n_unusable} rows lack a date, weekday or positive sales")
         scales = Scales.around(mean_day, _checked(dict(zip(numbers, spreads))))
-        return cls(table.drop("n_rows", "n_unusable"), n_rows, scales, chain_effects)
+        return cls(table.drop("n_rows", "n_unusable"), n_rows, scales, chain_effects, max_drift)
+
+    def without_own_sales(self) -> "StoreProfiles":
+        """Profiles in which every store has only its attributes, and the chain's sales means."""
+        own = ("mean_day", "mean_level", "trend", "pattern_rows", "pattern_excess")
+        blanks = {name: F.lit(None).cast(self.table.schema[name].dataType) for name in own}
+        return replace(self, table=self.table.withColumns(blanks))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add `FEATURES`, none of them null."""
         typical = {
-            **{name: self.scales.mean(name) for name in ("log_customers", "log_distance")},
+            "log_distance": self.scales.mean("log_distance"),
             "type_no": len(STORE_TYPES),
             "assortment_no": len(ASSORTMENTS),
             "long_promo": 0,
@@ -167,7 +166,7 @@ class StoreProfiles(Persistent):
         own_effect = f"""(pattern_excess[{PATTERN}] + {PRIOR_ROWS} * chain_effect)
             / (pattern_rows[{PATTERN}] + {PRIOR_ROWS})"""
         drift = "trend * (day_number - mean_day)"
-        held_drift = f"sign({drift}) * least(abs({drift}), {MAX_DRIFT})"
+        held_drift = f"sign({drift}) * least(abs({drift}), double('{self.max_drift}'))"
         return (
             attach(rows, self.table, ["store"])
             .withColumns(day_features())
@@ -179,10 +178,11 @@ class StoreProfiles(Persistent):
         )
 
     def deal(
-        self, rows: DataFrame, n_rows: int, n_portions: int = 1
+        self, rows: DataFrame, n_rows: int, shard_rows: int = SHARD_ROWS, n_portions: int = 1
     ) -> AbstractContextManager[Blocks]:
         """The sales and features of about `n_rows` rows as cached blocks."""
-        return Blocks.deal(self.attach(rows), ["sales", *FEATURES], n_rows, n_portions)
+        n_shards = math.ceil(n_rows / shard_rows)
+        return Blocks.deal(self.attach(rows), ["sales", *FEATURES], n_shards, n_portions)
 
 
 def measure_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
@@ -204,14 +204,27 @@ def _checked(spreads: dict[str, list[float]]) -> dict[str, list[float]]:
 class TrainingSet:
     """Trading rows to learn from, and the store list if there is one.
 
-    Store profiles are learned on first use, then shared by every forecaster fitted on it.
+    Store profiles are learned on first use, then shared by every forecaster fitted on it. However
+    far off a date is, a store's trend moves its log sales by `max_drift` at most; `math.inf` lifts
+    that. Without `own_sales`, a store is known by its attributes alone, as a new branch would be.
     """
 
-    def __init__(self, rows: DataFrame, stores: DataFrame | None = None) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        stores: DataFrame | None = None,
+        max_drift: float = 1.0,
+        own_sales: bool = True,
+    ) -> None:
         self.spark, self.rows, self.stores = rows.sparkSession, rows, stores
+        self.max_drift, self.own_sales = max_drift, own_sales
         self._profiles: StoreProfiles | None = None
         self._building = Lock()
 
+    def with_rows(self, rows: DataFrame) -> "TrainingSet":
+        """Other rows under the same stores and settings."""
+        return TrainingSet(rows, self.stores, self.max_drift, self.own_sales)
+
     @property
     def profiles(self) -> StoreProfiles:
         """What features are built from. Raises `UnusableTrainingData` if they cannot be."""
@@ -220,7 +233,8 @@ class TrainingSet:
                 stores = self.stores
                 if stores is None:
                     stores = small_table(self.spark, [], SCHEMAS["stores"])
-                self._profiles = StoreProfiles.learn(self.rows, stores)
+                learned = StoreProfiles.learn(self.rows, stores, self.max_drift)
+                self._profiles = learned if self.own_sales else learned.without_own_sales()
             return self._profiles
 
     @property
@@ -228,6 +242,8 @@ class TrainingSet:
         """The rows with their features."""
         return self.profiles.attach(self.rows)
 
-    def dealt(self, n_portions: int = 1) -> AbstractContextManager[Blocks]:
+    def dealt(
+        self, shard_rows: int = SHARD_ROWS, n_portions: int = 1
+    ) -> AbstractContextManager[Blocks]:
         """Sales and features as cached blocks, for a forecaster that makes many passes."""
-        return self.profiles.deal(self.rows, self.profiles.n_rows, n_portions)
+        return self.profiles.deal(self.rows, self.profiles.n_rows, shard_rows, n_portions)

@@ -4,10 +4,13 @@ Spark reduces the rows to a moment matrix: the sums of products of a row's terms
 place, its target. Its size depends on the model only.
 """
 
+import logging
 from collections.abc import Callable
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 RANK_TOLERANCE = 1e-12
 
 
@@ -37,14 +40,18 @@ def gauss_newton(
 
     `moments_at` gives the moments of the residuals' slopes and the residuals themselves. The
     search ends when a step promises to gain less than `tolerance` of the sum, and halves a step
-    that overshoots. Returns the weights and their sum of squares.
+    that overshoots. Returns the weights and their sum of squares, with a warning if `max_passes`
+    ended the search.
     """
     weights = np.zeros(size)
     moments = moments_at(weights)
     step = -least_norm_solution(moments)
-    for _ in range(max_passes):
-        if -step @ moments[:-1, -1] <= tolerance * moments[-1, -1]:
+    n_passes = 0
+    while -step @ moments[:-1, -1] > tolerance * moments[-1, -1]:
+        if n_passes == max_passes:
+            log.warning("the fit has not converged after %d passes", max_passes)
             break
+        n_passes += 1
         tried = moments_at(weights + step)
         if tried[-1, -1] <= moments[-1, -1]:
             weights, moments = weights + step, tried

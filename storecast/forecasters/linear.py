@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storecast.forecasters.base import Forecaster, Model
-from storecast.forecasters.blocks import Block, Blocks, apply_to_rows, slices
-from storecast.forecasters.inputs import TrainingSet, measure_columns
+from storecast.forecasters.blocks import Block, Blocks, slices
+from storecast.forecasters.inputs import TrainingSet, measure_columns, usual_sales
 from storecast.forecasters.least_squares import least_norm_solution
 from storecast.forecasters.terms import Scales, log_usual
 from storecast.functions.errors import LOSS_OFFSET
@@ -49,13 +49,12 @@ class LinearModel(Model):
     weights: np.ndarray
 
     def estimate(self) -> Column:
-        scales, weights = self.scales, self.weights
+        return F.greatest(self.weighted_sum(), F.lit(0.0))
 
-        def predict(block: Block) -> np.ndarray:
-            # Unlike a matrix product, this gives equal rows the same bits wherever they stand.
-            return sum(weight * term for weight, term in zip(weights, _design(scales, block)))
-
-        return F.greatest(apply_to_rows(predict, scales.columns), F.lit(0.0))
+    def weighted_sum(self) -> Column:
+        """The estimate before it is raised to 0."""
+        intercept, usual_weight, *weights = self.weights.tolist()
+        return intercept + usual_sales() * (usual_weight + self.scales.weighted_terms(weights))
 
 
 @dataclass(frozen=True)

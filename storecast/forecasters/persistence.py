@@ -60,12 +60,16 @@ class ModelStore:
     def latest(self, family: str) -> str | None:
         """The name of the family's newest completely saved model, if it has one."""
         for name in reversed(child_names(self.spark, self.folder)):
-            state_path = f"{self.path(name)}/{STATE_FILE}"
-            if name.rpartition("-")[0] == family and exists(self.spark, state_path):
+            if name.rpartition("-")[0] == family and is_saved_model(self.spark, self.path(name)):
                 return name
         return None
 
 
+def is_saved_model(spark: SparkSession, path: str) -> bool:
+    """Whether a model has been saved completely at `path`."""
+    return exists(spark, f"{path}/{STATE_FILE}")
+
+
 def load_model(spark: SparkSession, path: str):
     """The model saved at `path`."""
     return _from_state(json.loads(read_text(spark, f"{path}/{STATE_FILE}")), spark, path)

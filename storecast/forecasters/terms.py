@@ -1,36 +1,24 @@
-"""Expanding a block of features into the terms or bins that a learner works on.
+"""Expanding the features into the terms that a learner works on.
 
-This happens inside the tasks, so shuffles and caches carry only the fifteen features.
+For fitting this happens inside the tasks, so shuffles and caches carry only the features.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from storecast.forecasters.blocks import Block
 from storecast.forecasters.persistence import Persistent
 from storecast.functions.encoding import ASSORTMENTS, NO_HOLIDAY, STORE_TYPES
 
-# Each feature, the most telling first, with its whole-number values or its number of bins.
-LEVELS: dict[str, range | int] = {
-    "usual_effect": 32,
-    "weekday": range(7),
-    "on_promo": range(2),
-    "month": range(1, 13),
-    "holiday_kind": range(NO_HOLIDAY + 1),
-    "school_out": range(2),
-    "day": range(1, 32),
-    "week": range(1, 54),
-    "day_number": 12,
-    "store_level": 8,
-    "log_customers": 8,
-    "type_no": range(len(STORE_TYPES) + 1),
-    "assortment_no": range(len(ASSORTMENTS) + 1),
-    "long_promo": range(2),
-    "log_distance": 8,
-}
-FEATURES = tuple(LEVELS)
+FEATURES = (
+    *("weekday", "on_promo", "month", "holiday_kind", "school_out", "day", "week", "day_number"),
+    *("type_no", "assortment_no", "long_promo", "log_distance"),
+    *("store_level", "usual_effect"),
+)
 
 # The values that get an indicator term. One value of each feature is left as its baseline.
 INDICATED = {
@@ -43,15 +31,7 @@ INDICATED = {
     "assortment_no": range(1, len(ASSORTMENTS)),
     "long_promo": [1],
 }
-# Scores are held to this many deviations, so that no model extrapolates far.
-MAX_SCORE = 4.0
-BINNED_SCORE = 2.5
-
-
-def n_bins(feature: str) -> int:
-    """How many bins a tree can tell apart on this feature."""
-    levels = LEVELS[feature]
-    return len(levels) if isinstance(levels, range) else levels
+TURN_OF_MONTH = (29, 30, 31, 1, 2, 3)
 
 
 def log_usual(block: Block) -> np.ndarray:
@@ -91,23 +71,20 @@ class Scales(Persistent):
     def terms(self, block: Block) -> np.ndarray:
         """A row of similarly sized numbers per row: indicators, then standard scores."""
         indicators = [block[name] == value for name in INDICATED for value in INDICATED[name]]
-        turn_of_month = (block["day"] < 4) | (block["day"] > 28)
-        scores = [self._score(block, name) for name in self.spreads]
+        turn_of_month = np.isin(block["day"], TURN_OF_MONTH)
+        scores = [(block[name] - self.mean(name)) * self._per_unit(name) for name in self.spreads]
         return np.array([*indicators, turn_of_month, *scores], block["store_level"].dtype).T
 
-    def bins(self, block: Block) -> Block:
-        """Each feature's bin numbers, from 0."""
-        bins = {}
-        for name, levels in LEVELS.items():
-            if isinstance(levels, range):
-                bins[name] = block[name] - levels.start
-            else:
-                share = (self._score(block, name) / BINNED_SCORE + 1) / 2
-                bins[name] = np.clip(share * levels, 0, levels - 1)
-        return {name: values.astype(np.int32) for name, values in bins.items()}
-
-    def _score(self, block: Block, feature: str) -> np.ndarray:
+    def weighted_terms(self, weights: Sequence[float]) -> Column:
+        """`terms` times the weights, as a column expression."""
+        terms = [
+            *(f"int({name} = {value})" for name in INDICATED for value in INDICATED[name]),
+            f"int(day in {TURN_OF_MONTH})",
+            *(f"(`{it}` - ({self.mean(it)}d)) * {self._per_unit(it)}d" for it in self.spreads),
+        ]
+        products = (f"{weight}d * {term}" for weight, term in zip(weights, terms, strict=True))
+        return F.expr(" + ".join(products))
+
+    def _per_unit(self, feature: str) -> float:
         centre, unit = self.spreads[feature]
-        varies = unit > 1e-6 * max(1.0, abs(centre))
-        score = (block[feature] - centre) * (1 / unit if varies else 0)
-        return np.clip(score, -MAX_SCORE, MAX_SCORE)
+        return 1 / unit if unit > 1e-6 * max(1.0, abs(centre)) else 0.0

@@ -37,6 +37,12 @@ def unlogged_error(log_prediction: Column, log_actual: Column) -> Column:
     return abs_mean_error(F.expm1(log_prediction), F.expm1(log_actual))
 
 
+def best_scale(prediction: Column, actual: Column) -> Column:
+    """The factor on all predictions that would give the least percentage error."""
+    ratio = F.try_divide(prediction, actual)
+    return F.try_divide(F.sum(ratio), F.sum(ratio * ratio))
+
+
 def loss_weight() -> Column:
     """With `loss_target`, turns the mean square relative error into weighted least squares."""
     return 1 / F.pow(F.col("sales") + LOSS_OFFSET, 2)

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from storecast.forecasters import Forecaster, Model, ModelStore, Network, TrainingSet
 from storecast.forecasters.base import warn_of_masked, zero_if_closed
 from storecast.forecasters.stored_layers import predict_with_stored
+from storecast.operators.cleaning import trading_rows
 from storecast.operators.features import planned_features, rows_without_features
-from storecast.operators.splits import hold_out_latest
+from storecast.operators.skew import attach, sized
+from storecast.operators.splits import hold_out_latest, sides, split_in_order
+from storecast.sources.scratch import materialize
 from storecast.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -48,9 +51,22 @@ def forecast_held_out(
     return model.transform(test).select("row_id", "store", "sale_date", "sales", "prediction")
 
 
+def forecast_unseen_stores(
+    forecaster: Forecaster, history: DataFrame, stores: DataFrame
+) -> DataFrame:
+    """Fit on the first 60% of the listed stores, and predict the trading rows of the last 20%.
+
+    The model knows a store by its attributes alone. The stores between are left for tuning.
+    """
+    split = sized(split_in_order(stores.select("store"), ["store"]).select("store", "side"))
+    train, test = sides(attach(trading_rows(history), split, ["store"], "inner"))
+    model = forecaster.fit(TrainingSet(train, stores, own_sales=False))
+    return model.transform(test).select("row_id", "store", "sale_date", "sales", "prediction")
+
+
 def write_submission(model: Model, requests: DataFrame, out_dir: str) -> DataFrame:
     """Answer every request, and replace the CSV submission under `out_dir` with the answers."""
-    forecasts = model.transform(requests)
+    forecasts = materialize(model.transform(requests))
     spark, path = requests.sparkSession, f"{out_dir}/submission"
     submission = StoredTable(spark, path, file_format="csv", options={"header": "true"})
     submission.replace(
@@ -81,5 +97,4 @@ def forecast_with_stored(
     quarantine = StoredTable(requests.sparkSession, f"{out_dir}/requests_quarantine")
     quarantine.replace(rows_without_features(requests, stores))
     forecasts = predict_with_stored(planned_features(requests, stores), models)
-    warn_of_masked(forecasts)
-    return forecasts.withColumn("prediction", zero_if_closed())
+    return warn_of_masked(forecasts).withColumn("prediction", zero_if_closed())

@@ -9,7 +9,6 @@ from storecast.sources.scratch import materialize
 
 HOT_KEY_SETTING = "spark.storecast.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1000
 DRAWS_PER_HOT_KEY = 200
 SALTS_PER_PARTITION = 4
 ID_COLUMNS = ("row_id", "forecast_id", "line_id")
@@ -34,14 +33,13 @@ def hot_keys(rows: DataFrame, key: Column) -> list:
     """The values of `key` with more rows than both `HOT_KEY_SETTING` and an even partition.
 
     The counts are estimated from a thin draw of the rows. They choose only how work is spread,
-    never what it returns. A key beyond the `MAX_HOT_KEYS` largest holds under a thousandth of
-    the rows and takes the ordinary path.
+    never what it returns. There cannot be more such keys than shuffle partitions.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     share = min(1.0, DRAWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(key.alias("key")).sample(share, seed=0).rollup("key").count()
     large = counts.where(F.col("count") > hot_rows * share).orderBy(F.desc("count"))
-    found = large.limit(MAX_HOT_KEYS + 1).collect()
+    found = large.limit(_shuffle_partitions(rows) + 1).collect()
     # The first row, if there is any, is the rollup's grand total.
     even = found[0]["count"] / _shuffle_partitions(rows) if found else 0
     return [value for value, count in found if value is not None and count > even]

@@ -21,18 +21,20 @@ from storecast.forecasters import (
     WeekdayMean,
     WeekMean,
 )
-from storecast.forecasters.base import is_masked, warn_of_masked
+from storecast.forecasters.base import is_masked, warn_of_masked, zero_if_closed
 from storecast.forecasters.stored_layers import predict_with_stored
 from storecast.functions.draws import DEFAULT_SEED
 from storecast.functions.errors import rmspe
 from storecast.jobs.forecasts import (
     forecast_held_out,
+    forecast_unseen_stores,
     forecast_with_stored,
     load_or_train,
     write_submission,
 )
 from storecast.operators.cleaning import trading_rows
 from storecast.operators.features import planned_features
+from storecast.operators.splits import WATCH_SHARE
 from storecast.sources.scratch import output_folder
 from storecast.sources.tables import read_table, read_tables
 
@@ -42,10 +44,10 @@ REQUEST = ("forecast_id", "store", "sale_date")
 def _in_sample(spark: SparkSession, data_dir: str, forecaster: Forecaster) -> DataFrame:
     history = read_table(spark, data_dir, "store_days")
     predicted = forecaster.fit(TrainingSet(trading_rows(history))).transform(history)
-    warn_of_masked(predicted)
-    return predicted.select(
-        "row_id", "store", "sale_date", "raw_prediction", "prediction", is_masked().alias("masked")
-    )
+    columns = ("row_id", "store", "sale_date", "raw_prediction")
+    stored = warn_of_masked(predicted.select(*columns, "is_open"))
+    prediction = zero_if_closed().alias("prediction")
+    return stored.select(*columns, prediction, is_masked().alias("masked"))
 
 
 def _whole_history(spark: SparkSession, data_dir: str) -> TrainingSet:
@@ -96,8 +98,19 @@ def boosted_trees_forecast(
 
 
 def spark_ml_trees_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest six weeks, predicted by Spark ML's own boosted trees on the same features."""
-    forecaster = SparkML(GBTRegressor(maxIter=20, maxDepth=5, seed=DEFAULT_SEED))
+    """The latest six weeks by `GBTRegressor`, with the booster's depth, rounds and watch."""
+    like = BoostedTrees()
+    regressor = GBTRegressor(
+        maxIter=like.max_trees,
+        maxDepth=like.max_depth,
+        maxBins=like.max_bins,
+        # Spark ML fits its trees to twice the residuals, and has a least leaf size for a penalty.
+        stepSize=like.learning_rate / 2,
+        minInstancesPerNode=50,
+        validationTol=0.0,
+        seed=DEFAULT_SEED,
+    )
+    forecaster = SparkML(regressor, watch_share=WATCH_SHARE)
     return forecast_held_out(forecaster, *read_tables(spark, data_dir, "store_days", "stores"))
 
 
@@ -114,6 +127,11 @@ def recursive_lag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_held_out(RecursiveLag(), read_table(spark, data_dir, "store_days"))
 
 
+def unseen_store_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores whose sales the model never saw, predicted as new branches from their attributes."""
+    return forecast_unseen_stores(Linear(), *read_tables(spark, data_dir, "store_days", "stores"))
+
+
 def forecast_future(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every request with the weekday baseline, and write the submission."""
     history, requests = read_tables(spark, data_dir, "store_days", "future_days")

@@ -2,10 +2,14 @@
 
 import datetime
 import math
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from storecast.forecasters import (
@@ -23,10 +27,9 @@ from storecast.forecasters.effects import additive_effects, multiplicative_effec
 from storecast.forecasters.inputs import usual_sales
 from storecast.forecasters.network import Architecture
 from storecast.forecasters.terms import FEATURES
-from storecast.forecasters.trees import TreeGrower, tabulate
 from storecast.functions.errors import rmspe
 from storecast.operators.cleaning import trading_rows
-from storecast.operators.splits import hold_out_latest
+from storecast.operators.splits import WATCH_SHARE, draw_sides, hold_out_latest
 from storecast.plans.forecasts import saved_model_forecast, saved_model_scores
 from storecast.sources.stored import StoredDocument, StoredTable
 from storecast.sources.tables import read_table, read_tables
@@ -74,7 +77,7 @@ def test_lost_blocks_are_rebuilt_with_the_same_rows(spark):
     def fingerprint(block):
         return np.array([block["x"] @ np.arange(len(block["x"]))])
 
-    with Blocks.deal(rows, ["x"], 50_000) as blocks:
+    with Blocks.deal(rows, ["x"], n_shards=3) as blocks:
         before = blocks.total(fingerprint)
         blocks.frame.unpersist(blocking=True)
         assert blocks.total(fingerprint) == before
@@ -135,22 +138,32 @@ def test_the_networks_gradient_matches_finite_differences(training, block, predi
 def test_an_epoch_uses_every_row(n_rows):
     schedule = Network().schedule(n_rows)
     portions = np.array_split(np.arange(n_rows), schedule.n_portions)
-    used = [portions[schedule.portion(step)] for step in range(schedule.epoch_steps)]
-    shares = [rows[schedule.share(step, len(rows))] for step, rows in enumerate(used)]
-    assert schedule.epoch_steps <= 2000 and all(len(share) for share in shares)
-    assert len(np.unique(np.concatenate(shares))) == n_rows
+    batches = []
+    for steps in schedule.stretches(validating=True):
+        [portion] = set(map(schedule.portion, steps))
+        batches += [portions[portion][it] for it in schedule.shares(steps, len(portions[portion]))]
+    assert len(batches) == 2000 >= schedule.epoch_steps and all(map(len, batches))
+    first_epoch = [*batches, batches[0]][1 : schedule.epoch_steps + 1]
+    assert len(np.unique(np.concatenate(first_epoch))) == n_rows
     assert all(map(schedule.validates, range(0, 2000, schedule.epoch_steps)))
     assert [step for steps in schedule.stretches() for step in steps] == list(range(2000))
     assert all(len(set(map(schedule.portion, steps))) == 1 for steps in schedule.stretches())
 
 
+def test_each_epoch_draws_new_mini_batches():
+    schedule = Network().schedule(12_345)
+    firsts = range(1, 2000, schedule.epoch_steps)
+    batches = {frozenset(*schedule.shares(range(step, step + 1), 12_345)) for step in firsts}
+    assert len(batches) == len(firsts) == 20
+
+
 def test_portions_hold_every_row_once(spark):
     def tally(block):
         return np.bincount(block["row_id"].astype(int), minlength=900)
 
-    with Blocks.deal(spark.range(900).toDF("row_id"), ["row_id"], 900, n_portions=3) as blocks:
+    with Blocks.deal(spark.range(900).toDF("row_id"), ["row_id"], 2, n_portions=3) as blocks:
         tallies = np.array([blocks.portion(number).total(tally) for number in range(3)])
-    assert (tallies.sum(axis=0) == 1).all() and (tallies.sum(axis=1) == 300).all()
+    assert (tallies.sum(axis=0) == 1).all() and (abs(tallies.sum(axis=1) - 300) < 45).all()
 
 
 def test_the_best_checkpoint_is_restored(spark, training, split, out_dir):
@@ -173,8 +186,11 @@ def greedy_tree(bins, residuals, depth, gamma, alpha) -> np.ndarray:
     def merit(*parts):
         return sum(shrunk(rows) ** 2 / (len(rows) + 1) for rows in parts)
 
+    def explained(side):
+        return sum(rows.sum() ** 2 / len(rows) for rows in (residuals[side], residuals[~side]))
+
     splits = [column < edge for column in bins.T for edge in np.unique(column)[1:]]
-    left = max(splits, key=lambda it: merit(residuals[it], residuals[~it]), default=None)
+    left = max(splits, key=explained, default=None)
     result = np.full(len(bins), shrunk(residuals) / (len(bins) + 1))
     if depth and splits and merit(residuals[left], residuals[~left]) - merit(residuals) > gamma:
         for side in (left, ~left):
@@ -183,30 +199,36 @@ def greedy_tree(bins, residuals, depth, gamma, alpha) -> np.ndarray:
 
 
 @pytest.mark.parametrize("depth, gamma, alpha", [(2, 0, 0), (10, 0.5, 0), (10, 0, 3)])
-def test_a_tree_grown_from_cells_equals_one_grown_from_rows(depth, gamma, alpha):
-    random, shape = np.random.default_rng(2), (5, 2, 7)
-    bins = random.integers(0, shape, size=(400, 3))
+def test_a_tree_equals_the_greedy_one_however_deep_it_is_first_grown(spark, depth, gamma, alpha):
+    random = np.random.default_rng(2)
+    bins = random.integers(0, (5, 2, 7), size=(400, 3))
     residuals = np.sin(bins[:, 0] * bins[:, 2]) + bins[:, 1] + random.normal(size=400)
-    cell_of_row = np.ravel_multi_index(bins.T, shape)
-    cells, members, counts = np.unique(cell_of_row, return_inverse=True, return_counts=True)
-    grower = TreeGrower(0.3, depth, gamma, alpha)
-    trees = grower.boost(cells, counts, np.bincount(members, residuals), shape, n_trees=2)
+    rows = pd.DataFrame({"sales": np.exp(residuals), "features": list(bins), "side": "fit"})
+    examples = spark.createDataFrame(pa.table(rows.assign(margin=0.0))).coalesce(1)
+    examples = examples.withColumn("features", array_to_vector("features"))
 
-    expected = 0.3 * greedy_tree(bins, residuals, depth, gamma, alpha)
-    expected += 0.3 * greedy_tree(bins, residuals - expected, depth, gamma, alpha)
-    np.testing.assert_allclose(tabulate(trees, shape)[cell_of_row], expected, atol=1e-12)
+    expected = np.zeros(400)
+    for likely_depth in (1, depth):
+        tree, examples = BoostedTrees(0.3, depth, gamma, alpha).grow(examples, 400, likely_depth)
+        step = 0.3 * greedy_tree(bins, residuals - expected, depth, gamma, alpha)
+        np.testing.assert_allclose(tree.values(bins), step, atol=1e-12)
+        expected += step
+    np.testing.assert_allclose(examples.select("margin").toPandas().margin, expected, atol=1e-12)
 
 
 def test_boosting_obeys_the_tree_limit_and_the_callers_watch(training):
     def ever_worse(prediction, actual):
         return 1 / rmspe(prediction, actual)
 
-    candidates = [BoostedTrees(max_trees=4), BoostedTrees(watch=ever_worse), BoostedTrees()]
-    limited, stopped, free = BoostedTrees.fit_all(candidates, training)
-    assert sum(len(trees) for _, trees in limited.passes) == 4
-    assert len(stopped.passes) < len(free.passes)
-    curve = limited.error_curves(training.rows, {"errors": rmspe}).first().errors
-    assert len(curve) == 4 and curve[-1] == pytest.approx(limited.score(training.rows))
+    slow = partial(BoostedTrees, learning_rate=0.05, max_depth=2, gamma=0)
+    limited, stopped = BoostedTrees.fit_all([slow(max_trees=10), slow(watch=ever_worse)], training)
+    assert (len(limited.trees), len(limited.errors), len(stopped.trees)) == (10, 10, 2)
+    fits = draw_sides(training.rows, ["row_id"], 1 - WATCH_SHARE) == "train"
+    as_boosted = replace(limited, inputs=training.with_rows(training.rows.where(fits)).profiles)
+    last = limited.errors[-1]["watch"]
+    watched = as_boosted.transform(training.rows.where(~fits))
+    unscaled = rmspe(F.col("prediction") / last["best_scale"], F.col("sales"))
+    assert last["rmspe"] == pytest.approx(watched.agg(unscaled).first()[0])
 
 
 def test_an_expert_ignores_other_stores(training):
