@@ -10,6 +10,7 @@ from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from storecast.sources.tables import small_table
 
 VERSION = "version"
 REPLACED_KEYS = "_replaced_keys"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,8 @@ class StoredDocument:
 class StoredTable:
     """A table under `path` that can be replaced, appended to or upserted into by `key`.
 
-    A stream passes its `batch_id` with each write, and asks `has_batch` after a restart.
+    A stream passes its `batch_id` with each write, and asks `has_batch` after a restart. If the
+    first partition column is part of the key, compaction leaves untouched partitions alone.
     """
 
     spark: SparkSession
@@ -68,6 +71,7 @@ class StoredTable:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     max_upserts: int = 32
+    appends_per_merge: int = 16
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -79,12 +83,15 @@ class StoredTable:
 
     def current_paths(self) -> list[str]:
         """The folders that hold the current content."""
-        return [self._folder(version) for version in self._manifest()["versions"]]
+        manifest = self._manifest()
+        return self._folders(manifest["versions"], manifest["retired"])
 
     def obsolete_paths(self) -> list[str]:
-        """The folders of replaced and unfinished versions."""
-        names = [it for it in child_names(self.spark, self.path) if it.startswith(f"{VERSION}=")]
-        return sorted({f"{self.path}/{name}" for name in names} - set(self.current_paths()))
+        """The folders of replaced and unfinished versions, and of rewritten partitions."""
+        manifest = self._manifest()
+        names = {it for it in child_names(self.spark, self.path) if it.startswith(f"{VERSION}=")}
+        names -= {f"{VERSION}={version}" for version in manifest["versions"]}
+        return sorted(f"{self.path}/{name}" for name in [*names, *manifest["retired"]])
 
     def read(self, key_filter: Column | None = None) -> DataFrame:
         """The current content, or that of some keys. Later writes don't change what it shows."""
@@ -93,7 +100,7 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(manifest["schema"])
         wanted = F.lit(True) if key_filter is None else key_filter
-        rows = self._scan(manifest["versions"], schema).where(wanted)
+        rows = self._scan(manifest["versions"], schema, manifest["retired"]).where(wanted)
         if manifest["upserts"]:
             latest = self._latest_versions(manifest["upserts"], schema).where(wanted)
             rows = attach(rows, latest, self.key)
@@ -102,14 +109,24 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content, and return it as stored."""
-        self._commit(rows, [self._write(rows)], upserts=[], batch_id=None)
+        self._commit(rows, versions=[self._write(rows)], upserts=[], retired=[], n_appends=0)
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add `rows`, all of them or none."""
+        """Add `rows`, all of them or none.
+
+        Every `appends_per_merge` appended versions are merged into one, as are that many merged
+        ones, and so on. Both the number of versions and a row's rewrites stay logarithmic.
+        """
         manifest = self._manifest()
-        versions = [*manifest["versions"], self._write(rows)]
-        self._commit(rows, versions, manifest["upserts"], batch_id)
+        versions, n_appends = manifest["versions"], manifest["n_appends"] + 1
+        n_kept, carried = len(versions), n_appends
+        while carried % self.appends_per_merge == 0:
+            n_kept, carried = n_kept - self.appends_per_merge + 1, carried // self.appends_per_merge
+        if merged := versions[n_kept:]:
+            rows = self.laid_out(rows.unionByName(self._scan(merged, rows.schema).drop(VERSION)))
+        versions = [*versions[:n_kept], self._write(rows)]
+        self._commit(rows, batch_id, versions=versions, n_appends=n_appends)
 
     def upsert(
         self, rows: DataFrame, batch_id: int | None = None, keys: DataFrame | None = None
@@ -117,7 +134,7 @@ class StoredTable:
         """Put `rows` in place of all stored rows with the same keys, writing only the change.
 
         `keys` widens what is replaced to keys that have no rows any more. After `max_upserts`
-        changes the table is rewritten in one piece to keep reads cheap. Returns `rows` as stored.
+        changes the table is compacted to keep reads cheap. Returns `rows` as stored.
         """
         manifest = self._manifest()
         version = self._write(rows)
@@ -128,29 +145,72 @@ class StoredTable:
                 keys_folder = f"{keys_folder}/{REPLACED_KEYS}/rows"
                 keys.select(*self.key).distinct().write.parquet(f"{self.path}/{keys_folder}")
             upserts = [*upserts, {"version": version, "keys": keys_folder}]
-        self._commit(rows, [*manifest["versions"], version], upserts, batch_id)
+        versions = [*manifest["versions"], version]
+        self._commit(rows, batch_id, versions=versions, upserts=upserts, n_appends=0)
         if len(upserts) >= self.max_upserts:
-            self.replace(self.read())
+            self._compact(rows.schema)
         return self._scan([version], rows.schema).select(rows.columns)
 
+    def _compact(self, schema: StructType) -> None:
+        """Fold the upserts in, rewriting the partitions that they touched or else everything."""
+        if not self.partition_by or self.partition_by[0] not in self.key:
+            self.replace(self.laid_out(self.read()))
+            return
+        manifest, column = self._manifest(), self.partition_by[0]
+        value = F.coalesce(F.nullif(F.col(column).cast("string"), F.lit("")), F.lit(NULL_PARTITION))
+        partition = F.concat(F.lit(f"{column}="), value)
+        changed = self._latest_versions(manifest["upserts"], schema).select(partition).distinct()
+        touched = {name for (name,) in changed.collect()}
+
+        versions, retired, earlier = [], [], set(manifest["retired"])
+        for version in manifest["versions"]:
+            held = self._partitions(version)
+            gone = [it for it in held if it in earlier or unquote(it.split("/")[1]) in touched]
+            if len(gone) < len(held):
+                versions.append(version)
+                retired += gone
+        rows = self.laid_out(self.read(partition.isin(touched)))
+        self._commit(rows, versions=[*versions, self._write(rows)], upserts=[], retired=retired)
+
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rows in files of even size, sorted by key so that a read of a key range skips most."""
+        even = rows.hint("rebalance", *self.partition_by)
+        order = list(dict.fromkeys([*self.partition_by, *self.key]))
+        return even.sortWithinPartitions(*order) if order else even
+
     @property
     def _manifests(self) -> StoredDocument:
         return StoredDocument(self.spark, f"{self.path}/_manifest")
 
     def _manifest(self) -> dict:
-        return self._manifests.read({"versions": [], "upserts": []})
+        empty = {"versions": [], "upserts": [], "retired": [], "n_appends": 0}
+        return empty | self._manifests.read({})
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{VERSION}={version}"
 
-    def _scan(self, versions: list[int], schema: StructType) -> DataFrame:
-        folders = [self._folder(version) for version in versions]
+    def _partitions(self, version: int) -> list[str]:
+        names = child_names(self.spark, self._folder(version))
+        return [f"{VERSION}={version}/{name}" for name in names if "=" in name]
+
+    def _folders(self, versions: list[int], retired: Sequence[str]) -> list[str]:
+        """Each version's folder or, if some of its partitions are retired, those of the others."""
+        gone, folders = set(retired), []
+        thinned = {name.split("/")[0] for name in gone}
+        for version in versions:
+            whole = f"{VERSION}={version}"
+            folders += self._partitions(version) if whole in thinned else [whole]
+        return [f"{self.path}/{name}" for name in folders if name not in gone]
+
+    def _scan(
+        self, versions: list[int], schema: StructType, retired: Sequence[str] = ()
+    ) -> DataFrame:
         versioned = StructType(list(schema)).add(VERSION, "integer")
-        names = (name for folder in folders for name in child_names(self.spark, folder))
-        if self.partition_by and not any("=" in name for name in names):
+        if self.partition_by and not any(map(self._partitions, versions)):
             # Writing no rows makes no partition folders, so their columns cannot be discovered.
             return small_table(self.spark, [], versioned.toDDL())
         reader = self.spark.read.format(self.file_format).schema(versioned)
+        folders = self._folders(versions, retired)
         return reader.options(basePath=self.path, **self.options).load(folders)
 
     def _write(self, rows: DataFrame) -> int:
@@ -161,9 +221,8 @@ class StoredTable:
         writer.partitionBy(*self.partition_by).save(self._folder(version))
         return version
 
-    def _commit(self, rows: DataFrame, versions: list, upserts: list, batch_id: int | None) -> None:
-        manifest = self._manifest()
-        manifest.update(versions=versions, upserts=upserts, schema=rows.schema.jsonValue())
+    def _commit(self, rows: DataFrame, batch_id: int | None = None, **changes) -> None:
+        manifest = self._manifest() | changes | {"schema": rows.schema.jsonValue()}
         if batch_id is not None:
             manifest["batch_id"] = batch_id
         self._manifests.write(manifest)
@@ -171,11 +230,15 @@ class StoredTable:
     def _latest_versions(self, upserts: list[dict], schema: StructType) -> DataFrame:
         """For each key that an upsert touched, the last version that did."""
         reader = self.spark.read.schema(StructType([schema[name] for name in self.key]))
+        with_rows = [it["version"] for it in upserts if REPLACED_KEYS not in it["keys"]]
         touched = [
             reader.parquet(f"{self.path}/{upsert['keys']}").select(
                 *self.key, F.lit(upsert["version"]).alias(VERSION)
             )
             for upsert in upserts
+            if upsert["version"] not in with_rows
         ]
+        if with_rows:
+            touched.append(self._scan(with_rows, schema).select(*self.key, VERSION))
         all_touched = reduce(DataFrame.unionByName, touched)
         return all_touched.groupBy(*self.key).agg(F.max(VERSION).alias("latest_version"))

@@ -11,6 +11,8 @@ from storecast.sources.stored import StoredTable
 
 Prepare = Callable[[DataFrame], DataFrame]
 
+MONTH = "month"
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -22,7 +24,7 @@ class LiveTable:
     def drain(self) -> DataFrame:
         """Wait until the stream ends, and return the table."""
         self.query.awaitTermination()
-        return self.table.read()
+        return self.table.read().drop(*self.table.partition_by)
 
 
 @dataclass(frozen=True)
@@ -57,10 +59,12 @@ class Sink:
         """Fold each micro-batch into the stored rows of the keys that it touches.
 
         The table itself is the state, which suits keys that grow without end. `prepare` gives
-        each input row the table's shape, and `merge` reduces any such rows of a key to one. The
-        first key column should be a time: a batch reads only the files in its range.
+        each input row the table's shape and a `sale_date`, whose month the `key` must determine.
+        `merge` reduces any such rows of a key to one. The table is partitioned by `month`, and
+        months that no batch touches are neither read nor rewritten.
         """
-        table = self._table(stream, key)
+        key = [MONTH, *key]
+        table = self._table(stream, key, partition_by=[MONTH])
 
         def merged(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*key).agg(*[value.alias(name) for name, value in merge.items()])
@@ -68,22 +72,21 @@ class Sink:
         def write(batch: DataFrame, batch_id: int) -> None:
             if table.has_batch(batch_id):
                 return
-            news = merged(prepare(batch))
+            news = merged(prepare(batch).withColumn(MONTH, F.trunc("sale_date", "month")))
             if not table.exists():
-                table.upsert(news.sortWithinPartitions(*key), batch_id)
+                table.upsert(table.laid_out(news), batch_id)
                 return
             try:
-                first, last = news.persist().agg(F.min(key[0]), F.max(key[0])).first()
-                in_range = table.read(F.col(key[0]).between(first, last))
-                touched = in_range.join(news, key, "left_semi")
-                table.upsert(merged(news.unionByName(touched)).sortWithinPartitions(*key), batch_id)
+                months = [month for (month,) in news.persist().select(MONTH).distinct().collect()]
+                touched = table.read(F.col(MONTH).isin(months)).join(news, key, "left_semi")
+                table.upsert(table.laid_out(merged(news.unionByName(touched))), batch_id)
             finally:
                 news.unpersist()
 
         return self._start(stream, "append", write, table)
 
-    def _table(self, stream: DataFrame, key: list[str]) -> StoredTable:
-        return StoredTable(stream.sparkSession, f"{self.folder}/table", key=key)
+    def _table(self, stream: DataFrame, key: list[str], **layout) -> StoredTable:
+        return StoredTable(stream.sparkSession, f"{self.folder}/table", key, **layout)
 
     def _start(
         self, stream: DataFrame, mode: str, write: Callable, table: StoredTable

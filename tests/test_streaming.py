@@ -1,5 +1,6 @@
 """Streams must end with the batch result, however they are divided, stopped and replayed."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from storecast.sources.stored import StoredDocument
 from storecast.sources.tables import stream_table
 from storecast.streaming.reports import keep_history
 from storecast.streaming.sinks import Sink
-from tests.support import assert_same_rows, day, report, run_sql, values, write_table
+from tests.support import arrow_table, assert_same_rows, day, report, run_sql, values, write_table
 
 SOURCES = {
     "stream_daily_profile": "store_days",
@@ -75,3 +76,20 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, out_dir):
             assert values(live.table.read(), "sales", "n_versions") == [(100 * row_id, row_id)]
     finally:
         live.query.stop()
+
+
+def test_forty_micro_batches_never_rewrite_an_untouched_month(spark, tmp_path, out_dir):
+    arrived = tmp_path / "in" / "store_days.parquet"
+    arrived.mkdir(parents=True)
+    for number in range(40):
+        days = [30 + number % 5] if number else [0, 30]
+        reports = [report(1, day(it), 100 + number, row_id=100 * number + it) for it in days]
+        pq.write_table(arrow_table("store_days", reports), arrived / f"{number}.parquet")
+        os.utime(arrived / f"{number}.parquet", (number + 1, number + 1))
+    stream = stream_table(spark, str(arrived.parent), "store_days", files_per_batch=1)
+    live = keep_history(stream, Sink(out_dir))
+
+    assert values(live.drain(), "sales", "n_versions") == [(100, 1), *zip(range(135, 140), [8] * 5)]
+    [january] = Path(out_dir).glob("table/*/month=2021-01-01")
+    assert live.table.has_batch(39) and len(live.table.current_paths()) < 10
+    assert str(january) in live.table.current_paths()
