@@ -1,7 +1,6 @@
 """Loading delivered CSV files into typed tables and feature tables."""
 
 import logging
-from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from storecast.session import concurrently
 from storecast.sources.csv_layouts import HISTORY, REQUESTS, STORES, Layout, parse_lines
 from storecast.sources.deliveries import check_deliveries, read_delivery_folders
 from storecast.sources.scratch import materialize
-from storecast.sources.stored import StoredTable
+from storecast.sources.stored import StoredDocument, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -35,11 +34,20 @@ class DeliveryLoad:
 
     def __init__(self, lines: DataFrame, out_dir: str) -> None:
         self.spark, self.lines, self.out_dir = lines.sparkSession, lines, out_dir
+        self.deliveries = materialize(lines.select(*DELIVERY).distinct())
+
+    @classmethod
+    def of_folder(cls, spark: SparkSession, data_dir: str, out_dir: str) -> "DeliveryLoad":
+        """The run over a folder of CSV files, or a folder of such. Its line ids are new ones."""
+        last_id = StoredDocument(spark, f"{out_dir}/last_line_id")
+        lines = read_delivery_folders(spark, data_dir, last_id.read(0))
+        last_id.write(lines.agg(F.max("line_id")).first()[0] or last_id.read(0))
+        return cls(lines, out_dir)
 
     def report_incomplete(self) -> DataFrame:
         """Store the deliveries that lack an expected file, and log how many there are."""
         lacking = check_deliveries(self.lines).where(~F.col("complete"))
-        stored = self._store("incomplete_deliveries", lacking)
+        stored = self.store("incomplete_deliveries", lacking)
         if n_incomplete := stored.count():
             log.warning("%d deliveries lack an expected file; see %s", n_incomplete, self.out_dir)
         return stored
@@ -58,7 +66,7 @@ class DeliveryLoad:
             "reason",
             F.when(F.col("accepted"), "accepted").otherwise("quarantined").alias("status"),
         )
-        stored = self._store(layout.table, parsed, partition_by=["status"])
+        stored = self.store(layout.table, parsed, partition_by=["status"])
         accepted = F.col("status") == "accepted"
         return (
             stored.where(accepted).select("line_id", *DELIVERY, *layout.names),
@@ -74,12 +82,7 @@ class DeliveryLoad:
             self.spark,
             [lambda: self.ingest(HISTORY), lambda: self.ingest(STORES), self.report_incomplete],
         )
-        attributes = [name for name in STORES.names if name != "store"]
-        stores = materialize(
-            listed.groupBy(*DELIVERY, "store").agg(
-                *[F.max_by(name, "line_id").alias(name) for name in attributes]
-            )
-        )
+        stores = materialize(latest_listings(listed))
         rows = trading_rows(history)
         features = compact_features(rows, stores, DELIVERY).select(
             "line_id", *DELIVERY, "sale_date", *COMPACT_FEATURES, LABEL
@@ -88,20 +91,27 @@ class DeliveryLoad:
         stored, _ = concurrently(
             self.spark,
             [
-                lambda: self._store("features", features),
-                lambda: self._store("features_quarantine", orphans),
+                lambda: self.store("features", features),
+                lambda: self.store("features_quarantine", orphans),
             ],
         )
         return stored
 
-    def _store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        table = StoredTable(self.spark, f"{self.out_dir}/{name}", DELIVERY, partition_by)
-        return table.upsert(rows, keys=self.lines)
+    def store(self, name: str, rows: DataFrame, **layout) -> DataFrame:
+        """Make `rows` all that the run's deliveries have in a table of that name and layout."""
+        table = StoredTable(self.spark, f"{self.out_dir}/{name}", DELIVERY, **layout)
+        return table.upsert(rows, keys=self.deliveries)
+
+
+def latest_listings(listed: DataFrame) -> DataFrame:
+    """Each delivery's stores, a repeated one as its latest line has it."""
+    attributes = [F.max_by(name, "line_id").alias(name) for name in STORES.names if name != "store"]
+    return listed.groupBy(*DELIVERY, "store").agg(*attributes)
 
 
 def ingest_folder(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Load all files of a delivered folder, or a folder of such. Returns the rejections' counts."""
-    load = DeliveryLoad(read_delivery_folders(spark, data_dir), out_dir)
+    load = DeliveryLoad.of_folder(spark, data_dir, out_dir)
     load.report_incomplete()
 
     def rejected(layout: Layout) -> DataFrame:
@@ -113,4 +123,4 @@ def ingest_folder(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
 
 def extract_folder(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Build the feature table from a folder of CSV files, or a folder of such folders."""
-    return DeliveryLoad(read_delivery_folders(spark, data_dir), out_dir).extract_features()
+    return DeliveryLoad.of_folder(spark, data_dir, out_dir).extract_features()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storecast.jobs.deliveries import forecast_deliveries
 from storecast.jobs.ingest import DeliveryLoad
 from storecast.sources.csv_layouts import HISTORY, REQUESTS, STORES, Layout
 from storecast.sources.deliveries import check_deliveries
@@ -37,6 +38,11 @@ def csv_to_feature_table(
     return _load(spark, data_dir, out_dir).extract_features()
 
 
+def csv_to_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From raw files to a forecast: each delivery's requests, answered from its own history."""
+    return forecast_deliveries(_load(spark, data_dir, out_dir))
+
+
 def _load(spark: SparkSession, data_dir: str, out_dir: str | None) -> DeliveryLoad:
     return DeliveryLoad(read_table(spark, data_dir, "csv_lines"), output_folder(spark, out_dir))
 

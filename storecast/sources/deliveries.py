@@ -1,21 +1,33 @@
 """Delivered folders of CSV files, seen as a table of their lines."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storecast.operators.numbering import number_rows
 from storecast.operators.skew import attach
+from storecast.sources.files import qualified
 from storecast.sources.scratch import materialize
 
 # The files that make up a complete delivery.
 EXPECTED_FILES = ("sample_submission.csv", "store.csv", "test.csv", "train.csv")
+LINE_BITS = 32
+LOCAL_SCHEME = "^file:/+"
+
+
+def delivery_at(spark: SparkSession, folder: str) -> str:
+    """The `delivery_id` of the files in a folder: its full path."""
+    return re.sub(LOCAL_SCHEME, "/", unquote(qualified(spark, folder)))
 
 
-def read_delivery_folders(spark: SparkSession, folder: str) -> DataFrame:
+def read_delivery_folders(spark: SparkSession, folder: str, after_id: int = 0) -> DataFrame:
     """Read the files under `folder` into the shape of the `csv_lines` table.
 
-    A file's delivery is the name of the folder it lies in. Large files are read in parallel
+    A file's delivery is the full path of the folder it lies in. Large files are read in parallel
     splits, and a line's number is its place in its split plus the lines of the splits before.
-    `line_id` equals that number, so it identifies a line within its file.
+    `line_id` is unique and above `after_id`: a number for the file, then the line's.
     """
     lines = materialize(
         spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
@@ -25,22 +37,24 @@ def read_delivery_folders(spark: SparkSession, folder: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    splits = lines.groupBy("file_path", "split_start").agg(
-        F.min("serial").alias("first_serial"), F.count("*").alias("n_lines")
-    )
+    sizes = F.min("serial").alias("first_serial"), F.count("*").alias("n_lines")
+    splits = materialize(lines.groupBy("file_path", "split_start").agg(*sizes))
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    path_parts = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
-    splits = splits.withColumns(
+    files = number_rows(splits.select("file_path").distinct(), ["file_path"])
+    decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(decoded, LOCAL_SCHEME, "/")
+    splits = splits.join(files, "file_path").withColumns(
         {
             "shift": lines_so_far - F.col("n_lines") - F.col("first_serial") + 1,
-            "delivery_id": F.element_at(path_parts, -2),
-            "file_name": F.element_at(path_parts, -1),
+            "file_id": F.shiftleft(F.col("position") + (after_id >> LINE_BITS) + 1, LINE_BITS),
+            "delivery_id": F.regexp_extract(path, "(.*)/", 1),
+            "file_name": F.substring_index(path, "/", -1),
         }
     )
-    line_no = F.col("serial") + F.col("shift")
-    return attach(lines, materialize(splits), ["file_path", "split_start"], "inner").select(
-        line_no.alias("line_id"), "delivery_id", "file_name", line_no.alias("line_no"), "line_text"
-    )
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    line_id = (F.col("file_id") + line_no).alias("line_id")
+    numbered = attach(lines, materialize(splits), ["file_path", "split_start"], "inner")
+    return numbered.select(line_id, "delivery_id", "file_name", line_no, "line_text")
 
 
 def check_deliveries(lines: DataFrame) -> DataFrame:
