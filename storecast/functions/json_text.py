@@ -1,7 +1,8 @@
 """Whole-text reading of JSON objects.
 
 Spark's JSON functions stop after the first value, so they accept text with trailing damage, and
-they either keep repeated names twice or refuse them. Reading is left to Python's parser.
+they either keep repeated names twice or refuse them. Text that a pattern proves sound stays in the
+JVM; the rest is left to Python's parser.
 """
 
 import json
@@ -11,10 +12,25 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NUMBER = r"-?(?:0|[1-9]\d{0,17})(?:\.\d{1,20})?"
+SCALAR = rf'(?:{NUMBER}|"[\w .-]*+"|true|false|null)'
+MEMBER = rf'"\w++": ?(?:{SCALAR}|\[(?:{SCALAR}(?:, ?{SCALAR})*+)?\])'
 
-def _parse_object(text: str | None) -> dict | None:
+
+def is_plain_object(column: str) -> Column:
+    """Whether a text is surely a JSON object on one line: flat, simple, and no name twice."""
+    text = F.col(column)
+    well_formed = text.rlike(rf"\A\{{(?:{MEMBER}(?:, ?{MEMBER})*+)?\}}\z")
+    return (well_formed & ~text.rlike(r'("\w++":).*\1')).eqNullSafe(True)
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _parse_object(text: str | None, parse_constant=float) -> dict | None:
     try:
-        parsed = json.loads(text or "")
+        parsed = json.loads(text or "", parse_constant=parse_constant)
     except (ValueError, RecursionError):
         return None
     return parsed if isinstance(parsed, dict) else None
@@ -27,11 +43,14 @@ def _finite_member(value, name: str) -> float | None:
 
 
 def compact_object(column: str) -> Column:
-    """The text on one line if it is exactly one JSON object, otherwise as a JSON string."""
+    """The text on one line if it is exactly one JSON object, otherwise as a JSON string.
+
+    A bare `NaN` or `Infinity` is not JSON.
+    """
 
     @F.arrow_udf("string")
     def compact(texts: pa.Array) -> pa.Array:
-        pairs = ((text, _parse_object(text)) for text in texts.to_pylist())
+        pairs = ((text, _parse_object(text, _refuse)) for text in texts.to_pylist())
         return pa.array(
             [json.dumps(text if parsed is None else parsed) for text, parsed in pairs], pa.string()
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storecast.selection.leaderboards import extend_leaderboards, with_entries
-from storecast.selection.trials import distinct_trials, log_line, parse_log_lines
+from storecast.selection.trials import parse_log_lines, with_log_lines
 from storecast.session import concurrently
 from storecast.sources.scratch import materialize
 from storecast.sources.stored import StoredTable
@@ -16,7 +16,7 @@ def export_trial_logs(trials: DataFrame, out_dir: str) -> DataFrame:
     """Replace the JSON-lines logs, one folder per model, and return them read back and typed."""
     encoded = F.url_encode("model")
     folder = F.when(F.length(encoded) <= MAX_FOLDER_NAME, encoded).otherwise(F.sha1("model"))
-    lines = distinct_trials(trials).select(log_line().alias("value"), folder.alias("log"))
+    lines = with_log_lines(trials).select(F.col("line").alias("value"), folder.alias("log"))
     logs = StoredTable(
         trials.sparkSession, f"{out_dir}/trial_logs", partition_by=["log"], file_format="text"
     )

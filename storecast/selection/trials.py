@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storecast.functions.json_text import compact_object, json_with_member
+from storecast.functions.json_text import compact_object, is_plain_object, json_with_member
 from storecast.functions.missing import finite_or_null, is_finite
 
 TRIAL_KEY = ("run_id", "model", "trial_no")
@@ -36,10 +36,16 @@ def best_trials(trials: DataFrame) -> DataFrame:
     )
 
 
-def log_line() -> Column:
-    """A trial as one line of JSON, in which the settings keep their JSON kinds."""
-    plain = F.struct(*TRIAL_KEY, finite_or_null("score").alias("score"))
-    return json_with_member(plain, "params", compact_object("params"))
+def with_log_lines(trials: DataFrame) -> DataFrame:
+    """Each trial once, with a `line` of JSON in which the settings keep their JSON kinds."""
+    fields = F.struct(*TRIAL_KEY, finite_or_null("score").alias("score"))
+
+    def logged(condition: Column, params: Column) -> DataFrame:
+        line = json_with_member(fields, "params", params)
+        return distinct_trials(trials.where(condition)).withColumn("line", line)
+
+    plain = is_plain_object("params")
+    return logged(plain, F.col("params")).union(logged(~plain, compact_object("params")))
 
 
 def parse_log_lines(logs: DataFrame, column: str) -> DataFrame:
