@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storecast.functions.draws import DEFAULT_SEED, random_order
-from storecast.operators.numbering import number_rows
+from storecast.operators.numbering import with_sum_before
 from storecast.operators.series import StoreSeries, with_run_numbers
+from storecast.operators.skew import attach
+from storecast.sources.scratch import materialize
 
 BATCH_SIZE = 50
 BATCH_KEY = ("store", "batch_no")
@@ -115,9 +117,10 @@ def unpack_batches(packed: DataFrame) -> DataFrame:
 
 def with_batch_ids(batches: DataFrame) -> DataFrame:
     """Add `batch_id`, which numbers stored batches from 0 by store and then `batch_no`."""
-    numbered = number_rows(batches.select(*BATCH_KEY), BATCH_KEY)
-    ids = numbered.select(*BATCH_KEY, F.col("position").alias("batch_id"))
-    return batches.join(ids, list(BATCH_KEY))
+    counts = with_sum_before(batches.groupBy("store").count(), "store", "count")
+    numbered = attach(batches, materialize(counts.drop("count")), ["store"], "inner")
+    batch_id = F.col("sum_before") + F.col("batch_no")
+    return numbered.select(*batches.columns, batch_id.alias("batch_id"))
 
 
 def batch_mean(field: str) -> Column:

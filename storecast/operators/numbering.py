@@ -2,8 +2,9 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storecast.sources.scratch import materialize
@@ -42,3 +43,19 @@ def number_rows(
     return laid_out.join(F.broadcast(offsets), ["group_no", "range_no"]).select(
         *rows.columns, (F.col("serial") + F.col("shift")).alias("position"), "total"
     )
+
+
+def with_sum_before(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Add `sum_before`: the total of an integer `value` over all rows with a smaller unique `key`.
+
+    As in `number_rows`, only one total per range of keys is collected.
+    """
+    in_ranges = rows.repartitionByRange(key).withColumn("range_no", F.spark_partition_id())
+    laid_out = materialize(in_ranges)
+    totals = dict(sorted(laid_out.groupBy("range_no").sum(value).collect()))
+    starts = zip(totals, accumulate(totals.values(), initial=0))
+    offsets = small_table(rows.sparkSession, starts, "range_no int, range_start bigint")
+    within = F.sum(value).over(Window.partitionBy("range_no").orderBy(key)) - F.col(value)
+    return laid_out.join(F.broadcast(offsets), "range_no").select(
+        *rows.columns, (F.col("range_start") + within).alias("sum_before")
+    )
