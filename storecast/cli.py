@@ -8,10 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from storecast.forecasters import FORECASTERS
-from storecast.jobs.ingest import extract_folder, ingest_folder
+from storecast.jobs.deliveries import LoadedDelivery, forecast_deliveries
+from storecast.jobs.ingest import DeliveryLoad, extract_folder, ingest_folder
+from storecast.jobs.reports import report_saved_model
+from storecast.operators.cleaning import trading_rows
 from storecast.plans import all_queries, features, forecasts, reports, selection, series
 from storecast.session import build_session
+from storecast.sources.deliveries import delivery_at
 from storecast.sources.stored import StoredTable
+from storecast.sources.tables import read_table
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -24,6 +29,18 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return extract_folder(spark, args.data, args.out)
 
 
+def forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Answer each delivered folder's test.csv from its own train.csv, and write its submission."""
+    return forecast_deliveries(DeliveryLoad.of_folder(spark, args.data, args.out))
+
+
+def convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn one folder of CSV files into a data folder for the actions that read Parquet."""
+    rejections = ingest_folder(spark, args.data, args.out)
+    LoadedDelivery(spark, args.out, delivery_at(spark, args.data)).export(args.out)
+    return rejections
+
+
 def featurize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the feature table of the Parquet history."""
     return features.build_feature_table(spark, args.data, args.out)
@@ -41,8 +58,18 @@ def visualize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reports.sales_report(spark, args.data, args.out)
 
 
+def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a model's daily sales, predictions and errors: overall, per weekday and for a store."""
+    if args.saved is None:
+        return reports.prediction_report(spark, args.data, args.out)
+    rows = trading_rows(read_table(spark, args.data, "store_days"))
+    return report_saved_model(rows, args.saved, args.out)
+
+
 def predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Train on the whole history, answer all requests and write the submission."""
+    """Answer all requests and write the submission, by default training on the whole history."""
+    if args.best:
+        return selection.best_model_forecast(spark, args.data, args.out)
     if args.model is None:
         return forecasts.forecast_future(spark, args.data, args.out)
     return forecasts.forecast_future_trained(spark, args.data, args.out, FORECASTERS[args.model]())
@@ -64,6 +91,12 @@ def train_best(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return selection.train_best_model(spark, args.data, args.out)
 
 
+def score_best(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score the saved winner in the output folder on a history, store by store."""
+    scores = selection.best_model_scores(spark, args.data, args.out)
+    return StoredTable(spark, f"{args.out}/best_model_scores").replace(scores)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run any ready-made query, streams included, and store its result under its name."""
     run = all_queries()[args.name]
@@ -87,10 +120,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("ingest", ingest)
     add("extract", extract)
+    add("forecast", forecast)
+    add("convert", convert)
     add("features", featurize)
     add("batches", batch).add_argument("--rebuild", action="store_true", help="replace all batches")
     add("visualize", visualize)
-    add("predict", predict).add_argument(
+    add("report", report).add_argument(
+        "--saved", metavar="path", help="a saved model, instead of the weekday baseline"
+    )
+    source = add("predict", predict).add_mutually_exclusive_group()
+    source.add_argument("--best", action="store_true", help="use the winner that trainbest saved")
+    source.add_argument(
         "--model", choices=FORECASTERS, help="train and save this instead of the weekday baseline"
     )
     add("eval", evaluate, writes=False).add_argument(
@@ -100,6 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--resume", action="store_true", help="skip the families on the saved leaderboard"
     )
     add("trainbest", train_best)
+    add("scorebest", score_best)
     add("query", query).add_argument(
         "name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s"
     )

@@ -15,8 +15,10 @@ from storecast.forecasters import (
     WeekdayMean,
     WeekMean,
 )
-from storecast.jobs.selection import ModelSelection
+from storecast.jobs.forecasts import write_submission
+from storecast.jobs.selection import ModelSelection, load_selected
 from storecast.operators.cleaning import trading_rows
+from storecast.operators.error_reports import store_errors
 from storecast.operators.splits import hold_out_latest, latest_date
 from storecast.selection.comparisons import choose_baselines, compare_fills, compare_forecasters
 from storecast.selection.evaluation import (
@@ -147,3 +149,22 @@ def train_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Refit and save the winner of the leaderboard in `out_dir`. Returns its predictions."""
     predicted = _selection(spark, data_dir, out_dir).refit_winner()
     return predicted.select("row_id", "store", "batch_no", "sales", "model", "side", "prediction")
+
+
+def best_model_forecast(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Answer every request with the saved winner in `out_dir`, and write the submission there.
+
+    Nothing is fitted and no history is read.
+    """
+    model = load_selected(spark, f"{out_dir}/best_model")
+    forecasts = write_submission(model, read_table(spark, data_dir, "future_days"), out_dir)
+    family = F.lit(model.family).alias("model")
+    return forecasts.select("forecast_id", "store", "sale_date", family, "prediction")
+
+
+def best_model_scores(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The error of the saved winner in `out_dir` on each store of any history, without a fit."""
+    model = load_selected(spark, f"{out_dir}/best_model")
+    history, stores = read_tables(spark, data_dir, "store_days", "stores")
+    errors = store_errors(model.transform(trading_rows(history)), stores)
+    return errors.withColumn("model", F.lit(model.family))

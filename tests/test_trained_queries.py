@@ -1,15 +1,18 @@
 """The ready-made queries that train models, judged by held-out accuracy on the sample tables."""
 
 import json
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from storecast.forecasters import FORECASTERS
+from storecast.forecasters import FORECASTERS, Linear
+from storecast.jobs.forecasts import forecast_unseen_stores
 from storecast.operators.cleaning import trading_rows
 from storecast.operators.splits import hold_out_latest
-from storecast.plans import fitting, forecasts, selection
-from storecast.sources.tables import read_table
+from storecast.plans import fitting, forecasts, reports, selection
+from storecast.sources.tables import read_table, read_tables
 from tests.support import percentage_error
 
 
@@ -137,3 +140,30 @@ def test_the_selection_finds_a_family_that_beats_the_baseline(spark, data_dir):
     [winner] = trials[trials.is_winner].itertuples()
     assert winner.score == trials.score.min() and winner.model != "naive_weekday"
     assert isinstance(json.loads(winner.params), dict)
+
+
+def test_reloaded_models_are_reported_on_over_the_whole_history(spark, data_dir, rows, out_dir):
+    days = reports.trained_prediction_report(spark, data_dir, out_dir).toPandas()
+    assert list(days.groupby("model").n_rows.sum()) == [len(rows)] * 4
+    assert days.sale_date[days.side == "train"].max() < days.sale_date[days.side == "test"].min()
+    assert (days.rmspe**2 * days.n_rows).groupby(days.model).sum().idxmax() == "naive_weekday"
+    assert len(list(Path(out_dir).glob("reports/*/errors"))) == 4
+    assert len(list(Path(out_dir).glob("reports/*/store-*"))) == 4
+
+
+def test_new_branches_are_predicted_without_their_sales(spark, data_dir):
+    larger = str(Path(data_dir).with_name("sf0.01"))
+    found = forecasts.unseen_store_forecast(spark, larger).toPandas().sort_values("row_id")
+    history, stores = read_tables(spark, larger, "store_days", "stores")
+    numbers = sorted(stores.toPandas().store)
+    trains = F.col("store").isin(numbers[: len(numbers) * 3 // 5])
+    assert set(found.store) <= set(numbers[len(numbers) * 3 // 5 + len(numbers) // 5 :])
+
+    mean = trading_rows(history).where(trains).agg(F.avg("sales")).first()[0]
+    assert percentage_error(found.prediction, found.sales) < percentage_error(mean, found.sales)
+    relative = found.groupby("store")[["prediction", "sales"]].transform(lambda it: it / it.mean())
+    assert relative.prediction.corr(relative.sales) > 0.5
+
+    others_tripled = history.withColumn("sales", F.col("sales") * F.when(trains, 1).otherwise(3))
+    again = forecast_unseen_stores(Linear(), others_tripled, stores).toPandas()
+    np.testing.assert_allclose(again.sort_values("row_id").prediction, found.prediction)
