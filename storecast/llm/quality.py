@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from storecast.llm.lookups import Lookup, unused_name
 from storecast.llm.tasks import whole_text
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is only the space and the characters from tab to carriage return.
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
 # The n-grams' tokens: words and runs of punctuation, apart, and in their own case.
-TOKEN = r"[^\x00-/:-@\[-`{-~]+|\p{Punct}+"
+TOKEN = r"\p{javaLetterOrDigit}+|\p{Punct}+|\S"
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -104,7 +105,7 @@ def _tokens() -> Column:
 def _buckets(token: Column, following: Column, n_buckets: int) -> list[Column]:
     """The buckets of a token's unigram and bigram. The last token is paired with ''."""
     hashes = [F.hash(token), F.hash(token, F.coalesce(following, F.lit("")))]
-    return [F.pmod(it, F.lit(n_buckets)) for it in hashes]
+    return [it.bitwiseAND(n_buckets - 1) for it in hashes]
 
 
 def _distinct_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ class QualityModel:
     log_ratios: tuple[float, ...]
 
     @classmethod
-    def fit(cls, docs: DataFrame, trusted: DataFrame, n_buckets: int = 10_000) -> "QualityModel":
+    def fit(cls, docs: DataFrame, trusted: DataFrame, bucket_bits: int = 13) -> "QualityModel":
         """Count the n-grams of all `docs`, and of those whose `doc_id` is in `trusted`.
 
         Exact copies under other ids count once, and are trusted if any of them is. Otherwise a
@@ -136,6 +137,7 @@ class QualityModel:
         The trusted counts are smoothed towards the raw ones, so without trusted text all ratios are
         0 and only the base rules reject. Null and repeated trusted ids don't matter.
         """
+        n_buckets = 2**bucket_bits
         texts = _distinct_texts(docs, trusted)
         tokens = F.col("tokens")
         pairs = F.arrays_zip(tokens.alias("token"), _following(tokens).alias("following"))
