@@ -1,5 +1,7 @@
 WITH parsed AS (
-    SELECT *, CASE WHEN json_valid(params) THEN params::JSON END AS settings,
+    -- DuckDB accepts a bare NaN or Infinity, which JSON doesn't.
+    SELECT *, regexp_matches(regexp_replace(params, '"([^"\\]|\\.)*"', '', 'g'), 'NaN|Inf') AS bare,
+           CASE WHEN json_valid(params) AND NOT bare THEN params::JSON END AS settings,
            ['BIGINT', 'UBIGINT'] AS integers, ['BIGINT', 'UBIGINT', 'DOUBLE'] AS numbers
     FROM trials
 )

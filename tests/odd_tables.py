@@ -69,7 +69,8 @@ SETTINGS = [
     '{"hidden_features": [100, null]}',
     '{"hidden_features": [1.5]}',
     '{"hidden_features": []}',
-    '{"other": [NaN, -Infinity], "epsilon": 1e-400, "gamma": 1' + "0" * 45 + "}",
+    '{"other": [NaN, -Infinity], "epsilon": 2}',
+    '{"other": ["NaN", 1e999], "epsilon": 1e-400, "gamma": 1' + "0" * 45 + "}",
     '{"epsilon": 4} and more',
     '{"epsilon": 4',
     "[1]",
