@@ -207,15 +207,25 @@ def test_a_tree_equals_the_greedy_one_however_deep_it_is_first_grown(spark, dept
     examples = spark.createDataFrame(pa.table(rows.assign(margin=0.0))).coalesce(1)
     examples = examples.withColumn("features", array_to_vector("features"))
 
-    expected = np.zeros(400)
+    booster, expected = BoostedTrees(0.3, depth, gamma, alpha), np.zeros(400)
     for likely_depth in (1, depth):
-        tree, examples = BoostedTrees(0.3, depth, gamma, alpha).grow(examples, 400, likely_depth)
+        [tree], examples, _ = booster.grow(examples, 400, likely_depth)
         step = 0.3 * greedy_tree(bins, residuals - expected, depth, gamma, alpha)
         np.testing.assert_allclose(tree.values(bins), step, atol=1e-12)
         expected += step
     np.testing.assert_allclose(examples.select("margin").toPandas().margin, expected, atol=1e-12)
 
 
+def test_rounds_that_share_a_search_each_fit_what_the_last_left(spark):
+    examples = spark.range(198, numPartitions=1).selectExpr(
+        "exp(id % 2) as sales", "'fit' as side", "array(id % 2) as features", "0d as margin"
+    )
+    examples = examples.withColumn("features", array_to_vector("features"))
+    trees, *_ = BoostedTrees(learning_rate=0.1).grow(examples, 198, likely_depth=2)
+    steps = [tree.values(np.ones((1, 1)))[0] for tree in trees]
+    assert steps == pytest.approx([0.099 * 0.901**it for it in range(5)])
+
+
 def test_boosting_obeys_the_tree_limit_and_the_callers_watch(training):
     def ever_worse(prediction, actual):
         return 1 / rmspe(prediction, actual)
