@@ -45,8 +45,8 @@ class Merges:
 
     def __init__(self, rules: list, vocabulary: dict[str, int]):
         pairs = [rule.split(" ") if isinstance(rule, str) else rule for rule in rules]
-        ids = [[vocabulary[it] for it in (left, right, left + right)] for left, right in pairs]
-        left, right, self.products = np.array(ids, np.int64).reshape(-1, 3).T
+        ids = (vocabulary[it] for left, right in pairs for it in (left, right, left + right))
+        left, right, self.products = np.fromiter(ids, np.int64).reshape(-1, 3).T
         self.no_rule = len(pairs)
 
         made_by = np.full(max(vocabulary.values()) + 1, -1)
@@ -120,7 +120,8 @@ class Codec:
         spellings |= {token_id: token.encode() for token, token_id in self.added.items()}
         self.spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
 
-        self.tokenizer = load_tokenizer(definition)
+        without_model = settings | {"model": settings["model"] | {"vocab": {}, "merges": []}}
+        self.tokenizer = load_tokenizer(json.dumps(without_model))
         self.cache = PieceCache(self.tokenizer, self._encode_pieces)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

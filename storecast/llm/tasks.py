@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code over texts inside Spark tasks, in bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import TypeVar
@@ -32,6 +33,9 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Call
     def built() -> T:
         state = shared.value
         if "built" not in state:
+            # What the worker built for its previous job is garbage by now.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
             state["built"] = build(*state["arguments"])
         return state["built"]
 
@@ -39,12 +43,16 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Call
 
 
 def slices(rows: Rows, sizes: pa.Array | np.ndarray, limit: int = SLICE_BYTES) -> Iterator[Rows]:
-    """Cut rows into runs whose sizes add up to at most `limit` plus one row's."""
+    """Cut rows into runs whose sizes add up to at most `limit` plus one row's.
+
+    After each run, the memory that Arrow has freed but still holds goes back to the system.
+    """
     sizes = np.asarray(sizes, np.int64)
     run_no = (np.cumsum(sizes) - sizes) // limit
     firsts = np.flatnonzero(np.diff(run_no, prepend=-1))
     for first, end in pairwise([*firsts, len(rows)]):
         yield rows.slice(first, end - first)
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(
