@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storecast.llm.bpe import spelled_bytes
 from storecast.llm.pieces import LibraryEncoder
 from storecast.llm.tables import BYTE_TOKENIZER, read_tokenizer
 from storecast.llm.tasks import offsets_of, per_worker, slices, whole_text
@@ -77,6 +78,9 @@ class Template:
         if self.tokenizer.normalizer is not None or self.tokenizer.decoder is None:
             raise ValueError("conversations need a tokenizer that decodes to the original text")
         self.tokenizer.add_special_tokens([TURN_START, TURN_END])
+        self.spellings = np.full(self.tokenizer.get_vocab_size(), b"", object)
+        for token, token_id in self.tokenizer.get_vocab().items():
+            self.spellings[token_id] = spelled_bytes(token)
         self.closing = self._encode([f"{TURN_END}\n"])[0]
 
     def render(self, roles: list[str], texts: list[str]) -> list[Turn]:
@@ -92,7 +96,7 @@ class Template:
 
     def decode(self, token_ids: np.ndarray) -> str:
         """The text of tokens, markers included."""
-        return self.tokenizer.decode(token_ids.tolist(), skip_special_tokens=False)
+        return b"".join(self.spellings[token_ids].tolist()).decode()
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         ids = self.encoder.encode(pa.array(texts, pa.string()))
