@@ -20,7 +20,7 @@ from storecast.functions.draws import random_order
 Block = dict[str, np.ndarray]
 
 SHARD_ROWS = 25_000
-MAX_PARTITION_SHARDS = 16
+MAX_PARTITION_SHARDS = 32
 # Dense arithmetic on this many rows at a time stays within the processor's cache.
 SLICE_ROWS = 2048
 MERGE_FAN_IN = 16
