@@ -34,7 +34,7 @@ class DeliveryLoad:
 
     def __init__(self, lines: DataFrame, out_dir: str) -> None:
         self.spark, self.lines, self.out_dir = lines.sparkSession, lines, out_dir
-        self.deliveries = materialize(lines.select(*DELIVERY).distinct())
+        self.deliveries = lines.select(*DELIVERY).distinct()
 
     @classmethod
     def of_folder(cls, spark: SparkSession, data_dir: str, out_dir: str) -> "DeliveryLoad":
