@@ -105,10 +105,14 @@ def declares_no_content(tag: str, attributes: dict[str, str | None]) -> bool:
 
 
 class LineReader(HTMLParser):
-    """Turns parser events into lines. It keeps the open elements, but builds no tree."""
+    """Turns parser events into lines. It keeps the open elements, but builds no tree.
 
-    def __init__(self):
+    A `main_tag` element is content even inside one that declares itself to be none.
+    """
+
+    def __init__(self, main_tag: str):
         super().__init__(convert_charrefs=True)
+        self.main_tag = main_tag
         self.lines: list[Line] = []
         self.scopes = [Scope()]
         self.open_tags = Counter()
@@ -158,7 +162,7 @@ class LineReader(HTMLParser):
         if not (tag in BLOCKS or mutes or self.open_tags[tag]):
             return
         self.n_elements += 1
-        is_main = tag == "main" or attributes.get("role") == "main"
+        is_main = tag == self.main_tag or attributes.get("role") == "main"
         is_headline = tag == "h1" and outer.tag == "header" and self.open_tags["article"]
         muted = mutes or (outer.muted and not is_main and not (is_headline and outer.article))
         container, region, article = outer.container, outer.region, outer.article
@@ -205,17 +209,18 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
 
 def main_text(html: str, sigma: float = 2.0) -> str:
     """The blocks of a page's article, joined by blank lines."""
-    reader = LineReader()
-    reader.feed(html)
-    reader.close()
-    eligible = {at: line for at, line in enumerate(reader.lines) if line.text and not line.is_links}
+    lines = _read_lines(html, "main")
+    if not any(line.text for line in lines):
+        # The whole page may lie in a form, or in a wrapper that is named after its sidebar.
+        lines = _read_lines(html, "article")
+    eligible = {at: line for at, line in enumerate(lines) if line.text and not line.is_links}
     eligible = {at: line for at, line in eligible.items() if line.scope.article} or eligible
     if not eligible:
         return ""
 
     headlined = {it.scope.vote: HEADLINE_WEIGHT for it in eligible.values() if it.scope.tag == "h1"}
-    weights = [headlined.get(line.scope.vote, 1) for line in reader.lines]
-    ratios = np.zeros(len(reader.lines))
+    weights = [headlined.get(line.scope.vote, 1) for line in lines]
+    ratios = np.zeros(len(lines))
     ratios[list(eligible)] = [line.ratio * weights[at] for at, line in eligible.items()]
     # The geometric mean keeps a thin line from turning dense only by standing next to the article.
     is_dense = upper_cluster(np.sqrt(ratios * smoothed(ratios, sigma)))
@@ -228,6 +233,13 @@ def main_text(html: str, sigma: float = 2.0) -> str:
     return "\n\n".join(line.text for line in region)
 
 
+def _read_lines(html: str, main_tag: str) -> list[Line]:
+    reader = LineReader(main_tag)
+    reader.feed(html)
+    reader.close()
+    return reader.lines
+
+
 def _region_lines(winner: int | tuple, lines: list[Line], dense: list[Line]) -> list[Line]:
     if in_article := [line for line in lines if line.scope.article == winner]:
         return in_article
@@ -254,8 +266,7 @@ def extract_text(pages: DataFrame, sigma: float = 2.0) -> DataFrame:
     included) becomes single spaces, and blocks are joined in page order by two line feeds.
 
     A null or empty page, or one without an article, gives an empty text. Broken markup is read as
-    far as it goes. Of two regions with equal votes the first wins.
-    Equal pages give equal texts.
+    far as it goes. Of two regions with equal votes the first wins. Equal pages give equal texts.
     """
 
     def extract(pages: pa.Array) -> pa.Array:

@@ -43,6 +43,7 @@ LAYOUTS = {
         <p hidden>Secret</p>{PARAGRAPHS}{MENU}<!-- note -->
         <span class="share"><span>a</span>b</span>
         <section class="comments"><article>{CHATTER}</article></section></article>""",
+    "wrapped": f"<form><div class='sidebar-wrap'><article>{STORY}</article>{CHATTER}</div></form>",
     "teasers": f"<article><p>{prose(6, 12)}</p></article><article>{STORY}</article>",
     "unclosed": "<p><b>".join(["<nav>Home<main><h1>The headline</h1>", *BLOCKS[1:]]),
 }
