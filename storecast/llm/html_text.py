@@ -1,192 +1,36 @@
 """The main text of web pages, by text-to-tag ratios (Weninger et al., 2010).
 
-The standard library's parser streams through a page, and each block of text becomes a line. A
-line's ratio is its characters outside links per tag. The ratios are smoothed with a Gaussian and
-clustered in two; the dense lines then vote for the region of the page that holds the article.
-Taking that whole region keeps headings and short paragraphs, which are never dense themselves.
+Each block of a page's text is a line, and a line's ratio is its characters outside links per tag.
+The ratios are smoothed with a Gaussian and clustered in two; the dense lines then vote for the
+region of the page that holds the article. Taking that whole region keeps headings and short
+paragraphs, which are never dense themselves.
 
 Text that the markup itself declares to be no content, such as a `nav` or a `div class="ad"`,
-counts as none.
+has a ratio of 0 and no vote.
 """
 
-import re
-from collections import Counter
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from storecast.llm.tasks import text_function
-
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-PROSE = HEADINGS | {"p", "blockquote", "pre"}
-CONTAINERS = {"html", "body", "main", "article", "section", "div", "center", "td"}
-PAGE_PARTS = {"nav", "menu", "header", "footer", "aside", "form", "dialog"}
-OTHER_BLOCKS = set(
-    """ul ol li dl dt dd table caption thead tbody tfoot tr th figure figcaption details summary
-    address hgroup fieldset hr""".split()
-)
-BLOCKS = PROSE | CONTAINERS | PAGE_PARTS | OTHER_BLOCKS
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-NOT_TEXT = set(
-    "title script style noscript template svg iframe object audio video canvas button select "
-    "textarea".split()
+from storecast.llm.html_lines import (
+    HEADINGS,
+    STORY_NAMES,
+    WHOLE_PAGE,
+    Element,
+    Line,
+    name_words,
+    read_lines,
 )
-# Words in a class, id or role that name something other than the article.
-PART_NAMES = set(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead banner
-    footer contentinfo copyright sidebar aside complementary widget related share social
-    notice cookie cookies consent alert popup modal dialog newsletter subscribe signup login search
-    ad ads advert adverts advertisement advertising sponsor sponsored promo
-    comment comments reply replies""".split()
-)
-# Classes that describe an element's state or topic, not what it is.
-MODIFIER = re.compile(r"(has|with|no|tag|category)[-_]|.*[-_](has|with|no)[-_]")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-
-MAX_LINK_SHARE = 0.7
-# Text in the same region as a headline counts this many times.
-HEADLINE_WEIGHT = 5
-
-
-@dataclass(frozen=True)
-class Scope:
-    """An open element, and what it hands down to the text inside.
-
-    Elements are numbered. `container` is the nearest one that groups blocks, `region` is shared by
-    containers that are siblings of one kind, and `article` is the enclosing `article` or `main`.
-    """
-
-    tag: str = ""
-    muted: bool = False
-    container: int = 0
-    region: tuple = ()
-    article: int | None = None
-
-    @property
-    def vote(self) -> int | tuple:
-        return self.article or self.region
-
-
-@dataclass(frozen=True)
-class Line:
-    """A block's text, which may be empty, with the tags since the block before."""
-
-    text: str
-    link_chars: int
-    n_tags: int
-    scope: Scope
-
-    @property
-    def is_links(self) -> bool:
-        return self.scope.tag not in PROSE and self.link_chars > MAX_LINK_SHARE * len(self.text)
-
-    @property
-    def ratio(self) -> float:
-        return max(len(self.text) - self.link_chars, 1) / max(self.n_tags, 1)
-
-
-def declares_no_content(tag: str, attributes: dict[str, str | None]) -> bool:
-    """Whether an element's tag, visibility or names say that it is not part of the article."""
-    if tag in ("html", "body", "main"):
-        return False
-    if tag in PAGE_PARTS or tag in NOT_TEXT or "hidden" in attributes:
-        return True
-    if attributes.get("aria-hidden") == "true" or INVISIBLE.search(attributes.get("style") or ""):
-        return True
-    # A heading's id is an anchor made from its own words.
-    keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-    names = " ".join(attributes.get(key) or "" for key in keys).split()
-    words = (word for name in names if not MODIFIER.match(name) for word in NAME_WORD.findall(name))
-    return any(word.lower() in PART_NAMES for word in words)
-
-
-class LineReader(HTMLParser):
-    """Turns parser events into lines. It keeps the open elements, but builds no tree.
-
-    A `main_tag` element is content even inside one that declares itself to be none.
-    """
+from storecast.llm.tasks import text_function
 
-    def __init__(self, main_tag: str):
-        super().__init__(convert_charrefs=True)
-        self.main_tag = main_tag
-        self.lines: list[Line] = []
-        self.scopes = [Scope()]
-        self.open_tags = Counter()
-        self.parts: list[str] = []
-        self.n_elements = self.n_tags = self.link_chars = 0
-        self.in_link = False
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in BLOCKS:
-            self._end_line()
-            open_tag = self.scopes[-1].tag
-            if open_tag == "p" or (open_tag == tag and tag in ("li", "dt", "dd", "td", "th")):
-                self._close(open_tag)
-        self.n_tags += 1
-        self.in_link |= tag == "a"
-        if tag == "br":
-            self.parts.append(" ")
-        if tag not in VOID:
-            self._open(tag, dict(attrs))
-
-    def handle_endtag(self, tag: str) -> None:
-        self.n_tags += 1
-        self.in_link &= tag != "a"
-        if tag in BLOCKS:
-            self._end_line()
-            self.in_link = False
-        if self.open_tags[tag]:
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        if not self.scopes[-1].muted:
-            self.parts.append(data)
-            self.link_chars += len(data.strip()) if self.in_link else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        # The base class raises on an unknown `<![...`, which browsers take for a comment.
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_line()
-
-    def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
-        outer = self.scopes[-1]
-        mutes = declares_no_content(tag, attributes)
-        # Plain inline elements change nothing, and are often left unclosed.
-        if not (tag in BLOCKS or mutes or self.open_tags[tag]):
-            return
-        self.n_elements += 1
-        is_main = tag == self.main_tag or attributes.get("role") == "main"
-        is_headline = tag == "h1" and outer.tag == "header" and self.open_tags["article"]
-        muted = mutes or (outer.muted and not is_main and not (is_headline and outer.article))
-        container, region, article = outer.container, outer.region, outer.article
-        if tag in CONTAINERS:
-            container = self.n_elements
-            name = attributes.get("class") or (None if tag == "section" else attributes.get("id"))
-            region = (outer.container, tag, name)
-        if not muted and (is_main or tag == "article") and not self.open_tags["article"]:
-            article = self.n_elements
-        self.scopes.append(Scope(tag, muted, container, region, article))
-        self.open_tags[tag] += 1
-
-    def _close(self, tag: str) -> None:
-        closed = None
-        while closed != tag:
-            closed = self.scopes.pop().tag
-            self.open_tags[closed] -= 1
-
-    def _end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text or self.scopes[-1].muted:
-            self.lines.append(Line(text, self.link_chars, self.n_tags, self.scopes[-1]))
-            self.n_tags = 0
-        self.parts, self.link_chars = [], 0
+# Text counts this many times in a region that has a headline, and again in an `article` or `main`.
+CUE_WEIGHT = 5
+# What an element may declare and still wrap the article, as `content-sidebar-wrap` does.
+WRAPPER_PARTS = {"form", "sidebar", "widget", "comments", "ads", "sponsored"}
+MIN_STORY_CHARS = 100
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -209,53 +53,158 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
 
 def main_text(html: str, sigma: float = 2.0) -> str:
     """The blocks of a page's article, joined by blank lines."""
-    lines = _read_lines(html, "main")
-    if not any(line.text for line in lines):
-        # The whole page may lie in a form, or in a wrapper that is named after its sidebar.
-        lines = _read_lines(html, "article")
-    eligible = {at: line for at, line in enumerate(lines) if line.text and not line.is_links}
-    eligible = {at: line for at, line in eligible.items() if line.scope.article} or eligible
-    if not eligible:
+    page = read_lines(html)
+    lines = _candidates(page)
+    if not lines:
         return ""
 
-    headlined = {it.scope.vote: HEADLINE_WEIGHT for it in eligible.values() if it.scope.tag == "h1"}
-    weights = [headlined.get(line.scope.vote, 1) for line in lines]
-    ratios = np.zeros(len(lines))
-    ratios[list(eligible)] = [line.ratio * weights[at] for at, line in eligible.items()]
+    weights = _weights(lines)
+    ratios = np.zeros(len(page))
+    ratios[[line.number for line in lines]] = np.multiply([it.ratio for it in lines], weights)
     # The geometric mean keeps a thin line from turning dense only by standing next to the article.
     is_dense = upper_cluster(np.sqrt(ratios * smoothed(ratios, sigma)))
-    dense, votes = [], Counter()
-    for at, line in eligible.items():
-        if is_dense[at]:
-            dense.append(line)
-            votes[line.scope.vote] += len(line.text) * weights[at]
-    region = _region_lines(max(votes, key=votes.get), list(eligible.values()), dense)
-    return "\n\n".join(line.text for line in region)
+    dense, votes = defaultdict(list), Counter()
+    for line, weight in zip(lines, weights, strict=True):
+        if is_dense[line.number]:
+            dense[_region(line)].append(line)
+            votes[_region(line)] += len(line.text) * weight
+    story = _story(dense[max(votes, key=votes.get)], lines, page)
+    return "\n\n".join(line.text for line in story)
+
+
+def _region(line: Line) -> Element | tuple:
+    """What a line votes for: its article, or its group together with siblings of the same kind."""
+    group = line.element.group
+    return line.element.article or (group.outer and group.outer.group, group.tag, group.name)
+
+
+def _is_page_wide(element: Element, page: list[Line]) -> bool:
+    return element.tag in WHOLE_PAGE or element.end - element.first == len(page)
+
+
+def _prose_chars(lines: list[Line]) -> int:
+    return sum(len(line.text) for line in lines if not line.is_heading)
+
+
+def _candidates(page: list[Line]) -> list[Line]:
+    """The lines that the markup leaves in question."""
+    texts = [line for line in page if not line.is_links]
+    with_prose = {it.element.group for it in texts if not (it.is_heading or it.element.part)}
+    by_part = defaultdict(list)
+    for line in texts:
+        part = line.element.part
+        if part and line.is_heading and _is_story_header(part, with_prose, page):
+            part = part.outer.part
+        if not _heads_menu(line, page):
+            by_part[part].append(line)
+
+    lines = by_part.pop(None, [])
+    if not any(line.is_headline or line.element.article for line in lines):
+        wrapped = [
+            held
+            for part, held in by_part.items()
+            if part.declares <= WRAPPER_PARTS
+            and _prose_chars(held) >= MIN_STORY_CHARS
+            and any(it.is_headline or (not lines and _is_lone_article(it, part)) for it in held)
+        ]
+        lines = max([lines, *wrapped], key=_prose_chars)
+
+    # If the only headline stands outside them, `article` elements may be mere teasers.
+    headlines = [line for line in lines if line.is_headline]
+    if headlines and not any(line.element.article for line in headlines):
+        return lines
+    return [line for line in lines if line.element.article] or lines
+
+
+def _is_lone_article(line: Line, part: Element) -> bool:
+    return line.element.article is not None and "comments" not in part.declares
+
+
+def _is_story_header(part: Element, with_prose: set[Element], page: list[Line]) -> bool:
+    """Whether a part is the header of an article or a section, rather than of the site."""
+    if part.declares != {"header"}:
+        return False
+    if part.article or part.tag in HEADINGS:
+        return True
+    group = part.outer.group
+    beside_prose = group in with_prose and not _is_page_wide(group, page)
+    return beside_prose or bool(name_words(part.name) & STORY_NAMES)
 
 
-def _read_lines(html: str, main_tag: str) -> list[Line]:
-    reader = LineReader(main_tag)
-    reader.feed(html)
-    reader.close()
-    return reader.lines
+def _heads_menu(line: Line, page: list[Line]) -> bool:
+    """Whether a line is the heading of a group that has nothing else but links."""
+    group = line.element.group
+    if not line.is_heading or line.is_headline or not line.number == group.first < group.end - 1:
+        return False
+    return all(page[at].is_links for at in range(group.first + 1, group.end))
+
+
+def _weights(lines: list[Line]) -> list[int]:
+    """How many times each line counts. A headline also lends weight to the first prose after it."""
+    headlined, awaits_prose = set(), False
+    for line in lines:
+        if line.is_headline or (awaits_prose and len(line.text) >= MIN_STORY_CHARS):
+            headlined.add(_region(line))
+            awaits_prose = line.is_headline and not line.element.article
+        elif line.element.tag == "p" and _region(line) in headlined:
+            awaits_prose = False
+    return [CUE_WEIGHT ** ((_region(it) in headlined) + bool(it.element.article)) for it in lines]
 
 
-def _region_lines(winner: int | tuple, lines: list[Line], dense: list[Line]) -> list[Line]:
-    if in_article := [line for line in lines if line.scope.article == winner]:
-        return in_article
+def _story(dense: list[Line], lines: list[Line], page: list[Line]) -> list[Line]:
+    """The article, given the `dense` lines of the winning region."""
+    winner, group = _region(dense[0]), dense[0].element.group
+    body = [line for line in lines if _region(line) == winner]
+    if dense[0].element.article:
+        return body
 
     # Siblings without a class may be anything, so of those only the ones with dense lines count.
-    containers = {line.scope.container for line in dense}
-    named = bool(winner) and (winner[1] == "section" or winner[2] is not None)
-    inside = [
-        at
-        for at, line in enumerate(lines)
-        if line.scope.region == winner and (named or line.scope.container in containers)
-    ]
-    first = inside[0]
-    while first and lines[first - 1].scope.tag in HEADINGS:
+    if not (group.name or group.tag == "section"):
+        groups = {line.element.group for line in dense}
+        body = [line for line in body if line.element.group in groups]
+    body = _without_stray_ends(body, dense, _is_page_wide(group, page))
+    first, last = _opening(body, lines, page), body[-1].number
+
+    # A headline above the winning group shows that the article is the element around both.
+    if first < group.first:
+        while first < group.first:
+            group = group.outer.group
+        if first == group.first and not _is_page_wide(group, page):
+            last = max(last, group.end - 1)
+    return [line for line in lines if first <= line.number <= last]
+
+
+def _without_stray_ends(body: list[Line], dense: list[Line], page_wide: bool) -> list[Line]:
+    """Drop thin lines at both ends that are wrapped unlike any dense one, such as a bare footer.
+
+    In a group that spans the whole page, only wrappers that share a name are alike.
+    """
+
+    def kind(line: Line) -> tuple | None:
+        wrapper = line.element.wrapper
+        return wrapper and (wrapper.name if page_wide else "", wrapper.tag, line.element.tag)
+
+    kinds = {it for it in map(kind, dense) if it and (it[0] or not page_wide)} | {None}
+    numbers = {line.number for line in dense}
+    sure = [at for at, line in enumerate(body) if line.number in numbers or kind(line) in kinds]
+    return body[sure[0] : sure[-1] + 1]
+
+
+def _opening(body: list[Line], lines: list[Line], page: list[Line]) -> int:
+    """The article's first line: a headline that no menu parts from the body, or its headings."""
+    first = body[0].number
+    if body[0].is_headline:
+        return first
+    candidates = {line.number for line in lines}
+    if not any(line.is_headline for line in body):
+        for line in reversed(page[:first]):
+            if line.is_links:
+                break
+            if line.is_headline and line.number in candidates:
+                return line.number
+    while first - 1 in candidates and page[first - 1].is_heading:
         first -= 1
-    return lines[first : inside[-1] + 1]
+    return first
 
 
 def extract_text(pages: DataFrame, sigma: float = 2.0) -> DataFrame:

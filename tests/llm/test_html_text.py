@@ -21,6 +21,11 @@ STORY = f"<h1>{BLOCKS[0]}</h1>{PARAGRAPHS}"
 LINKS = "".join(f'<li><a href="/{it}">Section {it}</a></li>' for it in range(8))
 MENU = f"<ul>{LINKS}</ul>"
 CHATTER = f"<p>{prose(3, 400)}</p>"
+HEADLINE = f"<h1>{BLOCKS[0]}</h1>"
+REPLIES = "".join(f"<div><b>Reader {it}</b><p>{prose(it, 60)}</p></div>" for it in range(5))
+BARE_FOOTER = "<div>&copy; Someone. All rights reserved.</div>"
+BARE_DIVS = "".join(f"<div>{block}</div>" for block in BLOCKS[1:])
+NESTED_DIVS = "".join(f"<div class='w{len(it)}'><div><p>{it}</p></div></div>" for it in BLOCKS[1:])
 
 LAYOUTS = {
     "semantic": f"""<head><title>T</title><style>p{{}}</style><script>a="</p>"</script></head>
@@ -46,6 +51,28 @@ LAYOUTS = {
     "wrapped": f"<form><div class='sidebar-wrap'><article>{STORY}</article>{CHATTER}</div></form>",
     "teasers": f"<article><p>{prose(6, 12)}</p></article><article>{STORY}</article>",
     "unclosed": "<p><b>".join(["<nav>Home<main><h1>The headline</h1>", *BLOCKS[1:]]),
+    "captioned replies": f"<main>{STORY}<section><h3>Comments (5)</h3>{REPLIES}</section></main>",
+    "replies as articles": f"<article>{STORY}<div><article>{CHATTER}</article></div></article>",
+    "captioned advert": f"""<article>{HEADLINE}<div><small>Advertisement</small>{CHATTER}</div>
+        {PARAGRAPHS}</article>""",
+    "run-together names": f"""<article>{STORY}<div class="adbox">Buy</div>
+        <ol class="commentlist"><li>{CHATTER}</ol></article>""",
+    "header in main": f"<main><header>{HEADLINE}</header>{PARAGRAPHS}</main>",
+    "header in a div": f"""<header><h1>Site</h1></header>
+        <div><header>{HEADLINE}</header>{PARAGRAPHS}</div>{BARE_FOOTER}""",
+    "named header": f"""{MENU}<div><div class="entry-header">{HEADLINE}</div>
+        <div class="entry-content">{PARAGRAPHS}</div></div>{BARE_FOOTER}""",
+    "site header": f"<body><header><h1>Site</h1></header>{STORY}{BARE_FOOTER}</body>",
+    "wrapper and footer": f"""<div class="content-sidebar-wrap"><div>{STORY}</div>
+        <div class="sidebar">{CHATTER}</div></div>{BARE_FOOTER}""",
+    "page-wide form": f"<form>{MENU}<div>{STORY}</div>{BARE_FOOTER}</form>",
+    "open for comments": f"<article class='post comments-open'>{STORY}</article>{BARE_FOOTER}",
+    "bare divs": f"{MENU}<div>{HEADLINE}{BARE_DIVS}</div>{BARE_FOOTER}",
+    "nested divs": f"{MENU}<div>{HEADLINE}{NESTED_DIVS}</div>{BARE_FOOTER}",
+    "only teasers are articles": f"<div>{STORY}</div><article><p>{prose(6, 12)}</p></article>",
+    "headed menu": f"<main><div>{STORY}</div><div><h3>Popular</h3>{MENU}</div></main>",
+    "headline apart, longer replies": f"""{MENU}{HEADLINE}<div class="a">{PARAGRAPHS}</div>
+        <div class="b">{CHATTER}<p>Me too.</p></div>""",
 }
 
 
@@ -54,6 +81,32 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "ending",
+    [
+        "<ul><li>one<li>two</ul>",
+        "<table><tr><td>one<td>two</table>",
+        "<h2 class='section-header'>one</h2><p>two</p>",
+    ],
+)
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_lists_tables_and_subheadings_belong_to_the_article(tag, ending):
+    page = f"{MENU}<{tag}>{STORY}{ending}</{tag}>{BARE_FOOTER}"
+    assert main_text(page).split("\n\n") == [*BLOCKS, "one", "two"]
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        f"<header><h1>Site</h1>{CHATTER}</header>",
+        "<form><h1>Sign in</h1><label>Name<input></label></form>",
+        f"<section class='comments'><article>{CHATTER}</article></section>",
+    ],
+)
+def test_a_page_of_other_parts_has_no_text(part):
+    assert main_text(f"{MENU}{part}<footer>{CHATTER}</footer>") == ""
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     page = "<article><p> a\n\t b<br>c<i>d</i> &amp;lt; &#x1F600;&eacute; 1 < 2</p><p> </p><li>e"
     assert main_text(page) == "a b cd &lt; 😀é 1 < 2\n\ne"
@@ -80,7 +133,8 @@ def test_smoothing_spreads_a_peak_as_a_gaussian():
     assert spread[12] / spread[10] == pytest.approx(np.exp(-0.5))
 
 
-MARKUP = "<p> </p> <div> </div> <article> <nav> <a> <li> <td> <![ <!-- <? </ &# ; x <script> <main>"
+MARKUP = """<p> </p> <div> </div> <article> <nav> <a> <li> <td> <![ <!-- <? </ &# ; x <script>
+    <main> <h1> </h1> <h2> <header> </header> <form> <section> Comments"""
 
 
 @settings(max_examples=500, deadline=None)
