@@ -15,7 +15,8 @@ A pack, one row of the output, has:
 - `nodes`, one per distinct turn: its tokens `start` to `end`, its `parent` node or -1, the
   `ancestors` intervals, and `n_conversations` that pass through it, to weigh its loss by. A token
   attends to its node's `ancestors` and, causally, to its own node;
-- `conversations`: each `conv_id` with the node of its last turn, `leaf`.
+- `conversations`: each `conv_id` with the node of its last turn, `leaf`. One that is too large
+  for a task comes in `n_parts` sequences of whole turns, numbered by `part_no` from 0.
 """
 
 from collections.abc import Iterator
@@ -30,9 +31,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from storecast.llm.bpe import spelled_bytes
+from storecast.llm.lookups import Lookup
 from storecast.llm.pieces import LibraryEncoder
 from storecast.llm.tables import BYTE_TOKENIZER, read_tokenizer
 from storecast.llm.tasks import offsets_of, per_worker, slices, whole_text
+from storecast.operators.numbering import number_rows
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
@@ -45,8 +48,9 @@ PACKS = """
     nodes array<struct<
         start: int, end: int, parent: int, ancestors: array<struct<start: int, end: int>>,
         n_conversations: int>>,
-    conversations array<struct<conv_id: bigint, leaf: int>>"""
-UNPACKED = "conv_id bigint, formatted string, loss_texts array<string>"
+    conversations array<struct<conv_id: bigint, leaf: int, part_no: int, n_parts: int>>"""
+UNPACKED = "conv_id bigint, part_no int, n_parts int, formatted string, loss_texts array<string>"
+SEQUENCE_KEY = ["conv_id", "part_no", "n_parts"]
 
 
 def escaped(text: Column) -> Column:
@@ -117,7 +121,7 @@ class Pack:
         """How many tokens a conversation would add."""
         return sum(len(turn.token_ids) for turn in turns[len(self._shared(turns)) :])
 
-    def add(self, conv_id: int | None, turns: list[Turn]) -> None:
+    def add(self, key: dict, turns: list[Turn]) -> None:
         """Branch a conversation off the one that was added last."""
         self.path = self._shared(turns)
         for turn in turns[len(self.path) :]:
@@ -131,7 +135,7 @@ class Pack:
             self.n_tokens = span["end"]
         for node in self.path:
             self.nodes[node]["n_conversations"] += 1
-        self.conversations.append({"conv_id": conv_id, "leaf": self.path[-1]})
+        self.conversations.append({**key, "leaf": self.path[-1]})
 
     def row(self) -> dict:
         """The pack as a row of `PACKS`."""
@@ -168,13 +172,17 @@ def pack_conversations(
     max_tokens: int = 8192,
     max_conversations: int = 1024,
     tokenizer_file: str = BYTE_TOKENIZER,
+    part_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Pack rows of `conv_id`, `turn`, `role` and `text` into prefix trees, with columns `PACKS`.
 
     A pack is closed at `max_tokens` or `max_conversations`, and the next repeats the shared turns.
-    A conversation is one sequence and is never cut: a longer one gets a pack of its own, and like
-    a document it must fit in a task's memory. Which conversations meet in a pack depends on the
-    partitioning; what each of them attends to does not.
+    A conversation is one sequence, and a longer one gets a pack of its own. Which conversations
+    meet in a pack depends on the partitioning; what each of them attends to does not.
+
+    Only a conversation of over `part_bytes`, by default about a million tokens, is never gathered
+    in one task. It is cut between turns into parts of about that size, each a sequence of its own.
+    No turn is cut or lost.
 
     A null role or text is empty. Turns go by `turn`, nulls last, and ties by role and text.
     Repeated rows are repeated turns. A row with a null `conv_id` is a conversation of its own.
@@ -190,48 +198,76 @@ def pack_conversations(
             rendered = template().render(roles.to_pylist(), texts.to_pylist())
             bounds = pairwise(offsets_of(rows["turns"].value_lengths()))
             closed = []
-            for conv_id, (first, end) in zip(rows["conv_id"].to_pylist(), bounds, strict=True):
+            keys = rows.select(SEQUENCE_KEY).to_pylist()
+            for key, (first, end) in zip(keys, bounds, strict=True):
                 room = max(max_tokens - pack.n_tokens, 0)
                 overflows = pack.n_tokens and pack.new_tokens(rendered[first:end]) > room
                 if overflows or len(pack.conversations) == max_conversations:
                     closed.append(pack.row())
                     pack = Pack()
-                pack.add(conv_id, rendered[first:end])
+                pack.add(key, rendered[first:end])
             yield pa.RecordBatch.from_pylist(closed, schema)
         if pack.conversations:
             yield pa.RecordBatch.from_pylist([pack.row()], schema)
 
     path = F.transform("turns", lambda turn: F.xxhash64(turn))
     return (
-        _conversations(turns)
+        _sequences(turns, part_bytes)
         .withColumn("path", path)
-        .repartitionByRange(F.slice("path", 1, PLACING_TURNS), "conv_id")
-        .sortWithinPartitions("path", "conv_id")
+        .repartitionByRange(F.slice("path", 1, PLACING_TURNS), "conv_id", "part_no")
+        .sortWithinPartitions("path", "conv_id", "part_no")
         .mapInArrow(pack_in_order, PACKS)
     )
 
 
-def _conversations(turns: DataFrame) -> DataFrame:
-    """One row per conversation: its escaped `turns` in order, and their `size` in bytes."""
+def _sequences(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """One row per `SEQUENCE_KEY`: its escaped `turns` in order, and their `size` in bytes."""
     text = whole_text().alias("text")
-    entry = F.struct(F.col("turn").isNull(), "turn", whole_text("role").alias("role"), text)
-    size = F.octet_length(text) + len(TURN_START + TURN_END)
+    is_last = F.col("turn").isNull().alias("is_last")
+    rows = turns.select(
+        F.col("conv_id").cast("bigint"),
+        F.lit(0).alias("part_no"),
+        F.lit(1).alias("n_parts"),
+        F.struct(is_last, "turn", whole_text("role").alias("role"), text).alias("entry"),
+        (F.octet_length(text) + len(TURN_START + TURN_END)).alias("size"),
+    )
 
     def rendered(turn: Column) -> Column:
         return F.struct(F.url_encode(turn.role).alias("role"), escaped(turn.text).alias("text"))
 
     has_id = F.col("conv_id").isNotNull()
-    gathered = turns.where(has_id).groupBy("conv_id").agg(F.collect_list(entry), F.sum(size))
-    loose = turns.where(~has_id).select("conv_id", F.array(entry), size)
-    whole = gathered.union(loose).toDF("conv_id", "turns", "size")
+    parts = _in_parts(rows.where(has_id), part_bytes).groupBy(SEQUENCE_KEY)
+    gathered = parts.agg(F.collect_list("entry"), F.sum("size"))
+    loose = rows.where(~has_id).withColumn("entry", F.array("entry"))
+    whole = gathered.union(loose).toDF(*SEQUENCE_KEY, "turns", "size")
     return whole.withColumn("turns", F.transform(F.sort_array("turns"), rendered))
 
 
+def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Set `part_no` and `n_parts` in oversized conversations, which are numbered range by range."""
+    n_parts = F.least(F.ceil(F.sum("size") / part_bytes), F.count("*")).cast("int").alias("n_parts")
+    oversized = Lookup(rows.groupBy("conv_id").agg(n_parts).where("n_parts > 1"), "conv_id")
+    if not oversized.size:
+        return rows
+
+    # Rows that tie in this order are equal, so it doesn't matter which of them comes first.
+    numbered = number_rows(oversized.onto(rows, "left_semi"), ["conv_id", "entry"])
+    spans = numbered.groupBy("conv_id").agg(
+        n_parts, F.min("position").alias("opening"), F.count("*").alias("n_turns")
+    )
+    parted = (
+        Lookup(spans, "conv_id")
+        .onto(numbered.drop("n_parts"))
+        .withColumn("part_no", F.expr("int((position - opening) * n_parts div n_turns)"))
+    )
+    return oversized.onto(rows, "left_anti").unionByName(parted.select(rows.columns))
+
+
 def unpack_conversations(packs: DataFrame, tokenizer_file: str = BYTE_TOKENIZER) -> DataFrame:
     """Read each conversation back from the tokens that its last turn attends to.
 
-    Returns `conv_id`, the `formatted` text, the `turns` parsed from it as (role, text), and the
-    `loss_text` under the mask. Turns and loss text are unescaped.
+    Returns `SEQUENCE_KEY`, the `formatted` text, the `turns` parsed from it as (role, text), and
+    the `loss_text` under the mask. Turns and loss text are unescaped.
     """
     template = per_worker(packs.sparkSession, Template, read_tokenizer(tokenizer_file))
     schema = to_arrow_schema(StructType.fromDDL(UNPACKED))
@@ -249,7 +285,7 @@ def unpack_conversations(packs: DataFrame, tokenizer_file: str = BYTE_TOKENIZER)
     marked = F.array_remove(F.split("formatted", rf"\Q{TURN_START}\E"), "")
     needed = packs.select("token_ids", "loss_mask", "nodes", "conversations")
     return needed.mapInArrow(unpack, UNPACKED).select(
-        "conv_id",
+        *SEQUENCE_KEY,
         "formatted",
         F.transform(marked, parsed).alias("turns"),
         F.array_join(F.transform("loss_texts", unescaped), "").alias("loss_text"),
@@ -264,7 +300,7 @@ def _read(pack: pa.StructScalar, template: Template) -> Iterator[dict]:
         seen = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
         edges = np.flatnonzero(np.diff(loss_mask[seen], prepend=False, append=False))
         yield {
-            "conv_id": conversation["conv_id"],
+            **{name: conversation[name] for name in SEQUENCE_KEY},
             "formatted": template.decode(token_ids[seen]),
             "loss_texts": list(map(template.decode, np.split(token_ids[seen], edges)[1::2])),
         }

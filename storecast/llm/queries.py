@@ -4,11 +4,12 @@ Texts and token ids are reported as digests, which makes two runs or two release
 The SQL constants state in DuckDB's dialect what SQL can state of the results.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.llm.bpe import encode_and_decode
 from storecast.llm.chat import pack_conversations, unpack_conversations
+from storecast.llm.chat_digests import digest_conversations
 from storecast.llm.decontamination import Decontaminator
 from storecast.llm.html_text import extract_text
 from storecast.llm.language import LanguageIdentifier
@@ -93,18 +94,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Pack conversations as prefix trees, and digest what each reads back as."""
-
-    def spelled(turn: Column) -> Column:
-        return F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
-
-    return unpack_conversations(pack_conversations(turns)).select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(F.transform("turns", spelled), ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("bigint").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-    )
+    return digest_conversations(unpack_conversations(pack_conversations(turns)))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
