@@ -155,6 +155,7 @@ class LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.elements: list[Element] = []
+        self.captioned: list[Element] = []
         self.open = [Element()]
         self.open_tags = Counter()
         self.pending: list[str] = []
@@ -241,12 +242,23 @@ class LineReader(HTMLParser):
             self.n_tags = 0
             if PART_CAPTION.fullmatch(text) and not self.link_chars and block.tag != "h1":
                 self._declare_captioned_box(block)
+            elif block.tag == "h1":
+                self._acquit_open_boxes()
         self.pending, self.link_chars = [], 0
 
     def _declare_captioned_box(self, caption: Element) -> None:
         box = caption if caption.tag in CONTAINERS else caption.outer
         if box and box.tag in ("div", "section") and box.first == len(self.lines) - 1:
             box.declares |= {"captioned"}
+            caption.declares |= {"captioned"}
+            self.captioned.append(box)
+
+    def _acquit_open_boxes(self) -> None:
+        """A box that goes on to a headline is the article, and only opened with a stray caption."""
+        while self.captioned:
+            box = self.captioned.pop()
+            if not box.end:
+                box.declares -= {"captioned"}
 
 
 def read_lines(html: str) -> list[Line]:

@@ -55,6 +55,7 @@ LAYOUTS = {
     "replies as articles": f"<article>{STORY}<div><article>{CHATTER}</article></div></article>",
     "captioned advert": f"""<article>{HEADLINE}<div><small>Advertisement</small>{CHATTER}</div>
         {PARAGRAPHS}</article>""",
+    "stray caption": f"{MENU}<div><p>Advertisement</p>{STORY}</div>{BARE_FOOTER}",
     "run-together names": f"""<article>{STORY}<div class="adbox">Buy</div>
         <ol class="commentlist"><li>{CHATTER}</ol></article>""",
     "header in main": f"<main><header>{HEADLINE}</header>{PARAGRAPHS}</main>",
