@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storecast.functions.names import named, unused_name
 from storecast.sources.scratch import materialize
 
 HOT_KEY_SETTING = "spark.storecast.hotKeyRows"
@@ -59,15 +60,19 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
 
-    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    kinds = rows.schema.toNullable()
+    key = F.xxhash64(*[named(name).cast(kinds[name].dataType) for name in on])
     hot = hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, list(on), how)
 
     ways = F.when(key.isin(hot), SALTS_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1)
-    # The salt is a hash of the row itself, so a retried task sends each row the same way.
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    identity = [name for name in ID_COLUMNS if name in hashable] or hashable
-    salted = rows.withColumn("salt", F.pmod(F.hash(*identity), ways))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copied, [*on, "salt"], how).drop("salt")
+    # The salt hashes the row itself, so a retried task sends each row the same way. Rows without
+    # an id may be equal, and are told apart by the partition that they come from.
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and kind != "variant"]
+    ids = [name for name in ID_COLUMNS if name in hashable]
+    identity = ids or [F.spark_partition_id(), *map(named, hashable)]
+    salt = unused_name("salt", rows, lookup)
+    salted = rows.withColumn(salt, F.pmod(F.hash(*identity), ways))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copied, [*on, salt], how).drop(salt)

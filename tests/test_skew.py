@@ -59,6 +59,15 @@ def test_a_hot_key_is_spread_in_a_join(spark, skewed, capsys):
     assert largest_share(joined.where("tag <= 0")) < 0.25
 
 
+def test_equal_rows_are_spread_and_keep_their_columns(spark, skewed):
+    rows = skewed.selectExpr("struct(7L as id) as key", "'mine' as Salt", "'u' as `meta.url`")
+    lookup = small_table(spark, [({"id": 7}, 1)], "key struct<id: bigint>, salt_ int")
+    joined = attach(rows, lookup, ["key"])
+    assert joined.columns == ["key", "Salt", "meta.url", "salt_"]
+    assert values(joined, "Salt", "`meta.url`", "salt_") == [("mine", "u", 1)] * N_ROWS
+    assert largest_share(joined.where("salt_ = 1")) <= 0.5
+
+
 def test_a_crowded_store_is_spread_when_it_is_numbered(skewed):
     batched = with_batches(skewed)
     assert largest_share(batched) < 0.25
