@@ -10,6 +10,9 @@
 | `bpe`, `token_counts` | Token ids, and token counts per section or field |
 | `chat` | Conversations packed as prefix trees |
 | `records` | Token ids as checksummed binary files |
+| `alignment` | The tokens of two tokenizers, grouped by the bytes that they spell |
+| `lexical_search` | The documents that best match a query's words |
+| `vector_search` | The vectors with the highest inner product |
 | `queries` | Each of these over the tables of a data folder |
 
 Documents have a `doc_id` (bigint) and a `text`. An operator that adds columns keeps all rows and

@@ -7,21 +7,26 @@ The SQL constants state in DuckDB's dialect what SQL can state of the results.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storecast.llm.alignment import LinkCounts, TokenAligner
+from storecast.llm.alignment_digests import summarize_alignments
 from storecast.llm.bpe import encode_and_decode
 from storecast.llm.chat import pack_conversations, unpack_conversations
 from storecast.llm.chat_digests import digest_conversations
 from storecast.llm.decontamination import Decontaminator
 from storecast.llm.html_text import extract_text
 from storecast.llm.language import LanguageIdentifier
+from storecast.llm.lexical_search import StratifiedIndex
 from storecast.llm.near_duplicates import NearDuplicates
 from storecast.llm.quality import QualityModel
 from storecast.llm.records import TokenRecords
 from storecast.llm.tables import read_corpus_table, read_texts
 from storecast.llm.token_counts import count_tokens, lead_and_paragraphs
 from storecast.llm.toxicity import ToxicityChain
-from storecast.sources.scratch import output_folder
+from storecast.llm.vector_search import ExactSearch, quantized
+from storecast.sources.scratch import materialize, output_folder
 
 END_OF_DOCUMENT_ID = 1
+QUERY_EVERY = 50
 
 NEAR_DUPLICATE_GROUPS_SQL = r"""
 WITH RECURSIVE
@@ -83,6 +88,55 @@ SELECT doc_id, len(words) AS n_words,
 FROM split LEFT JOIN repeats USING (doc_id)
 """
 
+BENCHMARK_SEARCH_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_doc, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT false, item_id, text FROM benchmark
+),
+terms AS (
+    SELECT is_doc, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+),
+postings AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE is_doc GROUP BY ALL),
+asked AS (SELECT DISTINCT id AS item_id, term FROM terms WHERE NOT is_doc),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id),
+normalisers AS (SELECT doc_id, 10 + 90 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term, floor(
+        1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings GROUP BY term
+),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) JOIN normalisers USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+NEAREST_EMBEDDINGS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS weights
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+           coalesce(list_sum(list_transform(
+               list_zip(q.weights, c.weights), lambda it: it[1] * it[2])), 0)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % {QUERY_EVERY} = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, by a chain over the labelled categories: spam, then toxic."""
@@ -164,3 +218,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = QualityModel.fit(docs, trusted_documents(spark, data_dir)).judge(docs)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item's words, by BM25."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    return StratifiedIndex.build(read_texts(spark, data_dir), only_for=items).search(items, k=10)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens group in each document, and how usual its links are overall."""
+    aligned = TokenAligner().align(read_texts(spark, data_dir)).select("doc_id", "alignment")
+    linked = materialize(summarize_alignments(aligned))
+    # No token is empty, so each group ends in exactly one link.
+    n_links = F.size("links").cast("bigint")
+    sizes = ("n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"))
+    scored = LinkCounts.count(linked).score(linked)
+    return scored.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding").alias("vector"))
+    return ExactSearch(k=5).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)

@@ -11,10 +11,12 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "embeddings": "vec_id bigint, embedding array<float>",
 }
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 MIN_TASK_BYTES = 1 << 20
 
 
@@ -35,9 +37,14 @@ def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return rows.repartition(n_tasks) if is_small and n_tasks > 1 else rows
 
 
+def tokenizer_path(file: str) -> Path:
+    """Where a tokenizer's file lies. A relative path is looked up in `$TOKENIZER_DIR`."""
+    return Path(os.environ.get("TOKENIZER_DIR", ""), file)
+
+
 def read_tokenizer(file: str) -> str:
     """The JSON of a `tokenizers` file. A relative path is looked up in `$TOKENIZER_DIR`.
 
     Only the submitting machine needs the file; its content travels with the job.
     """
-    return Path(os.environ.get("TOKENIZER_DIR", ""), file).read_text(encoding="utf-8")
+    return tokenizer_path(file).read_text(encoding="utf-8")

@@ -8,6 +8,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,22 @@ def slices(rows: Rows, sizes: pa.Array | np.ndarray, limit: int = SLICE_BYTES) -
         pa.default_memory_pool().release_unused()
 
 
+def numbered_chunks(
+    batches: Iterator[pa.RecordBatch], limit: int
+) -> Iterator[tuple[int, pa.Table]]:
+    """A task's rows with a `text`, in tables of about `limit` bytes, each with a unique number."""
+    number, held, n_bytes = TaskContext.get().partitionId() << 32, [], 0
+    for batch in batches:
+        for rows in slices(batch, pc.binary_length(batch["text"]), max(1, limit // 4)):
+            held.append(rows)
+            n_bytes += rows.nbytes
+            if n_bytes >= limit:
+                yield number, pa.Table.from_batches(held)
+                number, held, n_bytes = number + 1, [], 0
+    if held:
+        yield number, pa.Table.from_batches(held)
+
+
 def text_function(
     convert: Callable[[pa.Array], pa.Array], returns: str, name: str = "text"
 ) -> Column:

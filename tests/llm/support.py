@@ -67,6 +67,11 @@ def by_id(rows, key: str = "doc_id") -> list[dict]:
 
 
 def sql_over(docs, statement: str) -> pa.Table:
+    return sql_over_tables(statement, documents=docs)
+
+
+def sql_over_tables(statement: str, **tables) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.register("documents", docs.toArrow())
+        for name, rows in tables.items():
+            connection.register(name, rows.toArrow())
         return connection.sql(statement).to_arrow_table()
