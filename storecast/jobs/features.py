@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.functions.calendar import calendar_parts
+from storecast.jobs.series_table import SeriesTable
 from storecast.operators.cleaning import trading_rows
 from storecast.operators.features import (
     COMPACT_FEATURES,
@@ -15,6 +16,7 @@ from storecast.operators.features import (
     monthly_means,
     rows_without_features,
 )
+from storecast.operators.series import StoreSeries
 from storecast.operators.skew import attach, sized
 from storecast.session import concurrently
 from storecast.sources.scratch import materialize
@@ -49,6 +51,14 @@ def write_feature_table(history: DataFrame, stores: DataFrame, out_dir: str) ->
     return features
 
 
+def write_features_by_store(history: DataFrame, stores: DataFrame, out_dir: str) -> StoreSeries:
+    """Write the compact features and sales bucketed by store. Returns them as stored series."""
+    features = compact_features(trading_rows(history), stores)
+    rows = features.select("row_id", "sale_date", "sales", *COMPACT_FEATURES, LABEL)
+    table = SeriesTable(history.sparkSession, f"{out_dir}/features_by_store")
+    return table.replace(StoreSeries.of(rows))
+
+
 class MonthlyFeatureTable:
     """Trading rows with their store's monthly means, kept equal to a full rebuild."""
 

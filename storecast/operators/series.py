@@ -1,6 +1,6 @@
 """Each store's history as a time series, ordered by date and then by `row_id`."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -71,6 +71,30 @@ class StoreSeries:
         crowded = None if self.crowded is None else step(self.crowded)
         return StoreSeries(step(self.ordinary), crowded)
 
+    def with_steps(self) -> "StoreSeries":
+        """Add `days_since_start`, and `step_days` since the store's previous row."""
+
+        def neighbours(days: DataFrame) -> DataFrame:
+            earlier = _by_day().rangeBetween(Window.unboundedPreceding, -1)
+            return days.withColumns(
+                {
+                    "days_since_start": F.col("day_no") - F.min("day_no").over(_by_day()),
+                    "date_step": F.col("day_no") - F.max("day_no").over(earlier),
+                    "opening_row": F.min("lowest_id").over(_by_day().rangeBetween(0, 0)),
+                }
+            )
+
+        def steps(rows: DataFrame) -> DataFrame:
+            step = F.when(F.col("row_id") == F.col("opening_row"), F.col("date_step")).otherwise(0)
+            return rows.withColumn("step_days", step).drop("date_step", "opening_row")
+
+        return self.along_dates(neighbours, lowest_id=("row_id", F.min)).apply(steps)
+
+    def with_lags(self, days_back: Iterable[int]) -> "StoreSeries":
+        """Add `lag_<n>` for each n: the store's mean sales exactly n calendar days earlier."""
+        lags = {f"lag_{back}": preceding_mean("sold", back) for back in days_back}
+        return self.along_dates(lambda days: days.withColumns(lags), sold=("sales", F.avg))
+
     def rows(self) -> DataFrame:
         """All rows again, as one table."""
         whole = self.ordinary if self.crowded is None else self.ordinary.unionByName(self.crowded)
@@ -79,22 +103,8 @@ class StoreSeries:
 
 def with_series_steps(rows: DataFrame) -> DataFrame:
     """Add `series_pos`, `days_since_start`, and `step_days` since the previous row."""
-
-    def neighbours(days: DataFrame) -> DataFrame:
-        earlier = _by_day().rangeBetween(Window.unboundedPreceding, -1)
-        return days.withColumns(
-            {
-                "days_since_start": F.col("day_no") - F.min("day_no").over(_by_day()),
-                "date_step": F.col("day_no") - F.max("day_no").over(earlier),
-                "opening_row": F.min("lowest_id").over(_by_day().rangeBetween(0, 0)),
-            }
-        )
-
-    series = StoreSeries.of(rows).numbered().along_dates(neighbours, lowest_id=("row_id", F.min))
-    step_days = F.when(F.col("row_id") == F.col("opening_row"), F.col("date_step")).otherwise(0)
-    return series.rows().select(
-        *rows.columns, "series_pos", "days_since_start", step_days.alias("step_days")
-    )
+    stepped = StoreSeries.of(rows).numbered().with_steps().rows()
+    return stepped.select(*rows.columns, "series_pos", "days_since_start", "step_days")
 
 
 def preceding_mean(column: str, days_back: int) -> Column:
@@ -104,9 +114,7 @@ def preceding_mean(column: str, days_back: int) -> Column:
 
 def with_lagged_sales(rows: DataFrame, n_lags: int = 7) -> DataFrame:
     """Add `lag_1` to `lag_n`: the store's mean sales on each of the preceding calendar days."""
-    lags = {f"lag_{back}": preceding_mean("sold", back) for back in range(1, n_lags + 1)}
-    series = StoreSeries.of(rows)
-    return series.along_dates(lambda days: days.withColumns(lags), sold=("sales", F.avg)).rows()
+    return StoreSeries.of(rows).with_lags(range(1, n_lags + 1)).rows()
 
 
 def with_run_numbers(days: DataFrame, max_step_days: int) -> DataFrame:

@@ -40,39 +40,49 @@ def hot_keys(rows: DataFrame, key: Column) -> list:
     share = min(1.0, DRAWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(key.alias("key")).sample(share, seed=0).rollup("key").count()
     large = counts.where(F.col("count") > hot_rows * share).orderBy(F.desc("count"))
-    found = large.limit(_shuffle_partitions(rows) + 1).collect()
+    found = large.limit(shuffle_partitions(rows) + 1).collect()
     # The first row, if there is any, is the rollup's grand total.
-    even = found[0]["count"] / _shuffle_partitions(rows) if found else 0
+    even = found[0]["count"] / shuffle_partitions(rows) if found else 0
     return [value for value, count in found if value is not None and count > even]
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the rows' session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join many `rows` to a `lookup` that has few rows per key.
 
-    A small lookup is broadcast. Otherwise both sides are shuffled: the rows of a hot key are
-    salted over all partitions, and its lookup rows are copied to meet them. `how` may be any
+    A small lookup is broadcast. Otherwise both sides are `salted` and shuffled. `how` may be any
     join type that doesn't keep unmatched lookup rows.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    rows, lookup, keys = salted(rows, lookup, on)
+    return rows.join(lookup, keys, how).drop(*keys[len(on) :])
 
+
+def salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a shuffle, and the keys on which they meet.
+
+    If a key is hot, the keys gain a salt: its rows are spread over all partitions, and its lookup
+    rows are copied to meet them.
+    """
     kinds = rows.schema.toNullable()
     key = F.xxhash64(*[named(name).cast(kinds[name].dataType) for name in on])
     hot = hot_keys(rows, key)
     if not hot:
-        return rows.join(lookup, list(on), how)
+        return rows, lookup, list(on)
 
-    ways = F.when(key.isin(hot), SALTS_PER_PARTITION * _shuffle_partitions(rows)).otherwise(1)
+    ways = F.when(key.isin(hot), SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
     # The salt hashes the row itself, so a retried task sends each row the same way. Rows without
     # an id may be equal, and are told apart by the partition that they come from.
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and kind != "variant"]
     ids = [name for name in ID_COLUMNS if name in hashable]
     identity = ids or [F.spark_partition_id(), *map(named, hashable)]
     salt = unused_name("salt", rows, lookup)
-    salted = rows.withColumn(salt, F.pmod(F.hash(*identity), ways))
-    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copied, [*on, salt], how).drop(salt)
+    spread = rows.withColumn(salt, F.pmod(F.hash(*identity), ways))
+    return spread, lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1))), [*on, salt]

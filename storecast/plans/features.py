@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storecast.forecasters.seasonal import Season, SeasonalMeans, attach_means
 from storecast.functions.calendar import period_key
-from storecast.jobs.features import write_feature_table
+from storecast.jobs.features import write_feature_table, write_features_by_store
 from storecast.operators.cleaning import trading_rows
 from storecast.operators.features import STORE_MONTH, monthly_means, wide_layout
 from storecast.operators.series import with_lagged_sales
@@ -87,3 +87,17 @@ def lag_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["row_id", "store", "sale_date", "sales"]
     lagged = with_lagged_sales(rows.select(columns))
     return lagged.select(*columns, lagged.colRegex("`lag_.*`"))
+
+
+def stored_series_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the features by store, and derive series positions, steps and lags from that table.
+
+    The windows of ordinary stores run on the stored buckets, without a shuffle.
+    """
+    history, stores = read_tables(spark, data_dir, "store_days", "stores")
+    stored = write_features_by_store(history, stores, output_folder(spark, out_dir))
+    series = stored.numbered().with_steps().with_lags([1, 7, 364])
+    derived = ("series_pos", "days_since_start", "step_days", "lag_1", "lag_7", "lag_364")
+    return series.rows().select("row_id", "store", "sale_date", "avg_log_sales", *derived)
