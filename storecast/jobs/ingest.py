@@ -14,8 +14,8 @@ from storecast.operators.features import (
     rows_without_features,
 )
 from storecast.session import concurrently
-from storecast.sources.csv_layouts import HISTORY, REQUESTS, STORES, Layout, parse_lines
-from storecast.sources.deliveries import check_deliveries, read_delivery_folders
+from storecast.sources.csv_layouts import HISTORY, REQUESTS, STORES, Layout
+from storecast.sources.deliveries import DeliveredFiles, DeliveredLines
 from storecast.sources.scratch import materialize
 from storecast.sources.stored import StoredDocument, StoredTable
 
@@ -25,29 +25,29 @@ DELIVERY = ("delivery_id",)
 
 
 class DeliveryLoad:
-    """One run over some deliveries' lines.
+    """One run over some deliveries: their files, or a table of their lines.
 
     In every table under `out_dir`, the run replaces all rows of its own deliveries and leaves
     those of others alone, so a rerun adds nothing twice and a corrected delivery clears its
     quarantine. The methods return the run's own rows, read back from where they are stored.
     """
 
-    def __init__(self, lines: DataFrame, out_dir: str) -> None:
-        self.spark, self.lines, self.out_dir = lines.sparkSession, lines, out_dir
-        self.deliveries = lines.select(*DELIVERY).distinct()
+    def __init__(self, source: DataFrame | DeliveredFiles, out_dir: str) -> None:
+        self.source = DeliveredLines(source) if isinstance(source, DataFrame) else source
+        self.deliveries = self.source.deliveries()
+        self.spark, self.out_dir = self.deliveries.sparkSession, out_dir
 
     @classmethod
     def of_folder(cls, spark: SparkSession, data_dir: str, out_dir: str) -> "DeliveryLoad":
         """The run over a folder of CSV files, or a folder of such. Its line ids are new ones."""
         last_id = StoredDocument(spark, f"{out_dir}/last_line_id")
-        lines = read_delivery_folders(spark, data_dir, last_id.read(0))
-        last_id.write(lines.agg(F.max("line_id")).first()[0] or last_id.read(0))
-        return cls(lines, out_dir)
+        files = DeliveredFiles(spark, data_dir, last_id.read(0))
+        last_id.write(files.last_id)
+        return cls(files, out_dir)
 
     def report_incomplete(self) -> DataFrame:
         """Store the deliveries that lack an expected file, and log how many there are."""
-        lacking = check_deliveries(self.lines).where(~F.col("complete"))
-        stored = self.store("incomplete_deliveries", lacking)
+        stored = self.store("incomplete_deliveries", self.source.incomplete())
         if n_incomplete := stored.count():
             log.warning("%d deliveries lack an expected file; see %s", n_incomplete, self.out_dir)
         return stored
@@ -57,7 +57,7 @@ class DeliveryLoad:
 
         One pass writes both, to the folders `status=accepted` and `status=quarantined`.
         """
-        parsed = parse_lines(self.lines, layout).select(
+        parsed = self.source.scan(layout).select(
             *DELIVERY,
             "line_id",
             "line_no",

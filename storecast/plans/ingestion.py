@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storecast.jobs.deliveries import forecast_deliveries
 from storecast.jobs.ingest import DeliveryLoad
 from storecast.sources.csv_layouts import HISTORY, REQUESTS, STORES, Layout
-from storecast.sources.deliveries import check_deliveries
+from storecast.sources.deliveries import LINE_BITS, check_deliveries
 from storecast.sources.scratch import output_folder
 from storecast.sources.tables import read_table
 
@@ -31,6 +31,19 @@ def ingest_future_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _ingest(spark, data_dir, out_dir, REQUESTS)
 
 
+def scan_history_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the train.csv files in the folders under `data_dir`, reading each once.
+
+    A row per data line: its folder and number, whether it was accepted, and its values.
+    """
+    load = DeliveryLoad.of_folder(spark, data_dir, output_folder(spark, out_dir))
+    typed, rejected = load.ingest(HISTORY)
+    key = ("delivery_id", (F.col("line_id") % 2**LINE_BITS).alias("line_no"))
+    good = typed.select(*key, F.lit(True).alias("accepted"), *HISTORY.names)
+    bad = rejected.select(*key, F.lit(False).alias("accepted"))
+    return good.unionByName(bad, allowMissingColumns=True)
+
+
 def csv_to_feature_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -110,7 +110,13 @@ REQUESTS = Layout(
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Validate and type the data lines of the layout's file.
+    """`typed_lines` of those in a table of all files' lines that are the layout's data lines."""
+    is_data = (F.col("file_name") == layout.file_name) & (F.col("line_no") > 1)
+    return typed_lines(lines.where(is_data), layout)
+
+
+def typed_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Validate and type each `line_text`.
 
     Returns the columns of `lines`, `accepted`, the `reason` of a rejection, and the layout's
     fields, which are all null for a rejected line.
@@ -119,8 +125,7 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     # In a well-formed line quotes only enclose fields, and only the last field can hold commas.
     cells = F.split(F.replace("text", F.lit('"')), ",", len(layout.fields))
     typed = (
-        lines.where((F.col("file_name") == layout.file_name) & (F.col("line_no") > 1))
-        .withColumn("text", text)
+        lines.withColumn("text", text)
         .withColumn("cells", F.when(F.col("text").rlike(layout.syntax), cells))
         .withColumns(
             {

@@ -1,6 +1,8 @@
-"""Delivered folders of CSV files, seen as a table of their lines."""
+"""Delivered folders of CSV files, scanned into typed rows or seen as a table of their lines."""
 
 import re
+from collections.abc import Callable
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,12 +10,14 @@ from pyspark.sql import functions as F
 
 from storecast.operators.numbering import number_rows
 from storecast.operators.skew import attach
+from storecast.sources.csv_layouts import Layout, parse_lines, typed_lines
 from storecast.sources.files import qualified
 from storecast.sources.scratch import materialize
 
 # The files that make up a complete delivery.
 EXPECTED_FILES = ("sample_submission.csv", "store.csv", "test.csv", "train.csv")
 LINE_BITS = 32
+WHOLE_FILE_BYTES = 16 << 20
 LOCAL_SCHEME = "^file:/+"
 
 
@@ -22,48 +26,134 @@ def delivery_at(spark: SparkSession, folder: str) -> str:
     return re.sub(LOCAL_SCHEME, "/", unquote(qualified(spark, folder)))
 
 
-def read_delivery_folders(spark: SparkSession, folder: str, after_id: int = 0) -> DataFrame:
-    """Read the files under `folder` into the shape of the `csv_lines` table.
+@dataclass(frozen=True)
+class DeliveredLines:
+    """Deliveries that have already been gathered in a table like `csv_lines`."""
+
+    lines: DataFrame
+
+    def deliveries(self) -> DataFrame:
+        """Each `delivery_id`."""
+        return self.lines.select("delivery_id").distinct()
+
+    def scan(self, layout: Layout) -> DataFrame:
+        """The data lines of the layout's files as `typed_lines` gives them."""
+        return parse_lines(self.lines, layout)
 
-    A file's delivery is the full path of the folder it lies in. Large files are read in parallel
-    splits, and a line's number is its place in its split plus the lines of the splits before.
-    `line_id` is unique and above `after_id`: a number for the file, then the line's.
+    def incomplete(self) -> DataFrame:
+        """What `check_deliveries` says of the incomplete ones."""
+        return check_deliveries(self.lines).where("not complete")
+
+
+class DeliveredFiles:
+    """The files under `folder`. A file's delivery is the full path of the folder it lies in.
+
+    `files` lists them without reading any. A line's `line_id` is unique and above `after_id`: a
+    number for the file, then the line's.
     """
-    lines = materialize(
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    sizes = F.min("serial").alias("first_serial"), F.count("*").alias("n_lines")
-    splits = materialize(lines.groupBy("file_path", "split_start").agg(*sizes))
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    files = number_rows(splits.select("file_path").distinct(), ["file_path"])
-    decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(decoded, LOCAL_SCHEME, "/")
-    splits = splits.join(files, "file_path").withColumns(
-        {
-            "shift": lines_so_far - F.col("n_lines") - F.col("first_serial") + 1,
+
+    def __init__(self, spark: SparkSession, folder: str, after_id: int = 0) -> None:
+        self.spark, self.folder = spark, folder
+        listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        paths = listed.select("_metadata.file_path", "_metadata.file_size")
+        decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+        path = F.regexp_replace(decoded, LOCAL_SCHEME, "/")
+        names = {
             "file_id": F.shiftleft(F.col("position") + (after_id >> LINE_BITS) + 1, LINE_BITS),
             "delivery_id": F.regexp_extract(path, "(.*)/", 1),
             "file_name": F.substring_index(path, "/", -1),
         }
-    )
-    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    line_id = (F.col("file_id") + line_no).alias("line_id")
-    numbered = attach(lines, materialize(splits), ["file_path", "split_start"], "inner")
-    return numbered.select(line_id, "delivery_id", "file_name", line_no, "line_text")
+        self.files = materialize(number_rows(paths, ["file_path"]).withColumns(names))
+        last_id, largest = self.files.agg(F.max("file_id"), F.max("file_size")).first()
+        self.last_id = last_id or after_id
+        self._whole_bytes = min(WHOLE_FILE_BYTES, spark._jconf.filesMaxPartitionBytes())
+        self._has_large = (largest or 0) > self._whole_bytes
+
+    def deliveries(self) -> DataFrame:
+        """Each `delivery_id`."""
+        return self.files.select("delivery_id").distinct()
+
+    def scan(self, layout: Layout) -> DataFrame:
+        """The data lines of the layout's files as `typed_lines` gives them, from one read of each.
+
+        No other file is opened. Only a rejected line keeps its `line_text`.
+        """
+
+        def typed(lines: DataFrame) -> DataFrame:
+            corrupt = F.when(~F.col("accepted"), F.col("line_text"))
+            return typed_lines(lines, layout).withColumn("line_text", corrupt)
+
+        return self._read(layout.file_name, typed).where(F.col("line_no") > 1)
+
+    def lines(self) -> DataFrame:
+        """All files in the shape of the `csv_lines` table."""
+        return self._read("*", lambda lines: lines)
+
+    def incomplete(self) -> DataFrame:
+        """What `check_deliveries` says of the incomplete ones. Without any, nothing is read."""
+        lacking = _check_files(self.files.withColumn("n_lines", F.lit(0))).where("not complete")
+        if lacking.isEmpty():
+            return lacking
+        lines = self._text("*").select("_metadata.file_path")
+        sizes = lines.groupBy("file_path").agg((F.count("*") - 1).alias("n_lines"))
+        return _check_files(self.files.join(sizes, "file_path")).where("not complete")
+
+    def _read(self, pattern: str, convert: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The numbered and converted lines of the files whose names match.
+
+        A small file is read whole, so its lines know their numbers. A large one is read in splits,
+        whose converted rows wait in scratch space until the splits before them are counted.
+        """
+        is_small = F.col("_metadata.file_size") <= self._whole_bytes
+        split = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
+        small = self._text(pattern, wholetext=True).where(is_small)
+        lines = small.select("_metadata.file_path", F.posexplode(split).alias("at", "line_text"))
+        rows = convert(lines.selectExpr("file_path", "at + 1L as line_no", "line_text"))
+        if self._has_large:
+            lines = self._text(pattern).where(~is_small)
+            placed = lines.select(
+                "_metadata.file_path",
+                "_metadata.file_block_start",
+                F.monotonically_increasing_id().alias("serial"),
+                F.col("value").alias("line_text"),
+            )
+            rows = rows.unionByName(_numbered(materialize(convert(placed))))
+
+        named = attach(rows, self.files, ["file_path"], "inner")
+        line_id = (F.col("file_id") + F.col("line_no")).alias("line_id")
+        return named.select(line_id, "delivery_id", "file_name", *rows.drop("file_path").columns)
+
+    def _text(self, pattern: str, wholetext: bool = False) -> DataFrame:
+        return self.spark.read.text(
+            self.folder, wholetext, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True
+        )
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add `line_no`: a row's place in its split, plus the rows of its file's earlier splits."""
+    key = ["file_path", "file_block_start"]
+    splits = rows.groupBy(key).agg(F.min("serial").alias("first"), F.count("*").alias("n_lines"))
+    so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shifts = splits.select(*key, (so_far - F.col("n_lines") - F.col("first") + 1).alias("shift"))
+    shifted = attach(rows, materialize(shifts), key, "inner")
+    numbered = shifted.withColumn("line_no", F.col("serial") + F.col("shift"))
+    return numbered.drop("file_block_start", "serial", "shift")
+
+
+def read_delivery_folders(spark: SparkSession, folder: str, after_id: int = 0) -> DataFrame:
+    """Read the files under `folder` into the shape of the `csv_lines` table."""
+    return DeliveredFiles(spark, folder, after_id).lines()
 
 
 def check_deliveries(lines: DataFrame) -> DataFrame:
     """For each delivery: which expected files it lacks, and how much else it holds."""
+    n_lines = F.count_if(F.col("line_no") > 1).alias("n_lines")
+    return _check_files(lines.groupBy("delivery_id", "file_name").agg(n_lines))
+
+
+def _check_files(files: DataFrame) -> DataFrame:
     name = F.col("file_name")
     expected = name.isin(*EXPECTED_FILES)
-    files = lines.groupBy("delivery_id", "file_name").agg(
-        F.count_if(F.col("line_no") > 1).alias("n_lines")
-    )
     missing = [F.when(~F.bool_or(name == wanted), wanted) for wanted in EXPECTED_FILES]
     return files.groupBy("delivery_id").agg(
         (F.count_if(expected) == len(EXPECTED_FILES)).alias("complete"),
