@@ -3,6 +3,7 @@
 from storecast.forecasters.base import Forecaster, Model, NotFittedError
 from storecast.forecasters.boosting import BoostedTrees
 from storecast.forecasters.experts import StoreExperts
+from storecast.forecasters.groups import ExpertGroup
 from storecast.forecasters.inputs import TrainingSet, UnusableTrainingData
 from storecast.forecasters.linear import Linear
 from storecast.forecasters.log_linear import LogLinear
@@ -10,18 +11,21 @@ from storecast.forecasters.naive import WeekdayMean, WeekMean
 from storecast.forecasters.network import Network
 from storecast.forecasters.persistence import ModelStore, load_model
 from storecast.forecasters.recursive import RecursiveLag
+from storecast.forecasters.resumable import NetworkFit
 from storecast.forecasters.spark_ml import SparkML
 from storecast.forecasters.svr import SupportVector
 
 __all__ = [
     "FORECASTERS",
     "BoostedTrees",
+    "ExpertGroup",
     "Forecaster",
     "Linear",
     "LogLinear",
     "Model",
     "ModelStore",
     "Network",
+    "NetworkFit",
     "NotFittedError",
     "RecursiveLag",
     "SparkML",

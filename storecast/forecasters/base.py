@@ -12,12 +12,15 @@ from functools import partial, reduce
 from random import Random
 from typing import ClassVar
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from storecast.forecasters.blocks import Block
 from storecast.forecasters.folds import Folds
 from storecast.forecasters.inputs import TrainingSet
 from storecast.forecasters.persistence import Persistent
+from storecast.forecasters.terms import Scales
 from storecast.functions.errors import Measure, rmspe, score
 from storecast.operators.cleaning import is_closed
 from storecast.session import concurrently
@@ -57,11 +60,25 @@ class Model(Persistent, ABC):
         return self.transform(rows).agg(score(measure)).first()[0]
 
 
+class StoreLearner(Persistent, ABC):
+    """A family's arithmetic on the rows of a single store, which a task holds as one block."""
+
+    @abstractmethod
+    def fit(self, block: Block, scales: Scales) -> np.ndarray:
+        """The weights for the sales and features of rows that come in a fixed random order."""
+
+    @abstractmethod
+    def predict(self, weights: np.ndarray, block: Block, scales: Scales) -> np.ndarray:
+        """Each row's sales if the store is open."""
+
+
 @dataclass(frozen=True)
 class Forecaster(ABC):
     """A family of models. The fields of a subclass are its settings."""
 
     family: ClassVar[str]
+    # Whether a store with training rows is predicted from its own rows alone.
+    keeps_stores_apart: ClassVar[bool] = False
 
     @abstractmethod
     def fit(self, training: TrainingSet) -> Model:
@@ -71,6 +88,10 @@ class Forecaster(ABC):
         """Always refuses: only the model that `fit` returns can predict."""
         raise NotFittedError(f"the {self.family} forecaster is not trained; call fit() first")
 
+    def store_learner(self) -> StoreLearner:
+        """How a task fits these settings on one store, for a group of experts."""
+        raise NotImplementedError(f"the {self.family} forecaster cannot be fitted store by store")
+
     @classmethod
     def search_grid(cls, random: Random) -> dict[str, list]:
         """The values that a search tries for each setting."""

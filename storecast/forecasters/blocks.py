@@ -115,6 +115,23 @@ class Blocks:
         return sum(np.frombuffer(row.total) for row in sorted(totals.collect()))
 
 
+@dataclass(frozen=True, eq=False)
+class HeldBlock:
+    """Rows in a random order that one task holds, with the passes of dealt `Blocks`."""
+
+    block: Block
+    n_portions: int = 1
+
+    def portion(self, number: int) -> "HeldBlock":
+        """One portion of the rows."""
+        return HeldBlock({name: it[number :: self.n_portions] for name, it in self.block.items()})
+
+    def total(self, summarize: Callable[[Block], np.ndarray]) -> np.ndarray:
+        """The flat summary of the rows in single precision."""
+        single = {name: values.astype(np.float32) for name, values in self.block.items()}
+        return summarize(single).astype(np.float64).ravel()
+
+
 def _pack(rows: pa.Table) -> pa.Table:
     numbers = rows.sort_by("draw")["numbers"].combine_chunks().flatten().to_numpy()
     block = numbers.reshape(len(rows), -1).T.tobytes()

@@ -5,6 +5,7 @@ store or a missing attribute gets the chain's typical value.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
@@ -24,7 +25,7 @@ from storecast.functions.encoding import (
     type_code,
 )
 from storecast.functions.missing import finite_or_null
-from storecast.operators.skew import attach
+from storecast.operators.skew import attach, fits_broadcast
 from storecast.sources.scratch import materialize
 from storecast.sources.tables import SCHEMAS, small_table
 
@@ -115,8 +116,30 @@ def _store_history(rows: DataFrame) -> DataFrame:
     )
 
 
+class FeatureSource(Persistent, ABC):
+    """Where a trained model gets its features, with their `scales` in `n_rows` training rows."""
+
+    n_rows: int
+    scales: Scales
+
+    @abstractmethod
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """The rows with `FEATURES`."""
+
+    def shuffles_rows(self) -> bool:
+        """Whether `attach` costs a shuffle."""
+        return False
+
+    def deal(
+        self, rows: DataFrame, n_rows: int, shard_rows: int = SHARD_ROWS, n_portions: int = 1
+    ) -> AbstractContextManager[Blocks]:
+        """The sales and features of about `n_rows` rows as cached blocks."""
+        n_shards = math.ceil(n_rows / shard_rows)
+        return Blocks.deal(self.attach(rows), ["sales", *FEATURES], n_shards, n_portions)
+
+
 @dataclass(frozen=True, eq=False)
-class StoreProfiles(Persistent):
+class StoreProfiles(FeatureSource):
     """One row per store with its attributes and sales means, and the chain's typical values."""
 
     table: DataFrame
@@ -154,6 +177,22 @@ class StoreProfiles(Persistent):
         blanks = {name: F.lit(None).cast(self.table.schema[name].dataType) for name in own}
         return replace(self, table=self.table.withColumns(blanks))
 
+    def isolated(self) -> "StoreProfiles":
+        """Profiles that give each store the sales means it would have as the only one."""
+        # Leaning on one's own effect is the same as scaling up one's excess and leaning on 0.
+        excess = f"""zip_with(pattern_excess, pattern_rows,
+            (excess, n) -> zeroifnull(try_divide(excess * (n + {PRIOR_ROWS}), n)))"""
+        table = self.table.withColumn("pattern_excess", F.expr(excess))
+        return replace(self, table=table, chain_effects=[0.0] * N_PATTERNS)
+
+    def store_sizes(self) -> DataFrame:
+        """Each `store` that has training rows, with its `n_rows`."""
+        n_rows = "aggregate(pattern_rows, 0L, (total, n) -> total + n) as n_rows"
+        return self.table.dropna(subset=["store", "mean_level"]).selectExpr("store", n_rows)
+
+    def shuffles_rows(self) -> bool:
+        return not fits_broadcast(self.table)
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add `FEATURES`, none of them null."""
         typical = {
@@ -177,12 +216,30 @@ class StoreProfiles(Persistent):
             .select(*rows.columns, *FEATURES)
         )
 
-    def deal(
-        self, rows: DataFrame, n_rows: int, shard_rows: int = SHARD_ROWS, n_portions: int = 1
-    ) -> AbstractContextManager[Blocks]:
-        """The sales and features of about `n_rows` rows as cached blocks."""
-        n_shards = math.ceil(n_rows / shard_rows)
-        return Blocks.deal(self.attach(rows), ["sales", *FEATURES], n_shards, n_portions)
+
+@dataclass(frozen=True, eq=False)
+class GivenFeatures(FeatureSource):
+    """Features that the rows bring along, because an earlier stage has added them."""
+
+    n_rows: int
+    scales: Scales
+
+    @classmethod
+    def measure(cls, rows: DataFrame) -> "GivenFeatures":
+        """Find the features' scales, in one pass that also checks them."""
+        if missing := [name for name in FEATURES if name not in rows.columns]:
+            raise UnusableTrainingData(f"no earlier stage has added {', '.join(missing)}")
+        values = {**{name: name for name in FEATURES}, "sales": "ln(sales)"}
+        measures = [_spread(f"coalesce({value}, double('nan'))") for value in values.values()]
+        n_rows, *found = rows.selectExpr("count(*)", *measures).first()
+        if not n_rows:
+            raise UnusableTrainingData("there are no training rows")
+        spreads = _checked(dict(zip(values, found)))
+        numbers = {name: spreads[name] for name in ("store_level", "log_distance")}
+        return cls(n_rows, Scales.around(spreads["day_number"][0], numbers))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        return rows
 
 
 def measure_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
@@ -223,18 +280,14 @@ class TrainingSet:
 
     def with_rows(self, rows: DataFrame) -> "TrainingSet":
         """Other rows under the same stores and settings."""
-        return TrainingSet(rows, self.stores, self.max_drift, self.own_sales)
+        return type(self)(rows, self.stores, self.max_drift, self.own_sales)
 
     @property
     def profiles(self) -> StoreProfiles:
         """What features are built from. Raises `UnusableTrainingData` if they cannot be."""
         with self._building:
             if self._profiles is None:
-                stores = self.stores
-                if stores is None:
-                    stores = small_table(self.spark, [], SCHEMAS["stores"])
-                learned = StoreProfiles.learn(self.rows, stores, self.max_drift)
-                self._profiles = learned if self.own_sales else learned.without_own_sales()
+                self._profiles = self._learn()
             return self._profiles
 
     @property
@@ -247,3 +300,17 @@ class TrainingSet:
     ) -> AbstractContextManager[Blocks]:
         """Sales and features as cached blocks, for a forecaster that makes many passes."""
         return self.profiles.deal(self.rows, self.profiles.n_rows, shard_rows, n_portions)
+
+    def _learn(self) -> FeatureSource:
+        stores = self.stores
+        if stores is None:
+            stores = small_table(self.spark, [], SCHEMAS["stores"])
+        learned = StoreProfiles.learn(self.rows, stores, self.max_drift)
+        return learned if self.own_sales else learned.without_own_sales()
+
+
+class PreparedSet(TrainingSet):
+    """Trading rows that already hold their features. So must the rows that its models predict."""
+
+    def _learn(self) -> FeatureSource:
+        return GivenFeatures.measure(self.rows)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storecast.forecasters.base import Forecaster, Model
+from storecast.forecasters.base import Forecaster, Model, StoreLearner
 from storecast.forecasters.blocks import Block, Blocks, slices
 from storecast.forecasters.inputs import TrainingSet, measure_columns, usual_sales
 from storecast.forecasters.least_squares import least_norm_solution
@@ -57,6 +57,17 @@ class LinearModel(Model):
         return intercept + usual_sales() * (usual_weight + self.scales.weighted_terms(weights))
 
 
+@dataclass(frozen=True)
+class StoreLinear(StoreLearner):
+    """The linear model of one store."""
+
+    def fit(self, block: Block, scales: Scales) -> np.ndarray:
+        return least_norm_solution(_moments(scales, block))
+
+    def predict(self, weights: np.ndarray, block: Block, scales: Scales) -> np.ndarray:
+        return np.maximum(weights @ _design(scales, block), 0)
+
+
 @dataclass(frozen=True)
 class Linear(Forecaster):
     """One linear model for all stores.
@@ -71,6 +82,11 @@ class Linear(Forecaster):
     def fit(self, training: TrainingSet) -> Model:
         return self.fit_all([self], training)[0]
 
+    def store_learner(self) -> StoreLearner:
+        if self.extra_columns:
+            raise ValueError("the model of a single store takes no extra columns")
+        return StoreLinear()
+
     @classmethod
     def fit_all(cls, candidates: Sequence["Linear"], training: TrainingSet) -> list[Model]:
         """One pass sums the moments of all candidates' columns, and each solves its own part."""

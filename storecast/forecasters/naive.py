@@ -57,6 +57,7 @@ class SeasonalMean(Forecaster):
     """
 
     period: ClassVar[str]
+    keeps_stores_apart = True
     fallback: bool = True
     iso_year: bool = False
 

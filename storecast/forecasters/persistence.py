@@ -4,7 +4,6 @@ import datetime
 import json
 import logging
 from dataclasses import dataclass, fields
-from typing import ClassVar
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -26,11 +25,13 @@ class Persistent:
     no stored code.
     """
 
-    classes: ClassVar[dict[str, type]] = {}
 
-    def __init_subclass__(cls) -> None:
-        super().__init_subclass__()
-        Persistent.classes[cls.__name__] = cls
+def _subclasses(base: type) -> dict[str, type]:
+    """All subclasses by name. A registry on the class would travel to tasks with each instance."""
+    found = {base.__name__: base}
+    for subclass in base.__subclasses__():
+        found |= _subclasses(subclass)
+    return found
 
 
 @dataclass(frozen=True)
@@ -45,11 +46,10 @@ class ModelStore:
         return f"{self.folder}/{name}"
 
     def save(self, model: Persistent) -> str:
-        """Save all fitted state and return the name. The state file comes last, as the seal."""
+        """Save all fitted state and return the name."""
         now = datetime.datetime.now(datetime.timezone.utc)
         name = f"{model.family}-{now:%Y%m%dT%H%M%S%fZ}"
-        state = _to_state(model, self.path(name))
-        create_text(self.spark, f"{self.path(name)}/{STATE_FILE}", json.dumps(state))
+        save_model(self.spark, model, self.path(name))
         log.info("saved the model %s", self.path(name))
         return name
 
@@ -70,6 +70,11 @@ def is_saved_model(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{STATE_FILE}")
 
 
+def save_model(spark: SparkSession, model, path: str) -> None:
+    """Save a model, or any value that its fields may hold. The state file comes last, as a seal."""
+    create_text(spark, f"{path}/{STATE_FILE}", json.dumps(_to_state(model, path)))
+
+
 def load_model(spark: SparkSession, path: str):
     """The model saved at `path`."""
     return _from_state(json.loads(read_text(spark, f"{path}/{STATE_FILE}")), spark, path)
@@ -98,7 +103,7 @@ def _to_state(value, path: str):
 def _from_state(state, spark: SparkSession, path: str):
     match state:
         case {"@class": name, "fields": members}:
-            return Persistent.classes[name](**_from_state(members, spark, path))
+            return _subclasses(Persistent)[name](**_from_state(members, spark, path))
         case {"@table": schema}:
             return spark.read.schema(StructType.fromJson(schema)).parquet(path)
         case {"@spark_ml": _}:

@@ -151,6 +151,13 @@ def train_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return predicted.select("row_id", "store", "batch_no", "sales", "model", "side", "prediction")
 
 
+def winning_expert_group(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Fit the winner of the leaderboard in `out_dir` once per store, and enter the group on it."""
+    predicted = _selection(spark, data_dir, out_dir).add_expert_group()
+    described = ("row_id", "store", "batch_no", "sales", "model", "side", "own_model")
+    return predicted.select(*described, "prediction", "group_score")
+
+
 def best_model_forecast(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Answer every request with the saved winner in `out_dir`, and write the submission there.
 
