@@ -7,12 +7,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storecast.forecasters import FORECASTERS
+from storecast.forecasters import FORECASTERS, Network, load_model
 from storecast.jobs.deliveries import LoadedDelivery, forecast_deliveries
 from storecast.jobs.ingest import DeliveryLoad, extract_folder, ingest_folder
 from storecast.jobs.reports import report_saved_model
+from storecast.jobs.training import continue_network_fit, start_network_fit
 from storecast.operators.cleaning import trading_rows
-from storecast.plans import all_queries, features, forecasts, reports, selection, series
+from storecast.plans import all_queries, chains, features, forecasts, reports, selection, series
 from storecast.session import build_session
 from storecast.sources.deliveries import delivery_at
 from storecast.sources.stored import StoredTable
@@ -70,6 +71,8 @@ def predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer all requests and write the submission, by default training on the whole history."""
     if args.best:
         return selection.best_model_forecast(spark, args.data, args.out)
+    if args.chain:
+        return chains.saved_chain_forecast(spark, args.data, args.out)
     if args.model is None:
         return forecasts.forecast_future(spark, args.data, args.out)
     return forecasts.forecast_future_trained(spark, args.data, args.out, FORECASTERS[args.model]())
@@ -97,6 +100,27 @@ def score_best(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return StoredTable(spark, f"{args.out}/best_model_scores").replace(scores)
 
 
+def add_experts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fit the selection's winner once per store, and enter the group on the leaderboard."""
+    return selection.winning_expert_group(spark, args.data, args.out)
+
+
+def tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Choose a chain of stages by cross-validation, save it, and write its submission."""
+    return chains.tuned_chain_forecast(spark, args.data, args.out)
+
+
+def train_network(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train a network until validation stalls, with a checkpoint after every epoch."""
+    history = read_table(spark, args.data, "store_days")
+    if args.resume:
+        return continue_network_fit(history, args.out, args.epochs).losses().dropna()
+    stores = read_table(spark, args.data, "stores")
+    model = load_model(spark, args.saved) if args.saved else None
+    fit = start_network_fit(Network(), history, stores, args.out, args.epochs, model)
+    return fit.losses().dropna()
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run any ready-made query, streams included, and store its result under its name."""
     run = all_queries()[args.name]
@@ -130,6 +154,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     source = add("predict", predict).add_mutually_exclusive_group()
     source.add_argument("--best", action="store_true", help="use the winner that trainbest saved")
+    source.add_argument("--chain", action="store_true", help="use the chain that tune saved")
     source.add_argument(
         "--model", choices=FORECASTERS, help="train and save this instead of the weekday baseline"
     )
@@ -141,6 +166,13 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add("trainbest", train_best)
     add("scorebest", score_best)
+    add("experts", add_experts)
+    add("tune", tune)
+    network = add("trainnet", train_network)
+    network.add_argument("--epochs", type=int, help="pause after so many epochs")
+    origin = network.add_mutually_exclusive_group()
+    origin.add_argument("--resume", action="store_true", help="continue the output folder's fit")
+    origin.add_argument("--saved", metavar="path", help="start from this saved network's weights")
     add("query", query).add_argument(
         "name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s"
     )

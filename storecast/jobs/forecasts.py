@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ def forecast_unseen_stores(
     return model.transform(test).select("row_id", "store", "sale_date", "sales", "prediction")
 
 
-def write_submission(model: Model, requests: DataFrame, out_dir: str) -> DataFrame:
+def write_submission(model: Model | Transformer, requests: DataFrame, out_dir: str) -> DataFrame:
     """Answer every request, and replace the CSV submission under `out_dir` with the answers."""
     forecasts = materialize(model.transform(requests))
     spark, path = requests.sparkSession, f"{out_dir}/submission"
