@@ -5,14 +5,16 @@ that spell the same bytes; `diagonals` finds them. The two tokens that end a gro
 the corpus-wide counts of links tell which token of A best stands for each token of B.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from storecast.llm.diagonals import shared_ends
 from storecast.llm.tables import BYTE_TOKENIZER, PIECE_TOKENIZER, read_tokenizer, tokenizer_path
@@ -21,6 +23,7 @@ from storecast.llm.tokenizer_pair import TokenizerPair
 
 ALIGNMENT = "a_ids array<int>, b_ids array<int>, a_cuts array<int>, b_cuts array<int>"
 ID_BITS = 32
+PACKED_SLICE_BYTES = 2 << 20
 
 
 def align_texts(pair: TokenizerPair, texts: pa.Array) -> pa.StructArray:
@@ -61,6 +64,23 @@ def links_of(alignments: pa.StructArray) -> pa.ListArray:
     return lists_of(offsets_of(alignments.field("a_cuts").value_lengths()), links)
 
 
+def pack_links(links: pa.ListArray) -> pa.Array:
+    """Each text's links, sorted and compressed, which takes about two bytes for each."""
+    compressor, values = ZstdCompressor(level=1), links.values.to_numpy()
+    runs = (np.sort(values[start:end]) for start, end in pairwise(links.offsets.to_numpy()))
+    return pa.array(map(compressor.compress, runs), pa.binary())
+
+
+def unpack_links(batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+    """The lists that `pack_links` packed, a bounded number at a time. Null holds none."""
+    decompressor = ZstdDecompressor()
+    for batch in batches:
+        for rows in slices(batch, pc.binary_length(batch).fill_null(0), PACKED_SLICE_BYTES):
+            runs = [decompressor.decompress(it) if it else b"" for it in rows.to_pylist()]
+            values = np.frombuffer(b"".join(runs), np.int64)
+            yield lists_of(offsets_of([len(run) // values.itemsize for run in runs]), values)
+
+
 @dataclass(frozen=True)
 class TokenAligner:
     """Aligns a byte-level `tokenizers` file, A, with a SentencePiece BPE model, B.
@@ -99,11 +119,17 @@ class LinkCounts:
 
     @classmethod
     def count(cls, linked: DataFrame) -> "LinkCounts":
-        """Count the `links` of all rows, as made by `links_of`. Each task sums before it shuffles.
+        """Count all rows' `links`, as made by `pack_links`. Each task sums before it shuffles.
 
         A repeated row counts each time. All of a B id's highest counts are best, if they tie.
         """
-        counts = linked.select(F.explode("links").alias("link")).groupBy("link").count().toArrow()
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for links in unpack_links(batch["links"] for batch in batches):
+                yield pa.record_batch(links.values.value_counts().flatten(), ["link", "n"])
+
+        tallies = linked.select("links").mapInArrow(tally, "link bigint, n bigint")
+        counts = tallies.groupBy("link").agg(F.sum("n").alias("count")).toArrow()
         a_ids, b_ids = np.divmod(counts["link"].to_numpy(), 1 << ID_BITS)
         highest = np.zeros(b_ids.max(initial=0) + 1, np.int64)
         np.maximum.at(highest, b_ids, counts["count"].to_numpy())
@@ -113,21 +139,18 @@ class LinkCounts:
     def score(self, linked: DataFrame) -> DataFrame:
         """Add `n_best`, how many of a row's `links` are best, and `count_sum`, over their counts.
 
-        A link that was never counted adds nothing, and a null or empty list gives zeros.
+        A link that was never counted adds nothing, and a row with null or no links gives zeros.
         """
         shared = linked.sparkSession.sparkContext.broadcast(self.table.combine_chunks())
 
         def add_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = shared.value
-            for batch in batches:
-                for links in slices(batch, 8 * batch.value_lengths().to_numpy()):
-                    found = pc.index_in(links.flatten(), known["link"])
-                    bounds, totals = offsets_of(links.value_lengths()), []
-                    for name in ("is_best", "count"):
-                        values = known[name].cast(pa.int64()).take(found).fill_null(0)
-                        totals.append(np.diff(offsets_of(values)[bounds]))
-                    yield pa.StructArray.from_arrays(totals, ["n_best", "count_sum"])
-
-        links = F.coalesce("links", F.array())
-        totals = F.arrow_udf(add_up, "n_best bigint, count_sum bigint")(links)
+            for links in unpack_links(batches):
+                found, totals = pc.index_in(links.values, known["link"]), []
+                for name in ("is_best", "count"):
+                    values = known[name].cast(pa.int64()).take(found).fill_null(0)
+                    totals.append(np.diff(offsets_of(values)[links.offsets]))
+                yield pa.StructArray.from_arrays(totals, ["n_best", "count_sum"])
+
+        totals = F.arrow_udf(add_up, "n_best bigint, count_sum bigint")("links")
         return linked.withColumns({name: totals[name] for name in ("n_best", "count_sum")})

@@ -9,10 +9,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storecast.llm.alignment import group_ends, links_of
+from storecast.llm.alignment import group_ends, links_of, pack_links
 from storecast.llm.tasks import lists_of, offsets_of, slices
 
-SUMMARY = {"n_a": "bigint", "n_b": "bigint", "groups_sha256": "string", "links": "array<bigint>"}
+SUMMARY = {
+    **dict.fromkeys(("n_a", "n_b", "n_groups", "n_links"), "bigint"),
+    "groups_sha256": "string",
+    "links": "binary",
+}
 SLICE_TOKENS = 1 << 17
 
 
@@ -34,8 +38,9 @@ def summarize_alignments(aligned: DataFrame) -> DataFrame:
                     numerals = pa.array(b"%d," % it for it in range(1 << highest.bit_length()))
                 spelled = _spelled_groups(alignments, numerals).to_pylist()
                 digests = [sha256(text[:-1]).hexdigest() if text else "" for text in spelled]
-                sizes = [ids.value_lengths().cast(pa.int64()) for ids in sides]
-                columns = [*sizes, pa.array(digests), links_of(alignments)]
+                counted = [*sides, alignments.field("a_cuts"), links := links_of(alignments)]
+                sizes = [lists.value_lengths().cast(pa.int64()) for lists in counted]
+                columns = [*sizes, pa.array(digests), pack_links(links)]
                 yield pa.StructArray.from_arrays(columns, list(SUMMARY))
 
     fields = ", ".join(f"{name} {kind}" for name, kind in SUMMARY.items())

@@ -88,6 +88,23 @@ SELECT doc_id, len(words) AS n_words,
 FROM split LEFT JOIN repeats USING (doc_id)
 """
 
+# A turn's frame is 24 characters long, and each escaped `<|` gains one.
+CONVERSATION_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS spelled,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS learned,
+           sum(24 + length(role) + length(text) + len(regexp_extract_all(text, '<\\*\|'))) AS chars
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(spelled) AS turns_sha256, length(learned) AS loss_chars,
+       sha256(learned) AS loss_sha256, chars::BIGINT AS formatted_chars
+FROM joined
+"""
+
 BENCHMARK_SEARCH_SQL = r"""
 WITH texts AS (
     SELECT true AS is_doc, doc_id AS id, text FROM documents
@@ -230,11 +247,8 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers' tokens group in each document, and how usual its links are overall."""
     aligned = TokenAligner().align(read_texts(spark, data_dir)).select("doc_id", "alignment")
     linked = materialize(summarize_alignments(aligned))
-    # No token is empty, so each group ends in exactly one link.
-    n_links = F.size("links").cast("bigint")
-    sizes = ("n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"))
-    scored = LinkCounts.count(linked).score(linked)
-    return scored.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return LinkCounts.count(linked).score(linked).select("doc_id", *counts, "groups_sha256")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
