@@ -22,8 +22,9 @@ from storecast.llm.words import PUNCTUATION, blanking, folded
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 PASSAGE_CHARS = 128
-# Texts are parsed in stretches of this many bytes, all side by side. Each starts a new phrase.
+# Texts are parsed in stretches of this many bytes, all side by side. Neither size affects a count.
 STRETCH_BYTES = 256
+RUN_UP_BYTES = 64
 PADDING = b"\0"
 LETTERS_ONLY = blanking(PUNCTUATION + string.digits.encode() + bytes(range(32)))
 
@@ -81,16 +82,40 @@ class PhraseCounter:
         table[0, 1:] += 1
         self.table = np.where(table == 0, table[0], table).ravel()
 
-    def count(self, stretches: bytes) -> np.ndarray:
-        """The phrases in each stretch. `stretches` holds all their first bytes, then the second."""
+    def count(self, stretches: bytes, firsts: np.ndarray) -> np.ndarray:
+        """The phrases of the texts that start at the stretches `firsts`.
+
+        `stretches` holds all their first bytes, then the second. Greedy parses from different
+        places soon fall in step, so a short run-up almost always finds the state in which a stretch
+        begins. One whose predecessor ends in another state is parsed again from that.
+        """
         steps = np.frombuffer(stretches.translate(self.columns), np.uint8)
         steps = steps.reshape(STRETCH_BYTES, -1)
-        entries = np.zeros(steps.shape[1], np.int32)
-        phrases = np.zeros_like(entries)
+        continues = np.ones(steps.shape[1], bool)
+        continues[firsts] = False
+        run_ups, _ = self._walk(steps[-RUN_UP_BYTES:], np.zeros(len(continues), np.int32))
+        begins = np.roll(run_ups, 1) * continues
+        ends, phrases = self._walk(steps, begins)
+
+        table = memoryview(self.table)
+        for at in np.flatnonzero(continues & (begins != np.roll(ends, 1))):
+            while at < len(begins) and continues[at] and begins[at] != ends[at - 1]:
+                state, n_phrases = int(ends[at - 1]), 0
+                for column in steps[:, at].tobytes():
+                    entry = table[state + column]
+                    state, n_phrases = entry >> 1, n_phrases + (entry & 1)
+                begins[at], ends[at], phrases[at] = ends[at - 1], state, n_phrases
+                at += 1
+        return np.add.reduceat(phrases, firsts)
+
+    def _walk(self, steps: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each column of steps leads from its state, and how many phrases it starts."""
+        phrases = np.zeros_like(states)
         for column in steps:
-            entries = self.table.take((entries >> 1) + column)
+            entries = self.table.take(states + column)
+            states = entries >> 1
             phrases += entries & 1
-        return phrases
+        return states, phrases
 
 
 class CrossParser:
@@ -106,8 +131,7 @@ class CrossParser:
         padded = [text + PADDING * (-len(text) % STRETCH_BYTES) for text in texts]
         stretches = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, STRETCH_BYTES).T.tobytes()
         firsts = offsets_of([len(text) // STRETCH_BYTES for text in padded])[:-1]
-        counts = [np.add.reduceat(counter.count(stretches), firsts) for counter in self.counters]
-        return np.column_stack(counts)
+        return np.column_stack([counter.count(stretches, firsts) for counter in self.counters])
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """The language and score of each text."""

@@ -41,14 +41,19 @@ def identifier(labelled):
 
 def count_phrases(text: bytes, sample: bytes) -> int:
     count = 0
-    for first in range(0, len(text), STRETCH_BYTES):
-        rest = text[first : first + STRETCH_BYTES]
-        while rest:
-            matched = max(n for n in range(len(rest) + 1) if rest[:n] in sample)
-            rest, count = rest[max(matched, 1) :], count + 1
+    while text:
+        matched = max(n for n in range(min(len(text), len(sample)) + 1) if text[:n] in sample)
+        text, count = text[max(matched, 1) :], count + 1
     return count
 
 
+@pytest.mark.parametrize("sample", ["a" * 7, "a" * 700, prose(1, 300)], ids=len)
+def test_phrases_run_on_across_stretches(sample):
+    texts = [it.encode() for it in ("a" * 3000, prose(1, 400), "a" * STRETCH_BYTES, prose(2, 300))]
+    phrases = CrossParser({"xx": sample.encode()}).phrases(texts)
+    assert phrases[:, 0].tolist() == [count_phrases(text, sample.encode()) for text in texts]
+
+
 @settings(deadline=None)
 @given(st.text("ab é", min_size=1), st.lists(st.text("abc é", min_size=1), min_size=1))
 def test_phrases_are_the_longest_matches(sample, texts):
