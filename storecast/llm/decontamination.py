@@ -8,27 +8,28 @@ marked in both, again and again. Tiles may lie in any order, so a reordered item
 Words are compared in lower case and without punctuation.
 """
 
-import math
+import logging
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from storecast.llm.lookups import Lookup, unused_name
-from storecast.llm.tasks import offsets_of, per_worker, slices, whole_text
+from storecast.functions.names import unused_name
+from storecast.llm.tasks import lists_of, offsets_of, per_worker, text_function, whole_text
 from storecast.llm.words import WITHOUT_PUNCTUATION, RunHashes, folded, hashed
+from storecast.operators.skew import attach
+from storecast.sources.scratch import materialize
 
-MATCHES = """
-    doc_id bigint, text_hash bigint, item_id bigint, coverage double,
-    tiles array<struct<item_start: int, doc_start: int, length: int>>"""
+log = logging.getLogger(__name__)
+
+TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
+LEAKS = f"array<struct<item_id: bigint, coverage: double, tiles: {TILES}>>"
 
 
 def word_sequences(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -125,89 +126,121 @@ class Decontaminator:
     """Holds documents against a `benchmark` of `item_id` and `text`.
 
     A document leaks an item if tiles of `min_match` or more words cover `min_coverage` of the
-    item's words. The benchmark is broadcast in blocks of about `block_bytes`, and the documents are
-    scanned once per block and never shuffled for it.
+    item's words. A benchmark of up to `broadcast_bytes` is sent to the tasks, which judge the
+    documents as they read them. A larger one is joined by seeds in Spark, for which the documents
+    are read twice, however large it is.
 
-    Null and empty texts, and items shorter than `min_match` words, match nothing. Repeated
-    benchmark rows count once. Each document row is judged by its own whole text, also if its id is
-    null or repeated. An empty benchmark leaves every document clean.
+    Null and empty texts match nothing. Nor do items shorter than `min_match` words, which are
+    counted in a warning. Repeated benchmark rows count once. Each document row is judged by its own
+    whole text, also if its id is null or repeated. An empty benchmark leaves every document clean.
     """
 
     benchmark: DataFrame
     min_match: int = 4
     min_coverage: float = 0.5
-    block_bytes: int = 16 << 20
+    broadcast_bytes: int = 16 << 20
 
     def matches(self, docs: DataFrame) -> DataFrame:
-        """One row per document and item that it leaks, with columns `MATCHES`, in word places."""
-        texts = docs.select("doc_id", _text_hash(), whole_text().alias("text"))
-        items = self.benchmark.select("item_id", whole_text().alias("text")).distinct()
-        n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-        n_blocks = math.ceil(n_bytes / self.block_bytes)
-        block_no = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-        blocks = (items.where(block_no == it).toArrow() for it in range(n_blocks))
-        found = [self._block_matches(texts, block) for block in blocks if len(block)]
-        return reduce(DataFrame.union, found or [docs.sparkSession.createDataFrame([], MATCHES)])
+        """A row per document and item that it leaks: `doc_id` and the fields of `LEAKS`."""
+        leaking = self._with_leaks(docs.select("doc_id", "text"), "leaks")
+        # For a plain `inline`, Spark would add a filter that searches each text once more.
+        return leaking.select("doc_id", F.inline_outer("leaks")).dropna(subset="coverage")
 
     def flag(self, docs: DataFrame) -> DataFrame:
         """Add `contaminated`, `n_items` leaked, and the best covered `item_id` and its `coverage`.
 
         The lowest id wins a tie. A clean document has no item and a coverage of 0.
         """
-        key, leak = unused_name(docs, "key"), unused_name(docs, "leak")
-        worst = F.min(F.struct((-F.col("coverage")).alias("uncovered"), "item_id"))
-        summary = F.struct(
-            F.count("*").alias("n_items"),
-            worst["item_id"].alias("item_id"),
-            F.max("coverage").alias("coverage"),
-        )
-        matches = self.matches(docs).drop("tiles").distinct()
-        leaks = matches.groupBy(F.struct("doc_id", "text_hash").alias(key)).agg(summary.alias(leak))
-        joined = Lookup(leaks, key).onto(docs.withColumn(key, _row_key()), "left")
-        found = F.col(leak)
+        leaks = unused_name("leaks", docs)
+        ranked = f"transform({leaks}, it -> named_struct('rank', -it.coverage, 'leak', it))"
+        worst = F.array_min(F.expr(ranked))["leak"]
         verdict = {
-            "contaminated": found.isNotNull(),
-            "n_items": F.coalesce(found["n_items"], F.lit(0)),
-            "item_id": found["item_id"],
-            "coverage": F.coalesce(found["coverage"], F.lit(0.0)),
+            "contaminated": F.size(leaks) > 0,
+            "n_items": F.size(leaks).cast("bigint"),
+            "item_id": worst["item_id"],
+            "coverage": F.coalesce(worst["coverage"], F.lit(0.0)),
         }
-        return joined.withColumns(verdict).drop(key, leak)
+        return self._with_leaks(docs, leaks).withColumns(verdict).drop(leaks)
 
     def keep_clean(self, docs: DataFrame) -> DataFrame:
         """The rows, unchanged, that leak no item."""
-        key = unused_name(docs, "key")
-        leaks = self.matches(docs).select(F.struct("doc_id", "text_hash").alias(key)).distinct()
-        return Lookup(leaks, key).onto(docs.withColumn(key, _row_key()), "left_anti").drop(key)
-
-    def _block_matches(self, texts: DataFrame, block: pa.Table) -> DataFrame:
-        spark, min_coverage = texts.sparkSession, self.min_coverage
-        index = per_worker(spark, SeedIndex, block["text"].combine_chunks(), self.min_match)
-        item_ids = spark.sparkContext.broadcast(block["item_id"].to_pylist())
-        schema = to_arrow_schema(StructType.fromDDL(MATCHES))
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows in slices(batch, pc.binary_length(batch["text"])):
-                    found = [
-                        {
-                            "doc_id": rows["doc_id"][at].as_py(),
-                            "text_hash": rows["text_hash"][at].as_py(),
-                            "item_id": item_ids.value[item_no],
-                            "coverage": coverage,
-                            "tiles": tiles,
-                        }
-                        for at, words in enumerate(word_sequences(rows["text"]))
-                        for item_no, coverage, tiles in index().matches(words, min_coverage)
-                    ]
-                    yield pa.RecordBatch.from_pylist(found, schema)
-
-        return texts.mapInArrow(search, MATCHES)
-
-
-def _text_hash() -> Column:
-    return F.xxhash64("text").alias("text_hash")
-
-
-def _row_key() -> Column:
-    """Tells rows apart even if their ids are null or repeated."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _text_hash())
+        leaks = unused_name("leaks", docs)
+        return self._with_leaks(docs, leaks).where(F.size(leaks) == 0).drop(leaks)
+
+    def _with_leaks(self, docs: DataFrame, name: str) -> DataFrame:
+        """Add each row's `LEAKS` under a name."""
+        items = self.benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
+        items = materialize(items.distinct().withColumn("seeds", _seeds(self.min_match)))
+        size, is_short = F.sum(F.octet_length("text") + 8), F.size("seeds") == 0
+        n_bytes, n_short = items.agg(size, F.count_if(is_short)).first()
+        if n_short:
+            log.warning("%d benchmark items have under %d words to match", n_short, self.min_match)
+        if not n_bytes:
+            return docs.withColumn(name, F.array().cast(LEAKS))
+        if n_bytes <= self.broadcast_bytes:
+            return docs.withColumn(name, self._leaks_by_broadcast(items))
+
+        key = unused_name("text_key", docs)
+        leaks = materialize(self._leaks_by_join(docs, items).toDF(key, name))
+        joined = attach(docs.withColumn(key, _text_key()), leaks, [key]).drop(key)
+        return joined.withColumn(name, F.coalesce(name, F.array()))
+
+    def _leaks_by_broadcast(self, items: DataFrame) -> Column:
+        spark, min_coverage = items.sparkSession, self.min_coverage
+        table, kind = items.drop("seeds").toArrow(), to_arrow_type(DataType.fromDDL(LEAKS))
+        index = per_worker(spark, SeedIndex, table["text"].combine_chunks(), self.min_match)
+        item_ids = spark.sparkContext.broadcast(table["item_id"].to_pylist())
+
+        def search(texts: pa.Array) -> pa.Array:
+            found = (index().matches(words, min_coverage) for words in word_sequences(texts))
+            named = [[(item_ids.value[no], *leak) for no, *leak in leaks] for leaks in found]
+            return pa.array(named, kind)
+
+        return text_function(search, LEAKS)
+
+    def _leaks_by_join(self, docs: DataFrame, items: DataFrame) -> DataFrame:
+        """The key and the `LEAKS` of each distinct text that has any. Common seeds are salted."""
+        min_match, kind = self.min_match, to_arrow_type(DataType.fromDDL(TILES))
+
+        def tile(item_texts: pa.Array, doc_texts: pa.Array) -> pa.Array:
+            pairs = zip(word_sequences(item_texts), word_sequences(doc_texts))
+            return pa.array([greedy_tiles(*map(RunHashes, it), min_match) for it in pairs], kind)
+
+        texts = docs.select(whole_text().alias("text")).distinct()
+        texts = materialize(texts.withColumns({"key": _text_key(), "seeds": _seeds(min_match)}))
+        items = items.select(
+            F.struct("item_id", _text_key().alias("key")).alias("item"),
+            F.col("text").alias("item_text"),
+            (F.size("seeds") + min_match - 1).alias("n_words"),
+            "seeds",
+        )
+        offered = texts.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
+        wanted = materialize(items.select("item", "n_words", F.explode("seeds").alias("seed")))
+        hits = attach(offered, wanted, ["seed"], "inner")
+        shared = hits.groupBy("key", "item", "n_words").count()
+        # A shared seed covers at most its own words of the item.
+        in_reach = min_match * F.col("count") / F.col("n_words") >= self.min_coverage
+        pairs = materialize(shared.where(in_reach).select("key", "item"))
+
+        with_item = attach(pairs, items.drop("seeds"), ["item"], "inner")
+        with_both = attach(with_item, texts.drop("seeds"), ["key"], "inner")
+        tiles = F.arrow_udf(tile, TILES)("item_text", "text").alias("tiles")
+        tiled = materialize(with_both.select("key", "item.item_id", "n_words", tiles))
+        covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
+        leaking = tiled.withColumn("coverage", covered / F.col("n_words"))
+        leaks = F.collect_list(F.struct("item_id", "coverage", "tiles"))
+        return leaking.where(F.col("coverage") >= self.min_coverage).groupBy("key").agg(leaks)
+
+
+def _seeds(min_match: int) -> Column:
+    """The fingerprints of all runs of so many words in the `text`."""
+
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        seeds = [RunHashes(words).every(min_match) for words in word_sequences(texts)]
+        return lists_of(offsets_of(list(map(len, seeds))), np.concatenate(seeds).view(np.int64))
+
+    return text_function(fingerprints, "array<bigint>")
+
+
+def _text_key() -> Column:
+    return F.unhex(F.md5(whole_text()))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from storecast.llm.ranking import merge_top, require_positive, top_places
 from storecast.llm.tasks import offsets_of
+from storecast.operators.skew import shuffle_partitions
 from storecast.sources.scratch import materialize
 
 HITS = "query_id bigint, vec_id bigint, score bigint"
@@ -107,7 +108,7 @@ class ExactSearch:
             return copies.repartition(n_tasks, *BLOCK_KEY).groupBy(*BLOCK_KEY)
 
         # A fixed count, since Spark would merge tasks by their bytes, which understate their work.
-        n_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = shuffle_partitions(queries)
         pairs = paired(asking, "candidate_block", n_blocks).cogroup(
             paired(offered, "query_block", n_query_blocks)
         )

@@ -6,6 +6,7 @@ import duckdb
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from storecast.functions.names import named
 from storecast.llm.lookups import BROADCAST_ROWS_SETTING
 from storecast.llm.tables import read_tokenizer
 from storecast.sources.tables import small_table
@@ -31,8 +32,9 @@ ODD_TEXTS = [
     "aaaaaaa " + "a" * 301 + " " + "!" * 77 + " " * 40,
 ]
 
-# Names that the operators use for their working columns.
-CLASHING = "words lines windows tokens computed key leak row n root component trusted size set"
+# Names that the operators use for their working columns, and one that needs quoting.
+CLASHING = """words lines windows tokens computed key text_key leak row n root component trusted
+    size set salt weight source.url"""
 
 
 def documents(spark, texts):
@@ -46,7 +48,8 @@ def with_clashing_columns(rows, *more):
 
 
 def keeps_clashing_columns(rows) -> bool:
-    return {value for row in rows.select(*CLASHING.split()).collect() for value in row} == {"mine"}
+    kept = rows.select(*map(named, CLASHING.split())).collect()
+    return {value for row in kept for value in row} == {"mine"}
 
 
 def prose(seed, n_words: int, syllables: str = "ba ke li mo nu ra se ti vo zu") -> str:

@@ -2,7 +2,9 @@
 
 import re
 from itertools import product
+from random import Random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -15,6 +17,7 @@ from tests.support import values
 
 WORDS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=25)
 ITEM = prose("item", 40).split()
+BOTH_WAYS = pytest.mark.parametrize("broadcast_bytes", [10**6, 0], ids=["broadcast", "joined"])
 
 
 def benchmark(spark, texts):
@@ -43,7 +46,8 @@ def test_tiles_are_the_longest_unmarked_matches(item, doc, min_match):
     assert found == plain_tiles(item, doc, min_match)
 
 
-def test_reordered_and_restyled_items_are_caught_but_scraps_are_not(spark):
+@BOTH_WAYS
+def test_reordered_and_restyled_items_are_caught_but_scraps_are_not(spark, broadcast_bytes):
     parts = [" ".join(ITEM[first : first + 5]) for first in range(0, 40, 5)]
     texts = [
         f"{prose(1, 100_000)} {' '.join(ITEM)}",
@@ -54,7 +58,8 @@ def test_reordered_and_restyled_items_are_caught_but_scraps_are_not(spark):
         " filler ".join([parts[0]] * 50),
         " ".join(reversed(ITEM)),
     ]
-    matches = Decontaminator(benchmark(spark, [" ".join(ITEM)])).matches(documents(spark, texts))
+    items, docs = benchmark(spark, [" ".join(ITEM)]), documents(spark, texts)
+    matches = Decontaminator(items, broadcast_bytes=broadcast_bytes).matches(docs)
     found = [(row["doc_id"], row["coverage"], len(row["tiles"])) for row in by_id(matches)]
     assert found == [(0, 1.0, 1), (1, 1.0, 8), (2, 1.0, 1), (3, 0.5, 1)]
     assert by_id(matches)[0]["tiles"] == [{"item_start": 0, "doc_start": 100_000, "length": 40}]
@@ -66,10 +71,33 @@ def test_a_word_of_the_document_covers_only_one_word_of_the_item(spark):
     assert values(flagged, "doc_id", "contaminated") == [(0, False), (1, True)]
 
 
-def test_odd_rows_against_a_benchmark_in_blocks(spark, as_if_huge_corpus):
+@BOTH_WAYS
+def test_matches_equal_tiling_every_pair(spark, broadcast_bytes):
+    random = Random(1)
+    items = [random.choices("abc", k=12) for _ in range(6)]
+    texts = [random.choices("abc", k=25) for _ in range(30)]
+    expected = []
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        coverage = sum(length for *_, length in plain_tiles(item, text, 4)) / len(item)
+        expected += [(doc_id, item_id, coverage)] * (coverage >= 0.5)
+    finder = Decontaminator(benchmark(spark, map(" ".join, items)), broadcast_bytes=broadcast_bytes)
+    matches = finder.matches(documents(spark, map(" ".join, texts)))
+    assert values(matches, "doc_id", "item_id", "coverage") == expected and 10 < len(expected) < 170
+
+
+def test_many_equal_and_null_rows_against_a_joined_benchmark(spark, as_if_huge_corpus):
+    leak = " ".join(ITEM)
+    docs = with_clashing_columns(documents(spark, [(1, leak), (None, None)] * 600), "leaks")
+    flagged = Decontaminator(benchmark(spark, [leak]), broadcast_bytes=0).flag(docs)
+    assert values(flagged, "doc_id", "contaminated") == [(None, False)] * 600 + [(1, True)] * 600
+    assert keeps_clashing_columns(flagged)
+
+
+@BOTH_WAYS
+def test_odd_rows(spark, as_if_huge_corpus, broadcast_bytes, caplog):
     leak, other = " ".join(ITEM), prose("other", 30)
     items = [(7, leak), (7, leak), (3, leak), (None, other), (8, None), (9, ""), (10, "too short")]
-    decontaminator = Decontaminator(benchmark(spark, items), block_bytes=250)
+    decontaminator = Decontaminator(benchmark(spark, items), broadcast_bytes=broadcast_bytes)
     texts = [None, "", "too short", (3, leak), (3, leak), (3, "clean"), (None, other), (None, "ok")]
     docs = with_clashing_columns(documents(spark, texts), "item_id", "coverage", "text_hash")
 
@@ -79,7 +107,7 @@ def test_odd_rows_against_a_benchmark_in_blocks(spark, as_if_huge_corpus):
     assert leaks == [(None, 1, None, 1.0), (3, 2, 3, 1.0), (3, 2, 3, 1.0)]
     clean = decontaminator.keep_clean(docs)
     assert values(clean, "text") == [None, "", "clean", "ok", "too short"]
-    assert clean.columns == docs.columns
+    assert clean.columns == docs.columns and "3 benchmark items have under 4 words" in caplog.text
 
 
 def test_empty_tables(spark):
