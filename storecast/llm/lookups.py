@@ -29,11 +29,3 @@ class Lookup:
         if self.size <= int(limit):
             return rows.join(F.broadcast(self.rows), self.key, how)
         return attach(rows, self.rows, [self.key], how)
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with no column of `rows`."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name

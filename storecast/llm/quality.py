@@ -12,8 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storecast.llm.lookups import Lookup, unused_name
+from storecast.functions.names import unused_name
+from storecast.llm.lookups import Lookup
 from storecast.llm.tasks import whole_text
+from storecast.sources.scratch import materialize
 
 # In Java, white space is only the space and the characters from tab to carriage return.
 WORD = r"\S+"
@@ -23,6 +25,9 @@ TOKEN = r"\p{javaLetterOrDigit}+|\p{Punct}+|\S"
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+# A text is marked by the lowest few hashes of its runs of so many words.
+SHINGLE_WORDS = 5
+N_MARKS = 5
 
 
 def with_base_rules(docs: DataFrame) -> DataFrame:
@@ -37,7 +42,7 @@ def with_base_rules(docs: DataFrame) -> DataFrame:
     A null or empty text counts 0 throughout, and fails.
     """
     text = whole_text()
-    words, lines, windows = (unused_name(docs, it) for it in ("words", "lines", "windows"))
+    words, lines, windows = (unused_name(it, docs) for it in ("words", "lines", "windows"))
     split = docs.withColumns(
         {
             words: F.regexp_extract_all(text, F.lit(WORD), 0),
@@ -93,7 +98,7 @@ def _repeated_words(windows: Column) -> Column:
 def _computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """As `withColumns`, but through a generator, so that no later filter inlines the work again."""
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    holder = unused_name(rows, "computed")
+    holder = unused_name("computed", rows)
     computed = rows.withColumn(holder, F.explode(F.array(values)))
     return computed.withColumns({name: F.col(holder)[name] for name in columns}).drop(holder)
 
@@ -108,16 +113,36 @@ def _buckets(token: Column, following: Column, n_buckets: int) -> list[Column]:
     return [it.bitwiseAND(n_buckets - 1) for it in hashes]
 
 
-def _distinct_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Each `text` under its smallest id, with `trusted` true or null. Only hashes are grouped."""
+def _marks(words: Column) -> Column:
+    runs = F.arrays_zip(*[_following(words, it).alias(f"w{it}") for it in range(SHINGLE_WORDS)])
+    whole = F.slice(runs, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+    return F.slice(F.sort_array(F.transform(whole, lambda run: F.xxhash64(run))), 1, N_MARKS)
+
+
+def _weighted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Each row's `text`, `trusted` as true or null, and a `weight` that its copies share.
+
+    The median number of texts that bear one of a text's marks estimates its family of near copies.
+    A passage that makes up a lesser part of it rarely counts. Only hashes are grouped.
+    """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    split = texts.withColumn("words", F.split(whole_text(), r"\s+"))
+    marked = split.select("doc_id", "text_hash", _marks(F.col("words")).alias("marks"))
     ids = Lookup(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True)), "doc_id")
-    groups = ids.onto(texts.drop("text"), "left").groupBy("text_hash")
-    summaries = groups.agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("n"), F.max("trusted").alias("trusted")
+    copies = ids.onto(marked, "left").groupBy("text_hash", "marks")
+    distinct = materialize(copies.agg(F.count("*").alias("n"), F.max("trusted").alias("trusted")))
+
+    borne = distinct.select("text_hash", "n", "trusted", F.explode("marks").alias("mark"))
+    bearers = distinct.select(F.explode(F.array_distinct("marks")).alias("mark")).groupBy("mark")
+    families = (
+        Lookup(bearers.count().where("count > 1"), "mark")
+        .onto(borne, "left")
+        .groupBy("text_hash", "n", "trusted")
+        .agg(F.median(F.coalesce("count", F.lit(1))).alias("n_alike"))
     )
-    notable = Lookup(summaries.where("n > 1 or trusted"), "text_hash")
-    return notable.onto(texts, "left").where("n is null or doc_id <=> first")
+    weights = families.selectExpr("text_hash", "trusted", "1 / (n * n_alike) as weight")
+    notable = Lookup(weights.where("weight < 1 or trusted"), "text_hash")
+    return notable.onto(texts, "left").fillna({"weight": 1.0})
 
 
 @dataclass(frozen=True)
@@ -130,24 +155,24 @@ class QualityModel:
     def fit(cls, docs: DataFrame, trusted: DataFrame, bucket_bits: int = 13) -> "QualityModel":
         """Count the n-grams of all `docs`, and of those whose `doc_id` is in `trusted`.
 
-        Exact copies under other ids count once, and are trusted if any of them is. Otherwise a
-        clean text with very many copies would be rejected for its own weight in the corpus. Each
-        task sends at most a row per bucket.
+        Every row counts, but copies and near copies, whatever their ids, share the weight of one
+        text. Otherwise a clean text with very many would be rejected for its own weight in the
+        corpus. Exact copies are trusted if any of them is. Each task sends a row per bucket.
 
         The trusted counts are smoothed towards the raw ones, so without trusted text all ratios are
         0 and only the base rules reject. Null and repeated trusted ids don't matter.
         """
         n_buckets = 2**bucket_bits
-        texts = _distinct_texts(docs, trusted)
+        texts = _weighted_texts(docs, trusted)
         tokens = F.col("tokens")
         pairs = F.arrays_zip(tokens.alias("token"), _following(tokens).alias("following"))
         buckets = _buckets(F.col("token"), F.col("following"), n_buckets)
         counts = (
-            texts.select("trusted", _tokens().alias("tokens"))
-            .select("trusted", F.inline(pairs))
-            .select("trusted", F.explode(F.array(*buckets)).alias("bucket"))
+            texts.select("trusted", "weight", _tokens().alias("tokens"))
+            .select("trusted", "weight", F.inline(pairs))
+            .select("trusted", "weight", F.explode(F.array(*buckets)).alias("bucket"))
             .groupBy("bucket")
-            .agg(F.count("*").alias("raw"), F.count("trusted").alias("trusted"))
+            .agg(F.sum("weight").alias("raw"), F.expr("sum(if(trusted, weight, 0)) as trusted"))
             .collect()
         )
         all_raw, all_trusted = sum(it.raw for it in counts), sum(it.trusted for it in counts)
@@ -172,7 +197,7 @@ class QualityModel:
             unigram, bigram = _buckets(token, following, len(self.log_ratios))
             return ratios[unigram] + ratios[bigram]
 
-        name = unused_name(docs, "tokens")
+        name = unused_name("tokens", docs)
         tokens = F.col(name)
         by_token = F.zip_with(tokens, _following(tokens), token_ratio)
         total = F.aggregate(by_token, F.lit(0.0), lambda so_far, ratio: so_far + ratio)

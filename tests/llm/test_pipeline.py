@@ -1,5 +1,7 @@
 """The corpus pipeline, on the sample tables with cases planted in them."""
 
+from random import Random
+
 import pytest
 
 import corpus_pipeline
@@ -60,3 +62,20 @@ def test_each_stage_drops_its_own_cases(spark, data_dir, sample_docs, result):
 def test_no_rows_give_no_rows(spark, data_dir, name, stage):
     empty = materialize(small_table(spark, [], SCHEMAS["documents"]))
     assert stage(spark, empty, data_dir).collect() == []
+
+
+def test_hot_and_very_long_rows_pass_by_the_paths_for_huge_data(
+    spark, data_dir, sample_docs, result, as_if_huge_corpus
+):
+    # These rows are made up for the test, from sample texts that pass every stage.
+    texts = dict(values(sample_docs, "doc_id", "text"))
+    words = " ".join(texts[row["doc_id"]] for row in result if row["lang"] == "en").split()
+    repeated, long = (" ".join(Random(n).choices(words, k=n)) for n in (80, 30_000))
+    added = [(1000, repeated), (None, None)] * 600 + [(1001, long)]
+    added += [(2000 + at, f"{repeated} {word}") for at, word in enumerate(sorted(set(words))[:100])]
+    rows = small_table(spark, [(*it, None, None, None) for it in added], SCHEMAS["documents"])
+    docs = with_clashing_columns(sample_docs.union(rows))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, data_dir))
+    assert values(docs.where("doc_id is null or doc_id >= 1000"), "doc_id") == [1000, 1001]
+    assert keeps_clashing_columns(docs)

@@ -98,8 +98,21 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark, as_if_huge_corpu
     assert keeps_clashing_columns(model.judge(docs))
 
 
-def test_a_clean_text_with_a_third_of_all_rows_stays(spark):
-    docs = documents(spark, [*(prose(seed, 200) for seed in range(200)), *[prose(999, 200)] * 100])
+def reworded(text: str, at: int) -> str:
+    return " ".join("ba" if place == at else word for place, word in enumerate(text.split()))
+
+
+@pytest.mark.parametrize(
+    "copies",
+    [
+        pytest.param([prose(999, 200)] * 100, id="distinct ids"),
+        pytest.param([(500, prose(999, 200))] * 100, id="one id"),
+        pytest.param([(None, prose(999, 200))] * 100, id="null ids"),
+        pytest.param([reworded(prose(999, 200), 2 * at) for at in range(100)], id="near copies"),
+    ],
+)
+def test_a_clean_text_with_a_third_of_all_rows_stays(spark, copies):
+    docs = documents(spark, [*(prose(seed, 200) for seed in range(200)), *copies])
     model = QualityModel.fit(docs, docs.where("doc_id < 100"))
     assert model.keep_good(docs).count() == 300
 
