@@ -8,11 +8,12 @@
    go through a prefix and position filter (Xiao et al., 2008). That loses no link, and rules out
    documents that share only a common passage, or differ too much, without ever pairing them.
 
-No step caps a bucket, gathers one in a task, or lists the pairs within a component.
+No step caps a bucket, gathers one in a task, or lists the pairs within a component. No pair is
+verified twice.
 """
 
+import math
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from storecast.llm.components import connected_components
 from storecast.llm.lookups import Lookup
-from storecast.llm.sketches import band_keys, shingle_set, similarity_sketches
+from storecast.llm.sketches import band_keys, parity_bitmap, shingle_set, similarity_sketches
 from storecast.llm.tasks import lists_of, offsets_of, text_function
 from storecast.llm.words import as_bytes
 from storecast.operators.skew import attach
@@ -30,6 +31,8 @@ from storecast.sources.scratch import materialize
 
 # While there are more open pairs than this per entry, each list tries only its likeliest member.
 PAIRS_PER_ENTRY = 8
+# That goes on only while each such step leaves at most this share of the open pairs.
+STEP_REMAINDER = 0.8
 
 
 @dataclass(frozen=True)
@@ -114,14 +117,15 @@ class NearDuplicates:
 
     def _components(self, texts: DataFrame, buckets: DataFrame) -> Lookup:
         """The `root` of each `doc_id` that is linked to a smaller one."""
-        texts = materialize(_ids_of(buckets).onto(texts, "left_semi"))
-        components = _merged(self._confirmed(_star_pairs(buckets), texts))
+        sets = self._sets(texts, _ids_of(buckets))
+        tried = _star_pairs(buckets)
+        components = _merged(self._confirmed(tried, sets))
 
         unsettled = _ids_of(_unsettled(buckets, components))
         if not unsettled.size:
             return components
-        texts = materialize(unsettled.onto(texts, "left_semi"))
-        entries, stars_help = self._prefix_entries(texts), True
+        sets = materialize(unsettled.onto(sets, "left_semi"))
+        entries, n_before = self._prefix_entries(sets), math.inf
         while True:
             entries = materialize(_open_entries(entries, components))
             is_outsider = F.col("component") != F.col("majority")
@@ -129,49 +133,69 @@ class NearDuplicates:
             n_entries, n_pairs = entries.agg(_count(), open_pairs).first()
             if not n_pairs:
                 return components
-            if n_pairs <= PAIRS_PER_ENTRY * n_entries or not stars_help:
-                pairs = _outsider_pairs(entries.where(is_outsider), entries)
-                return _merged(self._confirmed(pairs, texts), components)
+            if not PAIRS_PER_ENTRY * n_entries < n_pairs <= STEP_REMAINDER * n_before:
+                pairs = self._screened(_outsider_pairs(entries.where(is_outsider), entries), sets)
+                return _merged(self._confirmed(_untried(pairs, tried), sets), components)
 
-            n_linked = components.size
             apart = entries.where(F.col("component") != F.col("pivot_component"))
-            components = _merged(self._confirmed(_star_pairs(apart), texts), components)
-            stars_help = components.size > n_linked
+            pairs = _untried(_star_pairs(apart), tried)
+            components = _merged(self._confirmed(pairs, sets), components)
             entries = entries.where(F.col("doc_id") != F.col("pivot"))
+            tried, n_before = tried.union(pairs), n_pairs
 
-    def _confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    def _sets(self, texts: DataFrame, ids: Lookup) -> DataFrame:
+        """The shingle `set` of each of these documents and its `parity`; repeated rows once."""
+
+        def shingle_lists(texts: pa.Array) -> pa.Array:
+            sets = [shingle_set(text, self.shingle_words) for text in as_bytes(texts)]
+            columns = [
+                lists_of(offsets_of(list(map(len, rows))), np.concatenate(rows).view(np.int64))
+                for rows in (sets, list(map(parity_bitmap, sets)))
+            ]
+            return pa.StructArray.from_arrays(columns, ["set", "parity"])
+
+        found = text_function(shingle_lists, "set array<bigint>, parity array<bigint>").alias("it")
+        shingled = ids.onto(texts, "left_semi").select("doc_id", found)
+        sets = materialize(shingled.select("doc_id", "it.*"))
+        return materialize(sets.distinct()) if sets.count() > ids.size else sets
+
+    def _screened(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs that their bitmaps don't rule out. Each bit that differs is a shingle apart."""
+        bitmaps = materialize(sets.selectExpr("doc_id", "bigint(size(set)) as size", "parity"))
+        apart = F.expr(
+            "aggregate(zip_with(a_bits, b_bits, (a, b) -> bit_count(a ^ b)), 0L, (n, it) -> n + it)"
+        )
+        with_a = attach(materialize(pairs), bitmaps.toDF("doc_id", "a_size", "a_bits"), ["doc_id"])
+        both = attach(with_a, bitmaps.toDF("pivot", "b_size", "b_bits"), ["pivot"])
+        allowed = (100 - self.min_percent) * (F.col("a_size") + F.col("b_size"))
+        return both.where((100 + self.min_percent) * apart <= allowed).select("doc_id", "pivot")
+
+    def _confirmed(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs of `doc_id` and `pivot` whose full sets are similar enough."""
 
         def are_similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-            set_of = lru_cache(64)(lambda text: shingle_set(text or b"", self.shingle_words))
             verdicts = []
-            for pair in zip(lefts.cast(pa.large_binary()), rights.cast(pa.large_binary())):
-                left, right = (set_of(text.as_py()) for text in pair)
+            for pair in zip(lefts, rights):
+                left, right = (shingles.values.to_numpy() for shingles in pair)
                 shared = len(np.intersect1d(left, right, assume_unique=True))
                 union = len(left) + len(right) - shared
                 verdicts.append(shared > 0 and 100 * shared >= self.min_percent * union)
             return pa.array(verdicts, pa.bool_())
 
-        # The pivot's text is joined last, so that it isn't shuffled once for each of its pairs.
-        with_text = pairs.join(texts, "doc_id")
-        both = attach(with_text, texts.toDF("pivot", "pivot_text"), ["pivot"], "inner")
-        similar = F.arrow_udf(are_similar, "boolean")("text", "pivot_text")
+        # The pivot's set is joined last, so that it isn't shuffled once for each of its pairs.
+        pivots = sets.selectExpr("doc_id as pivot", "set as pivot_set")
+        both = attach(pairs.join(sets.drop("parity"), "doc_id"), pivots, ["pivot"], "inner")
+        similar = F.arrow_udf(are_similar, "boolean")("set", "pivot_set")
         return both.where(similar).select("doc_id", "pivot")
 
-    def _prefix_entries(self, texts: DataFrame) -> DataFrame:
+    def _prefix_entries(self, sets: DataFrame) -> DataFrame:
         """Each `shingle` that could be the rarest that a document shares with a near copy.
 
         If it is, the two share at most that shingle and those more frequent. This limits how many
         shingles the other may have: the entry's `reach`. It must suffice for the smallest set that
         could be similar to one of the document's `size`.
         """
-
-        def shingle_lists(texts: pa.Array) -> pa.Array:
-            sets = [shingle_set(text, self.shingle_words) for text in as_bytes(texts)]
-            return lists_of(offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
-
-        sets = texts.select("doc_id", text_function(shingle_lists, "array<bigint>").alias("set"))
-        shingles = materialize(sets).select(
+        shingles = sets.select(
             "doc_id", F.size("set").cast("bigint").alias("size"), F.explode("set").alias("shingle")
         )
         repeated = shingles.groupBy("shingle").agg(_count()).where(F.col("n") > 1)
@@ -218,6 +242,14 @@ def _star_pairs(members: DataFrame) -> DataFrame:
     return members.where(F.col("doc_id") != F.col("pivot")).select("doc_id", "pivot").distinct()
 
 
+def _untried(pairs: DataFrame, tried: DataFrame) -> DataFrame:
+    """The pairs that have not been tried in either order, each once."""
+    ends = F.sort_array(F.array("doc_id", "pivot")).alias("ends")
+    fresh = pairs.select("*", ends).join(tried.select(ends), "ends", "left_anti")
+    once = fresh.groupBy("ends").agg(F.min(F.struct("doc_id", "pivot")).alias("pair"))
+    return materialize(once.select("pair.*"))
+
+
 def _unsettled(buckets: DataFrame, components: Lookup) -> DataFrame:
     """The members that share a bucket with another component and were not compared with it."""
     others = buckets.where((F.col("n") > 2) & (F.col("doc_id") != F.col("pivot")))

@@ -6,6 +6,7 @@ from storecast.llm.words import BASE, RunHashes, hashed, scrambled
 
 EMPTY = np.iinfo(np.uint64).max
 VALUE_BITS = 48
+PARITY_INDEX_BITS = 11
 
 
 def shingle_set(text: bytes, n_words: int) -> np.ndarray:
@@ -21,6 +22,15 @@ def shingle_set(text: bytes, n_words: int) -> np.ndarray:
     return shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])]
 
 
+def parity_bitmap(elements: np.ndarray) -> np.ndarray:
+    """Bits, packed as uint64, of which each element flips one (Sandes et al., 2020).
+
+    Shared elements flip the same bits, so two sets differ in at least as many elements as bits.
+    """
+    places = (elements >> (64 - PARITY_INDEX_BITS)).astype(np.intp)
+    return np.packbits(np.bincount(places, minlength=1 << PARITY_INDEX_BITS) & 1).view(np.uint64)
+
+
 def similarity_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
     """A row of `size` coordinates per set. Two rows agree in about their Jaccard similarity.
 

@@ -97,6 +97,25 @@ def test_a_common_passage_does_not_pair_its_documents(spark, monkeypatch):
     assert 0 < sum(n_verified) < 20 * len(texts)
 
 
+def test_templated_and_repeated_texts_have_few_pairs_verified_and_none_twice(spark, monkeypatch):
+    steps, confirmed, random = [], NearDuplicates._confirmed, Random(4)
+
+    def recording(finder, pairs, sets):
+        assert sets.count() == sets.select("doc_id").distinct().count()
+        steps.append(list(map(frozenset, pairs.collect())))
+        return confirmed(finder, pairs, sets)
+
+    def filled_in() -> str:
+        return " ".join(f"w{at}" + random.choice("ab") * (at % 10 == 5) for at in range(400))
+
+    monkeypatch.setattr(NearDuplicates, "_confirmed", recording)
+    texts = [filled_in() for _ in range(400)]
+    found = found_groups(NearDuplicates(), documents(spark, 3 * list(enumerate(texts))))
+    assert found == sorted(3 * plain_groups(texts)) and not all(kept for *_, kept in found)
+    verified = [pair for step in steps for pair in step]
+    assert len(steps) <= 4 and len(set(verified)) == len(verified) < 30 * len(texts)
+
+
 @pytest.mark.parametrize("n_elements", [4, 40, 4000])
 def test_sketches_fill_and_concentrate_on_the_similarity(n_elements):
     unions = np.random.default_rng(0).integers(0, 2**64, (300, n_elements), np.uint64)
