@@ -15,8 +15,11 @@ A pack, one row of the output, has:
 - `nodes`, one per distinct turn: its tokens `start` to `end`, its `parent` node or -1, the
   `ancestors` intervals, and `n_conversations` that pass through it, to weigh its loss by. A token
   attends to its node's `ancestors` and, causally, to its own node;
-- `conversations`: each `conv_id` with the node of its last turn, `leaf`. One that is too large
-  for a task comes in `n_parts` sequences of whole turns, numbered by `part_no` from 0.
+- `conversations`: each `conv_id` with the node of its last turn, `leaf`.
+
+A conversation that is too large for a task comes in `n_parts` of whole turns, numbered by `part_no`
+from 0, which may lie in different packs. The nodes of a later part also attend to all `n_carried`
+tokens of their conversation's earlier parts, and their positions go on from there.
 """
 
 from collections.abc import Iterator
@@ -25,6 +28,7 @@ from itertools import pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -36,6 +40,8 @@ from storecast.llm.pieces import LibraryEncoder
 from storecast.llm.tables import BYTE_TOKENIZER, read_tokenizer
 from storecast.llm.tasks import offsets_of, per_worker, slices, whole_text
 from storecast.operators.numbering import number_rows
+from storecast.operators.skew import attach
+from storecast.sources.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
@@ -44,10 +50,10 @@ PLACING_TURNS = 16
 SLICE_BYTES = 1 << 20
 
 PACKS = """
-    token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
+    token_ids array<int>, position_ids array<bigint>, loss_mask array<boolean>,
     nodes array<struct<
         start: int, end: int, parent: int, ancestors: array<struct<start: int, end: int>>,
-        n_conversations: int>>,
+        n_conversations: int, n_carried: bigint>>,
     conversations array<struct<conv_id: bigint, leaf: int, part_no: int, n_parts: int>>"""
 UNPACKED = "conv_id bigint, part_no int, n_parts int, formatted string, loss_texts array<string>"
 SEQUENCE_KEY = ["conv_id", "part_no", "n_parts"]
@@ -117,20 +123,19 @@ class Pack:
         self.path: list[int] = []
         self.n_tokens = 0
 
-    def new_tokens(self, turns: list[Turn]) -> int:
+    def new_tokens(self, turns: list[Turn], n_carried: int) -> int:
         """How many tokens a conversation would add."""
-        return sum(len(turn.token_ids) for turn in turns[len(self._shared(turns)) :])
+        return sum(len(turn.token_ids) for turn in turns[len(self._shared(turns, n_carried)) :])
 
-    def add(self, key: dict, turns: list[Turn]) -> None:
-        """Branch a conversation off the one that was added last."""
-        self.path = self._shared(turns)
+    def add(self, key: dict, turns: list[Turn], n_carried: int) -> None:
+        """Branch a conversation, or a part of it, off the one that was added last."""
+        self.path = self._shared(turns, n_carried)
         for turn in turns[len(self.path) :]:
             parent = self.path[-1] if self.path else -1
             span = {"start": self.n_tokens, "end": self.n_tokens + len(turn.token_ids)}
             self.path.append(len(self.nodes))
-            self.nodes.append(
-                {**span, "parent": parent, "ancestors": self._up_to(parent), "n_conversations": 0}
-            )
+            seen = {"parent": parent, "ancestors": self._up_to(parent), "n_carried": n_carried}
+            self.nodes.append({**span, **seen, "n_conversations": 0})
             self.turns.append(turn)
             self.n_tokens = span["end"]
         for node in self.path:
@@ -140,7 +145,8 @@ class Pack:
     def row(self) -> dict:
         """The pack as a row of `PACKS`."""
         positions = [
-            np.arange(node["end"] - node["start"], dtype=np.int32)
+            np.arange(node["end"] - node["start"])
+            + node["n_carried"]
             + sum(span["end"] - span["start"] for span in node["ancestors"])
             for node in self.nodes
         ]
@@ -152,7 +158,10 @@ class Pack:
             "conversations": self.conversations,
         }
 
-    def _shared(self, turns: list[Turn]) -> list[int]:
+    def _shared(self, turns: list[Turn], n_carried: int) -> list[int]:
+        # A later part follows turns that are not in the pack, so it has no opening to share.
+        if n_carried or (self.nodes and self.nodes[-1]["n_carried"]):
+            return []
         same = takewhile(lambda it: self.turns[it[0]] == it[1], zip(self.path, turns))
         return [node for node, _ in same]
 
@@ -181,8 +190,8 @@ def pack_conversations(
     meet in a pack depends on the partitioning; what each of them attends to does not.
 
     Only a conversation of over `part_bytes`, by default about a million tokens, is never gathered
-    in one task. It is cut between turns into parts of about that size, each a sequence of its own.
-    No turn is cut or lost.
+    in one task. It is cut between turns into parts of about that size. Its tokens keep the
+    positions and the context that they have in the whole conversation.
 
     A null role or text is empty. Turns go by `turn`, nulls last, and ties by role and text.
     Repeated rows are repeated turns. A row with a null `conv_id` is a conversation of its own.
@@ -198,21 +207,28 @@ def pack_conversations(
             rendered = template().render(roles.to_pylist(), texts.to_pylist())
             bounds = pairwise(offsets_of(rows["turns"].value_lengths()))
             closed = []
-            keys = rows.select(SEQUENCE_KEY).to_pylist()
-            for key, (first, end) in zip(keys, bounds, strict=True):
+            keys, carried = rows.select(SEQUENCE_KEY).to_pylist(), rows["n_carried"].to_pylist()
+            for key, n_carried, (first, end) in zip(keys, carried, bounds, strict=True):
                 room = max(max_tokens - pack.n_tokens, 0)
-                overflows = pack.n_tokens and pack.new_tokens(rendered[first:end]) > room
+                overflows = pack.n_tokens and pack.new_tokens(rendered[first:end], n_carried) > room
                 if overflows or len(pack.conversations) == max_conversations:
                     closed.append(pack.row())
                     pack = Pack()
-                pack.add(key, rendered[first:end])
+                pack.add(key, rendered[first:end], n_carried)
             yield pa.RecordBatch.from_pylist(closed, schema)
         if pack.conversations:
             yield pa.RecordBatch.from_pylist([pack.row()], schema)
 
+    @F.arrow_udf("bigint")
+    def count_tokens(roles: pa.Array, texts: pa.Array) -> pa.Array:
+        pairs, sizes = pa.record_batch({"role": roles, "text": texts}), []
+        for rows in slices(pairs, pc.binary_length(texts), SLICE_BYTES):
+            sizes += [len(turn.token_ids) for turn in template().render(*rows.to_pydict().values())]
+        return pa.array(sizes, pa.int64())
+
     path = F.transform("turns", lambda turn: F.xxhash64(turn))
     return (
-        _sequences(turns, part_bytes)
+        _sequences(turns, part_bytes, count_tokens(*_escaped_fields(F.col("entry"))))
         .withColumn("path", path)
         .repartitionByRange(F.slice("path", 1, PLACING_TURNS), "conv_id", "part_no")
         .sortWithinPartitions("path", "conv_id", "part_no")
@@ -220,31 +236,36 @@ def pack_conversations(
     )
 
 
-def _sequences(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """One row per `SEQUENCE_KEY`: its escaped `turns` in order, and their `size` in bytes."""
+def _escaped_fields(turn: Column) -> tuple[Column, Column]:
+    return F.url_encode(turn.role).alias("role"), escaped(turn.text).alias("text")
+
+
+def _sequences(turns: DataFrame, part_bytes: int, n_tokens: Column) -> DataFrame:
+    """One row per `SEQUENCE_KEY`: `n_carried`, its escaped `turns` in order, and their byte `size`.
+
+    `n_tokens` counts the tokens of a turn's `entry`, and is used for oversized conversations only.
+    """
     text = whole_text().alias("text")
     is_last = F.col("turn").isNull().alias("is_last")
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
         F.lit(0).alias("part_no"),
         F.lit(1).alias("n_parts"),
+        F.lit(0).cast("bigint").alias("n_carried"),
         F.struct(is_last, "turn", whole_text("role").alias("role"), text).alias("entry"),
         (F.octet_length(text) + len(TURN_START + TURN_END)).alias("size"),
     )
-
-    def rendered(turn: Column) -> Column:
-        return F.struct(F.url_encode(turn.role).alias("role"), escaped(turn.text).alias("text"))
-
     has_id = F.col("conv_id").isNotNull()
-    parts = _in_parts(rows.where(has_id), part_bytes).groupBy(SEQUENCE_KEY)
+    parts = _in_parts(rows.where(has_id), part_bytes, n_tokens).groupBy(*SEQUENCE_KEY, "n_carried")
     gathered = parts.agg(F.collect_list("entry"), F.sum("size"))
     loose = rows.where(~has_id).withColumn("entry", F.array("entry"))
-    whole = gathered.union(loose).toDF(*SEQUENCE_KEY, "turns", "size")
-    return whole.withColumn("turns", F.transform(F.sort_array("turns"), rendered))
+    whole = gathered.union(loose).toDF(*SEQUENCE_KEY, "n_carried", "turns", "size")
+    in_order = F.transform(F.sort_array("turns"), lambda it: F.struct(*_escaped_fields(it)))
+    return whole.withColumn("turns", in_order)
 
 
-def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
-    """Set `part_no` and `n_parts` in oversized conversations, which are numbered range by range."""
+def _in_parts(rows: DataFrame, part_bytes: int, n_tokens: Column) -> DataFrame:
+    """Set `part_no`, `n_parts` and `n_carried` in oversized conversations, range by range."""
     n_parts = F.least(F.ceil(F.sum("size") / part_bytes), F.count("*")).cast("int").alias("n_parts")
     oversized = Lookup(rows.groupBy("conv_id").agg(n_parts).where("n_parts > 1"), "conv_id")
     if not oversized.size:
@@ -257,10 +278,14 @@ def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
     )
     parted = (
         Lookup(spans, "conv_id")
-        .onto(numbered.drop("n_parts"))
+        .onto(numbered.drop("n_parts", "n_carried"))
         .withColumn("part_no", F.expr("int((position - opening) * n_parts div n_turns)"))
     )
-    return oversized.onto(rows, "left_anti").unionByName(parted.select(rows.columns))
+    key = ["conv_id", "part_no"]
+    sizes = parted.withColumn("n", n_tokens).groupBy(key).agg(F.sum("n").alias("n"))
+    before = F.expr("sum(n) over (partition by conv_id order by part_no) - n as n_carried")
+    continued = attach(parted, materialize(sizes.select(*key, before)), key, "inner")
+    return oversized.onto(rows, "left_anti").unionByName(continued.select(rows.columns))
 
 
 def unpack_conversations(packs: DataFrame, tokenizer_file: str = BYTE_TOKENIZER) -> DataFrame:
