@@ -9,11 +9,14 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import accumulate
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PROSE = HEADINGS | {"p", "blockquote", "pre"}
 WHOLE_PAGE = {"", "html", "body"}
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "center", "td"}
+BOXES = {"div", "section", "center", "article", "main"}
+ITEMS = {"li", "dt", "dd", "td", "th"}
 PAGE_PARTS = {"nav", "menu", "header", "footer", "aside", "form", "dialog"}
 OTHER_BLOCKS = set(
     """ul ol li dl dt dd table caption thead tbody tfoot tr th figure figcaption details summary
@@ -36,10 +39,11 @@ PART_NAMES = """
 PART_NAME = re.compile(
     rf"(?:top|main|site|side|left|right)?({'|'.join(PART_NAMES)})(?:bar|box|list|slot|unit|area)?"
 )
-# Words that make a header the article's own rather than the site's.
-STORY_NAMES = {"entry", "post", "article", "story", "section"}
-# Classes that describe an element's state or topic, not what it is.
-MODIFIER = re.compile(r"(has|with|no|tag|category)[-_]|.*[-_](has|with|no)[-_]")
+# Words that only say where or how a part stands, as in `right-sidebar` and `comment-list`.
+QUALIFIERS = set(
+    """top bottom main site side left right bar box list slot unit area section container body
+    links posts articles stories user reader""".split()
+)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # The captions that open a box of replies, adverts or further reading.
@@ -57,13 +61,14 @@ MAX_LINK_SHARE = 0.7
 class Element:
     """An element that spans the lines from `first` up to `end`.
 
-    `declares` holds the page parts, such as "nav" or "ad", that its tag, names or caption say it
-    is. Four fields point to itself or an element around it:
+    `declares` holds the page parts, such as "nav" or "ad", that its tag, a whole name or a caption
+    says it is. It is merely `suspect` if such a word occurs within a name, its own or an outer one.
+    Four fields point to itself or an element around it:
 
     - `part`: the nearest that declares anything, where nested headers count as one;
     - `article`: the outermost `article` within that part, or else the `main`;
     - `group`: the nearest container of several lines;
-    - `wrapper`: the outermost container within that group, which holds one line only.
+    - `box`: the nearest of `BOXES`.
     """
 
     tag: str = ""
@@ -72,12 +77,14 @@ class Element:
     first: int = 0
     end: int = 0
     declares: frozenset[str] = frozenset()
+    depth: int = 0
+    suspect: bool = False
     is_main: bool = False
     hidden: bool = False
     part: "Element | None" = None
     article: "Element | None" = None
     group: "Element | None" = None
-    wrapper: "Element | None" = None
+    box: "Element | None" = None
 
     def settle(self) -> None:
         """Fill the four pointers, once the page has been read and `outer` is settled."""
@@ -89,22 +96,25 @@ class Element:
         in_article = self.article and self.article.tag == "article"
         if (self.is_main or self.tag == "article") and not in_article:
             self.article = self
-        if self.tag in CONTAINERS and self.end - self.first > 1:
-            self.group = self
-        else:
-            wraps = self.tag in CONTAINERS and self.tag != "td"
-            self.group, self.wrapper = outer.group, outer.wrapper or (self if wraps else None)
+        is_group = self.tag in CONTAINERS and self.end - self.first > 1
+        self.group = self if is_group else outer.group
+        self.box = self if self.tag in BOXES else outer.box
 
 
-@dataclass(frozen=True, slots=True)
+@dataclass(slots=True)
 class Line:
-    """A block's text, with the number of tags since the block before."""
+    """A block's text, with the number of tags since the block before.
+
+    `link_chars` are those in links and in inline elements that declare a part. A line `is_links` if
+    they make up most of it and, for an item of a list or a row, most of that list or row too.
+    """
 
     number: int
     text: str
     link_chars: int
     n_tags: int
     element: Element
+    is_links: bool = False
 
     @property
     def is_heading(self) -> bool:
@@ -114,32 +124,30 @@ class Line:
     def is_headline(self) -> bool:
         return self.element.tag == "h1"
 
-    @property
-    def is_links(self) -> bool:
-        return self.element.tag not in PROSE and self.link_chars > MAX_LINK_SHARE * len(self.text)
-
     @property
     def ratio(self) -> float:
         """The characters outside links per tag."""
         return max(len(self.text) - self.link_chars, 1) / max(self.n_tags, 1)
 
 
-def name_words(names: str) -> set[str]:
-    """The lower-case words of classes or ids, without those of modifiers."""
-    kept = " ".join(name for name in names.split() if not MODIFIER.match(name))
-    return {word.lower() for word in NAME_WORD.findall(kept)}
-
-
 @lru_cache(4096)
-def _named_parts(names: str) -> frozenset[str]:
-    return frozenset(found[1] for found in map(PART_NAME.fullmatch, name_words(names)) if found)
-
-
-def _declared_parts(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+def _named_parts(names: str) -> tuple[frozenset[str], bool]:
+    """The parts that some name consists of, and whether any name holds a part's word at all."""
+    declared, suspect = set(), False
+    for name in names.split():
+        words = {word.lower() for word in NAME_WORD.findall(name)} - QUALIFIERS
+        found = list(map(PART_NAME.fullmatch, words))
+        suspect |= any(found)
+        if all(found):
+            declared |= {part[1] for part in found}
+    return frozenset(declared), suspect
+
+
+def _declared_parts(tag: str, attributes: dict[str, str | None]) -> tuple[frozenset[str], bool]:
     # A heading's id is an anchor made from its own words.
     keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-    named = _named_parts(" ".join(attributes.get(key) or "" for key in keys))
-    return named | {tag} if tag in PAGE_PARTS else named
+    named, suspect = _named_parts(" ".join(attributes.get(key) or "" for key in keys))
+    return named | {tag} if tag in PAGE_PARTS else named, suspect
 
 
 def _hides(tag: str, attributes: dict[str, str | None]) -> bool:
@@ -166,7 +174,7 @@ class LineReader(HTMLParser):
         if tag in BLOCKS:
             self._end_line()
             open_tag = self.open[-1].tag
-            if open_tag == "p" or (open_tag == tag and tag in ("li", "dt", "dd", "td", "th")):
+            if open_tag == "p" or (open_tag == tag and tag in ITEMS):
                 self._close(open_tag)
         self.n_tags += 1
         self.in_link |= tag == "a"
@@ -186,10 +194,10 @@ class LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self.open[-1]
-        # An inline part shares its line with the text around it, so it can't be dropped later.
-        if not element.hidden and (element.tag in BLOCKS or not element.declares):
+        if not element.hidden:
             self.pending.append(data)
-            self.link_chars += len(data.strip()) if self.in_link else 0
+            if self.in_link or (element.declares and element.tag not in BLOCKS):
+                self.link_chars += len(data.strip())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         # The base class raises on an unknown `<![...`, which browsers take for a comment.
@@ -200,18 +208,25 @@ class LineReader(HTMLParser):
         self._end_line()
         for element in self.open:
             element.end = len(self.lines)
-        self.open[0].group = self.open[0]
+        self.open[0].group = self.open[0].box = self.open[0]
         for element in self.elements:
             element.settle()
+        surplus = [line.link_chars - MAX_LINK_SHARE * len(line.text) for line in self.lines]
+        before = list(accumulate(surplus, initial=0))
+        for line, own in zip(self.lines, surplus):
+            tag, around = line.element.tag, line.element.outer
+            if own > 0 and tag not in PROSE:
+                line.is_links = tag not in ITEMS or before[around.end] > before[around.first]
 
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
         outer = self.open[-1]
         name = attributes.get("class") or (None if tag == "section" else attributes.get("id"))
-        element = Element(tag, name or "", outer, first=len(self.lines))
+        element = Element(tag, name or "", outer, first=len(self.lines), depth=len(self.open))
         element.is_main = tag == "main" or attributes.get("role") == "main"
         hides = False
         if not element.is_main and tag not in WHOLE_PAGE:
-            element.declares, hides = _declared_parts(tag, attributes), _hides(tag, attributes)
+            element.declares, suspect = _declared_parts(tag, attributes)
+            element.suspect, hides = suspect or outer.suspect, _hides(tag, attributes)
         # Plain inline elements change nothing, and are often left unclosed.
         if not (tag in BLOCKS or element.declares or hides or self.open_tags[tag]):
             return

@@ -1,36 +1,36 @@
 """The main text of web pages, by text-to-tag ratios (Weninger et al., 2010).
 
 Each block of a page's text is a line, and a line's ratio is its characters outside links per tag.
-The ratios are smoothed with a Gaussian and clustered in two; the dense lines then vote for the
-region of the page that holds the article. Taking that whole region keeps headings and short
-paragraphs, which are never dense themselves.
+The ratios are smoothed with a Gaussian and clustered in two, and that decides twice:
 
-Text that the markup itself declares to be no content, such as a `nav` or a `div class="ad"`,
-has a ratio of 0 and no vote.
+1. Over the whole page, the dense lines vote for the region that holds the article.
+2. Within that region, even an `article`, boxes without a dense line go, such as adverts and short
+   replies. Headings and short paragraphs stay with the dense lines of their box.
+
+Text that the markup itself declares to be no content, such as a `nav` or a `div class="ad"`, has a
+ratio of 0. Such a word within a longer name, as in `related-work`, only lowers a line's vote.
 """
 
+from bisect import bisect_left
 from collections import Counter, defaultdict
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from storecast.llm.html_lines import (
-    HEADINGS,
-    STORY_NAMES,
-    WHOLE_PAGE,
-    Element,
-    Line,
-    name_words,
-    read_lines,
-)
+from storecast.llm.html_lines import HEADINGS, PROSE, WHOLE_PAGE, Element, Line, read_lines
 from storecast.llm.tasks import text_function
 
 # Text counts this many times in a region that has a headline, and again in an `article` or `main`.
 CUE_WEIGHT = 5
-# What an element may declare and still wrap the article, as `content-sidebar-wrap` does.
+# What an element may declare and still wrap the article.
 WRAPPER_PARTS = {"form", "sidebar", "widget", "comments", "ads", "sponsored"}
 MIN_STORY_CHARS = 100
+# Text with this many characters per tag is prose, however much denser the rest of its page is.
+PROSE_RATIO = 100
+# Code and tables have many tags by nature.
+TAG_RICH = {"pre", "td", "th", "caption"}
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -69,7 +69,7 @@ def main_text(html: str, sigma: float = 2.0) -> str:
             dense[_region(line)].append(line)
             votes[_region(line)] += len(line.text) * weight
     story = _story(dense[max(votes, key=votes.get)], lines, page)
-    return "\n\n".join(line.text for line in story)
+    return "\n\n".join(line.text for line in _without_thin_boxes(story, sigma))
 
 
 def _region(line: Line) -> Element | tuple:
@@ -93,10 +93,9 @@ def _candidates(page: list[Line]) -> list[Line]:
     by_part = defaultdict(list)
     for line in texts:
         part = line.element.part
-        if part and line.is_heading and _is_story_header(part, with_prose, page):
+        if part and line.element.tag in PROSE and _is_story_header(part, with_prose, page):
             part = part.outer.part
-        if not _heads_menu(line, page):
-            by_part[part].append(line)
+        by_part[part].append(line)
 
     lines = by_part.pop(None, [])
     if not any(line.is_headline or line.element.article for line in lines):
@@ -127,19 +126,10 @@ def _is_story_header(part: Element, with_prose: set[Element], page: list[Line])
     if part.article or part.tag in HEADINGS:
         return True
     group = part.outer.group
-    beside_prose = group in with_prose and not _is_page_wide(group, page)
-    return beside_prose or bool(name_words(part.name) & STORY_NAMES)
-
+    return group in with_prose and not _is_page_wide(group, page)
 
-def _heads_menu(line: Line, page: list[Line]) -> bool:
-    """Whether a line is the heading of a group that has nothing else but links."""
-    group = line.element.group
-    if not line.is_heading or line.is_headline or not line.number == group.first < group.end - 1:
-        return False
-    return all(page[at].is_links for at in range(group.first + 1, group.end))
 
-
-def _weights(lines: list[Line]) -> list[int]:
+def _weights(lines: list[Line]) -> list[float]:
     """How many times each line counts. A headline also lends weight to the first prose after it."""
     headlined, awaits_prose = set(), False
     for line in lines:
@@ -148,7 +138,8 @@ def _weights(lines: list[Line]) -> list[int]:
             awaits_prose = line.is_headline and not line.element.article
         elif line.element.tag == "p" and _region(line) in headlined:
             awaits_prose = False
-    return [CUE_WEIGHT ** ((_region(it) in headlined) + bool(it.element.article)) for it in lines]
+    cues = (1 if _region(line) in headlined else -line.element.suspect for line in lines)
+    return [CUE_WEIGHT ** (cue + bool(line.element.article)) for cue, line in zip(cues, lines)]
 
 
 def _story(dense: list[Line], lines: list[Line], page: list[Line]) -> list[Line]:
@@ -162,7 +153,6 @@ def _story(dense: list[Line], lines: list[Line], page: list[Line]) -> list[Line]
     if not (group.name or group.tag == "section"):
         groups = {line.element.group for line in dense}
         body = [line for line in body if line.element.group in groups]
-    body = _without_stray_ends(body, dense, _is_page_wide(group, page))
     first, last = _opening(body, lines, page), body[-1].number
 
     # A headline above the winning group shows that the article is the element around both.
@@ -174,20 +164,35 @@ def _story(dense: list[Line], lines: list[Line], page: list[Line]) -> list[Line]
     return [line for line in lines if first <= line.number <= last]
 
 
-def _without_stray_ends(body: list[Line], dense: list[Line], page_wide: bool) -> list[Line]:
-    """Drop thin lines at both ends that are wrapped unlike any dense one, such as a bare footer.
+def _without_thin_boxes(story: list[Line], sigma: float) -> list[Line]:
+    """Drop each box that holds no dense line, unless it is built like one that does.
 
-    In a group that spans the whole page, only wrappers that share a name are alike.
+    Titles, plain sections under a heading, code and tables are part of a story however thin.
     """
-
-    def kind(line: Line) -> tuple | None:
-        wrapper = line.element.wrapper
-        return wrapper and (wrapper.name if page_wide else "", wrapper.tag, line.element.tag)
-
-    kinds = {it for it in map(kind, dense) if it and (it[0] or not page_wide)} | {None}
-    numbers = {line.number for line in dense}
-    sure = [at for at, line in enumerate(body) if line.number in numbers or kind(line) in kinds]
-    return body[sure[0] : sure[-1] + 1]
+    ratios = np.array([line.ratio for line in story])
+    levels = np.minimum(ratios, smoothed(ratios, sigma)).clip(max=PROSE_RATIO)
+    # Zeros anchor the lower cluster, so that a story of nothing but prose is all dense.
+    is_dense = upper_cluster(np.append(levels, 0 * levels))[: len(story)]
+    dense = list(compress(story, is_dense))
+    numbers, builds = [line.number for line in dense], {_build(line.element.box) for line in dense}
+    headings = {line.number for line in story if line.is_heading}
+    with_text = {line.element.box for line in story if not line.is_heading}
+
+    def stays(line: Line) -> bool:
+        box = line.element.box
+        if bisect_left(numbers, box.first) < bisect_left(numbers, box.end):
+            return True
+        is_chapter = box.tag == "section" and not box.name and box.first in headings
+        if box in with_text and (is_chapter or _build(box) in builds):
+            return True
+        is_title = line.is_headline or (line.is_heading and box.end - box.first == 1)
+        return is_title or line.element.tag in TAG_RICH
+
+    return list(filter(stays, story))
+
+
+def _build(box: Element) -> tuple:
+    return box.tag, box.name, box.depth, box.end - box.first == 1
 
 
 def _opening(body: list[Line], lines: list[Line], page: list[Line]) -> int:

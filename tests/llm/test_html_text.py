@@ -1,5 +1,6 @@
 """The main text of pages in many layouts. All pages are made up for these tests."""
 
+import codecs
 import html
 import re
 
@@ -8,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from storecast.llm import html_text
 from storecast.llm.html_text import extract_text, main_text, smoothed, upper_cluster
 from storecast.llm.queries import page_texts
 from storecast.llm.tables import SCHEMAS, read_corpus_table
@@ -76,12 +78,67 @@ LAYOUTS = {
         <div class="b">{CHATTER}<p>Me too.</p></div>""",
 }
 
+# In these, nothing but a name tells a long advert or reply from the article's own prose.
+NEED_NAMES = {"named", "interrupted", "run-together names"}
+
+THIN_BOXES = {
+    "advert": "<div>Buy two and get a third one free!</div>",
+    "foreign advert": "<div class='werbung'><p>Jetzt <b>kaufen</b> und sparen</p></div>",
+    "foreign replies": f"""<section class='kommentare'><h3>Kommentare</h3>
+        {"<div><b>Ann</b> <i>heute</i><p>Sehr gut, danke.</p></div>" * 40}</section>""",
+    "rating": "<div><span>Rate this:</span> <i>1</i> <i>2</i> <i>3</i></div>",
+}
+
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("layout", sorted(set(LAYOUTS) - NEED_NAMES))
+def test_the_article_is_found_without_meaningful_names(layout):
+    names = r"""(?:(?<=class=)|(?<=id=))(["']).*?\1"""
+    scrambled = re.sub(names, lambda name: codecs.encode(name[0], "rot13"), LAYOUTS[layout])
+    assert main_text(scrambled).split("\n\n") == BLOCKS
+
+
+@pytest.mark.parametrize("box", THIN_BOXES)
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_it_is_the_clustering_that_removes_thin_boxes(tag, box, monkeypatch):
+    interrupted = STORY.replace("<p>Short", f"{THIN_BOXES[box]}<p>Short")
+    page = f"{MENU}<{tag}>{interrupted}{THIN_BOXES[box]}</{tag}>"
+    assert main_text(page).split("\n\n") == BLOCKS
+    monkeypatch.setattr(html_text, "upper_cluster", lambda ratios: ratios >= 0)
+    assert main_text(page).split("\n\n") != BLOCKS
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    ["article id='social-history'", "div class='menu-closed'", "div class='page header-fixed'"],
+)
+def test_a_word_within_a_name_deletes_no_story(wrapper):
+    page = f"{MENU}<{wrapper}>{STORY}</{wrapper.split()[0]}>{BARE_FOOTER}"
+    assert main_text(page).split("\n\n") == BLOCKS
+
+
+@pytest.mark.parametrize(
+    "markup, blocks",
+    [
+        ("<section id='related-work'><h2>Work</h2><p>Little.</p></section>", ["Work", "Little."]),
+        (f"<div id='binary-search'><p>{prose(7, 40)}</p></div>", [prose(7, 40)]),
+        ("<p>Do <strong class='alert'>not</strong> mix them.</p>", ["Do not mix them."]),
+        ("<div><pre>x <span class='comment'># one</span></pre></div>", ["x # one"]),
+        ("<ul><li><a>Paris</a></li><li>Rome</li></ul>", ["Paris", "Rome"]),
+        ("<header><p>The lead.</p></header>", ["The lead."]),
+        ("<div class='heading'><h2>Later</h2></div>", ["Later"]),
+    ],
+    ids=["section", "named prose", "inline", "code", "linked item", "lead", "wrapped heading"],
+)
+def test_nothing_of_the_article_itself_is_lost(markup, blocks):
+    page = f"{MENU}<article>{HEADLINE}{markup}{PARAGRAPHS}</article>"
+    assert main_text(page).split("\n\n") == [BLOCKS[0], *blocks, *BLOCKS[1:]]
+
+
 @pytest.mark.parametrize(
     "ending",
     [
