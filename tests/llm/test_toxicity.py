@@ -1,5 +1,6 @@
 """Classifier chains, by held-out accuracy. The abusive words are made up for these tests."""
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -65,6 +66,50 @@ def test_a_rows_own_fold_never_shapes_its_prediction(corpus):
     assert (before == after)[folds == 0].all() and (before != after)[folds != 0].all()
 
 
+def plain_link(words: list[set], dense: np.ndarray, labels: np.ndarray, used: np.ndarray):
+    """A dense logistic model of the used rows, from other inputs to all rows' probabilities."""
+    columns, groups = [], [used & (labels == 1), used & (labels == 0)]
+    sizes = np.sum(groups, axis=1)
+    for term in sorted(set().union(*words)):
+        holds = np.array([term in it for it in words])
+        holding = np.sum(holds & groups, axis=1)
+        table = np.array([holding, sizes - holding])
+        expected = np.outer(table.sum(axis=1), sizes) / sizes.sum()
+        score = 2 * sum(n * np.log(n / it) for n, it in zip(table.flat, expected.flat) if n)
+        rates = (holding + sizes / sizes.sum()) / sizes
+        if holding[0] > 1 and score >= toxicity.MIN_SCORE and rates[0] > rates[1]:
+            columns.append(holds * np.log(rates[0] / rates[1]))
+
+    design = np.column_stack([dense, *columns])
+    weights, ridge = np.zeros(design.shape[1]), toxicity.RIDGE * np.eye(design.shape[1])
+    for _ in range(40):
+        predicted = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T * (used * predicted * (1 - predicted)) @ design + ridge
+        slope = design.T @ (used * (predicted - labels)) + ridge @ weights
+        weights -= np.linalg.solve(curvature, slope)
+    return lambda inputs: 1 / (1 + np.exp(-np.column_stack([inputs, *columns]) @ weights))
+
+
+def test_probabilities_match_a_plain_dense_chain(spark, corpus):
+    texts, labels = (part[:400] for part in corpus)
+    # Some wrong labels keep the probabilities away from 0 and 1.
+    labels = [(at, *(flag ^ (at % 11 == 0) for flag in flags)) for at, *flags in labels]
+    docs = documents(spark, texts)
+    chain = ToxicityChain.fit(docs, small_table(spark, labels, LABELS), CATEGORIES)
+    found = by_id(chain.classify(docs).withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(3))))
+
+    words, folds = [set(text.split()) for text in texts], np.array([row["fold"] for row in found])
+    sizes = [(len(text.split()), len(distinct)) for text, distinct in zip(texts, words)]
+    trained_on = applied_to = np.column_stack([np.ones(len(texts)), np.log1p(sizes)])
+    for category, targets in zip(CATEGORIES, np.transpose(labels)[1:]):
+        fitted = partial(plain_link, words, trained_on, targets)
+        expected = fitted(folds >= 0)(applied_to)
+        assert [row[f"p_{category}"] for row in found] == pytest.approx(expected, abs=5e-3)
+        held_out = [fitted(folds != fold)(trained_on) for fold in range(3)]
+        trained_on = np.column_stack([trained_on, np.choose(folds, held_out)])
+        applied_to = np.column_stack([applied_to, expected])
+
+
 def test_the_sample_obeys_both_bounds(spark, corpus):
     texts, labels = corpus
     given = documents(spark, texts), small_table(spark, labels, LABELS), CATEGORIES
