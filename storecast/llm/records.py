@@ -87,13 +87,18 @@ class TokenRecords:
     folder: str
 
     def write(
-        self, docs: DataFrame, end_id: int, tokenizer_file: str = WORD_TOKENIZER
+        self,
+        docs: DataFrame,
+        end_id: int,
+        tokenizer_file: str = WORD_TOKENIZER,
+        shard_bytes: int = 128 << 20,
     ) -> "TokenRecords":
         """Encode each whole `text`, append `end_id`, and write one record per row by `doc_id`.
 
-        Each task of the sort writes one shard. A null or empty text gives only the end id. Null
-        ids come first, and rows with the same id are ordered by a hash of their text. No rows
-        give a set without shards. An existing set is never overwritten.
+        Each task of the sort writes shards of its own, and starts the next at about `shard_bytes`.
+        A null or empty text gives only the end id. Null ids come first, and rows with the same id
+        are ordered by a hash of their text. No rows give a set without shards. An existing set is
+        never overwritten.
         """
         if exists(self.spark, self._manifest_path):
             raise FileExistsError(self.folder)
@@ -105,19 +110,20 @@ class TokenRecords:
         folder = self._shard_folder
         create_folder(self.spark, f"{self.folder}/shards")
 
-        def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoded = (
                 (rows["doc_id"], encoder().encode(rows["text"]))
                 for batch in batches
                 for rows in slices(batch, pc.binary_length(batch["text"]), 2 * SLICE_BYTES)
             )
-            if first := next(encoded, None):
-                yield from _write_shard(folder, chain([first], encoded), ending)
+            for shard_no, first in enumerate(encoded):
+                name = f"{TaskContext.get().partitionId():08d}-{shard_no:06d}-{uuid4().hex}.rec"
+                yield from _write_shard(folder, name, chain([first], encoded), ending, shard_bytes)
 
         order = ["doc_id", F.xxhash64("text")]
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-        in_order.mapInArrow(write_shard, INDEX).write.parquet(f"{self.folder}/index")
+        in_order.mapInArrow(write_shards, INDEX).write.parquet(f"{self.folder}/index")
 
         totals = self.index().groupBy("shard").agg(F.count("*"), F.sum("n_tokens"))
         shards = [
@@ -193,10 +199,13 @@ class TokenRecords:
 
 
 def _write_shard(
-    folder: str, encoded: Iterable[tuple[pa.Array, pa.ListArray]], ending: np.ndarray
+    folder: str,
+    name: str,
+    encoded: Iterable[tuple[pa.Array, pa.ListArray]],
+    ending: np.ndarray,
+    shard_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Write slices of (doc ids, token ids) to a new shard, and yield their index rows."""
-    name = f"{TaskContext.get().partitionId():08d}-{uuid4().hex}.rec"
+    """Write slices of (doc ids, token ids) until the shard is full, and yield their index rows."""
     system, path = FileSystem.from_uri(f"{folder}/{name}")
     offset = start = 0
     with system.open_output_stream(path, None) as stream:
@@ -223,6 +232,8 @@ def _write_shard(
                     "n_tokens": np.diff(starts),
                 }
             )
+            if offset >= shard_bytes:
+                return
 
 
 def _result_schema(packed: bool) -> str:
