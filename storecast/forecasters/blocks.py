@@ -29,17 +29,37 @@ DEALING_SEED = 101
 
 @dataclass(frozen=True, eq=False)
 class Blocks:
-    """Numeric columns of some rows, ready for passes. Build it with `scan` or `deal`."""
+    """Numeric columns of some rows, ready for passes. Build it with `scan`, `hold` or `deal`."""
 
     frame: DataFrame
     names: Sequence[str]
-    n_dealt_partitions: int | None = None
+    n_packed_partitions: int | None = None
 
     @classmethod
     def scan(cls, rows: DataFrame, names: Sequence[str]) -> "Blocks":
         """For a single pass: read the rows where they lie, with no shuffle and no cache."""
         return cls(rows.selectExpr(*[f"double({name})" for name in names]), names)
 
+    @classmethod
+    @contextmanager
+    def hold(cls, rows: DataFrame, names: Sequence[str]) -> Iterator["Blocks"]:
+        """For a few passes: cache the rows where they lie, as single-precision blocks.
+
+        A null becomes NaN. The cache is released when the `with` block ends.
+        """
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                numbers = batch["numbers"].flatten().to_numpy(zero_copy_only=False)
+                yield pa.record_batch({"block": [numbers.reshape(len(batch), -1).T.tobytes()]})
+
+        numbers = rows.selectExpr(f"array({', '.join(f'float({it})' for it in names)}) as numbers")
+        frame = numbers.mapInArrow(pack, "block binary").persist()
+        try:
+            yield cls(frame, names, frame.rdd.getNumPartitions())
+        finally:
+            frame.unpersist()
+
     @classmethod
     @contextmanager
     def deal(
@@ -80,7 +100,7 @@ class Blocks:
         self, work: Callable[[Iterator[Block]], Iterator[dict]], schema: str
     ) -> DataFrame:
         """Run `work` on each partition's blocks. It yields dicts of equally long columns."""
-        names, packed = self.names, self.n_dealt_partitions is not None
+        names, packed = self.names, self.n_packed_partitions is not None
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             for batch in batches:
@@ -107,7 +127,7 @@ class Blocks:
 
         schema = "part bigint, total binary"
         totals = self.map_partitions(add_blocks, schema)
-        remaining = self.n_dealt_partitions or totals.rdd.getNumPartitions()
+        remaining = self.n_packed_partitions or totals.rdd.getNumPartitions()
         while remaining > MERGE_FAN_IN:
             parents = totals.withColumn("parent", F.floor(F.col("part") / MERGE_FAN_IN))
             totals = parents.groupBy("parent").applyInArrow(add_totals, schema)
