@@ -25,8 +25,9 @@ TOKEN = r"\p{javaLetterOrDigit}+|\p{Punct}+|\S"
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# A text is marked by the lowest few hashes of its runs of so many words.
-SHINGLE_WORDS = 5
+# A text is marked by the lowest few hashes of its five-word runs that open with a short word. Since
+# the words decide where a run opens, an edit changes only the runs around it.
+MARKED_RUN = r" \S{2,4}+(?:\s++\S++){4}"
 N_MARKS = 5
 
 
@@ -113,10 +114,9 @@ def _buckets(token: Column, following: Column, n_buckets: int) -> list[Column]:
     return [it.bitwiseAND(n_buckets - 1) for it in hashes]
 
 
-def _marks(words: Column) -> Column:
-    runs = F.arrays_zip(*[_following(words, it).alias(f"w{it}") for it in range(SHINGLE_WORDS)])
-    whole = F.slice(runs, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
-    return F.slice(F.sort_array(F.transform(whole, lambda run: F.xxhash64(run))), 1, N_MARKS)
+def _marks() -> Column:
+    runs = F.regexp_extract_all(whole_text(), F.lit(MARKED_RUN), 0)
+    return F.slice(F.sort_array(F.transform(runs, lambda run: F.xxhash64(run))), 1, N_MARKS)
 
 
 def _weighted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -126,13 +126,12 @@ def _weighted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     A passage that makes up a lesser part of it rarely counts. Only hashes are grouped.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    split = texts.withColumn("words", F.split(whole_text(), r"\s+"))
-    marked = split.select("doc_id", "text_hash", _marks(F.col("words")).alias("marks"))
+    marked = texts.select("doc_id", "text_hash", _marks().alias("marks"))
     ids = Lookup(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True)), "doc_id")
     copies = ids.onto(marked, "left").groupBy("text_hash", "marks")
     distinct = materialize(copies.agg(F.count("*").alias("n"), F.max("trusted").alias("trusted")))
 
-    borne = distinct.select("text_hash", "n", "trusted", F.explode("marks").alias("mark"))
+    borne = distinct.select("text_hash", "n", "trusted", F.explode_outer("marks").alias("mark"))
     bearers = distinct.select(F.explode(F.array_distinct("marks")).alias("mark")).groupBy("mark")
     families = (
         Lookup(bearers.count().where("count > 1"), "mark")
