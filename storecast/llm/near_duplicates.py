@@ -144,24 +144,26 @@ class NearDuplicates:
             tried, n_before = tried.union(pairs), n_pairs
 
     def _sets(self, texts: DataFrame, ids: Lookup) -> DataFrame:
-        """The shingle `set` of each of these documents and its `parity`; repeated rows once."""
+        """These documents' shingle `set`, as bytes, its `size` and `parity`; repeated rows once."""
 
-        def shingle_lists(texts: pa.Array) -> pa.Array:
+        def shingle_sets(texts: pa.Array) -> pa.Array:
             sets = [shingle_set(text, self.shingle_words) for text in as_bytes(texts)]
-            columns = [
-                lists_of(offsets_of(list(map(len, rows))), np.concatenate(rows).view(np.int64))
-                for rows in (sets, list(map(parity_bitmap, sets)))
-            ]
-            return pa.StructArray.from_arrays(columns, ["set", "parity"])
+            fields = {
+                "set": pa.array([it.tobytes() for it in sets]),
+                "size": pa.array(map(len, sets), pa.int64()),
+                "parity": pa.array([parity_bitmap(it).view(np.int64) for it in sets]),
+            }
+            return pa.StructArray.from_arrays(fields.values(), list(fields))
 
-        found = text_function(shingle_lists, "set array<bigint>, parity array<bigint>").alias("it")
+        described = "set binary, size bigint, parity array<bigint>"
+        found = text_function(shingle_sets, described).alias("it")
         shingled = ids.onto(texts, "left_semi").select("doc_id", found)
         sets = materialize(shingled.select("doc_id", "it.*"))
         return materialize(sets.distinct()) if sets.count() > ids.size else sets
 
     def _screened(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs that their bitmaps don't rule out. Each bit that differs is a shingle apart."""
-        bitmaps = materialize(sets.selectExpr("doc_id", "bigint(size(set)) as size", "parity"))
+        bitmaps = materialize(sets.select("doc_id", "size", "parity"))
         apart = F.expr(
             "aggregate(zip_with(a_bits, b_bits, (a, b) -> bit_count(a ^ b)), 0L, (n, it) -> n + it)"
         )
@@ -176,7 +178,7 @@ class NearDuplicates:
         def are_similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
             verdicts = []
             for pair in zip(lefts, rights):
-                left, right = (shingles.values.to_numpy() for shingles in pair)
+                left, right = (np.frombuffer(shingles.as_buffer(), np.int64) for shingles in pair)
                 shared = len(np.intersect1d(left, right, assume_unique=True))
                 union = len(left) + len(right) - shared
                 verdicts.append(shared > 0 and 100 * shared >= self.min_percent * union)
@@ -184,7 +186,8 @@ class NearDuplicates:
 
         # The pivot's set is joined last, so that it isn't shuffled once for each of its pairs.
         pivots = sets.selectExpr("doc_id as pivot", "set as pivot_set")
-        both = attach(pairs.join(sets.drop("parity"), "doc_id"), pivots, ["pivot"], "inner")
+        with_set = pairs.join(sets.select("doc_id", "set"), "doc_id")
+        both = attach(with_set, pivots, ["pivot"], "inner")
         similar = F.arrow_udf(are_similar, "boolean")("set", "pivot_set")
         return both.where(similar).select("doc_id", "pivot")
 
@@ -195,9 +198,13 @@ class NearDuplicates:
         shingles the other may have: the entry's `reach`. It must suffice for the smallest set that
         could be similar to one of the document's `size`.
         """
-        shingles = sets.select(
-            "doc_id", F.size("set").cast("bigint").alias("size"), F.explode("set").alias("shingle")
-        )
+
+        def unpacked(sets: pa.Array) -> pa.Array:
+            shingles = [np.frombuffer(it.as_buffer(), np.int64) for it in sets]
+            return lists_of(offsets_of(list(map(len, shingles))), np.concatenate(shingles))
+
+        listed = F.arrow_udf(unpacked, "array<bigint>")("set")
+        shingles = sets.select("doc_id", "size", F.explode(listed).alias("shingle"))
         repeated = shingles.groupBy("shingle").agg(_count()).where(F.col("n") > 1)
         frequent_first = F.sort_array(F.collect_list(F.struct("n", "shingle")), asc=False)
         ranked = (
