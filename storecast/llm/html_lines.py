@@ -7,7 +7,6 @@ run of lines that it spans, and knows the element around it.
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 from html.parser import HTMLParser
 from itertools import accumulate
 
@@ -130,7 +129,6 @@ class Line:
         return max(len(self.text) - self.link_chars, 1) / max(self.n_tags, 1)
 
 
-@lru_cache(4096)
 def _named_parts(names: str) -> tuple[frozenset[str], bool]:
     """The parts that some name consists of, and whether any name holds a part's word at all."""
     declared, suspect = set(), False

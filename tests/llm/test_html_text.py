@@ -3,11 +3,14 @@
 import codecs
 import html
 import re
+import subprocess
+import sys
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from storecast.llm import html_text
 from storecast.llm.html_text import extract_text, main_text, smoothed, upper_cluster
@@ -202,6 +205,12 @@ def test_no_markup_crashes_the_extraction(parts):
     assert all(block == " ".join(block.split()) for block in blocks)
 
 
+def test_the_extraction_runs_where_the_package_is_not_installed(tmp_path):
+    task = "import pickle, sys; print(pickle.load(sys.stdin.buffer)('<p class=a>text'), end='')"
+    command, shipped = [sys.executable, "-I", "-c", task], cloudpickle.dumps(main_text)
+    assert subprocess.check_output(command, input=shipped, cwd=tmp_path) == b"text"
+
+
 def test_odd_rows(spark):
     long, deep = "<p>word</p>" * 30_000, "<div>" * 30_000 + "deep" + "</span>" * 30_000
     pages = [(1, None, None), (2, "u", ""), (3, "u", MENU), (4, "u", long)]
