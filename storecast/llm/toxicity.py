@@ -9,6 +9,7 @@ A model uses the terms that a G-test ties to its category, each scaled by its lo
 and Manning, 2012). The test keeps chance words out, which would add up in very long texts.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storecast.functions.draws import DEFAULT_SEED, uniform
 from storecast.llm.lookups import Lookup
 from storecast.llm.tasks import lists_of, offsets_of, text_function
 from storecast.llm.words import PUNCTUATION, WITHOUT_PUNCTUATION, folded, hashed
@@ -110,7 +112,7 @@ def _conjugate_gradient(times: Callable, target: np.ndarray) -> np.ndarray:
 
 
 def _logistic_weights(design: Design, labels: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """Minimize the used rows' ridge-penalized log loss by damped Newton steps."""
+    """Minimize the ridge-penalized log loss by damped Newton steps. A row counts `used` times."""
 
     def loss(weights: np.ndarray) -> float:
         logits = design.times(weights)
@@ -156,13 +158,17 @@ class Link:
     weights: np.ndarray | None = None
 
     @classmethod
-    def fit(cls, features: Features, labels: np.ndarray) -> "Link":
-        """Fit on the rows whose label is not NaN."""
+    def fit(cls, features: Features, labels: np.ndarray, counts: np.ndarray | float = 1) -> "Link":
+        """Fit on the rows whose label is not NaN.
+
+        `counts` says how many rows each stands for in the loss. The G-test takes every row once,
+        since a weight adds no evidence.
+        """
         if not (labels == 1).any():
             return cls()
         terms = _telling_terms(features, labels)
         design = Design(features, *terms)
-        return cls(*terms, _logistic_weights(design, labels == 1, ~np.isnan(labels)))
+        return cls(*terms, _logistic_weights(design, labels == 1, counts * ~np.isnan(labels)))
 
     def predict(self, features: Features) -> np.ndarray:
         """The probability of each row."""
@@ -171,11 +177,13 @@ class Link:
         return _sigmoid(Design(features, self.vocabulary, self.scales).times(self.weights))
 
 
-def out_of_fold(features: Features, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
+def out_of_fold(
+    features: Features, labels: np.ndarray, folds: np.ndarray, counts: np.ndarray | float = 1
+) -> np.ndarray:
     """Each row's probability by a model that was fitted without the labels of its fold."""
     predicted = np.zeros(len(labels))
     for fold in np.unique(folds):
-        link = Link.fit(features, np.where(folds == fold, np.nan, labels))
+        link = Link.fit(features, np.where(folds == fold, np.nan, labels), counts)
         predicted[folds == fold] = link.predict(features)[folds == fold]
     return predicted
 
@@ -199,7 +207,8 @@ class ToxicityChain:
         """Fit a chain on `labels`: a `doc_id` and a 0/1 column for each of the `categories`.
 
         It learns from a repeatable sample of whole texts: at most `max_rows` labelled documents,
-        which together hold at most `max_entries` terms.
+        which together hold at most `max_entries` terms. The rarer a category, the more its positive
+        rows are favoured. Rows are weighted back, so the probabilities keep the true base rates.
 
         Copies of a text count once, and a 1 wins among repeated labels. A null label leaves the
         row out for that category only; labels without a document are ignored. A category that has
@@ -207,13 +216,14 @@ class ToxicityChain:
         """
         sample = _sample(docs, labels, categories, max_rows, max_entries)
         features = Features.of(sample["described"].combine_chunks())
-        folds = sample["draw"].to_numpy() % n_folds
+        folds, weights = sample["draw"].to_numpy() % n_folds, sample["weight"].to_numpy()
+        counts = weights / weights.min(initial=math.inf)
         links = {}
         for at, category in enumerate(categories):
             targets = sample[f"label_{at}"].fill_null(np.nan).to_numpy()
-            links[category] = Link.fit(features, targets)
+            links[category] = Link.fit(features, targets, counts)
             if at + 1 < len(categories):
-                features = features.plus(out_of_fold(features, targets, folds))
+                features = features.plus(out_of_fold(features, targets, folds, counts))
         return cls(links)
 
     def probabilities(self, texts: pa.Array) -> pa.StructArray:
@@ -238,27 +248,42 @@ class ToxicityChain:
         return docs.withColumns(flags | {f"p_{name}": scored[name] for name in self.links})
 
 
+def _stratified(labelled: DataFrame, names: Sequence[str], max_rows: int) -> DataFrame:
+    """A priority sample (Duffield et al., 2007), with each row's inverse chance as its `weight`.
+
+    A row is favoured by the inverse rate of the rarest label that it is positive for.
+    """
+    rates = labelled.fillna(0, list(names)).agg(*map(F.avg, names)).first()
+    rarities = [F.try_divide(name, F.lit(rate or 0.0)) for name, rate in zip(names, rates)]
+    favour = F.greatest(F.lit(1.0), *rarities)
+    ranked = labelled.withColumn("rank", uniform(DEFAULT_SEED, "doc_id") / favour)
+    lowest = ranked.orderBy("rank").limit(max_rows + 1)
+    n_rows, last = lowest.agg(F.count("*"), F.max("rank")).first()
+    bound = last if n_rows > max_rows else math.inf
+    weight = 1 / F.least(F.lit(1.0), bound * favour)
+    return ranked.where(F.col("rank") < bound).select("doc_id", *names, weight.alias("weight"))
+
+
 def _sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int, max_entries: int
 ) -> pa.Table:
-    """The `described` texts of the sample with their labels, ordered by the hash `draw`."""
+    """The `described` texts of the sample with labels and `weight`, ordered by the hash `draw`."""
     given = {f"label_{at}": F.col(name).cast("double") for at, name in enumerate(categories)}
     highest = [F.max(name).alias(name) for name in given]
-    chosen = (
+    labelled = materialize(
         labels.select("doc_id", *[label.alias(name) for name, label in given.items()])
         .dropna(how="all", subset=list(given))
         .groupBy("doc_id")
         .agg(*highest)
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    chosen = _stratified(labelled, list(given), max_rows)
     texts = Lookup(chosen, "doc_id").onto(docs.select("doc_id", "text"))
     described = text_function(describe, "terms array<int>, n_words bigint")
     distinct = materialize(
-        texts.select(F.xxhash64("text").alias("draw"), described.alias("described"), *given)
+        texts.withColumns({"draw": F.xxhash64("text"), "described": described})
         .groupBy("draw")
-        .agg(F.first("described").alias("described"), *highest)
+        .agg(F.first("described").alias("described"), F.min("weight").alias("weight"), *highest)
     )
     sizes = distinct.select("draw", F.size("described.terms").alias("size")).toArrow()
     sizes = sizes.sort_by("draw")

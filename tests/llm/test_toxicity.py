@@ -118,6 +118,23 @@ def test_the_sample_obeys_both_bounds(spark, corpus):
     assert 400 < len(Features.of(small["described"].combine_chunks()).terms) <= 500
 
 
+def test_a_rare_category_keeps_its_positives_and_its_base_rate(spark):
+    # Half of the rare positives have a cue. The others can only be told by the base rate.
+    texts = [prose(at, 20) + " grok" * (at % 100 == 0) for at in range(3000)]
+    labels = [(at, int(at % 50 == 0), 0, 0) for at in range(3000)]
+    given = documents(spark, texts), small_table(spark, labels, LABELS), ["insult"]
+
+    sample = toxicity._sample(*given, max_rows=300, max_entries=10**6)
+    is_positive, weights = sample["label_0"].to_numpy() == 1, sample["weight"].to_numpy()
+    assert len(sample) == 300 and list(weights[is_positive]) == [1] * 60
+    assert weights.sum() == pytest.approx(3000, rel=0.15)
+
+    chain = ToxicityChain.fit(*given, max_rows=300)
+    found = chain.probabilities(pa.array(texts)).field("insult").to_numpy()
+    assert found[::100].min() > 0.9
+    assert found.mean() == pytest.approx(0.02, rel=0.3)
+
+
 def test_odd_rows(spark, chain, as_if_huge_corpus):
     rude = f"{prose(1, 40)} “GROK”, snarf!"
     long = f"{prose(2, 150_000)} {rude} blerg"
