@@ -2,7 +2,9 @@
 
 Sorting conversations by their turns puts them in the depth-first order of their prefix tree, so
 each one adds only the turns that it doesn't share with the one before. The sort is a range
-partitioning, which spreads even an opening that most conversations have over many tasks.
+partitioning, which spreads even an opening that most conversations have over many tasks. Hashes of
+the opening turns show beforehand which conversations have nothing to merge with. Those skip that
+shuffle, and are packed in the task that gathered their turns.
 
 A turn is rendered as `<|im_start|>role\\ntext<|im_end|>\\n`. The two markers take the first two ids
 after the tokenizer's own. In a text, every `<|` gains a backslash, `<\\|`, and so does what already
@@ -226,12 +228,13 @@ def pack_conversations(
             sizes += [len(turn.token_ids) for turn in template().render(*rows.to_pydict().values())]
         return pa.array(sizes, pa.int64())
 
-    path = F.transform("turns", lambda turn: F.xxhash64(turn))
+    sequences = _sequences(turns, part_bytes, count_tokens(*_escaped_fields(F.col("entry"))))
+    sequences = sequences.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
     return (
-        _sequences(turns, part_bytes, count_tokens(*_escaped_fields(F.col("entry"))))
-        .withColumn("path", path)
+        sequences.where("may_merge")
         .repartitionByRange(F.slice("path", 1, PLACING_TURNS), "conv_id", "part_no")
         .sortWithinPartitions("path", "conv_id", "part_no")
+        .union(sequences.where("not may_merge"))
         .mapInArrow(pack_in_order, PACKS)
     )
 
@@ -243,31 +246,57 @@ def _escaped_fields(turn: Column) -> tuple[Column, Column]:
 def _sequences(turns: DataFrame, part_bytes: int, n_tokens: Column) -> DataFrame:
     """One row per `SEQUENCE_KEY`: `n_carried`, its escaped `turns` in order, and their byte `size`.
 
-    `n_tokens` counts the tokens of a turn's `entry`, and is used for oversized conversations only.
+    `may_merge` is false if no other conversation opens alike. `n_tokens` counts the tokens of a
+    turn's `entry`, and is used for oversized conversations only.
     """
     text = whole_text().alias("text")
     is_last = F.col("turn").isNull().alias("is_last")
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
-        F.lit(0).alias("part_no"),
-        F.lit(1).alias("n_parts"),
-        F.lit(0).cast("bigint").alias("n_carried"),
+        *_in_one_part(),
         F.struct(is_last, "turn", whole_text("role").alias("role"), text).alias("entry"),
         (F.octet_length(text) + len(TURN_START + TURN_END)).alias("size"),
     )
-    has_id = F.col("conv_id").isNotNull()
-    parts = _in_parts(rows.where(has_id), part_bytes, n_tokens).groupBy(*SEQUENCE_KEY, "n_carried")
-    gathered = parts.agg(F.collect_list("entry"), F.sum("size"))
-    loose = rows.where(~has_id).withColumn("entry", F.array("entry"))
-    whole = gathered.union(loose).toDF(*SEQUENCE_KEY, "n_carried", "turns", "size")
+    identified = rows.where("conv_id is not null")
+    loose = rows.where("conv_id is null").withColumn("entry", F.array("entry"))
+
+    n_parts = F.least(F.ceil(F.sum("size") / part_bytes), F.count("*")).cast("int").alias("n_parts")
+    outlines = _outlines(identified, n_parts)
+    oversized = Lookup(outlines.where("n_parts > 1").select("conv_id"), "conv_id")
+    parts = _in_parts(identified, oversized, n_parts, n_tokens)
+    # A row without a turn marks its conversation. Unlike a join, this moves no text a second time.
+    marks = _with_common_opening(outlines).where("n_parts = 1").select("conv_id", *_in_one_part())
+    may_merge = F.bool_or(F.col("entry").isNull() | (F.col("n_parts") > 1))
+    gathered = (
+        parts.unionByName(marks, allowMissingColumns=True)
+        .groupBy(*SEQUENCE_KEY, "n_carried")
+        .agg(F.collect_list("entry"), F.sum("size"), may_merge)
+    )
+    whole = gathered.union(loose.select("*", F.lit(True)))
     in_order = F.transform(F.sort_array("turns"), lambda it: F.struct(*_escaped_fields(it)))
-    return whole.withColumn("turns", in_order)
+    named = whole.toDF(*SEQUENCE_KEY, "n_carried", "turns", "size", "may_merge")
+    return named.withColumn("turns", in_order)
+
+
+def _in_one_part() -> list[Column]:
+    return [F.expr(it) for it in ("0 as part_no", "1 as n_parts", "0L as n_carried")]
 
 
-def _in_parts(rows: DataFrame, part_bytes: int, n_tokens: Column) -> DataFrame:
+def _outlines(rows: DataFrame, n_parts: Column) -> DataFrame:
+    """Each conversation's `n_parts` and the hash of its `opening` turn, the least one on a tie."""
+    entry = F.col("entry")
+    turn = F.struct(entry.is_last, entry.turn, F.xxhash64(entry.role, entry.text).alias("hash"))
+    hashed = rows.select("conv_id", "size", turn.alias("turn"))
+    return materialize(hashed.groupBy("conv_id").agg(n_parts, F.min("turn").hash.alias("opening")))
+
+
+def _with_common_opening(outlines: DataFrame) -> DataFrame:
+    common = outlines.groupBy("opening").count().where("count > 1").select("opening")
+    return Lookup(common, "opening").onto(outlines, "left_semi")
+
+
+def _in_parts(rows: DataFrame, oversized: Lookup, n_parts: Column, n_tokens: Column) -> DataFrame:
     """Set `part_no`, `n_parts` and `n_carried` in oversized conversations, range by range."""
-    n_parts = F.least(F.ceil(F.sum("size") / part_bytes), F.count("*")).cast("int").alias("n_parts")
-    oversized = Lookup(rows.groupBy("conv_id").agg(n_parts).where("n_parts > 1"), "conv_id")
     if not oversized.size:
         return rows
 
