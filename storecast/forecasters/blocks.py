@@ -112,6 +112,9 @@ class Blocks:
         schema = "part bigint, total binary"
         totals = self.map_partitions(add_blocks, schema)
         remaining = self.n_packed_partitions or totals.rdd.getNumPartitions()
+        if not self.n_packed_partitions and remaining > MERGE_FAN_IN:
+            # Counting the partitions has run the plan's shuffles. A new plan would run them again.
+            totals = totals.sparkSession.createDataFrame(totals.rdd, schema)
         while remaining > MERGE_FAN_IN:
             parents = totals.withColumn("parent", F.floor(F.col("part") / MERGE_FAN_IN))
             totals = parents.groupBy("parent").applyInArrow(add_totals, schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storecast.functions.calendar import competitor_opening_date
 from storecast.functions.missing import nan_to_null
-from storecast.operators.skew import attach, fits_broadcast, sized
+from storecast.operators.skew import attach, attach_per_store, fits_broadcast, sized
 from storecast.operators.store_clocks import competitor_age
 
 SKETCH_ACCURACY = 10_000
@@ -49,7 +49,7 @@ def with_competitor(rows: DataFrame, stores: DataFrame) -> DataFrame:
         nan_to_null("competition_distance").alias("distance"),
         competitor_opening_date().alias("opened_on"),
     )
-    joined = attach(rows, competitors, ["store"])
+    joined = attach_per_store(rows, competitors, len(competitors.columns))
     return joined.withColumn("age", competitor_age()).drop("opened_on")
 
 

@@ -3,7 +3,7 @@
 import numpy as np
 
 from storecast.forecasters import lots
-from storecast.forecasters.blocks import DEALING_SEED, Blocks
+from storecast.forecasters.blocks import DEALING_SEED, MERGE_FAN_IN, Blocks
 from storecast.functions.draws import random_order
 from tests.support import session_settings
 
@@ -39,3 +39,16 @@ def test_a_block_holds_its_own_rows_in_the_order_of_their_draws(spark, monkeypat
     with Blocks.deal(rows, rows.columns, 20, n_portions=3, shard_rows=250_000) as blocks:
         found = sorted((portion, bytes(block)) for portion, block in blocks.frame.collect())
     assert found == sorted((no // 20, np.float32(it).T.tobytes()) for no, it in expected.items())
+
+
+def test_a_sum_over_many_partitions_shuffles_its_rows_once(spark):
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    n_read = spark.sparkContext.accumulator(0)
+    rows = spark.range(1000, numPartitions=1).mapInArrow(counted, "id bigint")
+    blocks = Blocks.scan(rows.repartition(MERGE_FAN_IN + 1, "id"), ["id"])
+    assert list(blocks.total(lambda block: block["id"].sum(keepdims=True))) == [sum(range(1000))]
+    assert n_read.value == 1000

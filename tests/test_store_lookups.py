@@ -5,6 +5,7 @@ import pytest
 from storecast.forecasters import TrainingSet
 from storecast.operators import skew
 from storecast.operators.cleaning import trading_rows
+from storecast.operators.imputation import with_competitor
 from storecast.sources.tables import read_tables
 from tests.support import session_settings, values
 
@@ -31,3 +32,8 @@ def test_rows_move_only_for_profiles_that_cannot_be_held(spark, training, monkey
         shuffled = training.features
         assert count_shuffles(shuffled)
         assert values(held, *held.columns) == values(shuffled, *held.columns)
+
+
+def test_competitors_are_looked_up_where_the_rows_lie(spark, training):
+    with session_settings(spark, {THRESHOLD: "1"}):
+        assert not count_shuffles(with_competitor(training.rows, training.stores))
