@@ -2,7 +2,7 @@
 
 import pytest
 
-from storecast.forecasters import TrainingSet
+from storecast.forecasters import RecursiveLag, TrainingSet, recursive
 from storecast.operators import skew
 from storecast.operators.cleaning import trading_rows
 from storecast.operators.imputation import with_competitor
@@ -37,3 +37,23 @@ def test_rows_move_only_for_profiles_that_cannot_be_held(spark, training, monkey
 def test_competitors_are_looked_up_where_the_rows_lie(spark, training):
     with session_settings(spark, {THRESHOLD: "1"}):
         assert not count_shuffles(with_competitor(training.rows, training.stores))
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_lags_are_fitted_without_moving_features(spark, training, threshold, monkeypatch):
+    def recording(features, scales):
+        plans.append(features._jdf.queryExecution().executedPlan())
+        return sum_moments(features, scales)
+
+    def moved(plan):
+        if plan.nodeName() == "Exchange":
+            yield set(plan.schema().fieldNames())
+        for at in range(plan.children().size()):
+            yield from moved(plan.children().apply(at))
+
+    plans, sum_moments = [], recursive.sum_moments
+    monkeypatch.setattr(recursive, "sum_moments", recording)
+    with session_settings(spark, {THRESHOLD: threshold, "spark.sql.adaptive.enabled": "false"}):
+        RecursiveLag().fit(training)
+    [history] = [columns for columns in moved(*plans) if "sales" in columns]
+    assert "store_level" not in history
