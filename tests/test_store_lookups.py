@@ -1,13 +1,15 @@
 """When looking up a store's values may move the history, and when it may not."""
 
+import math
+
 import pytest
 
-from storecast.forecasters import RecursiveLag, TrainingSet, recursive
+from storecast.forecasters import RecursiveLag, TrainingSet, inputs, recursive
 from storecast.operators import skew
 from storecast.operators.cleaning import trading_rows
 from storecast.operators.imputation import with_competitor
 from storecast.sources.tables import read_tables
-from tests.support import session_settings, values
+from tests.support import day, frame, report, session_settings, values
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -57,3 +59,13 @@ def test_lags_are_fitted_without_moving_features(spark, training, threshold, mon
         RecursiveLag().fit(training)
     [history] = [columns for columns in moved(*plans) if "sales" in columns]
     assert "store_level" not in history
+
+
+def test_a_stores_history_is_summed_in_one_shuffle(spark):
+    reports = [report(1, day(0), 100), report(1, day(7), 100), report(1, day(1), 800, promo=1)]
+    history = inputs._store_history(frame(spark, "store_days", reports))
+    assert count_shuffles(history) == 1
+    [store] = history.collect()
+    assert store.mean_level == pytest.approx(math.log(200))
+    assert store.pattern_rows == [2, 0, 0, 1] + [0] * 10
+    assert store.pattern_excess == pytest.approx([-math.log(4), 0, 0, math.log(4)] + [0] * 10)
