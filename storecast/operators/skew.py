@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key, such as a shared store number, holds most rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ HOT_KEY_SETTING = "spark.storecast.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 DRAWS_PER_HOT_KEY = 200
 SALTS_PER_PARTITION = 4
+TASK_ROWS = 1_000_000
 ID_COLUMNS = ("row_id", "forecast_id", "line_id")
 # Building a broadcast takes a few times its size, and several fits may build one at once.
 HEAP_SHARE = 0.04
@@ -53,7 +55,12 @@ def sized(summary: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: Column) -> list:
-    """The values of `key` with more rows than both `HOT_KEY_SETTING` and an even partition.
+    """The values of `key` with more rows than both `HOT_KEY_SETTING` and an even partition."""
+    return estimate_load(rows, key)[1]
+
+
+def estimate_load(rows: DataFrame, key: Column) -> tuple[float, list]:
+    """About how many rows there are, or 0 if too few for any key to be hot, and the `hot_keys`.
 
     The counts are estimated from a thin draw of the rows. They choose only how work is spread,
     never what it returns. There cannot be more such keys than shuffle partitions.
@@ -64,8 +71,24 @@ def hot_keys(rows: DataFrame, key: Column) -> list:
     large = counts.where(F.col("count") > hot_rows * share).orderBy(F.desc("count"))
     found = large.limit(shuffle_partitions(rows) + 1).collect()
     # The first row, if there is any, is the rollup's grand total.
-    even = found[0]["count"] / shuffle_partitions(rows) if found else 0
-    return [value for value, count in found if value is not None and count > even]
+    n_drawn = found[0]["count"] if found else 0
+    even = n_drawn / shuffle_partitions(rows)
+    return n_drawn / share, [value for value, count in found if value is not None and count > even]
+
+
+def count_tasks(rows: DataFrame, n_rows: float) -> int:
+    """The session's shuffle partitions, or more if one would get over `TASK_ROWS` rows."""
+    return max(shuffle_partitions(rows), math.ceil(n_rows / TASK_ROWS))
+
+
+def gathered(rows: DataFrame, keys: Sequence[str], n_rows: float) -> DataFrame:
+    """About `n_rows` rows shuffled by the keys, to tasks whose size doesn't grow with that number.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take over ten times that when sorted.
+    """
+    if n_rows <= TASK_ROWS:
+        return rows.repartition(*map(named, keys))
+    return rows.repartition(count_tasks(rows, n_rows), *map(named, keys))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -102,16 +125,19 @@ def salted(
     """
     kinds = rows.schema.toNullable()
     key = F.xxhash64(*[named(name).cast(kinds[name].dataType) for name in on])
-    hot = hot_keys(rows, key)
-    if not hot:
-        return rows, lookup, list(on)
+    n_rows, hot = estimate_load(rows, key)
+    keys = list(on)
+    if hot:
+        ways = F.when(key.isin(hot), SALTS_PER_PARTITION * count_tasks(rows, n_rows)).otherwise(1)
+        keys.append(salt := unused_name("salt", rows, lookup))
+        rows = rows.withColumn(salt, F.pmod(_row_hash(rows), ways))
+        lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return gathered(rows, keys, n_rows) if n_rows > TASK_ROWS else rows, lookup, keys
+
 
-    ways = F.when(key.isin(hot), SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
+def _row_hash(rows: DataFrame) -> Column:
     # The salt hashes the row itself, so a retried task sends each row the same way. Rows without
     # an id may be equal, and are told apart by the partition that they come from.
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and kind != "variant"]
     ids = [name for name in ID_COLUMNS if name in hashable]
-    identity = ids or [F.spark_partition_id(), *map(named, hashable)]
-    salt = unused_name("salt", rows, lookup)
-    spread = rows.withColumn(salt, F.pmod(F.hash(*identity), ways))
-    return spread, lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1))), [*on, salt]
+    return F.hash(*(ids or [F.spark_partition_id(), *map(named, hashable)]))
