@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storecast.forecasters.folds import Folds
 from storecast.forecasters.persistence import Persistent
-from storecast.operators.skew import attach, sized
+from storecast.operators.skew import attach, gathered, sized
 from storecast.sources.scratch import materialize
 
 # Stand-ins for the year in the slots that pool all years, and all of a store's rows.
@@ -80,7 +80,10 @@ class SeasonalMeans(Persistent):
         )
         by = ["fold"] if folds else []
         if folds:
-            cells = folds.training_copies(cells)
+            copies = folds.training_copies(sized(cells))
+            cells = gathered(copies, [*by, "store"], copies.count())
+        else:
+            cells = cells.repartition("store")
 
         whole_store = F.col("slot") == _slots()[-1]
         maps = [
@@ -88,8 +91,7 @@ class SeasonalMeans(Persistent):
             for it in values
         ]
         table = (
-            cells.repartition(*by, "store")
-            .withColumn("slot", F.explode(F.array(_slots())))
+            cells.withColumn("slot", F.explode(F.array(_slots())))
             .groupBy(*by, "store", "slot")
             .agg(*[F.sum(name).alias(name) for name in totals])
             .groupBy(*by, "store")

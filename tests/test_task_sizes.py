@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from storecast.forecasters.folds import Folds
+from storecast.forecasters.seasonal import Season, SeasonalMeans
 from storecast.operators import skew
 from tests.support import values
 
@@ -24,3 +26,10 @@ def test_a_shuffled_join_has_tasks_of_a_bounded_size(spark, history):
     joined = skew.attach(history, lookup, ["store"]).where("tag <= 0")
     sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(sizes) == 6000 and len(sizes) == 20 and max(sizes) < 700
+
+
+def test_the_means_of_many_folds_are_summed_in_many_tasks(history):
+    folds = Folds([], trains=F.lit([1, 2, 3, 4]), tests=F.lit(1))
+    means = SeasonalMeans.learn(history, Season("week"), {"sold": F.col("sales")}, folds)
+    assert means.table.agg(F.count("*"), F.sum("sold_n")).first() == (4 * 161, 4 * 6000)
+    assert len(means.table.inputFiles()) > skew.shuffle_partitions(history)
