@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storecast.operators.numbering import number_rows
-from storecast.operators.skew import attach, hot_keys, sized
+from storecast.operators.skew import attach, estimate_load, gathered, hot_keys, sized
 
 
 def _by_day() -> WindowSpec:
@@ -125,17 +125,30 @@ def with_run_numbers(days: DataFrame, max_step_days: int) -> DataFrame:
 
 
 def find_runs(rows: DataFrame, max_step_days: int = 1) -> DataFrame:
-    """One row per unbroken run of a store's dates, with the length of the hole before it."""
-    dates = rows.groupBy("store", F.unix_date("sale_date").alias("day_no")).count()
+    """One row per unbroken run of a store's dates, with the length of the hole before it.
+
+    Only crowded stores are counted by date before the shuffle. For the others that would merge
+    next to nothing, and make a task hold all the rows that it reads.
+    """
+    days = rows.select("store", F.unix_date("sale_date").alias("day_no"))
+    n_rows, hot = estimate_load(days, F.col("store"))
+    is_crowded = F.col("store").isin(hot).eqNullSafe(True)
+    ordinary = days.where(~is_crowded).withColumn("count", F.lit(1))
+    counted = ordinary.unionByName(days.where(is_crowded).groupBy("store", "day_no").count())
+
+    repeats = F.col("day_no").eqNullSafe(F.lag("day_no").over(_by_day()))
+    opens_date = ~repeats | (F.row_number().over(_by_day()) == 1)
+    dates = gathered(counted, ["store"], n_rows).withColumn("opens_date", opens_date)
     return (
         with_run_numbers(dates, max_step_days)
         .groupBy("store", "run_no")
         .agg(
             F.date_from_unix_date(F.min("day_no")).alias("first_date"),
             F.date_from_unix_date(F.max("day_no")).alias("last_date"),
-            F.count("*").cast("int").alias("n_dates"),
+            F.count_if("opens_date").cast("int").alias("n_dates"),
             F.sum("count").alias("n_rows"),
-            (F.min_by("step_days", "day_no") - 1).alias("gap_days"),
+            # The step into a run is its longest.
+            F.when(F.col("run_no") > 0, F.max("step_days") - 1).alias("gap_days"),
         )
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from storecast.forecasters.folds import Folds
 from storecast.forecasters.seasonal import Season, SeasonalMeans
 from storecast.operators import skew
+from storecast.operators.series import find_runs
 from tests.support import values
 
 
@@ -33,3 +34,13 @@ def test_the_means_of_many_folds_are_summed_in_many_tasks(history):
     means = SeasonalMeans.learn(history, Season("week"), {"sold": F.col("sales")}, folds)
     assert means.table.agg(F.count("*"), F.sum("sold_n")).first() == (4 * 161, 4 * 6000)
     assert len(means.table.inputFiles()) > skew.shuffle_partitions(history)
+
+
+def test_runs_are_found_in_tasks_of_a_bounded_size(history):
+    runs = find_runs(history)
+    assert runs.rdd.getNumPartitions() == 20
+    assert values(runs, "store", "run_no", "n_dates", "n_rows", "gap_days") == [
+        (store, run_no, 10, 400 if store == 7 else 10, 1 if run_no else None)
+        for store in (7, *range(40, 200))
+        for run_no in range(3)
+    ]
