@@ -17,7 +17,7 @@ from storecast.operators.features import (
     rows_without_features,
 )
 from storecast.operators.series import StoreSeries
-from storecast.operators.skew import attach, sized
+from storecast.operators.skew import attach, shuffle_partitions, sized
 from storecast.session import concurrently
 from storecast.sources.scratch import materialize
 from storecast.sources.stored import StoredDocument, StoredTable
@@ -52,11 +52,21 @@ def write_feature_table(history: DataFrame, stores: DataFrame, out_dir: str) ->
 
 
 def write_features_by_store(history: DataFrame, stores: DataFrame, out_dir: str) -> StoreSeries:
-    """Write the compact features and sales bucketed by store. Returns them as stored series."""
-    features = compact_features(trading_rows(history), stores)
-    rows = features.select("row_id", "sale_date", "sales", *COMPACT_FEATURES, LABEL)
+    """Write the compact features and sales bucketed by store. Returns them as stored series.
+
+    Ordinary stores go to their buckets first, so their rows move once, and without the features.
+    """
+
+    def with_features(rows: DataFrame, whole_stores: bool) -> DataFrame:
+        features = compact_features(rows, stores, whole_stores=whole_stores)
+        return features.select("row_id", "sale_date", "sales", *COMPACT_FEATURES, LABEL, "day_no")
+
+    raw = StoreSeries.of(trading_rows(history))
+    by_bucket = raw.ordinary.repartition(shuffle_partitions(history), "store")
+    ordinary = with_features(by_bucket, whole_stores=True)
+    crowded = None if raw.crowded is None else with_features(raw.crowded, whole_stores=False)
     table = SeriesTable(history.sparkSession, f"{out_dir}/features_by_store")
-    return table.replace(StoreSeries.of(rows))
+    return table.replace(StoreSeries(ordinary, crowded))
 
 
 class MonthlyFeatureTable:

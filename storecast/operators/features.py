@@ -83,14 +83,22 @@ def _attach_both(
     return attach(rows, sized(means.join(stores, store_keys)), keys, "inner")
 
 
-def compact_features(rows: DataFrame, stores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def compact_features(
+    rows: DataFrame, stores: DataFrame, by: Sequence[str] = (), whole_stores: bool = False
+) -> DataFrame:
     """Add `COMPACT_FEATURES` and the label to the trading rows of usable stores.
 
-    `by` names columns that separate independent data sets.
+    `by` names columns that separate independent data sets. `whole_stores` says that the rows are
+    partitioned by store already, so that they can get their means where they lie.
     """
-    months = monthly_means(rows, by).drop("n_rows", "avg_sales")
-    attributes = usable_stores(stores, by)
-    features = _attach_both(with_day_features(rows), attributes, months, [*by, *STORE_MONTH])
+    days, keys, attributes = with_day_features(rows), [*by, *STORE_MONTH], usable_stores(stores, by)
+    if whole_stores:
+        averaged = {"avg_log_sales": F.log("sales"), "avg_customers": F.col("customers")}
+        means = {name: F.avg(it).over(Window.partitionBy(keys)) for name, it in averaged.items()}
+        features = days.dropna(subset=keys).withColumns(means).join(attributes, [*by, "store"])
+    else:
+        months = monthly_means(rows, by).drop("n_rows", "avg_sales")
+        features = _attach_both(days, attributes, months, keys)
     return features.withColumn(LABEL, F.log("sales"))
 
 
