@@ -48,6 +48,8 @@ def cut(texts: pa.Array) -> pa.ListArray:
     opens = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     opens[spaces] = STARTS_WORD[data[spaces + 1]]
+    # The word after a text's last byte belongs to the next text.
+    opens[bounds[bounds > 0] - 1] = False
     marks = 1 + np.flatnonzero((data[1:] > ord(" ")) & (data[1:] < ord("A")))
     opens[marks] = IS_MARK[data[marks]] & IS_LETTER[data[marks - 1]]
     opens[bounds] = True
