@@ -14,6 +14,9 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 DRAWS_PER_HOT_KEY = 200
 SALTS_PER_PARTITION = 4
 TASK_ROWS = 1_000_000
+# Several large keys may meet in a task, so a key is spread well before it fills one.
+KEYS_PER_TASK = 4
+MAX_HOT_KEYS = 10_000
 ID_COLUMNS = ("row_id", "forecast_id", "line_id")
 # Building a broadcast takes a few times its size, and several fits may build one at once.
 HEAP_SHARE = 0.04
@@ -55,7 +58,10 @@ def sized(summary: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, key: Column) -> list:
-    """The values of `key` with more rows than both `HOT_KEY_SETTING` and an even partition."""
+    """The values of `key` with more rows than both `HOT_KEY_SETTING` and a fair share.
+
+    That share is an even partition, or a fixed part of `TASK_ROWS` if that is less.
+    """
     return estimate_load(rows, key)[1]
 
 
@@ -63,17 +69,17 @@ def estimate_load(rows: DataFrame, key: Column) -> tuple[float, list]:
     """About how many rows there are, or 0 if too few for any key to be hot, and the `hot_keys`.
 
     The counts are estimated from a thin draw of the rows. They choose only how work is spread,
-    never what it returns. There cannot be more such keys than shuffle partitions.
+    never what it returns. Of very many such keys, the `MAX_HOT_KEYS` largest are listed.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     share = min(1.0, DRAWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(key.alias("key")).sample(share, seed=0).rollup("key").count()
     large = counts.where(F.col("count") > hot_rows * share).orderBy(F.desc("count"))
-    found = large.limit(shuffle_partitions(rows) + 1).collect()
+    found = large.limit(max(shuffle_partitions(rows), MAX_HOT_KEYS) + 1).collect()
     # The first row, if there is any, is the rollup's grand total.
     n_drawn = found[0]["count"] if found else 0
-    even = n_drawn / shuffle_partitions(rows)
-    return n_drawn / share, [value for value, count in found if value is not None and count > even]
+    fair = min(n_drawn / shuffle_partitions(rows), share * TASK_ROWS / KEYS_PER_TASK)
+    return n_drawn / share, [value for value, count in found if value is not None and count > fair]
 
 
 def count_tasks(rows: DataFrame, n_rows: float) -> int:
