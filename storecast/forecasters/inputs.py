@@ -40,6 +40,8 @@ PRIOR_ROWS = 4
 # sparse history, and one per row of its own spread over months, which steadies a short one.
 TREND_DAMPING = "1e7 + 2500 * count(*)"
 LOG_USUAL = "store_level + usual_effect"
+# A cluster that is still starting reports too few cores.
+MIN_SUMMING_TASKS = 12
 
 
 class UnusableTrainingData(ValueError):
@@ -81,7 +83,9 @@ def _store_history(rows: DataFrame) -> DataFrame:
 
     The trend is the least-squares slope of `y`, log sales, on `x`, the day. The patterns are summed
     side by side, so a task holds and sends one row per store, not one per store and pattern.
+    Any task may meet every store, so their number follows the cores and not the size of the input.
     """
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, MIN_SUMMING_TASKS)
     patterns = range(N_PATTERNS)
     counts = ", ".join(f"sum(if(pattern = {at}, 1, 0))" for at in patterns)
     totals = ", ".join(f"sum(if(pattern = {at}, y, 0d))" for at in patterns)
@@ -93,6 +97,7 @@ def _store_history(rows: DataFrame) -> DataFrame:
             "double(day_number) as x",
             "ln(sales) as y",
         )
+        .coalesce(n_tasks)
         .groupBy("store")
         .agg(
             F.expr("count(*) as n_rows"),
