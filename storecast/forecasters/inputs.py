@@ -238,12 +238,15 @@ class GivenFeatures(FeatureSource):
         if missing := [name for name in FEATURES if name not in rows.columns]:
             raise UnusableTrainingData(f"no earlier stage has added {', '.join(missing)}")
         values = {**{name: name for name in FEATURES}, "sales": "ln(sales)"}
-        measures = [_spread(f"coalesce({value}, double('nan'))") for value in values.values()]
+        scaled = ("store_level", "log_distance")
+        filled = {name: f"coalesce({value}, double('nan'))" for name, value in values.items()}
+        # A mean is enough to reveal a missing or non-finite value, and costs less than a deviation.
+        measures = [_spread(it) if name in scaled else _mean(it) for name, it in filled.items()]
         n_rows, *found = rows.selectExpr("count(*)", *measures).first()
         if not n_rows:
             raise UnusableTrainingData("there are no training rows")
         spreads = _checked(dict(zip(values, found)))
-        numbers = {name: spreads[name] for name in ("store_level", "log_distance")}
+        numbers = {name: spreads[name] for name in scaled}
         return cls(n_rows, Scales.around(spreads["day_number"][0], numbers))
 
     def attach(self, rows: DataFrame) -> DataFrame:
@@ -256,6 +259,10 @@ def measure_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[f
     return _checked(dict(zip(columns, rows.selectExpr(*spreads).first())))
 
 
+def _mean(value: str) -> str:
+    return f"array(zeroifnull(avg({value})))"
+
+
 def _spread(value: str) -> str:
     return f"array(zeroifnull(avg({value})), zeroifnull(stddev_pop({value})))"
 
