@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storecast.operators.numbering import number_rows
-from storecast.operators.skew import attach, estimate_load, gathered, hot_keys, sized
+from storecast.operators.skew import attach, estimate_load, gathered, sized
 
 
 def _by_day() -> WindowSpec:
@@ -25,22 +25,29 @@ class StoreSeries:
 
     ordinary: DataFrame
     crowded: DataFrame | None
+    # About how many rows there are, if they are many and have yet to be gathered by store.
+    n_scattered: float = 0
 
     @classmethod
     def of(cls, rows: DataFrame) -> "StoreSeries":
         """Find the crowded stores and set their rows apart."""
-        hot = hot_keys(rows, F.col("store"))
+        n_rows, hot = estimate_load(rows, F.col("store"))
         rows = rows.withColumn("day_no", F.unix_date("sale_date"))
         if not hot:
-            return cls(rows, None)
-        return cls(rows.where(~F.col("store").isin(hot)), rows.where(F.col("store").isin(hot)))
+            return cls(rows, None, n_rows)
+        is_crowded = F.col("store").isin(hot)
+        return cls(rows.where(~is_crowded), rows.where(is_crowded), n_rows)
 
     def numbered(self) -> "StoreSeries":
         """Add `series_pos`, from 0, and the store's `series_length`."""
-        store = Window.partitionBy("store")
-        position = F.row_number().over(store.orderBy("day_no", "row_id")).cast("bigint") - 1
-        ordinary = self.ordinary.withColumns(
-            {"series_pos": position, "series_length": F.count("*").over(store)}
+        ordinary, series = self.ordinary, Window.partitionBy("store").orderBy("day_no", "row_id")
+        if self.n_scattered:
+            ordinary = gathered(ordinary, ["store"], self.n_scattered)
+        position = F.row_number().over(series).cast("bigint") - 1
+        # With the same order, one window gives both columns.
+        whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ordinary = ordinary.withColumns(
+            {"series_pos": position, "series_length": F.count("*").over(whole)}
         )
         if self.crowded is None:
             return StoreSeries(ordinary, None)

@@ -41,7 +41,8 @@ def _baseline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _selection(spark: SparkSession, data_dir: str, out_dir: str | None) -> ModelSelection:
     history, stores = read_tables(spark, data_dir, "store_days", "stores")
-    return ModelSelection(history, stores, output_folder(spark, out_dir))
+    # No default family reads the customers, so they need not be shuffled and stored in batches.
+    return ModelSelection(history.drop("customers"), stores, output_folder(spark, out_dir))
 
 
 def batch_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
